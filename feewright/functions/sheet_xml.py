@@ -1,0 +1,83 @@
+"""Spark SQL that writes and reads the cells of a statement sheet (SpreadsheetML, ECMA-376).
+
+The functions take and return SQL text: a row of cells needs hundreds of expressions, which are much quicker
+to parse in one piece than to assemble call by call. A cell's *body* is all that follows its address.
+"""
+
+from collections.abc import Iterable, Sequence
+from string import ascii_uppercase
+
+BLANK = "'></c>'"
+
+# Text that cannot be written as it is: markup, what XML forbids or alters, outer spaces, look-alike escapes.
+_NEEDS_CARE = r"[&<>\x00-\x1F￾￿_]"
+_LOOKS_ESCAPED = "_(?=x[0-9A-Fa-f]{4})"
+_ENCODED_CONTROL = "%(0[0-8B-F]|1[0-9A-F])"
+_ENCODED_NONCHARACTER = "%EF%BF%B([EF])"
+_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
+# Captures a cell's value and the start of the tag that closes it, which is `</c` if the cell is blank.
+_CELL = "<c[^>]*+>(?:<v>|<is><t[^>]*+>)?+([^<]*+</.)"
+
+
+def number_body(value: str) -> str:
+    return f"coalesce(concat('><v>', CAST({value} AS string), '</v></c>'), {BLANK})"
+
+
+def text_body(text: str) -> str:
+    """An inline string, which a spreadsheet never takes for a formula or a number."""
+    return f"""
+        CASE WHEN {text} IS NULL THEN {BLANK}
+             WHEN {text} RLIKE r'{_NEEDS_CARE}' OR startswith({text}, ' ') OR endswith({text}, ' ')
+             THEN concat(' t="inlineStr"><is><t xml:space="preserve">', {_escape(text)}, '</t></is></c>')
+             ELSE concat(' t="inlineStr"><is><t>', {text}, '</t></is></c>') END"""
+
+
+def row(number: str, bodies: Sequence[str]) -> str:
+    """A row of cells from column A; `number` is the sheet row as text."""
+    cells = (f"""'<c r="{letter}', {number}, '"', {body}""" for letter, body in zip(ascii_uppercase, bodies))
+    return f"""concat('<row r="', {number}, '">', {", ".join(cells)}, '</row>')"""
+
+
+def next_row(bodies: Sequence[str]) -> str:
+    """A row without addresses, which stands below the row before it."""
+    cells = ", ".join(f"'<c', {body}" for body in bodies)
+    return f"concat('<row>', {cells}, '</row>')"
+
+
+def exceeds(text: str, units: int) -> str:
+    """Whether `text` is longer than so many UTF-16 units."""
+    return f"(octet_length({text}) > {units} AND length(encode({text}, 'UTF-16BE')) > {2 * units})"
+
+
+def cells(row_xml: str) -> str:
+    """An array with one item for each cell of a row that this module wrote; see `cell_text`."""
+    return f"regexp_extract_all({row_xml}, '{_CELL}', 1)"
+
+
+def cell_text(cell: str) -> str:
+    """The text or digits of one of the `cells`; null if it is blank."""
+    text = f"substring_index({cell}, '<', 1)"
+    return f"""
+        CASE WHEN {cell} = '</c' THEN NULL
+             WHEN contains({cell}, '&') OR contains({cell}, '_') THEN {_unescape(text)}
+             ELSE {text} END"""
+
+
+def _escape(text: str) -> str:
+    # URL encoding supplies the hex digits for the `_xHHHH_` escapes.
+    text = f"url_encode(regexp_replace({text}, '{_LOOKS_ESCAPED}', '_x005F_'))"
+    text = f"regexp_replace({text}, '{_ENCODED_CONTROL}', '_x00$1_')"
+    text = f"url_decode(regexp_replace({text}, '{_ENCODED_NONCHARACTER}', '_xFFF$1_'))"
+    return _replace(text, _ENTITIES.items())
+
+
+def _unescape(text: str) -> str:
+    text = _replace(text, [(entity, char) for char, entity in reversed(_ENTITIES.items())])
+    text = f"regexp_replace(url_encode({text}), '_x([0-9A-F]{{4}})_', '%u$1')"
+    return f"url_decode({_replace(text, [('%u00', '%'), ('%uFFF', '%EF%BF%B')])})"
+
+
+def _replace(text: str, pairs: Iterable[tuple[str, str]]) -> str:
+    for old, new in pairs:
+        text = f"replace({text}, '{old}', '{new}')"
+    return text

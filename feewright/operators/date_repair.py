@@ -1,0 +1,105 @@
+"""Typed dates that can be read in two ways, or not at all."""
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feewright.functions.dates import month_text, serial_date, slash_date
+from feewright.functions.flags import is_complete, is_payable
+from feewright.functions.money import parse_fee
+from feewright.functions.text import squeeze_spaces
+from feewright.operators.ledger import read_dates
+
+# Names of the months in Portuguese and English; each may be cut to its first three letters.
+MONTH_NAMES = (
+    ("janeiro", "january"),
+    ("fevereiro", "february"),
+    ("março", "marco", "march"),
+    ("abril", "april"),
+    ("maio", "may"),
+    ("junho", "june"),
+    ("julho", "july"),
+    ("agosto", "august"),
+    ("setembro", "september", "sept"),
+    ("outubro", "october"),
+    ("novembro", "november"),
+    ("dezembro", "december"),
+)
+
+_TIME_OF_DAY = r"(?:(?<=\d)t|\s)(?:[àa]s\s+|at\s+)?\d{1,2}[:h](?:\d\d(?::\d\d(?:\.\d+)?)?)?\s*(?:[ap]m|z)?\s*\z"
+_WEEKDAY = r"\A\s*(?:(?:segunda|ter[çc]a|quarta|quinta|sexta)(?:[- ]feira)?|s[áa]bado|domingo|[a-z]+day)"
+_FILLER = r"(?<=\d)(?:st|nd|rd|th)\b|[º°]|\b(?:de|of|dia)\b|[-./,]"
+# Readings of the cleaned text as (pattern, its groups in ISO order), by name. A month name has become `m7`.
+_YEAR = r"(\d{4}|\d\d)"
+_FORMS = {
+    "day_month_name": (rf"(\d\d?) m(\d\d?) {_YEAR}", "$3-$2-$1"),
+    "month_name_day": (rf"m(\d\d?) (\d\d?) {_YEAR}", "$3-$1-$2"),
+    "year_first": (r"(\d{4})(?: m?(?=\d\d? )|(?=\d{4}\z))(\d\d?) ?(\d\d?)", "$1-$2-$3"),
+    "day_first": (rf"(\d\d?(?= )|\d\d) ?(\d\d?(?= )|\d\d(?=\d{{4}})) ?{_YEAR}", "$3-$2-$1"),
+    "month_first": (rf"(\d\d?(?= )|\d\d) ?(\d\d?(?= )|\d\d(?=\d{{4}})) ?{_YEAR}", "$3-$1-$2"),
+}
+_MONTH_FORMS = ((r"(\d{4}) m?(\d\d?)", "$1-$2-1"), (r"m?(\d\d?) (\d{4})", "$2-$1-1"))
+
+
+def ambiguous_date_impact(raw: DataFrame) -> DataFrame:
+    """The payees' months that gain or lose payable visits if slash dates are read day first."""
+    dated = read_dates(raw.where(is_payable() & F.isnotnull("payee")))
+    other_way = F.coalesce(slash_date(F.trim("date_text"), day_first=True), "performed_on")
+    readings = dated.select("payee", F.posexplode(F.array(month_text(), month_text(other_way))))
+    return (
+        readings.toDF("payee", "reading", "service_month")
+        .where("service_month IS NOT NULL")
+        .groupBy("payee", "service_month")
+        .agg(F.expr("count_if(reading = 0) AS rows_month_first"), F.expr("count_if(reading = 1) AS rows_day_first"))
+        .where("rows_month_first != rows_day_first")
+    )
+
+
+def recover_dates(raw: DataFrame, run_date: dt.date, years_back: int = 20) -> DataFrame:
+    """A proposed date for every row whose `date_text` the strict reader refuses.
+
+    `method` names the form that was recognised, or is `unrecovered`. Numbers are read day first where that
+    is possible, as they are written in Brazil; `other_reading` then holds the month-first date if it differs.
+    A month without a day gives only `service_month`, which is all that a statement needs. Nothing after
+    `run_date` or more than `years_back` years before it is proposed. `can_be_paid` says that the month is
+    beyond doubt and that nothing else keeps the visit from being billed.
+    """
+    refused = read_dates(raw).where("reading = 'unreadable'").withColumn("words", _words(F.col("date_text")))
+    words = F.col("words")
+
+    def plausible(day: Column) -> Column:
+        return F.when(day.between(F.add_months(F.lit(run_date), -12 * years_back), run_date), day)
+
+    def read(pattern: str, iso_order: str) -> Column:
+        iso = F.regexp_replace(F.regexp_replace(words, rf"\A{pattern}\z", iso_order), r"\A(?=\d\d-)", "20")
+        return plausible(F.when(words.rlike(rf"\A{pattern}\z"), iso.try_cast("date")))
+
+    days = {name: read(*form) for name, form in _FORMS.items()}
+    digits = F.regexp_extract("date_text", r"\A\s*(\d{5})(?:\.\d+)?\s*\z", 1)
+    days["day_number"] = plausible(serial_date(digits, is_1904=F.lit(False)))
+    readings = refused.withColumns(days | {"month_only": F.coalesce(*(read(*form) for form in _MONTH_FORMS))})
+
+    day = F.coalesce(*days)
+    other = F.nullif(F.col("month_first"), day)
+    repaired = readings.withColumns({"performed_on": F.coalesce(day, "month_only"), "fee": parse_fee(F.col("fee_text"))})
+    return repaired.select(
+        "row_id",
+        "payee",
+        "date_text",
+        F.coalesce(*(F.when(F.isnotnull(name), name) for name in (*days, "month_only")), F.lit("unrecovered")).alias("method"),
+        day.alias("performed_on"),
+        month_text().alias("service_month"),
+        other.alias("other_reading"),
+        "fee",
+        (is_payable() & is_complete() & other.isNull()).alias("can_be_paid"),
+    )
+
+
+def _words(text: Column) -> Column:
+    """The numbers and month names of a date, separated by single spaces."""
+    text = F.regexp_replace(F.lower(text), f"{_TIME_OF_DAY}|{_WEEKDAY}|{_FILLER}", " ")
+    for number, names in enumerate(MONTH_NAMES, start=1):
+        spellings = "|".join(dict.fromkeys([*names, *(name[:3] for name in names)]))
+        text = F.regexp_replace(text, rf"(?<!\p{{L}})(?:{spellings})(?!\p{{L}})", f" m{number} ")
+    return squeeze_spaces(text)
