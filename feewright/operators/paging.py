@@ -44,30 +44,33 @@ def is_oversize(limits: Limits) -> Column:
     return F.expr(f"payable_rows + 1 > {limits.data_rows} OR text_bytes > {limits.sheet_text_bytes}")
 
 
-def sheet_rows(visits: DataFrame, totals: DataFrame, limits: Limits, label: Sequence[str]) -> DataFrame:
+def sheet_rows(visits: DataFrame, totals: DataFrame, limits: Limits, keep: Sequence[str] = ()) -> DataFrame:
     """Lines, footers and details of all statements, each with its `sheet` and `part`.
 
-    The `label` columns of `totals` travel along in one struct, on the last summary row of an ordinary
-    statement and on every row of an oversize one. That saves joining them to the finished workbooks.
+    The `keep` columns of `totals` travel along, on the footer of an ordinary statement and on every row of
+    an oversize one. That saves joining them to the finished workbooks.
     """
-    totals = totals.withColumn("label", F.struct(*label))
-    oversize = totals.where(is_oversize(limits))
-    if oversize.isEmpty():
-        return _in_one_part(visits, totals)
+
+    def footers(where: Column) -> DataFrame:
+        return totals.where(where).selectExpr(*STATEMENT, *keep, "amount_due AS total", "0 AS row_id")
+
+    oversize = is_oversize(limits)
+    if totals.where(oversize).isEmpty():
+        return _in_one_part(visits, footers(~oversize))
     # Each of these statements fills a workbook, so there is one for about every million visits at most.
-    labels = F.broadcast(oversize.select(*STATEMENT, "label"))
-    ordinary = _in_one_part(visits.join(labels, STATEMENT, "left_anti"), totals.where(~is_oversize(limits)))
-    continued = _in_many_parts(pin(visits.join(labels, STATEMENT, "left_semi")), oversize, limits)
-    return ordinary.unionByName(continued.drop("label").join(labels, STATEMENT))
+    large = F.broadcast(totals.where(oversize).select(*STATEMENT, *keep))
+    ordinary = _in_one_part(visits.join(large, STATEMENT, "left_anti"), footers(~oversize))
+    continued = _in_many_parts(pin(visits.join(large, STATEMENT, "left_semi")), footers(oversize), limits)
+    return ordinary.unionByName(continued.drop(*keep).join(large, STATEMENT))
 
 
-def _in_one_part(visits: DataFrame, totals: DataFrame) -> DataFrame:
+def _in_one_part(visits: DataFrame, footers: DataFrame) -> DataFrame:
     lines = statement_lines(visits, per=["run_id"]).withColumn("sequel", F.lit(None).cast("int"))
-    return _stack(lines, totals, visits).withColumn("part", F.lit(0).cast("long"))
+    return _stack(lines, footers, visits).withColumn("part", F.lit(0).cast("long"))
 
 
-def _in_many_parts(visits: DataFrame, totals: DataFrame, limits: Limits) -> DataFrame:
-    rows = _stack(pin(_lines_and_sequels(visits)), totals, visits).withColumn("bytes", _text_bytes())
+def _in_many_parts(visits: DataFrame, footers: DataFrame, limits: Limits) -> DataFrame:
+    rows = _stack(pin(_lines_and_sequels(visits)), footers, visits).withColumn("bytes", _text_bytes())
     order = slicing(rows, [*STATEMENT, "sheet"], SHEET_ORDER, weight=F.col("bytes") / _TYPICAL_ROW_BYTES + 1)
     counted = order.running_totals(rows, rows_so_far=F.isnull("sequel").cast("int"), bytes_so_far=F.col("bytes"))
     # Both terms only ever rise, so a new part starts whenever either limit is reached.
@@ -75,8 +78,7 @@ def _in_many_parts(visits: DataFrame, totals: DataFrame, limits: Limits) -> Data
     return counted.withColumn("part", part).drop(SLICE, "bytes", "rows_so_far", "bytes_so_far")
 
 
-def _stack(lines: DataFrame, totals: DataFrame, visits: DataFrame) -> DataFrame:
-    footers = totals.selectExpr(*STATEMENT, "label", "amount_due AS total", "0 AS row_id")
+def _stack(lines: DataFrame, footers: DataFrame, visits: DataFrame) -> DataFrame:
     summary = lines.unionByName(footers, allowMissingColumns=True).withColumn("sheet", F.lit(SUMMARY))
     detail = visits.where("payee IS NOT NULL").selectExpr(
         "run_id", "row_id", "shown_id", *LINE_KEYS, *LISTS, f"{DETAIL} AS sheet"

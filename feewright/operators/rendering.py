@@ -1,36 +1,39 @@
 """Statement workbooks: a summary sheet with the total to pay, and a detail sheet with every visit.
 
-Spark sorts the rows, finds the merged ranges and writes the XML of each row. Python only compresses that
-XML into the XLSX container.
+Spark works out the value of every cell and sorts the rows into their workbooks. Each task then streams its
+rows through the XLSX encoder, so a workbook is only ever held in compressed form.
 """
 
 import datetime as dt
 import itertools
 from collections.abc import Iterator, Sequence
+from functools import partial
 from operator import itemgetter
-from string import ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feewright.conventions import DETAIL_SHEET, FOOTER_LABEL, SUMMARY_SHEET
-from feewright.functions import sheet_xml as xml
+from feewright.conventions import FOOTER_LABEL
 from feewright.functions.text import part_file_name, statement_file_name
 from feewright.limits import Limits
 from feewright.operators.paging import SHEET_ORDER, TEXT_COLUMNS, sheet_rows
 from feewright.operators.statements import LINE_MEASURES, LISTS
 from feewright.schema import DETAIL_COLUMNS, LINE_KEYS
+from feewright.sinks.cells import LETTERS, encode_rows, place_rows
 from feewright.sinks.xlsx import SUMMARY, WorkbookWriter
 from feewright.tasks import Batches, Record, byte_runs, map_records
 
 SUMMARY_COLUMNS = (*LINE_KEYS, *LINE_MEASURES)
 
-_DETAIL_COLUMNS = ("shown_id", *(LISTS.get(name, name) for name in DETAIL_COLUMNS[1:]))
-_MERGED_COLUMNS = LINE_KEYS[:-1]
+# For each kind of row: how to tell it, and what stands in its cells.
+_LAYOUTS = {
+    f"sheet != {SUMMARY}": dict(zip(LETTERS, ("shown_id", *(LISTS.get(name, name) for name in DETAIL_COLUMNS[1:])))),
+    "row_id IS NULL": dict(zip(LETTERS, SUMMARY_COLUMNS)),
+    "row_id IS NOT NULL": {"G": repr(FOOTER_LABEL), "H": "total"},
+}
+_NUMBERS = {"shown_id", *SUMMARY_COLUMNS} - set(TEXT_COLUMNS)
 _WORKBOOK = ["payee", "run_id", "part"]
-_SHEET = f"OVER (PARTITION BY {', '.join(_WORKBOOK)}, sheet ORDER BY {', '.join(SHEET_ORDER)}"
-_IN_ORDER = f"{_SHEET})"
-_SO_FAR = f"{_SHEET} ROWS UNBOUNDED PRECEDING)"
+_SHEET = [*_WORKBOOK, "sheet"]
 _CHUNK_BYTES = 1 << 20
 
 
@@ -42,99 +45,38 @@ def render_statements(
     `visits` and `totals` are as in `paging`, and are read more than once. Each row also has `run_id` and the
     `keep` columns of `totals`. A file's chunks come out next to each other and in order.
     """
-    label = ["run_id", "payee", *keep]
-    rows = sheet_rows(visits, totals, limits, label).repartition(*_WORKBOOK)
-    placed = _find_merged_ranges(_number_rows(rows)).sortWithinPartitions(*_WORKBOOK, "sheet", *SHEET_ORDER)
-    workbooks = map_records(_to_xml(placed, limits), _pack, "chunk_no long, content binary", keep=["label", "part"])
-    file_name = part_file_name(statement_file_name(F.col("label.payee"), run_date), F.col("part"))
-    return workbooks.select("label.*", file_name.alias("file_name"), "part", "chunk_no", "content").drop("payee")
-
-
-def _number_rows(rows: DataFrame) -> DataFrame:
-    """Add `sheet_row`, and `repeats`: how many of a line's leading keys equal those of the line above."""
-    sheet_row = f"1 + count_if(sequel IS NULL) {_SO_FAR}"
-    first_change = " ".join(
-        f"WHEN {name} != lag({name}) {_IN_ORDER} THEN {place}"
-        for place, name in enumerate(_MERGED_COLUMNS[1:], start=1)
-    )
-    repeats = f"""
-        CASE WHEN sequel IS NOT NULL THEN {len(_MERGED_COLUMNS)}
-             WHEN row_id IS NOT NULL OR {sheet_row} = 2 THEN 0
-             {first_change} ELSE {len(_MERGED_COLUMNS)} END"""
-    return rows.selectExpr("*", f"{sheet_row} AS sheet_row", f"{repeats} AS repeats")
-
-
-def _find_merged_ranges(rows: DataFrame) -> DataFrame:
-    """Add `merges`: the XML of the merged ranges that end in the row."""
-    tops = [f"max(IF(repeats <= {place}, sheet_row, NULL)) {_SO_FAR} AS top_{name}" for place, name in enumerate(_MERGED_COLUMNS)]
-    ranges = ", ".join(
-        f"""IF(repeats_below <= {place} AND top_{name} < sheet_row,
-               concat('<mergeCell ref="{letter}', top_{name}, ':{letter}', sheet_row, '"/>'), '')"""
-        for place, (letter, name) in enumerate(zip(ascii_uppercase, _MERGED_COLUMNS))
-    )
-    framed = rows.selectExpr("*", f"lead(repeats, 1, 0) {_IN_ORDER} AS repeats_below", *tops)
-    return framed.selectExpr(*rows.columns, f"concat({ranges}) AS merges")
-
-
-def _to_xml(rows: DataFrame, limits: Limits) -> DataFrame:
-    is_footer = f"sheet = {SUMMARY} AND row_id IS NOT NULL"
-    # Half of a cell's UTF-16 units, in code points, always fits.
-    piece = limits.cell_chars // 2
-    too_long = {name: xml.exceeds(name, limits.cell_chars) for name in TEXT_COLUMNS}
-    hidden = {name: f"(repeats > {place} OR {is_footer})" for place, name in enumerate(_MERGED_COLUMNS)}
-    split = rows.selectExpr(
-        "*",
-        "CAST(sheet_row AS string) AS row_text",
-        *(
-            f"""CASE WHEN {hidden.get(name, "sequel IS NOT NULL")} THEN NULL
-                     WHEN {too_long[name]} THEN left({name}, {piece}) ELSE {name} END AS shown_{name}"""
-            for name in TEXT_COLUMNS
-        ),
-        *(
-            f"""CASE WHEN {hidden.get(name, "false")} THEN NULL WHEN sequel IS NOT NULL THEN {name}
-                     WHEN {too_long[name]} THEN substring({name}, {piece + 1}) END AS rest_{name}"""
-            for name in TEXT_COLUMNS
-        ),
-    )
-
-    bodies = {name: xml.text_body(f"shown_{name}") for name in TEXT_COLUMNS}
-    bodies |= {name: xml.number_body(name) for name in ("shown_id", "fee", "total")}
-    bodies["quantity"] = f"IF({is_footer}, {xml.text_body(repr(FOOTER_LABEL))}, {xml.number_body('quantity')})"
-    summary, detail = (
-        xml.row("row_text", [bodies[name] for name in columns]) for columns in (SUMMARY_COLUMNS, _DETAIL_COLUMNS)
-    )
-    return split.selectExpr(
-        *_WORKBOOK,
-        "sheet",
-        "label",
-        f"CASE WHEN sequel IS NOT NULL THEN '' WHEN sheet = {SUMMARY} THEN {summary} ELSE {detail} END AS cells",
-        "merges",
-        f"{_overflow_rows(piece)} AS overflow",
-    )
-
-
-def _overflow_rows(piece: int) -> str:
-    """SQL for the overflow sheet's rows: the rest of each long cell, in pieces, under the cell's address."""
-    rests = ", ".join(
-        f"""named_struct('text', rest_{name}, 'letter', IF(sheet = {SUMMARY},
-            '{ascii_uppercase[SUMMARY_COLUMNS.index(name)]}', '{ascii_uppercase[_DETAIL_COLUMNS.index(name)]}'))"""
-        for name in TEXT_COLUMNS
+    rows = sheet_rows(visits, totals, limits, keep)
+    # Leading with a hash lets the sort tell most workbooks apart without comparing names.
+    ordered = rows.repartition(*_WORKBOOK).sortWithinPartitions(F.xxhash64(*_WORKBOOK), *_SHEET, *SHEET_ORDER)
+    encode = partial(_encode_workbooks, limits.cell_chars, keep)
+    chunks = map_records(_cell_values(ordered, keep), encode, "chunk_no long, content binary", [*_WORKBOOK, *keep])
+    file_name = part_file_name(statement_file_name(F.col("payee"), run_date), F.col("part"))
+    return chunks.withColumn("file_name", file_name).drop("payee")
+
+
+def _cell_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def by_kind(values: Sequence[object]) -> str:
+        return f"CASE {' '.join(f'WHEN {kind} THEN {value}' for kind, value in zip(_LAYOUTS, values))} END"
+
+    layouts = _LAYOUTS.values()
+    numbers = [sum(1 << LETTERS.index(letter) for letter in cells if cells[letter] in _NUMBERS) for cells in layouts]
+    return rows.selectExpr(
+        *_SHEET,
+        *keep,
+        "sequel IS NOT NULL AS is_sequel",
+        f"sheet = {SUMMARY} AS merges",
+        f"{by_kind(numbers)} AS numbers",
+        *(by_kind([f"string({cells.get(letter, 'NULL')})" for cells in layouts]) + f" AS {letter}" for letter in LETTERS),
     )
-    sheet_name = f"IF(sheet = {SUMMARY}, {xml.text_body(repr(SUMMARY_SHEET))}, {xml.text_body(repr(DETAIL_SHEET))})"
-    row = xml.next_row([sheet_name, xml.text_body("rest.letter"), xml.number_body("sheet_row"), xml.text_body("piece")])
-    pieces = f"regexp_extract_all(rest.text, '(?s).{{1,{piece}}}', 0)"
-    return f"""
-        IF(coalesce({", ".join(f"rest_{name}" for name in TEXT_COLUMNS)}) IS NULL, '',
-           array_join(transform(array({rests}), rest -> array_join(transform({pieces}, piece -> {row}), '')), ''))"""
 
 
-def _pack(batches: Batches) -> Iterator[Record]:
-    runs = byte_runs(batches, [*_WORKBOOK, "sheet"], ["cells", "merges", "overflow"])
-    for (_, _, part), workbook_runs in itertools.groupby(runs, itemgetter(*_WORKBOOK)):
-        workbook, label = WorkbookWriter(), None
-        for run in workbook_runs:
-            workbook.add(run["sheet"], run["cells"], run["merges"], run["overflow"])
-            label = label or run["label"]
+def _encode_workbooks(cell_chars: int, keep: Sequence[str], batches: Batches) -> Iterator[Record]:
+    encoded = (encode_rows(placed, [*_SHEET, *keep], cell_chars) for placed in place_rows(batches, _SHEET))
+    for _, runs in itertools.groupby(byte_runs(encoded, _SHEET, ["xml", "repeats", "rests"]), itemgetter(*_WORKBOOK)):
+        workbook, label = WorkbookWriter(), {}
+        for run in runs:
+            workbook.add(run.pop("sheet"), run.pop("xml"), run.pop("repeats"), run.pop("rests"))
+            label |= {name: value for name, value in run.items() if value is not None}
         content = workbook.close()
         for chunk_no, start in enumerate(range(0, len(content), _CHUNK_BYTES)):
-            yield {"label": label, "part": part, "chunk_no": chunk_no, "content": content[start : start + _CHUNK_BYTES]}
+            yield {**label, "chunk_no": chunk_no, "content": content[start : start + _CHUNK_BYTES]}

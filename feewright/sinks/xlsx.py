@@ -1,19 +1,27 @@
-"""The XLSX container around the sheet rows that Spark has written."""
+"""The XLSX container around the rows that `sinks.cells` encodes."""
 
 import functools
+import json
 import struct
 import zlib
 from collections.abc import Sequence
-from string import ascii_uppercase
 from typing import NamedTuple
 
 from feewright import conventions
+from feewright.sinks.cells import encode_row, merged_ranges
+
+
+class Sheet(NamedTuple):
+    name: str
+    headers: Sequence[str]
+    widths: Sequence[int]
+
 
 SUMMARY, DETAIL, OVERFLOW = 1, 2, 3
 SHEETS = {
-    SUMMARY: (conventions.SUMMARY_SHEET, conventions.SUMMARY_HEADERS, conventions.SUMMARY_WIDTHS),
-    DETAIL: (conventions.DETAIL_SHEET, conventions.DETAIL_HEADERS, conventions.DETAIL_WIDTHS),
-    OVERFLOW: (conventions.OVERFLOW_SHEET, conventions.OVERFLOW_HEADERS, conventions.OVERFLOW_WIDTHS),
+    SUMMARY: Sheet(conventions.SUMMARY_SHEET, conventions.SUMMARY_HEADERS, conventions.SUMMARY_WIDTHS),
+    DETAIL: Sheet(conventions.DETAIL_SHEET, conventions.DETAIL_HEADERS, conventions.DETAIL_WIDTHS),
+    OVERFLOW: Sheet(conventions.OVERFLOW_SHEET, conventions.OVERFLOW_HEADERS, conventions.OVERFLOW_WIDTHS),
 }
 
 # Namespaces and media types of ECMA-376.
@@ -66,20 +74,22 @@ class WorkbookWriter:
 
     def __init__(self) -> None:
         self._sheets = {sheet: _open_sheet(sheet) for sheet in (SUMMARY, DETAIL)}
-        self._merges = bytearray()
-
-    def add(self, sheet: int, rows: bytes, merges: bytes, overflow_rows: bytes) -> None:
-        self._sheets[sheet].write(rows)
-        self._merges += merges
-        if overflow_rows:
+        self._repeats = bytearray()
+        self._overflow_row = 1
+
+    def add(self, sheet: int, xml: bytes, repeats: bytes, rests: bytes) -> None:
+        """Add the next rows of a sheet, as `encode_rows` gives them."""
+        self._sheets[sheet].write(xml)
+        self._repeats += repeats
+        for rest in rests.splitlines():
             if OVERFLOW not in self._sheets:
                 self._sheets[OVERFLOW] = _open_sheet(OVERFLOW)
-            self._sheets[OVERFLOW].write(overflow_rows)
+            self._overflow_row += 1
+            self._sheets[OVERFLOW].write(encode_row(self._overflow_row, [SHEETS[sheet].name, *json.loads(rest)]))
 
     def close(self) -> bytes:
         for sheet, writer in self._sheets.items():
-            merges = b"<mergeCells>%b</mergeCells>" % self._merges if sheet == SUMMARY and self._merges else b""
-            writer.write(b"</sheetData>%b</worksheet>" % merges)
+            writer.write(b"</sheetData>%b</worksheet>" % (merged_ranges(self._repeats) if sheet == SUMMARY else b""))
         return _zip([*_fixed_members(len(self._sheets)), *(writer.close() for writer in self._sheets.values())])
 
 
@@ -93,17 +103,12 @@ def _open_sheet(sheet: int) -> MemberWriter:
 
 @functools.cache
 def _sheet_start(sheet: int) -> bytes:
-    _, headers, widths = SHEETS[sheet]
     columns = "".join(
         f'<col min="{place}" max="{place}" width="{width}" customWidth="1"/>'
-        for place, width in enumerate(widths, start=1)
-    )
-    header = "".join(
-        f'<c r="{letter}1" s="1" t="inlineStr"><is><t>{text}</t></is></c>'
-        for letter, text in zip(ascii_uppercase, headers)
-        if text
+        for place, width in enumerate(SHEETS[sheet].widths, start=1)
     )
-    return f'<worksheet xmlns="{_MAIN}"><cols>{columns}</cols><sheetData><row r="1">{header}</row>'.encode()
+    header = encode_row(1, SHEETS[sheet].headers, style=1)
+    return f'<worksheet xmlns="{_MAIN}"><cols>{columns}</cols><sheetData>'.encode() + header
 
 
 @functools.cache
@@ -114,7 +119,7 @@ def _fixed_members(sheet_count: int) -> list[Member]:
         f'<Override PartName="/{name}" ContentType="{_MEDIA}.{kind}+xml"/>'
         for name, kind in [("xl/workbook.xml", "sheet.main"), *parts]
     )
-    tabs = "".join(f'<sheet name="{SHEETS[sheet][0]}" sheetId="{sheet}" r:id="rId{sheet}"/>' for sheet in sheets)
+    tabs = "".join(f'<sheet name="{SHEETS[sheet].name}" sheetId="{sheet}" r:id="rId{sheet}"/>' for sheet in sheets)
     documents = {
         "[Content_Types].xml": (
             f'<Types xmlns="{_PACKAGE}/content-types"><Default Extension="xml" ContentType="application/xml"/>'

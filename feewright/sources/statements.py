@@ -4,56 +4,42 @@ The functions take a list of files (`file_name`, `location`), as `sinks.files.wr
 put together what continued on overflow sheets and in further parts.
 """
 
-import io
-import re
-import zipfile
 from collections.abc import Iterator, Sequence
-from decimal import Decimal
-from functools import partial
-from string import ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feewright.conventions import FOOTER_LABEL
-from feewright.functions import sheet_xml as xml
 from feewright.functions.money import amount
 from feewright.functions.text import document_name, document_part, statement_payee
 from feewright.operators.ordering import joined_in_order
 from feewright.operators.rendering import SUMMARY_COLUMNS
 from feewright.schema import AMOUNT, DETAIL_COLUMNS, FEE, LINE_KEYS
-from feewright.sinks.xlsx import DETAIL, OVERFLOW, SHEETS, SUMMARY, sheet_member
+from feewright.session import ship_package
+from feewright.sinks.cells import LETTERS
+from feewright.sinks.xlsx import DETAIL, SUMMARY
+from feewright.sources.cells import decode_sheets, workbook_facts
 from feewright.storage import filesystem
 from feewright.storage.workspace import pin
 from feewright.tasks import Batches, Record, deal_out, map_records, records
 
 FACTS = f"first_row_id long, detail_rows long, line_count long, amount_due {AMOUNT}"
 
-_BLOCK_BYTES = 1 << 20
-_BROADCAST_BYTES = 32 << 20
-_ROW_END = b"</row>"
-_FIRST_INDEX = re.compile(rb'<row r="2"><c r="A2"><v>([^<]+)')
-_FOOTER = re.compile(rb'<c r="G\d+"[^>]*><is><t>%b</t></is></c><c r="H\d+"><v>([^<]+)' % FOOTER_LABEL.encode())
-
 
 def read_summaries(files: DataFrame) -> DataFrame:
     """Every line of the summary sheets, with merged cells filled in, and the footer after the last."""
-    rows = _read_sheet(files, SUMMARY, SUMMARY_COLUMNS)
     is_line = F.col("quantity") != FOOTER_LABEL
-    above = Window.partitionBy("file_name").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
-    keys = {name: F.when(is_line, F.last(name, ignorenulls=True).over(above)) for name in LINE_KEYS[:-1]}
-    keys["payee"] = F.coalesce(keys["payee"], statement_payee(F.col("document")))
-    numbers = {
-        "fee": F.col("fee").cast(FEE),
-        "quantity": F.when(is_line, F.col("quantity").cast("long")),
-        "total": F.col("total").cast(AMOUNT),
-    }
-    return rows.withColumns(keys | numbers).selectExpr("payee", "row_no AS line_no", *SUMMARY_COLUMNS[1:])
+    cells = {name: F.when(is_line, F.col(name)) for name in (*LINE_KEYS, "quantity")}
+    cells["payee"] = cells["payee"].otherwise(statement_payee(document_name(F.col("file_name"))))
+    typed = {"fee": cells["fee"].cast(FEE), "quantity": cells["quantity"].cast("long"), "total": F.col("total").cast(AMOUNT)}
+    rows = _read_sheets(files, SUMMARY, SUMMARY_COLUMNS)
+    return rows.withColumns(cells | typed).selectExpr("payee", "row_no AS line_no", *SUMMARY_COLUMNS[1:])
 
 
 def read_details(files: DataFrame) -> DataFrame:
     """Every visit on the detail sheets, with its place on its statement."""
-    rows = _read_sheet(files, DETAIL, DETAIL_COLUMNS)
+    rows = _read_sheets(files, DETAIL, DETAIL_COLUMNS)
     return rows.selectExpr(
         "CAST(row_id AS long)", "payee", "row_no AS detail_no", *DETAIL_COLUMNS[2:-1], f"CAST(fee AS {FEE})"
     )
@@ -81,96 +67,40 @@ def facts_of_all_parts() -> list[Column]:
     ]
 
 
-def workbook_facts(content: bytes) -> Record:
-    """The `FACTS` of one workbook. Only the part of a statement that holds the footer has an amount."""
-    workbook = zipfile.ZipFile(io.BytesIO(content))
-    detail_rows, first_index = 0, None
-    for block in _row_blocks(workbook, DETAIL):
-        detail_rows += block.count(_ROW_END)
-        first_index = first_index or _FIRST_INDEX.match(block)
-    summary_rows, block = 0, b""
-    for block in _row_blocks(workbook, SUMMARY):
-        summary_rows += block.count(_ROW_END)
-    footer = _FOOTER.search(block, block.rfind(b"<row "))
-    return {
-        "first_row_id": int(first_index[1]) if first_index else None,
-        "detail_rows": detail_rows,
-        "line_count": summary_rows - bool(footer),
-        "amount_due": Decimal(footer[1].decode()) if footer else None,
-    }
-
-
-def _read_sheet(files: DataFrame, sheet: int, columns: Sequence[str]) -> DataFrame:
+def _read_sheets(files: DataFrame, sheet: int, columns: Sequence[str]) -> DataFrame:
     """The cells of one sheet as text, with `row_no` running on through the parts of a statement."""
-    schema = "sheet int, first_row int, row_count int, content string"
-    blocks = map_records(deal_out(files), partial(_read_blocks, sheet), schema, keep=["file_name"])
-    name = F.col("file_name")
-    blocks = pin(blocks.withColumns({"document": document_name(name), "part": document_part(name)}))
-    last_part, overflow_bytes = blocks.selectExpr(
-        "max(part)", f"sum(octet_length(content)) FILTER (WHERE sheet = {OVERFLOW})"
-    ).first()
-
-    blocks = _with_rows_before(blocks, sheet) if last_part else blocks.selectExpr("*", "0L AS rows_before")
-    rows = _split_cells(blocks.where(f"sheet = {sheet}"), columns)
-    rows = rows.selectExpr("file_name", "document", "rows_before + first_row + place AS row_no", *columns)
-    if not overflow_bytes:
-        return rows
-    rests = _overflow_text(blocks, sheet, columns)
-    rests = F.broadcast(rests) if overflow_bytes <= _BROADCAST_BYTES else rests
-    whole = {name: F.expr(f"concat({name}, coalesce(rest_{name}, ''))") for name in columns}
-    return rows.join(rests, ["document", "row_no"], "left").withColumns(whole).select(rows.columns)
-
-
-def _with_rows_before(blocks: DataFrame, sheet: int) -> DataFrame:
+    origin = {"document": document_name(F.col("file_name")), "part": document_part(F.col("file_name"))}
+    files = files.withColumns(origin)
+    continued = files.where("part > 0").select("document")
+    if continued.isEmpty():
+        return _read_files(files, sheet, columns)
+
+    rows = pin(_read_files(files.join(continued, "document", "left_semi"), sheet, columns))
     earlier_parts = Window.partitionBy("document").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    rows_in_part = F.expr(f"sum(row_count) FILTER (WHERE sheet = {sheet})")
-    parts = blocks.groupBy("document", "part").agg(F.sum(rows_in_part).over(earlier_parts).alias("rows_before"))
-    # Each further part follows a full workbook, so there is one for about every million rows at most.
-    further_parts = F.broadcast(parts.where("part > 0"))
-    return blocks.join(further_parts, ["document", "part"], "left").fillna(0, ["rows_before"])
-
-
-def _overflow_text(blocks: DataFrame, sheet: int, columns: Sequence[str]) -> DataFrame:
-    """For each row of `sheet` that has long cells, the rest of their text."""
-    rests = [f"rest_{name}" for name in columns]
-    pieces = _split_cells(blocks.where(f"sheet = {OVERFLOW}"), ["sheet_name", "letter", "sheet_row", "text"])
-    pieces = pieces.where(F.col("sheet_name") == SHEETS[sheet][0]).selectExpr(
-        "document",
-        "rows_before + CAST(sheet_row AS long) - 1 AS row_no",
-        "struct(part, first_row, place) AS piece_no",
-        *(f"IF(letter = '{letter}', text, NULL) AS {rest}" for letter, rest in zip(ascii_uppercase, rests)),
+    parts = rows.groupBy("file_name").agg(F.max("row_no").alias("rows")).withColumns(origin)
+    parts = parts.withColumn("rows_before", F.coalesce(F.sum("rows").over(earlier_parts), F.lit(0)))
+    # A statement continues only after a full workbook, so there are few parts for every million rows.
+    rows = rows.join(F.broadcast(parts), "file_name").withColumn("row_no", F.expr("rows_before + row_no"))
+
+    is_sequel = F.expr("row_no = rows_before")
+    whole = rows.where(~is_sequel)
+    if not rows.where(is_sequel).isEmpty():
+        texts = (text.alias(f"rest_{name}") for name, text in joined_in_order("part", columns, separator="").items())
+        rests = rows.where(is_sequel).groupBy("document", "row_no").agg(*texts)
+        whole = whole.join(rests, ["document", "row_no"], "left")
+        whole = whole.withColumns({name: F.expr(f"{name} || coalesce(rest_{name}, '')") for name in columns})
+    single = _read_files(files.join(continued, "document", "left_anti"), sheet, columns)
+    return single.unionByName(whole.select(single.columns))
+
+
+def _read_files(files: DataFrame, sheet: int, columns: Sequence[str]) -> DataFrame:
+    def decode(batches: Batches) -> Iterator[pa.RecordBatch]:
+        contents = ((file["file_name"], filesystem.read_file(file["location"])) for file in records(batches))
+        return decode_sheets(contents, sheet)
+
+    ship_package(files.sparkSession)
+    schema = ", ".join(["file_name string", "sheet_row long", *(f"{letter} string" for letter in LETTERS)])
+    cells = deal_out(files.select("file_name", "location")).mapInArrow(decode, schema)
+    return cells.selectExpr(
+        "file_name", "sheet_row - 1 AS row_no", *(f"{letter} AS {name}" for letter, name in zip(LETTERS, columns))
     )
-    texts = joined_in_order("piece_no", rests, separator="")
-    return pieces.groupBy("document", "row_no").agg(*(text.alias(rest) for rest, text in texts.items()))
-
-
-def _split_cells(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
-    origin = ["file_name", "document", "part", "rows_before", "first_row"]
-    rows = blocks.selectExpr(*origin, f"posexplode(split(content, '{_ROW_END.decode()}', row_count)) AS (place, xml)")
-    cells = rows.selectExpr(*origin, "place", f"{xml.cells('xml')} AS cells")
-    values = (f"{xml.cell_text(f'cells[{place}]')} AS {name}" for place, name in enumerate(columns))
-    return cells.selectExpr(*origin, "place", *values)
-
-
-def _read_blocks(sheet: int, batches: Batches) -> Iterator[Record]:
-    for file in records(batches):
-        workbook = zipfile.ZipFile(io.BytesIO(filesystem.read_file(file["location"])))
-        for present in (sheet, OVERFLOW) if sheet_member(OVERFLOW) in workbook.namelist() else (sheet,):
-            first_row = 1
-            for block in _row_blocks(workbook, present):
-                row_count = block.count(_ROW_END)
-                yield {**file, "sheet": present, "first_row": first_row, "row_count": row_count, "content": block}
-                first_row += row_count
-
-
-def _row_blocks(workbook: zipfile.ZipFile, sheet: int) -> Iterator[bytes]:
-    """The XML of a sheet's rows below the header, in blocks of whole rows."""
-    with workbook.open(sheet_member(sheet)) as source:
-        pending = source.read(_BLOCK_BYTES).partition(_ROW_END)[2]
-        while True:
-            rows, row_end, pending = pending.rpartition(_ROW_END)
-            if row_end:
-                yield rows + row_end
-            if pending.startswith(b"</sheetData>") or not (more := source.read(_BLOCK_BYTES)):
-                return
-            pending += more

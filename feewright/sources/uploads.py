@@ -23,7 +23,7 @@ from feewright.sources.xlsx import SheetRow, Workbook
 from feewright.storage import filesystem
 from feewright.storage.table import Table
 from feewright.storage.workspace import pin, spool
-from feewright.tasks import Batches, Record, deal_out, map_records, records
+from feewright.tasks import Batches, Record, collector_paused, deal_out, map_records, records
 
 OK = "ok"
 # A table of this name inside an upload folder gives the id and the original path of each file in it.
@@ -137,7 +137,8 @@ def _parse(uploads: DataFrame, sheet: str | None) -> DataFrame:
 def _parse_files(sheet: str | None, batches: Batches) -> Iterator[Record]:
     for upload in records(batches):
         content = upload.pop("content") if "content" in upload else filesystem.read_file(upload["location"])
-        verdict, rows = _parse_file(upload["path"], content, sheet)
+        with collector_paused():
+            verdict, rows = _parse_file(upload["path"], content, sheet)
         yield {**upload, **verdict, "size_bytes": len(content)}
         for start in range(0, len(rows), _ROWS_PER_RECORD):
             block = rows[start : start + _ROWS_PER_RECORD]

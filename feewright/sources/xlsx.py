@@ -91,7 +91,7 @@ class Workbook:
             elif kind == "s":
                 text = self._shared[int(text)]
             elif kind == "str":
-                text = _unescape(text)
+                text = decode_escapes(text)
             if text:
                 yield column, text, kind == "n"
 
@@ -104,7 +104,7 @@ class Workbook:
                 text += piece.text or ""
             elif tag == "r":
                 text += piece.findtext(f"{self._ns}t", "")
-        return _unescape(text) if "_x" in text else text
+        return decode_escapes(text) if "_x" in text else text
 
     def _children(self, name: str, parent_tag: str, block_bytes: int) -> Iterator[Element]:
         """Stream the children of one element, so that a large sheet is never held as one tree."""
@@ -138,7 +138,7 @@ def _column_number(letters: str) -> int:
     return functools.reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, letters.upper(), 0)
 
 
-def _unescape(text: str) -> str:
+def decode_escapes(text: str) -> str:
     """Decode `_xHHHH_` escapes, each of which stands for one UTF-16 unit."""
     units = _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text)
     return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")

@@ -1,6 +1,8 @@
 """Plumbing for the few steps that need Python on the executors: opening and writing ZIP files."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
@@ -72,6 +74,16 @@ def byte_runs(batches: Batches, keys: Sequence[str], values: Sequence[str]) -> I
         yield from runs.to_pylist()
 
 
+@contextmanager
+def collector_paused() -> Iterator[None]:
+    """Keep Python's cycle collector from walking, again and again, a large tree that has no cycles."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
 def _rough_size(content: bytes | list | None) -> int:
     if isinstance(content, list):
         return _ITEM_BYTES * (len(content) + 1)
