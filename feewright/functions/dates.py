@@ -22,8 +22,7 @@ _PHANTOM_DAY = 60
 
 def month_text(day: Column | str = "performed_on") -> Column:
     """The month of a date as `yyyy-MM`, which sorts in time order."""
-    day = F.col(day) if isinstance(day, str) else day
-    return F.substring_index(day.cast("string"), "-", 2)
+    return _year_and_month(F.year(day), F.month(day))
 
 
 def month_number(day: Column | str = "performed_on") -> Column:
@@ -33,7 +32,7 @@ def month_number(day: Column | str = "performed_on") -> Column:
 
 def month_number_text(number: Column) -> Column:
     """A `month_number` as `yyyy-MM`."""
-    return month_text(F.make_date(F.floor(number / 12).cast("int"), number % 12 + 1, F.lit(1)))
+    return _year_and_month(F.floor(number / 12), number % 12 + 1)
 
 
 def month_number_of(day: dt.date) -> int:
@@ -70,3 +69,8 @@ def serial_date(digits: Column, is_1904: Column) -> Column:
     return F.when(is_1904, F.when(in_1904, F.date_add(F.lit(_DAY_ZERO_1904), serial))).when(
         in_1900, F.date_add(F.lit(_DAY_ZERO_1900), real_days)
     )
+
+
+def _year_and_month(year: Column, month: Column) -> Column:
+    # Several times faster than a date formatter, which would be the dearest step of a scan.
+    return F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), F.lpad(month.cast("string"), 2, "0"))

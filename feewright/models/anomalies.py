@@ -8,7 +8,7 @@ from feewright.functions.flags import all_filled, is_billed
 from feewright.functions.money import amount
 from feewright.operators.ordering import slicing
 from feewright.schema import VISIT_IDENTITY
-from feewright.storage.workspace import pin
+from feewright.storage.workspace import lookup_table, pin
 
 # Each is a mean over the payee's visits, and only a high value is suspicious.
 SIGNALS = ("overpricing", "daily_load", "repeats", "entry_delay")
@@ -31,9 +31,8 @@ def unusual_billing_scores(ledger: DataFrame) -> DataFrame:
     """
     sums = pin(_signal_sums(ledger))
     overall = sums.selectExpr(*(f"coalesce(sum({name}) / sum(visit_count), 0) AS {name}" for name in SIGNALS)).first()
-    payees = sums.withColumns(
-        {name: (F.col(name) + _PRIOR_VISITS * overall[name]) / (F.col("visit_count") + _PRIOR_VISITS) for name in SIGNALS}
-    )
+    credited = F.col("visit_count") + _PRIOR_VISITS
+    payees = sums.withColumns({name: (F.col(name) + _PRIOR_VISITS * overall[name]) / credited for name in SIGNALS})
     normal = payees.agg(
         *(F.array_append(F.percentile_approx(name, [0.5, 0.9]), F.stddev_pop(name)).alias(name) for name in SIGNALS)
     ).first()
@@ -47,7 +46,10 @@ def unusual_billing_scores(ledger: DataFrame) -> DataFrame:
     excess = " + ".join(f"pow(greatest({name}, 0), 2)" for name in SIGNALS)
     strongest = ", ".join(f"struct({name} AS z, '{name}' AS name)" for name in SIGNALS)
     scored = payees.withColumns(deviations).selectExpr(
-        "*", f"sqrt({excess}) AS score", "-score AS urgency", f"IF(score > 0, greatest({strongest}).name, NULL) AS main_reason"
+        "*",
+        f"sqrt({excess}) AS score",
+        "-score AS urgency",
+        f"IF(score > 0, greatest({strongest}).name, NULL) AS main_reason",
     )
     ranked = slicing(scored, [], ["urgency", "payee"]).number(scored, "review_rank")
     return ranked.select("payee", "review_rank", "score", "main_reason", *SIGNALS, "visit_count", "amount_due")
@@ -58,7 +60,7 @@ def _signal_sums(ledger: DataFrame) -> DataFrame:
         {"item": F.xxhash64("site", "study", "service_type", F.year("performed_on")), "log_fee": F.log("fee")}
     )
     priced = visits.where(all_filled("site", "study", "service_type", "performed_on"))
-    prices = priced.groupBy("item").agg(F.avg("log_fee").alias("typical"))
+    prices = lookup_table(priced.groupBy("item").agg(F.avg("log_fee").alias("typical")))
     by_row = visits.join(prices, "item", "left").groupBy("payee").agg(
         F.count("*").alias("visit_count"),
         amount(where=is_billed()).alias("amount_due"),

@@ -9,10 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feewright.storage.workspace import pin
-
-# Of two 8-byte values each.
-BROADCAST_EFFECTS = 2_000_000
+from feewright.storage.workspace import lookup_table
 
 # Given the score so far: how far a row of cases pulls it, and with what weight.
 Loss = Callable[[Column], tuple[Column, Column]]
@@ -58,8 +55,7 @@ def fit_effects(
     pull, weight = loss(F.col("score"))
     step = F.greatest(F.least(F.sum(pull) / (F.sum(weight) + shrinkage), F.lit(max_step)), F.lit(-max_step))
     for factor in factors:
-        effects = pin(model.score(cases).groupBy(F.xxhash64(*factor).alias("_category")).agg(step.alias("_effect")))
-        if effects.count() <= BROADCAST_EFFECTS:
-            effects = F.broadcast(effects)
+        categories = model.score(cases).groupBy(F.xxhash64(*factor).alias("_category"))
+        effects = lookup_table(categories.agg(step.alias("_effect")))
         model = AdditiveModel(base, (*model.effects, (factor, effects)))
     return model

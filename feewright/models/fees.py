@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from feewright.functions.dates import entry_day, month_number
 from feewright.functions.flags import all_filled
-from feewright.models.effects import BROADCAST_EFFECTS, fit_effects, squared_loss
+from feewright.models.effects import fit_effects, squared_loss
 from feewright.schema import FEE
-from feewright.storage.workspace import pin
+from feewright.storage.workspace import lookup_table, pin
 
 _PRICE_LIST = ["site", "study", "service_type"]
 _FEE_FACTORS = (["kind"], ["year"], ["site"], ["study", "kind"], ["site", "study", "kind"])
 _LOWEST_FEE, _HIGHEST_FEE = 0.01, 9e15
+_BROADCAST_MEANS = 200_000
 
 
 def site_premiums(ledger: DataFrame, sweeps: int = 10) -> DataFrame:
@@ -29,8 +30,10 @@ def site_premiums(ledger: DataFrame, sweeps: int = 10) -> DataFrame:
     sizes = cells.agg(*(F.approx_count_distinct(F.xxhash64(side)).alias(side) for side in ("site", "item"))).first()
 
     def means(side: str, other_side: str, other_means: DataFrame) -> DataFrame:
-        if sizes[other_side] <= BROADCAST_EFFECTS // 10:
+        if sizes[other_side] <= _BROADCAST_MEANS:
             other_means = F.broadcast(other_means)
+        else:
+            other_means = lookup_table(other_means)
         mean = F.expr("sum(log_fees - visits * mean) / sum(visits) AS mean")
         return cells.join(other_means, other_side).groupBy(side).agg(mean)
 

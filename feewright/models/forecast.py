@@ -47,8 +47,8 @@ def forecast_study_costs(ledger: DataFrame, origin: dt.date, backtests: Sequence
     for month, is_backtest in origins.items():
         started = studies.where(F.col("first_month") <= month)
         complete = _completeness([lag for lag in lags if lag.origin == month], month)
-        history = ", ".join(f"double(coalesce(costs[{month - age}], 0)) / {share}D" for age, share in enumerate(complete))
-        series = started.withColumn("history", F.expr(f"array({history})"))
+        history = (f"double(coalesce(costs[{month - age}], 0)) / {share}D" for age, share in enumerate(complete))
+        series = started.withColumn("history", F.expr(f"array({', '.join(history)})"))
         ahead = series.selectExpr("*", f"posexplode({_literal(_best_weights(series))}) AS (step, weights)")
         forecasts.append(
             ahead.select(

@@ -22,8 +22,9 @@ def payee_segments(ledger: DataFrame, segments: int = 6, min_visits: int = 10) -
         F.expr("map_from_entries(collect_list(struct(service_type, count))) AS visits"),
     )
     payees = pin(payees.where(F.col("visit_count") >= min_visits))
-    weights = payees.select("visit_count", F.explode("visits")).groupBy("key").agg(F.expr("sum(value / visit_count) AS weight"))
-    services = sorted(row.key for row in weights.orderBy(F.desc("weight"), "key").take(_MAX_SERVICES))
+    shares = payees.select("visit_count", F.explode("visits").alias("service", "visits"))
+    weights = shares.groupBy("service").agg(F.expr("sum(visits / visit_count) AS weight"))
+    services = sorted(row.service for row in weights.orderBy(F.desc("weight"), "service").take(_MAX_SERVICES))
     result = ["payee", "visit_count", "main_service", "segment"]
     if not services:
         return payees.withColumn("segment", F.lit(0)).select(result)

@@ -2,18 +2,18 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feewright.functions.dates import entry_day
-from feewright.storage.workspace import pin
+from feewright.storage.workspace import lookup_table, pin
 
 # Evidence is added up in whole thousandths, so that the order of adding cannot change a result.
 _UNIT = 1_000
 # How many visits' worth of the overall mix of services smooths the counts of each clue.
 _SMOOTHING = 2.0
 # A clue does not speak for a service that it points to this much more rarely than to its favourite.
-_NEGLIGIBLE = 0.01
+_NEGLIGIBLE = 0.02
 
 
 def suggest_service_types(ledger: DataFrame, learn_before: dt.date) -> DataFrame:
@@ -25,37 +25,38 @@ def suggest_service_types(ledger: DataFrame, learn_before: dt.date) -> DataFrame
     wanted = ledger.where(F.isnull("service_type") | (entry_day() >= learn_before))
     counts = pin(known.select(F.col("service_type").alias("guess"), _clues()).groupBy("clue", "guess").count())
     mix = counts.groupBy("guess").agg(F.sum("count").alias("overall"))
-    mix = mix.select("guess", (F.col("overall") / counts.agg(F.sum("count")).scalar()).alias("prior"))
-    evidence = (
-        counts.withColumn("favourite", F.max("count").over(Window.partitionBy("clue")))
-        .where(f"count >= {_NEGLIGIBLE} * favourite")
-        .join(mix, "guess")
-        .selectExpr(
-            "clue",
-            "guess",
-            f"bigint({_UNIT} * ln(prior)) AS prior",
-            f"bigint({_UNIT} * ln(1 + count / ({_SMOOTHING} * prior))) AS lift",
-        )
+    mix = lookup_table(mix.withColumn("prior", F.col("overall") / counts.agg(F.sum("count")).scalar()))
+    votes = counts.join(mix, "guess").selectExpr(
+        "clue",
+        f"""struct(count, guess, bigint({_UNIT} * ln(prior)) AS prior,
+                   bigint({_UNIT} * ln(1 + count / ({_SMOOTHING} * prior))) AS lift) AS vote""",
+    )
+    evidence = votes.groupBy("clue").agg(
+        F.expr(f"filter(collect_list(vote), one -> one.count >= {_NEGLIGIBLE} * max(vote.count)) AS votes")
     )
     scores = (
         wanted.select("row_id", "service_type", _clues())
-        .join(evidence, "clue")
+        .join(lookup_table(evidence), "clue", "left")
         .repartition("row_id")
+        .select("row_id", "service_type", F.inline_outer("votes"))
         .groupBy("row_id", "service_type", "guess")
         .agg(F.expr("max(prior) + sum(lift) AS score"))
     )
-    odds = f"transform(sort_array(collect_list(score)), other -> exp((other - max(score)) / {_UNIT}))"
-    return scores.groupBy("row_id", "service_type").agg(
-        F.expr("min(struct(-score, guess)).guess AS suggested_type"),
-        F.expr(f"1 / aggregate({odds}, 0D, (total, one) -> total + one) AS confidence"),
+    best = scores.groupBy("row_id", "service_type").agg(
+        F.expr("min(struct(-score, guess)) FILTER (WHERE guess IS NOT NULL) AS best"),
+        F.expr(f"round(max(exp(score / {_UNIT})) / sum(exp(score / {_UNIT})), 6) AS confidence"),
     )
+    # A visit with nothing familiar gets the commonest service.
+    commonest = mix.orderBy(F.desc("prior"), "guess").first()
+    suggestions = best.selectExpr("row_id", "service_type", "best.guess AS suggested_type", "confidence")
+    if commonest is None:
+        return suggestions.where("false")
+    return suggestions.fillna({"suggested_type": commonest.guess, "confidence": commonest.prior})
 
 
 def _clues() -> Column:
     fee_band = F.round(F.log("fee") * 8)
     clues = {
-        # Shared by all visits, so that one with nothing familiar still gets the commonest service.
-        "any": [],
         "label": [F.regexp_replace("visit_label", r"\P{L}+", "")],
         "price": ["study", "site", "fee"],
         "price_range": ["study", fee_band],

@@ -13,14 +13,16 @@ from feewright.functions.money import amount, times
 from feewright.functions.text import is_ascii, squeeze_spaces, strip_accents
 from feewright.operators.ordering import joined_in_order, slicing
 from feewright.schema import AMOUNT, BILLING_COLUMNS, SHEET_COLUMNS, VISIT_IDENTITY
+from feewright.storage.workspace import lookup_table, pin
 
 
 def unpaid_payable_visits(ledger: DataFrame) -> DataFrame:
     """Payable visits that a blank keeps out of every total, with the names of the blank columns."""
     missing = F.concat_ws(LIST_SEPARATOR, *(F.when(F.isnull(name), name) for name in BILLING_COLUMNS))
-    paid = ledger.where(is_billed()).select("payee").distinct().withColumn("payee_has_lines", F.lit(True))
-    unpaid = ledger.where(is_payable() & ~is_complete()).join(paid, "payee", "left").fillna(False, ["payee_has_lines"])
-    return unpaid.select("row_id", "payee", "fee", missing.alias("missing"), "payee_has_lines")
+    paid = lookup_table(ledger.where(is_billed()).selectExpr("payee", "true AS is_paid").distinct())
+    unpaid = ledger.where(is_payable() & ~is_complete()).join(paid, "payee", "left")
+    has_lines = F.isnotnull("is_paid").alias("payee_has_lines")
+    return unpaid.select("row_id", "payee", "fee", missing.alias("missing"), has_lines)
 
 
 def flag_near_misses(ledger: DataFrame) -> DataFrame:
@@ -45,10 +47,11 @@ def duplicate_visits(ledger: DataFrame) -> DataFrame:
     keys = [*BILLING_COLUMNS, "participant_id", "visit_label"]
     billed = ledger.where(is_billed()).select(*keys, "row_id", F.xxhash64(*keys).alias("fingerprint"))
     # Counting fingerprints is cheap and rules most rows out; the rest are grouped on their real values.
-    repeated = billed.groupBy("fingerprint").count().where("count > 1")
-    entries = billed.join(repeated, "fingerprint", "left_semi").selectExpr("*", "string(row_id) AS row_ids", "1 AS copies")
+    repeated = lookup_table(billed.groupBy("fingerprint").count().where("count > 1"))
+    suspects = billed.join(repeated, "fingerprint", "left_semi")
+    entries = pin(suspects.selectExpr("*", "string(row_id) AS row_ids", "1 AS copies"))
     groups = (
-        slicing(billed, keys, ["row_id"])
+        slicing(entries, keys, ["row_id"])
         .condense(entries, lists=["row_ids"], sums=["copies"])
         .groupBy(keys)
         .agg(
@@ -56,9 +59,10 @@ def duplicate_visits(ledger: DataFrame) -> DataFrame:
             F.sum("copies").alias("copies"),
             joined_in_order("row_id", ["row_ids"])["row_ids"].alias("row_ids"),
         )
+        .where("copies > 1")
     )
     excess = times("fee", F.col("copies") - 1).alias("excess")
-    return groups.where("copies > 1").select("first_row_id", "payee", "performed_on", "fee", "copies", "row_ids", excess)
+    return groups.select("first_row_id", "payee", "performed_on", "fee", "copies", "row_ids", excess)
 
 
 def rebilled_visits(ledger: DataFrame, max_days: int = 7) -> DataFrame:
@@ -70,24 +74,26 @@ def rebilled_visits(ledger: DataFrame, max_days: int = 7) -> DataFrame:
     work = list(VISIT_IDENTITY[:-1])
     visits = ledger.where(all_filled(*VISIT_IDENTITY)).withColumn("day", F.unix_date("performed_on"))
 
-    def stretch(offset: int) -> str:
-        return f"xxhash64({', '.join(work)}, floor((day + {offset}) / {2 * max_days + 1}))"
+    def stretch_of(day: str) -> Column:
+        return F.xxhash64(*work, F.expr(f"floor(({day}) / {2 * max_days + 1})"))
 
-    payable = visits.where(is_payable()).selectExpr(
-        "row_id", "payee", "fee", "day", *work, f"explode(array_distinct(array({stretch(-max_days)}, {stretch(max_days)}))) AS stretch"
-    )
-    sent_days = (
+    within_reach = F.array_distinct(F.array(stretch_of(f"day - {max_days}"), stretch_of(f"day + {max_days}")))
+    payable = visits.where(is_payable()).withColumn("stretch", F.explode(within_reach))
+    sent_days = lookup_table(
         visits.where(is_sent())
-        .selectExpr("*", f"{stretch(0)} AS stretch")
-        .join(payable.select("stretch").distinct(), "stretch", "left_semi")
-        .groupBy("stretch", *work, F.col("day").alias("sent_day"))
+        .withColumn("stretch", stretch_of("day"))
+        .join(lookup_table(payable.select("stretch").distinct()), "stretch", "left_semi")
+        .groupBy(*work, F.col("day").alias("sent_day"))
         .agg(F.count("*").alias("twins"), F.min(F.struct("row_id", "payee")).alias("first_twin"))
     )
     matches = (
-        payable.join(sent_days, ["stretch", *work])
+        payable.join(sent_days.withColumn("stretch", stretch_of("sent_day")), ["stretch", *work])
         .where(f"abs(day - sent_day) <= {max_days}")
         .groupBy("row_id", "payee", "fee", "day")
-        .agg(F.expr("sum(twins) AS matches"), F.expr("min(struct(abs(day - sent_day), first_twin, sent_day)) AS nearest"))
+        .agg(
+            F.expr("sum(twins) AS matches"),
+            F.expr("min(struct(abs(day - sent_day), first_twin, sent_day)) AS nearest"),
+        )
     )
     return matches.selectExpr(
         "row_id",
@@ -103,29 +109,36 @@ def fee_deviations(ledger: DataFrame, min_rows: int = 3) -> DataFrame:
     """Payable visits at another fee than most visits of their site, study, service and month carry."""
     group = ["site", "study", "service_type", "month"]
     priced = ledger.where(all_filled(*BILLING_COLUMNS[1:])).withColumn("month", month_number())
-    usual = (
+    usual = lookup_table(
         priced.groupBy(*group, "fee")
         .agg(F.count("*").alias("votes"))
         .groupBy(group)
-        .agg(F.sum("votes").alias("group_rows"), F.max("votes").alias("votes"), F.max_by("fee", "votes").alias("usual_fee"))
+        .agg(
+            F.sum("votes").alias("group_rows"),
+            F.max("votes").alias("votes"),
+            F.max_by("fee", "votes").alias("usual_fee"),
+        )
         .where(f"group_rows >= {min_rows} AND 2 * votes > group_rows AND votes < group_rows")
     )
     odd = priced.where(is_payable()).join(usual, group).where("fee != usual_fee")
-    return odd.selectExpr("row_id", "payee", "fee", "usual_fee", "group_rows", f"CAST(fee - usual_fee AS {AMOUNT}) AS difference")
+    difference = f"CAST(fee - usual_fee AS {AMOUNT}) AS difference"
+    return odd.selectExpr("row_id", "payee", "fee", "usual_fee", "group_rows", difference)
 
 
 def crowded_days(ledger: DataFrame, max_sites: int = 2, max_participants: int = 12) -> DataFrame:
     """Days on which a payee is entered at more sites or for more participants than is plausible."""
-    participant = F.when(all_filled("study", "participant_id"), F.struct("study", "participant_id"))
-    visits = ledger.where(all_filled("payee", "performed_on")).withColumn("fingerprint", F.xxhash64("payee", "performed_on"))
-    # Exact distinct counts are dear, so they are taken only for the days that have enough rows to qualify.
-    site = F.xxhash64("site")
-    suspects = visits.groupBy("fingerprint").agg(F.count("*").alias("n"), (F.min(site) < F.max(site)).alias("moved"))
-    suspects = suspects.where(f"n > {max_participants} OR n > {max_sites} AND (moved OR {max_sites} < 1)")
-    days = visits.join(suspects, "fingerprint", "left_semi").groupBy("payee", "performed_on")
+    day = ["payee", "performed_on"]
+    visits = ledger.where(all_filled(*day)).withColumn("fingerprint", F.xxhash64(*day))
+    # Exact distinct counts are dear, so they are taken only for the days that could qualify.
+    suspects = lookup_table(
+        visits.groupBy("fingerprint")
+        .agg(F.count("*").alias("entries"), F.expr("min(xxhash64(site)) < max(xxhash64(site)) AS moved"))
+        .where(f"entries > {max_participants} OR IF(moved, entries, 1) > {max_sites}")
+    )
+    days = visits.join(suspects, "fingerprint", "left_semi").groupBy(day)
     return days.agg(
         F.count_distinct("site").alias("sites"),
-        F.count_distinct(participant).alias("participants"),
+        F.count_distinct("study", "participant_id").alias("participants"),
         F.count("*").alias("row_count"),
         amount(where=is_payable()).alias("payable_fees"),
     ).where(f"sites > {max_sites} OR participants > {max_participants}")
@@ -154,7 +167,9 @@ def profile(ledger: DataFrame) -> DataFrame:
         # Each of these scans reads one column and counts it in its own type.
         return ledger.groupBy(name).count().selectExpr(f"'{name}' AS column_name", f"string({name}) AS value", "count")
 
-    every_column = ledger.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(SHEET_COLUMNS))), F.lit(None), F.lit(0))
+    # Every column gets a row, even if the ledger is empty.
+    names = F.explode(F.lit(list(SHEET_COLUMNS)))
+    every_column = ledger.sparkSession.range(1, numPartitions=1).select(names, F.lit(None), F.lit(0))
     counts = reduce(DataFrame.union, [*map(value_counts, SHEET_COLUMNS), every_column])
     columns = counts.groupBy("column_name").agg(
         F.expr("sum(IF(value IS NULL, count, 0)) AS null_rows"),

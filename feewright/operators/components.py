@@ -46,7 +46,7 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
     moved = edges.join(representatives.toDF("a", "new_a"), "a").join(representatives.toDF("b", "new_b"), "b")
-    return moved.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    return moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").where("a != b").distinct()
 
 
 def _union_find(batches: Batches) -> Iterator[Record]:

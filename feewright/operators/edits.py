@@ -71,7 +71,7 @@ def first_versions(ledger: DataFrame) -> DataFrame:
 
 
 def history(ledger: DataFrame, edits: DataFrame) -> DataFrame:
-    """Each row's successive states and when they held. An edit that changes none of them adds no version."""
+    """Each row's successive states under the distinct `edits`. One that changes nothing adds no version."""
     edited = edits.select(
         "row_id",
         "edit_id",
@@ -80,7 +80,7 @@ def history(ledger: DataFrame, edits: DataFrame) -> DataFrame:
         is_delete().alias("deleted"),
     )
     original = ledger.selectExpr("row_id", *TRACKED, "false AS deleted")
-    states = edited.distinct().unionByName(original, allowMissingColumns=True)
+    states = edited.unionByName(original, allowMissingColumns=True)
 
     order = slicing(edited, ["row_id"], ["valid_from", "edit_id"])
     state = F.struct(*TRACKED, "deleted")

@@ -82,7 +82,7 @@ def control_totals(ledger: DataFrame) -> DataFrame:
     per_payee = ledger.groupBy(outcome.alias("outcome"), "payee").agg(
         F.count("*").alias("row_count"), F.sum("fee").alias("fee")
     )
-    every_outcome = ledger.sparkSession.range(0, 1, 1, 1).select(
+    every_outcome = ledger.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(OUTCOMES))).alias("outcome"), F.lit(0).alias("row_count")
     )
     return (

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from feewright.functions.flags import is_payable
 from feewright.functions.text import squeeze_spaces, strip_accents
-from feewright.storage.workspace import pin
+from feewright.storage.workspace import lookup_table, pin
+from feewright.tasks import deal_out
 
 MAX_EDITS = 2
 
@@ -61,14 +62,16 @@ def close_pairs(wanted: DataFrame, known: DataFrame, block_side: int = _BLOCK_SI
     entries = entries.selectExpr("*", "0L AS block", "text AS rest")
     settled = []
     while not settled or not entries.isEmpty():
-        entries = _split(entries)
+        # Few bytes go in and many rows come out, so Spark would not spread this step by itself.
+        entries = _split(deal_out(entries))
         blocks = entries.groupBy("block").agg(
             F.expr("least(count_if(is_wanted), count_if(NOT is_wanted)) AS smaller_side"),
             F.expr("max(length(rest)) FILTER (WHERE NOT is_wanted) AS rest_length"),
         )
         # With so little left, the texts of a block are close to each other, and splitting cannot help.
         is_crowded = f"smaller_side > {block_side} AND rest_length > {MAX_EDITS} AS is_crowded"
-        entries = pin(entries.join(blocks.where("smaller_side > 0").selectExpr("block", is_crowded), "block"))
+        blocks = lookup_table(blocks.where("smaller_side > 0").selectExpr("block", is_crowded))
+        entries = pin(entries.join(blocks, "block"))
         settled.append(entries.where("NOT is_crowded"))
         entries = entries.where("is_crowded").distinct()
 

@@ -45,13 +45,18 @@ class Slicing:
     is_hot: Column
     has_hot_groups: bool
 
+    @property
+    def keys(self) -> tuple[str, ...]:
+        """The columns that identify one slice."""
+        return self.group if self.group and not self.has_hot_groups else (*self.group, SLICE)
+
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add the `_slice` column."""
         return rows if SLICE in rows.columns else rows.withColumn(SLICE, self.slice_no)
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Shuffle by slice, so that an aggregate that keeps `_slice` and the windows after it need no more."""
-        return self.cut(rows).repartition(*self.group, SLICE)
+        """Shuffle by slice, so that an aggregate that keeps `keys` and the windows after it need no more."""
+        return self.cut(rows).repartition(*self.keys)
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's place in its group, from 1."""
@@ -95,7 +100,7 @@ class Slicing:
         texts = joined_in_order(order, lists, separator)
         pieces = (
             self.cut(rows.where(self.is_hot))
-            .groupBy(*self.group, SLICE)
+            .groupBy(*self.keys)
             .agg(
                 F.min(order).alias(order),
                 *(F.when(F.count(name) > 0, text).alias(name) for name, text in texts.items()),
@@ -117,19 +122,18 @@ class Slicing:
 
     def _carry(self, rows: DataFrame, local: DataFrame, carried: Mapping[str, Column]) -> DataFrame:
         """Attach one summary row per hot slice: at most twice `MAX_CUTS` rows, so they are broadcast."""
-        keys = [*self.group, SLICE]
-        copies = [f"_of_{key}" for key in keys]
+        copies = [f"_of_{key}" for key in self.keys]
         summaries = (
             rows.where(self.is_hot)
-            .groupBy(keys)
+            .groupBy(*self.keys)
             .agg(*(value.alias(name) for name, value in carried.items()))
             .toDF(*copies, *carried)
         )
-        same_slice = F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in keys))
+        same_slice = F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in self.keys))
         return local.join(F.broadcast(summaries), same_slice, "left").drop(*copies)
 
     def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.group, SLICE).orderBy(*self.order)
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
 
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.group).orderBy(SLICE)
@@ -166,6 +170,11 @@ def slicings(
     ]
 
 
+def unsliced(group: Sequence[str], order: Sequence[str]) -> Slicing:
+    """For groups that are known to be of bounded size, which spares the pass."""
+    return Slicing(tuple(group), tuple(order), slice_no=F.lit(0), is_hot=F.lit(False), has_hot_groups=False)
+
+
 def joined_in_order(
     order: str, columns: Sequence[str], separator: str = LIST_SEPARATOR
 ) -> dict[str, Column]:
@@ -187,7 +196,7 @@ def _from_draws(
     counts = Counter(group_hash for group_hash, _ in draws)
     hot = {group_hash for group_hash, count in counts.items() if count >= HOT_DRAWS}
     if group and not hot:
-        return Slicing(group, order, slice_no=F.lit(0), is_hot=F.lit(False), has_hot_groups=False)
+        return unsliced(group, order)
 
     keys = sorted({key for group_hash, key in draws if group_hash in hot})
     key_type = StructType([rows.schema[name] for name in (*group, *order)]).toNullable()

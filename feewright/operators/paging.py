@@ -19,7 +19,7 @@ from feewright.operators.ordering import SLICE, joined_in_order, slicing
 from feewright.operators.statements import LISTS, amounts_due, is_on_a_line, statement_lines
 from feewright.schema import LINE_KEYS, LINE_ORDER
 from feewright.sinks.xlsx import DETAIL, SUMMARY
-from feewright.storage.workspace import pin
+from feewright.storage.workspace import lookup_table, pin
 
 STATEMENT = ["run_id", "payee"]
 # Lines have no row_id and so sort before the footer, which is given one; details sort by theirs.
@@ -57,15 +57,14 @@ def sheet_rows(visits: DataFrame, totals: DataFrame, limits: Limits, keep: Seque
     oversize = is_oversize(limits)
     if totals.where(oversize).isEmpty():
         return _in_one_part(visits, footers(~oversize))
-    # Each of these statements fills a workbook, so there is one for about every million visits at most.
-    large = F.broadcast(totals.where(oversize).select(*STATEMENT, *keep))
+    large = lookup_table(totals.where(oversize).select(*STATEMENT, *keep))
     ordinary = _in_one_part(visits.join(large, STATEMENT, "left_anti"), footers(~oversize))
     continued = _in_many_parts(pin(visits.join(large, STATEMENT, "left_semi")), footers(oversize), limits)
     return ordinary.unionByName(continued.drop(*keep).join(large, STATEMENT))
 
 
 def _in_one_part(visits: DataFrame, footers: DataFrame) -> DataFrame:
-    lines = statement_lines(visits, per=["run_id"]).withColumn("sequel", F.lit(None).cast("int"))
+    lines = statement_lines(visits, per=["run_id"], bounded=True).withColumn("sequel", F.lit(None).cast("int"))
     return _stack(lines, footers, visits).withColumn("part", F.lit(0).cast("long"))
 
 

@@ -13,7 +13,7 @@ from feewright.functions.tax_ids import check_digits, company_id, person_id
 from feewright.operators.components import connected_components
 from feewright.operators.statements import amounts_due
 from feewright.schema import TAX_IDENTITY
-from feewright.storage.workspace import pin
+from feewright.storage.workspace import lookup_table, pin
 
 
 def tax_identities(registry: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def check_tax_ids(registry: DataFrame) -> DataFrame:
         for kind, clean in kinds.items()
     ]
     ids = registry.select("registry_row", "payee", F.inline(F.array(*both)))
-    names = ids.groupBy("id_kind", "clean_id").agg(F.count_distinct("payee").alias("name_count"))
+    names = lookup_table(ids.groupBy("id_kind", "clean_id").agg(F.count_distinct("payee").alias("name_count")))
     checked = ids.withColumn("expected_check", check_digits(F.col("clean_id")))
     return checked.join(names, ["id_kind", "clean_id"], "left").selectExpr(
         "registry_row",
@@ -70,7 +70,7 @@ def identity_groups(registry: DataFrame) -> DataFrame:
     ties = ties.toDF("registry_row", "kind", "value").where("value IS NOT NULL")
     # Every holder of a value is linked to its first holder: as many edges as rows, never all pairs.
     hubs = ties.groupBy("kind", "value").agg(F.min("registry_row").alias("hub"), F.count("*").alias("holders"))
-    edges = ties.join(hubs.where("holders > 1"), ["kind", "value"]).select("registry_row", "hub")
+    edges = ties.join(lookup_table(hubs.where("holders > 1")), ["kind", "value"]).select("registry_row", "hub")
     components = connected_components(edges).withColumnRenamed("node", "registry_row")
 
     labelled = registry.join(components, "registry_row", "left")
@@ -80,7 +80,8 @@ def identity_groups(registry: DataFrame) -> DataFrame:
         F.count("*").alias("group_rows"),
         F.count_distinct("payee").alias("group_names"),
     )
-    return labelled.join(groups, "component").select("registry_row", "group_id", "group_rows", "group_names")
+    members = labelled.join(lookup_table(groups), "component")
+    return members.select("registry_row", "group_id", "group_rows", "group_names")
 
 
 def company_payouts(ledger: DataFrame, registry: DataFrame) -> DataFrame:
@@ -108,11 +109,14 @@ def annual_income(ledger: DataFrame, registry: DataFrame) -> DataFrame:
         .agg(F.max_by(F.coalesce(company_id(), person_id(), unknown), "registry_row").alias("tax_id"))
     )
     # All days from a payee's last change on are alike, which leaves most payees one row a year.
-    last_changes = registry.groupBy("payee").agg(F.max("registered_on").alias("last_change"))
+    # The join is on a hash: on the name, Spark would keep a hot payee in one task for the sum that follows.
+    name_hash = F.xxhash64("payee").alias("name_hash")
+    last_changes = lookup_table(registry.groupBy(name_hash).agg(F.max("registered_on").alias("last_change")))
     day = F.when(F.isnotnull("last_change"), F.least("performed_on", "last_change"))
     visits = (
         ledger.where(is_sent() & all_filled("payee", "performed_on", "fee"))
-        .join(last_changes, "payee", "left")
+        .select("*", name_hash)
+        .join(last_changes, "name_hash", "left")
         .groupBy("payee", day.alias("day"), F.year("performed_on").alias("service_year"))
         .agg(F.count("*").alias("visits"), F.sum("fee").alias("fee"))
     )

@@ -6,7 +6,7 @@ rows through the XLSX encoder, so a workbook is only ever held in compressed for
 
 import datetime as dt
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from operator import itemgetter
 
@@ -55,18 +55,23 @@ def render_statements(
 
 
 def _cell_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    def by_kind(values: Sequence[object]) -> str:
-        return f"CASE {' '.join(f'WHEN {kind} THEN {value}' for kind, value in zip(_LAYOUTS, values))} END"
+    """The rows as `sinks.cells` takes them."""
+
+    def by_layout(name: str, values: Iterable[object]) -> str:
+        cases = " ".join(f"WHEN {kind} THEN {value}" for kind, value in zip(_LAYOUTS, values, strict=True))
+        return f"CASE {cases} END AS {name}"
+
+    def number_bits(cells: dict[str, str]) -> int:
+        return sum(1 << LETTERS.index(letter) for letter, name in cells.items() if name in _NUMBERS)
 
     layouts = _LAYOUTS.values()
-    numbers = [sum(1 << LETTERS.index(letter) for letter in cells if cells[letter] in _NUMBERS) for cells in layouts]
     return rows.selectExpr(
         *_SHEET,
         *keep,
         "sequel IS NOT NULL AS is_sequel",
         f"sheet = {SUMMARY} AS merges",
-        f"{by_kind(numbers)} AS numbers",
-        *(by_kind([f"string({cells.get(letter, 'NULL')})" for cells in layouts]) + f" AS {letter}" for letter in LETTERS),
+        by_layout("numbers", map(number_bits, layouts)),
+        *(by_layout(letter, (f"string({cells.get(letter, 'NULL')})" for cells in layouts)) for letter in LETTERS),
     )
 
 

@@ -1,6 +1,7 @@
-"""Typed dates that can be read in two ways, or not at all."""
+"""Typed dates and fees that can be read in two ways, or not by the strict rules."""
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from feewright.functions.dates import month_text, serial_date, slash_date
 from feewright.functions.flags import is_complete, is_payable
 from feewright.functions.money import parse_fee
 from feewright.functions.text import squeeze_spaces
-from feewright.operators.ledger import read_dates
+from feewright.operators.ledger import read_dates, type_raw_visits
 
 # Names of the months in Portuguese and English; each may be cut to its first three letters.
 MONTH_NAMES = (
@@ -41,6 +42,14 @@ _FORMS = {
 }
 _MONTH_FORMS = ((r"(\d{4}) m?(\d\d?)", "$1-$2-1"), (r"m?(\d\d?) (\d{4})", "$2-$1-1"))
 
+# Ways to write an amount as (pattern, thousands mark), by name. A lone group such as 1,500 fits neither,
+# because it could mean one and a half.
+_FEE_FORMS = {
+    "decimal_comma": (r"\d+,\d\d?|\d{1,3}(\.\d{3})+,\d\d?|\d{1,3}(\.\d{3}){2,}", "."),
+    "decimal_point": (r"\d+(\.\d\d?)?|\d{1,3}(,\d{3})+\.\d\d?|\d{1,3}(,\d{3}){2,}", ","),
+}
+_CURRENCY = r"(?i)R\$|BRL|reais|\h"
+
 
 def ambiguous_date_impact(raw: DataFrame) -> DataFrame:
     """The payees' months that gain or lose payable visits if slash dates are read day first."""
@@ -82,12 +91,12 @@ def recover_dates(raw: DataFrame, run_date: dt.date, years_back: int = 20) -> Da
 
     day = F.coalesce(*days)
     other = F.nullif(F.col("month_first"), day)
-    repaired = readings.withColumns({"performed_on": F.coalesce(day, "month_only"), "fee": parse_fee(F.col("fee_text"))})
-    return repaired.select(
+    typed = {"performed_on": F.coalesce(day, "month_only"), "fee": parse_fee(F.col("fee_text"))}
+    return readings.withColumns(typed).select(
         "row_id",
         "payee",
         "date_text",
-        F.coalesce(*(F.when(F.isnotnull(name), name) for name in (*days, "month_only")), F.lit("unrecovered")).alias("method"),
+        _method([*days, "month_only"]),
         day.alias("performed_on"),
         month_text().alias("service_month"),
         other.alias("other_reading"),
@@ -96,6 +105,30 @@ def recover_dates(raw: DataFrame, run_date: dt.date, years_back: int = 20) -> Da
     )
 
 
+def recover_fees(raw: DataFrame) -> DataFrame:
+    """A proposed `fee` for every row whose `fee_text` the strict reader refuses, such as `R$ 1.084,05`.
+
+    `method` names the form that was recognised, or is `unrecovered`. `can_be_paid` says that nothing else
+    keeps the visit from being billed.
+    """
+    refused = type_raw_visits(raw).where("reason IN ('bad_fee', 'bad_date_and_fee')")
+    figure = F.regexp_replace("fee_text", _CURRENCY, "")
+
+    def read(pattern: str, thousands_mark: str) -> Column:
+        plain = F.translate(F.replace(figure, F.lit(thousands_mark)), ",", ".")
+        return F.when(figure.rlike(rf"\A-?({pattern})\z"), parse_fee(plain))
+
+    readings = refused.withColumns({name: read(*form) for name, form in _FEE_FORMS.items()})
+    return readings.withColumn("fee", F.coalesce(*_FEE_FORMS)).select(
+        "row_id", "payee", "fee_text", _method(_FEE_FORMS), "fee", (is_payable() & is_complete()).alias("can_be_paid")
+    )
+
+
+def _method(readings: Iterable[str]) -> Column:
+    """The name of the first of these columns that has a value."""
+    return F.coalesce(*(F.when(F.isnotnull(name), name) for name in readings), F.lit("unrecovered")).alias("method")
+
+
 def _words(text: Column) -> Column:
     """The numbers and month names of a date, separated by single spaces."""
     text = F.regexp_replace(F.lower(text), f"{_TIME_OF_DAY}|{_WEEKDAY}|{_FILLER}", " ")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from feewright.functions.dates import entry_day, entry_lag, month_number, month_number_of, month_number_text
 from feewright.functions.flags import all_filled, is_billed, is_complete, is_confirmed, is_payable, is_sent, is_unsent
 from feewright.functions.money import amount
-from feewright.operators.ordering import SLICE, joined_in_order, slicings
+from feewright.operators.ordering import joined_in_order, slicings
 from feewright.schema import AMOUNT
+from feewright.storage.workspace import pin
 
 # Ages in days, both ends included; None leaves an end open.
 AGE_BANDS = {
@@ -44,13 +45,10 @@ def study_cost_rollup(ledger: DataFrame) -> DataFrame:
             F.sum("visits").alias("visit_count"), *(amount(where=where).alias(name) for name, where in amounts.items())
         ),
         # The grand total is there even for an empty ledger.
-        ledger.sparkSession.range(0, 1, 1, 1).toDF("visit_count"),
+        ledger.sparkSession.range(1, numPartitions=1).toDF("visit_count"),
     ]
-    participant = F.when(F.isnotnull("participant_id"), F.concat_ws(":", F.length("study"), "study", "participant_id"))
-    for name, who in {"payees": F.col("payee"), "participants": participant}.items():
-        seen = visits.select(*levels, who.alias("who"))
-        count = F.count_distinct("who").alias(name)
-        parts += [seen.groupBy(levels).agg(count), seen.drop("month").distinct().rollup("study", "site").agg(count)]
+    parts += _distinct_at_each_depth(visits, ["payee"], "payees")
+    parts += _distinct_at_each_depth(visits, ["study", "participant_id"], "participants")
 
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("visit_count", "payees", "participants")]
@@ -60,6 +58,20 @@ def study_cost_rollup(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_at_each_depth(visits: DataFrame, who: list[str], name: str) -> list[DataFrame]:
+    """Exact distinct counts of `who` per study, site and month, and for the subtotals above."""
+    # The months in which someone is seen at a site are the bits of one number, for 64 months at a time.
+    seen = (
+        visits.where(all_filled(*who))
+        .groupBy(*dict.fromkeys(["study", "site", *who]), F.expr("month - month % 64 AS first_month"))
+        .agg(F.expr("bit_or(shiftleft(1L, month % 64)) AS months"))
+    )
+    seen = pin(seen)
+    bits = seen.selectExpr("*", "explode(sequence(0, 63)) AS bit").where("bit_get(months, bit) = 1")
+    monthly = bits.groupBy("study", "site", F.expr("first_month + bit AS month"))
+    return [monthly.agg(F.count("*").alias(name)), seen.rollup("study", "site").agg(F.count_distinct(*who).alias(name))]
+
+
 def site_status_by_month(ledger: DataFrame) -> DataFrame:
     """Per site and month: the visits at each stage towards payment, and exact quantiles of the entry lag."""
     stages = {
@@ -104,7 +116,7 @@ def payable_aging(ledger: DataFrame, run_date: dt.date) -> DataFrame:
 
 def monthly_earnings(ledger: DataFrame) -> DataFrame:
     """Each payee's fees by month, beside those of the calendar month before and of the year so far."""
-    months = earned_visits(ledger).groupBy("payee", "month").agg(F.count("*").alias("visit_count"), amount().alias("earned"))
+    months = _earnings(ledger, "payee", "month")
     month_before = Window.partitionBy("payee").orderBy("month").rangeBetween(-1, -1)
     this_year = Window.partitionBy("payee", F.expr("month DIV 12")).orderBy("month")
     return months.select(
@@ -119,11 +131,11 @@ def monthly_earnings(ledger: DataFrame) -> DataFrame:
 
 def top_payees(ledger: DataFrame, places: int = 5) -> DataFrame:
     """The payees who earn most from each study, and their share of its fees."""
-    earnings = earned_visits(ledger).groupBy("study", "payee").agg(F.count("*").alias("visit_count"), amount().alias("earned"))
+    earnings = _earnings(ledger, "study", "payee")
     # Spark applies this limit on each side of the shuffle, so a large study sends only a few rows per task.
     place = F.row_number().over(Window.partitionBy("study").orderBy(F.desc("earned"), "payee"))
     leaders = earnings.withColumn("place", place).where(F.col("place") <= places)
-    studies = earned_visits(ledger).groupBy("study").agg(amount().alias("study_total"))
+    studies = _earnings(ledger, "study").selectExpr("study", "earned AS study_total")
     return leaders.join(studies, "study").selectExpr(
         "study", "place", "payee", "visit_count", "earned", "try_divide(double(earned), double(study_total)) AS share"
     )
@@ -159,7 +171,7 @@ def participant_timeline(ledger: DataFrame) -> DataFrame:
     visits = ledger.where(is_confirmed() & all_filled(*day))
     within_day, by_day = slicings(visits, [(day, ["row_id"]), (participant, ["performed_on"])])
     entries = by_day.spread(within_day.condense(visits, lists=["service_type"], sums=["fee"]))
-    days = entries.groupBy(*participant, SLICE, "performed_on").agg(
+    days = entries.groupBy(*by_day.keys, "performed_on").agg(
         joined_in_order("row_id", ["service_type"])["service_type"].alias("services"), amount().alias("day_cost")
     )
     days = by_day.running_totals(days, day_no=F.lit(1), cost_to_date=F.col("day_cost"))
@@ -181,9 +193,13 @@ def late_entry_accrual(ledger: DataFrame, cut_off: dt.date, horizon: int = 12) -
     """
     delay = F.least(F.greatest(month_number(entry_day()) - month_number(), F.lit(0)), F.lit(horizon + 1))
     known = F.isnotnull("site") & (F.col("fee") > 0) & (F.col("performed_on") < cut_off) & (entry_day() < cut_off)
-    triangle = ledger.where(known).groupBy("site", month_number().alias("month"), delay.alias("delay")).agg(F.sum("fee").alias("fee"))
-    months = triangle.repartition("site").groupBy("site", "month").agg(
-        amount().alias("booked"), *(F.expr(f"sum(IF(delay <= {d}, double(fee), 0)) AS by_{d}") for d in range(horizon + 1))
+    triangle = ledger.where(known).groupBy("site", month_number().alias("month"), delay.alias("delay"))
+    entered_by = [F.expr(f"sum(IF(delay <= {d}, double(fee), 0)) AS by_{d}") for d in range(horizon + 1)]
+    months = (
+        triangle.agg(F.sum("fee").alias("fee"))
+        .repartition("site")
+        .groupBy("site", "month")
+        .agg(amount().alias("booked"), *entered_by)
     )
     age = f"({month_number_of(cut_off - dt.timedelta(days=1))} - month)"
 
@@ -195,5 +211,9 @@ def late_entry_accrual(ledger: DataFrame, cut_off: dt.date, horizon: int = 12) -
     return months.select("site", _service_month(), "booked", expected.alias("expected_total"))
 
 
+def _earnings(ledger: DataFrame, *keys: str) -> DataFrame:
+    return earned_visits(ledger).groupBy(*keys).agg(F.count("*").alias("visit_count"), amount().alias("earned"))
+
+
 def _service_month() -> Column:
     return month_number_text(F.col("month")).alias("service_month")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feewright.functions.dates import month_number, month_number_text
+from feewright.functions.dates import month_text
 from feewright.functions.flags import all_filled, is_payable
 from feewright.schema import FEE
 
@@ -20,21 +20,19 @@ _MERGE_LANES = 512
 
 def monthly_participant_sketches(ledger: DataFrame) -> DataFrame:
     """Per study and month: the exact number of visits, and a HyperLogLog sketch of the participants."""
-    months = (
-        ledger.where(all_filled("study", "participant_id", "performed_on"))
-        .groupBy("study", month_number().alias("month"))
-        # Hashed first, because the sketch would skip an id that is empty text.
-        .agg(F.count("*").alias("visit_count"), F.hll_sketch_agg(F.xxhash64("participant_id"), _HLL_BITS).alias("sketch"))
-    )
-    return months.select("study", month_number_text(F.col("month")).alias("service_month"), "visit_count", "sketch")
+    visits = ledger.where(all_filled("study", "participant_id", "performed_on"))
+    months = visits.groupBy("study", month_text().alias("service_month"))
+    # Hashed first, because the sketch would skip an id that is empty text.
+    sketch = F.hll_sketch_agg(F.xxhash64("participant_id"), _HLL_BITS)
+    return months.agg(F.count("*").alias("visit_count"), sketch.alias("sketch"))
 
 
 def participant_counts(sketches: DataFrame) -> DataFrame:
     """Distinct participants per study for each month, each year and all time, from the monthly sketches."""
-    periods = sketches.selectExpr("*", "explode(array(service_month, substring_index(service_month, '-', 1), 'all')) AS period")
-    return periods.groupBy("study", "period").agg(
-        F.sum("visit_count").alias("visit_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("participants")
-    )
+    period = "explode(array(service_month, left(service_month, 4), 'all')) AS period"
+    participants = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("participants")
+    periods = sketches.selectExpr("*", period).groupBy("study", "period")
+    return periods.agg(F.sum("visit_count").alias("visit_count"), participants)
 
 
 def fee_quantiles(ledger: DataFrame) -> DataFrame:
@@ -56,9 +54,11 @@ def fee_quantiles(ledger: DataFrame) -> DataFrame:
         F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch"),
     )
     quantiles = (
-        f"CAST(kll_sketch_get_quantile_bigint(sketch, {rank}D) * 0.01 AS {FEE}) AS {name}" for name, rank in QUANTILES.items()
+        f"CAST(kll_sketch_get_quantile_bigint(sketch, {rank}D) * 0.01 AS {FEE}) AS {name}"
+        for name, rank in QUANTILES.items()
     )
-    return services.selectExpr(*keys, "kll_sketch_get_n_bigint(sketch) AS visit_count", "min_fee", *quantiles, "max_fee")
+    visit_count = "kll_sketch_get_n_bigint(sketch) AS visit_count"
+    return services.selectExpr(*keys, visit_count, "min_fee", *quantiles, "max_fee")
 
 
 def heavy_payees(ledger: DataFrame, min_share: float = 0.0015) -> DataFrame:
@@ -69,11 +69,13 @@ def heavy_payees(ledger: DataFrame, min_share: float = 0.0015) -> DataFrame:
         .groupBy("lane")
         .agg(F.count("*").alias("visits"), F.expr(f"approx_top_k_accumulate(payee, {_TRACKED_NAMES}) AS sketch"))
     )
-    whole = lanes.selectExpr("sum(visits) AS total_rows", f"approx_top_k_combine(sketch, {_TRACKED_NAMES}) AS sketch")
-    # No more than 1 / min_share payees can have that share; twice as many leaves room for the sketch's error.
-    leaders = whole.where("total_rows > 0").selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {min(int(2 / min_share), _TRACKED_NAMES)})) AS (payee, estimated_rows)", "total_rows"
+    # Grouped by a constant, so that no input gives no row; the merge cannot give an empty sketch.
+    whole = lanes.groupBy(F.lit("all")).agg(
+        F.sum("visits").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {_TRACKED_NAMES}) AS sketch")
     )
+    # No more than 1 / min_share payees can have that share; twice as many leaves room for the sketch's error.
+    top = f"approx_top_k_estimate(sketch, {min(int(2 / min_share), _TRACKED_NAMES)})"
+    leaders = whole.selectExpr(f"inline({top}) AS (payee, estimated_rows)", "total_rows")
     return leaders.where(F.col("estimated_rows") >= min_share * F.col("total_rows"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feewright.functions.flags import all_filled
 from feewright.functions.money import amount, times
 from feewright.functions.text import statement_file_name
-from feewright.operators.ordering import SLICE, Slicing, joined_in_order, slicing, slicings
+from feewright.operators.ordering import SLICE, Slicing, joined_in_order, slicing, slicings, unsliced
 from feewright.schema import LINE_KEYS, LINE_ORDER
 from feewright.storage.workspace import pin
 
@@ -27,18 +27,23 @@ def is_on_a_line() -> Column:
     return all_filled(*LINE_KEYS)
 
 
-def statement_lines(visits: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """One row per line: its quantity and total, and its visits and participants in ledger order."""
+def statement_lines(visits: DataFrame, per: Sequence[str] = (), bounded: bool = False) -> DataFrame:
+    """One row per line: its quantity and total, and its visits and participants in ledger order.
+
+    Pass `bounded` if no line can be too large for a task; that spares the search for hot lines.
+    """
     billed = visits.where(is_on_a_line())
     keys = [*per, *LINE_KEYS]
-    return _sum_entries(_entries(billed, slicing(billed, keys, ["row_id"])), keys)
+    entries = _entries(billed, unsliced(keys, ["row_id"]) if bounded else slicing(billed, keys, ["row_id"]))
+    # Spark sorts to build lists, and a leading hash lets it tell lines apart without comparing their texts.
+    return _sum_entries(entries.withColumn("_hash", F.xxhash64(*keys)), ["_hash", *keys]).drop("_hash")
 
 
 def numbered_statement_lines(visits: DataFrame) -> DataFrame:
     """`statement_lines` with `line_no`, the place on the statement. One shuffle groups and numbers them."""
     billed = visits.where(is_on_a_line())
     within_line, within_payee = slicings(billed, [(LINE_KEYS, ["row_id"]), (["payee"], LINE_ORDER)])
-    lines = _sum_entries(within_payee.spread(_entries(billed, within_line)), ["payee", SLICE, *LINE_ORDER])
+    lines = _sum_entries(within_payee.spread(_entries(billed, within_line)), [*within_payee.keys, *LINE_ORDER])
     return within_payee.number(lines, "line_no").select(*LINE_KEYS, "line_no", *LINE_MEASURES)
 
 

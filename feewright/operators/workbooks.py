@@ -9,7 +9,7 @@ from feewright.functions.money import amount, times
 from feewright.operators.ledger import read_dates
 from feewright.operators.ordering import slicing
 from feewright.schema import VISIT_IDENTITY
-from feewright.storage.workspace import pin
+from feewright.storage.workspace import lookup_table, pin
 
 
 def version_changes(workbooks: DataFrame, rows: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def version_changes(workbooks: DataFrame, rows: DataFrame) -> DataFrame:
     workbooks = workbooks.select("workbook_id", "path")
     steps = slicing(workbooks, ["path"], ["workbook_id"]).previous(workbooks, "previous_id", F.col("workbook_id"))
     steps = pin(steps.where("previous_id IS NOT NULL").select("workbook_id", "previous_id", "path"))
-    roles = steps.selectExpr("workbook_id AS step", "stack(2, workbook_id, true, previous_id, false) AS (workbook_id, is_new)")
+    both_versions = "stack(2, workbook_id, true, previous_id, false) AS (workbook_id, is_new)"
+    roles = steps.selectExpr("workbook_id AS step", both_versions)
     counts = (
         rows.join(roles, "workbook_id")
         .groupBy("step", *VISIT_HEADERS.values())
@@ -44,7 +45,7 @@ def overlaps(rows: DataFrame) -> DataFrame:
     sets = pin(sets.withColumn("content", F.sha2(F.concat_ws("", "visits"), 256)))
 
     # Copies of one workbook are compared once, through the first of them.
-    originals = sets.groupBy("content").agg(F.min("workbook_id").alias("original"))
+    originals = lookup_table(sets.groupBy("content").agg(F.min("workbook_id").alias("original")))
     books = pin(sets.selectExpr("workbook_id", "content", "bigint(size(visits)) AS size").join(originals, "content"))
     firsts = books.where("workbook_id = original").select("workbook_id", "size")
     visits = sets.select("workbook_id", F.explode("visits").alias("visit")).join(firsts, "workbook_id")
@@ -56,7 +57,11 @@ def overlaps(rows: DataFrame) -> DataFrame:
         "least(small_copy, large_copy) AS a", "greatest(small_copy, large_copy) AS b", "shared_visits"
     )
     return ordered.selectExpr(
-        "a.workbook_id AS workbook_a", "b.workbook_id AS workbook_b", "a.size AS visits_a", "b.size AS visits_b", "shared_visits"
+        "a.workbook_id AS workbook_a",
+        "b.workbook_id AS workbook_b",
+        "a.size AS visits_a",
+        "b.size AS visits_b",
+        "shared_visits",
     )
 
 
@@ -66,7 +71,7 @@ def _shared_halves(visits: DataFrame) -> DataFrame:
     Setting a workbook's commonest visits aside, just under half of them, therefore loses no pair, and a
     visit that stands in very many workbooks does not pair them all up.
     """
-    holders = visits.groupBy("visit").agg(F.count("*").alias("holders")).where("holders > 1")
+    holders = lookup_table(visits.groupBy("visit").agg(F.count("*").alias("holders")).where("holders > 1"))
     commonest_first = Window.partitionBy("workbook_id").orderBy(F.desc("holders"), "visit")
     is_rare = 2 * F.row_number().over(commonest_first) >= F.col("size")
     shared = pin(visits.join(holders, "visit").withColumn("is_rare", is_rare))

@@ -96,6 +96,7 @@ class RawVisitLanding:
 
     def destinations(self) -> DataFrame:
         """Where each row is stored, with as much of its date and fee as could be read."""
-        landed = self.ledger.read().selectExpr("row_id", "'ledger' AS destination", "NULL AS reason", "performed_on", "fee")
-        held = self.quarantine.read().selectExpr("row_id", "'quarantine' AS destination", "reason", "performed_on", "fee")
-        return landed.unionByName(held)
+        landed = self.ledger.read().withColumn("destination", F.lit("ledger"))
+        held = self.quarantine.read().withColumn("destination", F.lit("quarantine"))
+        rows = landed.unionByName(held, allowMissingColumns=True)
+        return rows.select("row_id", "destination", "reason", "performed_on", "fee")

@@ -12,6 +12,7 @@ from feewright.functions.flags import is_billed, is_complete, is_confirmed
 from feewright.functions.money import amount, times
 from feewright.limits import Limits
 from feewright.operators.edits import (
+    TRACKED,
     apply_edits,
     changed_visits,
     first_versions,
@@ -25,7 +26,7 @@ from feewright.plans.documents import write_statements
 from feewright.schema import LEDGER_COLUMNS, LINE_KEYS
 from feewright.sources.statements import read_facts
 from feewright.storage.table import Table
-from feewright.storage.workspace import pin
+from feewright.storage.workspace import lookup_table, pin
 
 
 class EditedLedger:
@@ -60,7 +61,7 @@ class PaymentBook:
 
     def start(self, ledger: DataFrame) -> None:
         """Store the copy, unless it is there already."""
-        self.ledger.replace(ledger.selectExpr(*LEDGER_COLUMNS, "CAST(NULL AS date) AS sent_on"), tag="start")
+        self.ledger.replace(ledger.selectExpr("*", "CAST(NULL AS date) AS sent_on"), tag="start")
 
     def close_run(self, run_date: dt.date) -> None:
         """Mark the billed visits as sent, so that no later run pays them, and record the amount per payee."""
@@ -91,9 +92,9 @@ class StoredLines:
 
         Returns the lines whose quantity changed.
         """
-        latest = pin(latest_edits(edits))
+        latest = lookup_table(latest_edits(edits))
         changes = changed_visits(ledger, latest).where(is_on_a_line())
-        touched = pin(changes.groupBy(*LINE_KEYS).agg(F.sum("change").alias("change")))
+        touched = lookup_table(changes.groupBy(*LINE_KEYS).agg(F.sum("change").alias("change")))
         visits = pin(payable_visits(apply_edits(ledger, latest)).join(touched, list(LINE_KEYS), "left_semi"))
         lines = statement_lines(visits)
         self.table.write(lines, remove=touched)
@@ -114,9 +115,9 @@ def reissue_statements(
 
     Returns each such payee's `outcome`, with the rows and the amount of the new workbook.
     """
-    latest = pin(latest_edits(edits))
+    latest = lookup_table(latest_edits(edits))
     changes = changed_visits(ledger, latest).groupBy("payee").agg(F.sum("change").alias("rows_gained"))
-    changes = pin(changes)
+    changes = lookup_table(changes)
     visits = payable_visits(apply_edits(ledger, latest)).join(changes, "payee", "left_semi")
     written = read_facts(write_statements(visits, f"{output}/statements", run_date, limits))
     outcomes = changes.join(written, "payee", "left").selectExpr(
@@ -144,12 +145,12 @@ class AuditTrail:
 
     def record(self, edits: DataFrame) -> None:
         """Redo the versions of the rows with unseen edits, since a late edit may fall between two others."""
-        fresh = relevant = edits
-        if self.journal.exists():
-            journal = self.journal.read()
-            fresh = pin(edits.join(journal, "edit_id", "left_anti"))
-            relevant = fresh.unionByName(journal.join(fresh, "row_id", "left_semi"))
-        originals = self.versions.read().where("valid_from IS NULL").join(fresh, "row_id", "left_semi")
+        edits = edits.select("edit_id", "row_id", "edited_at", "edit_kind", *TRACKED).distinct()
+        journal = self.journal.read() if self.journal.exists() else None
+        fresh = pin(edits if journal is None else edits.join(journal, "edit_id", "left_anti"))
+        touched = lookup_table(fresh.select("row_id").distinct())
+        relevant = fresh if journal is None else fresh.unionByName(journal.join(touched, "row_id", "left_semi"))
+        originals = self.versions.read().where("valid_from IS NULL").join(touched, "row_id", "left_semi")
         self.versions.write(history(originals, relevant))
         # The journal comes second: if the job stops in between, these edits are simply recorded again.
         self.journal.write(fresh)

@@ -50,7 +50,7 @@ def pay_ledger(
 ) -> DataFrame:
     """Pay a ledger table. Returns the published archive, for `sources.archives.read_members`."""
     run_date = run_date or dt.date.today()
-    visits = _ledger_visits(ledger, output, options)
+    visits = _with_payees(_ledger_visits(ledger, options), output, options)
     return issue_archives(visits, _single_archive(ledger.sparkSession), output, run_date, options.limits)
 
 
@@ -65,8 +65,9 @@ def pay_folder(
     run_date = run_date or dt.date.today()
     parsed = read_visits(read_folder(spark, folder), options.null_values)
     visits = pin(_sheet_visits(parsed.current_rows, F.lit(0).cast("long"), options))
-    faulty = visits.where("reason IS NOT NULL").withColumnRenamed("shown_id", "row_no")
-    _quarantine(faulty.select("workbook_id", "row_no", "reason", "date_text", *DETAIL_COLUMNS[1:]), output, options)
+    faulty = visits.where("reason IS NOT NULL").join(parsed.files, "workbook_id")
+    origin = ["workbook_id", "path", "shown_id AS row_no"]
+    _quarantine(faulty.selectExpr(*origin, "reason", "date_text", *DETAIL_COLUMNS[1:]), output, options)
     report_rejected(parsed.files, output)
     report_unread_fees(parsed.current_rows, output)
     return issue_archives(visits.where("reason IS NULL"), _single_archive(spark), output, run_date, options.limits)
@@ -126,11 +127,11 @@ def pay_in_shards(
 
     missing = sorted(set(range(shards)) - {archive.run_id for archive in published})[:at_most]
     if missing:
-        is_missing = F.col("run_id").isin(missing)
-        visits = _ledger_visits(ledger, output, options).withColumn("run_id", F.pmod(F.xxhash64("payee"), F.lit(shards)))
-        name = F.format_string(ARCHIVE_FILE.replace(".", "_%02d."), "run_id")
-        archives = spark.range(0, shards, 1, 1).toDF("run_id").where(is_missing).withColumn("archive_name", name)
-        written = issue_archives(visits.where(is_missing), archives, output, run_date, options.limits)
+        visits = _ledger_visits(ledger, options).withColumn("run_id", F.pmod(F.xxhash64("payee"), F.lit(shards)))
+        visits = _with_payees(visits.where(F.col("run_id").isin(missing) | F.isnull("payee")), output, options)
+        archives = spark.range(shards, numPartitions=1).toDF("run_id").where(F.col("run_id").isin(missing))
+        archives = archives.withColumn("archive_name", F.format_string(ARCHIVE_FILE.replace(".", "_%02d."), "run_id"))
+        written = issue_archives(visits, archives, output, run_date, options.limits)
         manifest.write(written.withColumns({"run_date": F.lit(run_date), "shards": F.lit(shards)}))
     return manifest.read().where(of_this_run)
 
@@ -141,15 +142,20 @@ def run_log(spark: SparkSession, output: str) -> Table:
 
 
 def _single_archive(spark: SparkSession) -> DataFrame:
-    return spark.range(0, 1, 1, 1).toDF("run_id").withColumn("archive_name", F.lit(ARCHIVE_FILE))
+    return spark.range(1, numPartitions=1).toDF("run_id").withColumn("archive_name", F.lit(ARCHIVE_FILE))
 
 
-def _ledger_visits(ledger: DataFrame, output: str, options: RunOptions) -> DataFrame:
+def _ledger_visits(ledger: DataFrame, options: RunOptions) -> DataFrame:
     require_columns(ledger, LEDGER_COLUMNS)
-    visits = pin(as_one_run(payable_visits(ledger, options.require_confirmed)))
+    return as_one_run(payable_visits(ledger, options.require_confirmed))
+
+
+def _with_payees(visits: DataFrame, output: str, options: RunOptions) -> DataFrame:
+    """Read the visits once, so that the whole run sees the same ones, and quarantine those without a payee."""
+    visits = pin(visits)
     nameless = visits.where("payee IS NULL").selectExpr("row_id", "'no_payee' AS reason", *DETAIL_COLUMNS[1:])
     _quarantine(nameless, output, options)
-    return visits
+    return visits.where("payee IS NOT NULL")
 
 
 def _sheet_visits(rows: DataFrame, run_id: Column, options: RunOptions) -> DataFrame:

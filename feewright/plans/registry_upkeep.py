@@ -32,6 +32,6 @@ class StoredRegistry:
         """The stored identities, each marked as inserted, updated or unchanged against `registry`."""
         identity = f"struct({', '.join(TAX_IDENTITY)})"
         before = current_registry(registry).selectExpr("payee", f"{identity} AS before")
-        outcome = f"CASE WHEN before IS NULL THEN 'inserted' WHEN before = {identity} THEN 'unchanged' ELSE 'updated' END"
+        outcome = f"IF(before IS NULL, 'inserted', IF(before = {identity}, 'unchanged', 'updated'))"
         stored = self.table.read().join(before, "payee", "left")
         return stored.selectExpr("payee", *TAX_IDENTITY, "workbook_id", f"{outcome} AS outcome")

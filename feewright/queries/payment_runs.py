@@ -10,9 +10,9 @@ from feewright.limits import Limits
 from feewright.plans.payment_run import RunOptions, pay_each_upload, pay_folder, pay_in_shards, pay_ledger
 from feewright.queries import RUN_DATE
 from feewright.queries.sql_terms import AMOUNT_DUE, FILE_NAME, LINE_COUNT, PAYABLE, money
-from feewright.queries.uploads import upload_folder
 from feewright.sources.archives import read_members
 from feewright.sources.tables import read_uploads, table_path
+from feewright.sources.uploads import export_folder
 from feewright.storage.workspace import new_folder
 
 SHARDS = 16
@@ -22,7 +22,8 @@ SHARD_OPTIONS = RunOptions(limits=Limits(volume_bytes=2 << 30))
 
 def payment_run(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Pay the folder of uploaded workbooks as one run, and list the statements in its archive."""
-    archive = pay_folder(spark, upload_folder(spark, data_dir), new_folder(spark, "run"), run_date)
+    folder = export_folder(read_uploads(spark, data_dir), new_folder(spark, "uploads"))
+    archive = pay_folder(spark, folder, new_folder(spark, "run"), run_date)
     statements = read_members(archive).where("payee IS NOT NULL")
     return statements.select("payee", "member_no", "file_name", "detail_rows", "line_count", "amount_due")
 
@@ -64,7 +65,7 @@ def payment_run_sharded(spark: SparkSession, data_dir: str, run_date: dt.date =
     pay_in_shards(ledger, output, run_date, SHARDS, at_most=SHARDS // 2, options=SHARD_OPTIONS)
     manifest = pay_in_shards(ledger, output, run_date, SHARDS, options=SHARD_OPTIONS)
     statements = read_members(manifest).where("payee IS NOT NULL")
-    return statements.selectExpr("payee", "CAST(run_id AS int) AS bundle_id", "first_row_id", "detail_rows", "amount_due")
+    return statements.selectExpr("payee", "int(run_id) AS bundle_id", "first_row_id", "detail_rows", "amount_due")
 
 
 def _ledger_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:

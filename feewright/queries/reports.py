@@ -52,7 +52,8 @@ def payable_aging(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DA
 
 PAYEE_MONTHLY_EARNINGS_SQL = f"""
 WITH months AS (
-    SELECT payee, service_month, date_trunc('month', performed_on) AS start, count(*) AS visit_count, {money()} AS earned
+    SELECT payee, service_month, date_trunc('month', performed_on) AS start,
+           count(*) AS visit_count, {money()} AS earned
     FROM {EARNED} GROUP BY ALL)
 SELECT m.payee, m.service_month, m.visit_count, m.earned, coalesce(before.earned, 0)::DECIMAL(28,2) AS previous_month,
        (sum(m.earned) OVER (PARTITION BY m.payee, year(m.start) ORDER BY m.start))::DECIMAL(28,2) AS year_to_date

@@ -88,7 +88,8 @@ WHERE payee IS NOT NULL"""
 def statement_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payee's payable visits in ledger order, traced to the lines that pay them."""
     detail = statements.statement_detail(payable_visits(spark, data_dir))
-    return detail.select("row_id", "payee", "detail_no", "line_no", "service_month", "participant_id", "visit_label", "fee")
+    shown = ("service_month", "participant_id", "visit_label", "fee")
+    return detail.select("row_id", "payee", "detail_no", "line_no", *shown)
 
 
 PAYEE_TOTALS_SQL = f"""
@@ -105,7 +106,7 @@ def payee_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RENDERED_SUMMARY_SQL = f"""
 WITH lines AS ({STATEMENT_LINES_SQL})
-SELECT * FROM lines
+SELECT payee, line_no, * EXCLUDE (payee, line_no) FROM lines
 UNION ALL BY NAME
 SELECT payee, count(line_no) + 1 AS line_no, {money("total")} AS total
 FROM (SELECT DISTINCT payee FROM {PAYABLE} WHERE payee IS NOT NULL) LEFT JOIN lines USING (payee)

@@ -9,18 +9,24 @@ from feewright.queries.sql_terms import AMOUNT_DUE, EDITED_LEDGER, IS_PAYABLE, m
 from feewright.queries.statements import PAYEE_TOTALS_SQL, STATEMENT_LINES_SQL
 from feewright.schema import BILLING_COLUMNS, LEDGER_COLUMNS, VISIT_IDENTITY
 from feewright.sources.archives import read_members
-from feewright.sources.tables import read_edits, read_ledger, read_registry, read_uploads
+from feewright.sources.tables import read_ledger, read_registry, table_path, table_schema
 from feewright.storage.workspace import new_folder
 from feewright.streaming import amounts, intake
 from feewright.streaming.job import replay
 from feewright.streaming.uploads import UploadRuns
 
 _FLAGS = ("sent", "confirmed")
+_EDIT = ("row_id", "edit_id", "edited_at", "edit_kind")
+
+
+def _stream(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
+    return replay(spark, table_path(data_dir, table), table_schema(table, columns))
 
 
 def stream_upload_runs(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Answer each arriving workbook with its own archive, and list the statements in all of them."""
-    log = UploadRuns(spark, new_folder(spark, "upload-runs"), run_date).catch_up(replay(read_uploads(spark, data_dir)))
+    job = UploadRuns(spark, new_folder(spark, "upload-runs"), run_date)
+    log = job.catch_up(_stream(spark, data_dir, "ledger_workbooks"))
     statements = read_members(log.where("location IS NOT NULL")).where("payee IS NOT NULL")
     return statements.selectExpr("run_id AS workbook_id", "payee", "member_no", "detail_rows", "amount_due")
 
@@ -34,7 +40,7 @@ FROM ({PAYEE_TOTALS_SQL}) t"""
 def stream_payee_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payee's amount due as ledger rows arrive, and who still has to be registered."""
     job = amounts.PayeeTotals(spark, new_folder(spark, "totals"), read_registry(spark, data_dir))
-    return job.catch_up(replay(read_ledger(spark, data_dir).select("row_id", *BILLING_COLUMNS, *_FLAGS)))
+    return job.catch_up(_stream(spark, data_dir, "visit_ledger", "row_id", *BILLING_COLUMNS, *_FLAGS))
 
 
 STREAM_STATEMENT_LINES_SQL = f"SELECT * EXCLUDE (line_no) FROM ({STATEMENT_LINES_SQL})"
@@ -43,7 +49,7 @@ STREAM_STATEMENT_LINES_SQL = f"SELECT * EXCLUDE (line_no) FROM ({STATEMENT_LINES
 def stream_statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement lines as ledger rows arrive, in any order."""
     job = amounts.StatementLines(spark, new_folder(spark, "lines"))
-    return job.catch_up(replay(read_ledger(spark, data_dir).select(*LEDGER_COLUMNS)))
+    return job.catch_up(_stream(spark, data_dir, "visit_ledger", *LEDGER_COLUMNS))
 
 
 STREAM_LEDGER_EDITS_SQL = f"""
@@ -55,7 +61,7 @@ def stream_ledger_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payee's amount due as visits are confirmed, corrected, sent or deleted."""
     job = amounts.EditedTotals(spark, new_folder(spark, "totals"))
     job.begin_with(read_ledger(spark, data_dir))
-    return job.catch_up(replay(read_edits(spark, data_dir).drop("participant_id", "visit_label")))
+    return job.catch_up(_stream(spark, data_dir, "ledger_edits", *_EDIT, *BILLING_COLUMNS, *_FLAGS))
 
 
 STREAM_DUPLICATE_ALERTS_SQL = f"""
@@ -68,7 +74,7 @@ GROUP BY ALL HAVING copies > 1"""
 def stream_duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for a service that is entered more than once for the same participant and day."""
     job = intake.DuplicateAlerts(spark, new_folder(spark, "alerts"))
-    return job.catch_up(replay(read_ledger(spark, data_dir).select("row_id", *VISIT_IDENTITY, *_FLAGS)))
+    return job.catch_up(_stream(spark, data_dir, "visit_ledger", "row_id", *VISIT_IDENTITY, *_FLAGS))
 
 
 STREAM_WEEKLY_INTAKE_SQL = f"""
@@ -82,7 +88,7 @@ GROUP BY ALL"""
 def stream_weekly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, the rows and payable fees entered over seven days, sliding by one day."""
     job = intake.WeeklyIntake(spark, new_folder(spark, "intake"))
-    return job.catch_up(replay(read_ledger(spark, data_dir).select("site", "performed_on", "entered_at", "fee", *_FLAGS)))
+    return job.catch_up(_stream(spark, data_dir, "visit_ledger", "site", "performed_on", "entered_at", "fee", *_FLAGS))
 
 
 STREAM_ENTRY_SESSIONS_SQL = f"""
@@ -98,7 +104,7 @@ GROUP BY site, sitting"""
 def stream_entry_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's typing sittings, which end at a pause of more than 30 minutes."""
     job = intake.EntrySessions(spark, new_folder(spark, "sessions"))
-    return job.catch_up(replay(read_ledger(spark, data_dir).select("site", "entered_at", "fee", "confirmed")))
+    return job.catch_up(_stream(spark, data_dir, "visit_ledger", "site", "entered_at", "fee", "confirmed"))
 
 
 STREAM_CONFIRMATION_DELAY_SQL = """
@@ -113,6 +119,6 @@ GROUP BY v.row_id, v.payee, entered_at"""
 
 def stream_confirmation_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long unconfirmed visits wait for the edit that confirms them, and which get none in 60 days."""
-    ledger = replay(read_ledger(spark, data_dir).select("row_id", "payee", "entered_at", *_FLAGS))
-    edits = replay(read_edits(spark, data_dir).select("row_id", "edited_at", "edit_kind", "confirmed"))
+    ledger = _stream(spark, data_dir, "visit_ledger", "row_id", "payee", "entered_at", *_FLAGS)
+    edits = _stream(spark, data_dir, "ledger_edits", *_EDIT, "confirmed")
     return intake.ConfirmationDelays(spark, new_folder(spark, "confirmations")).catch_up(ledger, edits)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feewright.functions.dates import month_text
 from feewright.functions.flags import is_payable
-from feewright.operators import date_repair, workbooks
+from feewright.operators import repair, workbooks
 from feewright.operators.ledger import read_dates
 from feewright.plans import ingest
 from feewright.queries import RUN_DATE
@@ -17,13 +17,6 @@ from feewright.sources.uploads import export_folder, read_visits
 from feewright.storage.workspace import new_folder
 
 
-def upload_folder(spark: SparkSession, data_dir: str) -> str:
-    """Lay the table of uploads out as a folder of files, and return the folder."""
-    folder = new_folder(spark, "uploads")
-    export_folder(read_uploads(spark, data_dir), folder)
-    return folder
-
-
 def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload has the sheets and headers that a run needs, and which version of a path counts."""
     return ingest.validate_uploads(read_uploads(spark, data_dir), new_folder(spark, "validation"))
@@ -31,12 +24,14 @@ def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingested_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit rows of all valid workbooks in one table, each with its origin."""
-    return ingest.ingest_visits(spark, upload_folder(spark, data_dir), new_folder(spark, "ingest"))
+    folder = export_folder(read_uploads(spark, data_dir), new_folder(spark, "uploads"))
+    return ingest.ingest_visits(spark, folder, new_folder(spark, "ingest"))
 
 
 def ingested_payees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and tax identities on the registry sheets of all valid workbooks."""
-    return ingest.ingest_payees(spark, upload_folder(spark, data_dir), new_folder(spark, "ingest"))
+    folder = export_folder(read_uploads(spark, data_dir), new_folder(spark, "uploads"))
+    return ingest.ingest_payees(spark, folder, new_folder(spark, "ingest"))
 
 
 def workbook_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +91,14 @@ GROUP BY ALL HAVING rows_month_first != rows_day_first"""
 
 def ambiguous_date_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement months that would change if slash dates were read day first."""
-    return date_repair.ambiguous_date_impact(read_raw_visits(spark, data_dir))
+    return repair.ambiguous_date_impact(read_raw_visits(spark, data_dir))
 
 
 def free_form_date_recovery(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Propose dates for the rows whose typed date cannot be read, so that they can leave quarantine."""
-    return date_repair.recover_dates(read_raw_visits(spark, data_dir), run_date)
+    return repair.recover_dates(read_raw_visits(spark, data_dir), run_date)
+
+
+def free_form_fee_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose fees for the rows typed with a currency sign, a decimal comma or thousands marks."""
+    return repair.recover_fees(read_raw_visits(spark, data_dir))

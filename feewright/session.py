@@ -13,12 +13,14 @@ from pyspark.sql import SparkSession
 
 from feewright.storage import filesystem, workspace
 
+_DEFAULTS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session without the web UI. Leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName("feewright").config("spark.ui.enabled", "false")
+    """A session without the web UI that clears its unused checkpoints. Leave `master` out under spark-submit."""
+    builder = SparkSession.builder.appName("feewright").config(map=_DEFAULTS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
@@ -49,7 +51,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(buffer, "w") as archive:
         for name, source in _modules(resources.files(__package__), __package__):
             archive.writestr(name, source)
-    location = f"{workspace.new_folder(spark, 'code')}/{__package__}-tasks.zip"
+    location = f"{workspace.new_folder(spark, __package__)}.zip"
     filesystem.write_file(location, [buffer.getvalue()])
     context.addPyFile(location)
     _shipped_to.add(context)

@@ -15,13 +15,14 @@ from feewright.functions.money import amount
 from feewright.functions.text import document_name, document_part, statement_payee
 from feewright.operators.ordering import joined_in_order
 from feewright.operators.rendering import SUMMARY_COLUMNS
+from feewright.operators.statements import LISTS
 from feewright.schema import AMOUNT, DETAIL_COLUMNS, FEE, LINE_KEYS
 from feewright.session import ship_package
 from feewright.sinks.cells import LETTERS
 from feewright.sinks.xlsx import DETAIL, SUMMARY
 from feewright.sources.cells import decode_sheets, workbook_facts
 from feewright.storage import filesystem
-from feewright.storage.workspace import pin
+from feewright.storage.workspace import lookup_table, pin
 from feewright.tasks import Batches, Record, deal_out, map_records, records
 
 FACTS = f"first_row_id long, detail_rows long, line_count long, amount_due {AMOUNT}"
@@ -32,9 +33,9 @@ def read_summaries(files: DataFrame) -> DataFrame:
     is_line = F.col("quantity") != FOOTER_LABEL
     cells = {name: F.when(is_line, F.col(name)) for name in (*LINE_KEYS, "quantity")}
     cells["payee"] = cells["payee"].otherwise(statement_payee(document_name(F.col("file_name"))))
-    typed = {"fee": cells["fee"].cast(FEE), "quantity": cells["quantity"].cast("long"), "total": F.col("total").cast(AMOUNT)}
-    rows = _read_sheets(files, SUMMARY, SUMMARY_COLUMNS)
-    return rows.withColumns(cells | typed).selectExpr("payee", "row_no AS line_no", *SUMMARY_COLUMNS[1:])
+    rows = _read_sheets(files, SUMMARY, SUMMARY_COLUMNS).withColumns(cells)
+    numbers = {name: F.col(name).cast(kind) for name, kind in {"fee": FEE, "quantity": "long", "total": AMOUNT}.items()}
+    return rows.withColumns(numbers).selectExpr("payee", "row_no AS line_no", *SUMMARY_COLUMNS[1:])
 
 
 def read_details(files: DataFrame) -> DataFrame:
@@ -79,16 +80,16 @@ def _read_sheets(files: DataFrame, sheet: int, columns: Sequence[str]) -> DataFr
     earlier_parts = Window.partitionBy("document").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = rows.groupBy("file_name").agg(F.max("row_no").alias("rows")).withColumns(origin)
     parts = parts.withColumn("rows_before", F.coalesce(F.sum("rows").over(earlier_parts), F.lit(0)))
-    # A statement continues only after a full workbook, so there are few parts for every million rows.
-    rows = rows.join(F.broadcast(parts), "file_name").withColumn("row_no", F.expr("rows_before + row_no"))
+    rows = rows.join(lookup_table(parts), "file_name").withColumn("row_no", F.expr("rows_before + row_no"))
 
     is_sequel = F.expr("row_no = rows_before")
     whole = rows.where(~is_sequel)
     if not rows.where(is_sequel).isEmpty():
-        texts = (text.alias(f"rest_{name}") for name, text in joined_in_order("part", columns, separator="").items())
-        rests = rows.where(is_sequel).groupBy("document", "row_no").agg(*texts)
+        lists = joined_in_order("part", list(LISTS.values()), separator="")
+        lines = rows.where(is_sequel).groupBy("document", "row_no")
+        rests = lines.agg(*(text.alias(f"rest_{name}") for name, text in lists.items()))
         whole = whole.join(rests, ["document", "row_no"], "left")
-        whole = whole.withColumns({name: F.expr(f"{name} || coalesce(rest_{name}, '')") for name in columns})
+        whole = whole.withColumns({name: F.expr(f"{name} || coalesce(rest_{name}, '')") for name in lists})
     single = _read_files(files.join(continued, "document", "left_anti"), sheet, columns)
     return single.unionByName(whole.select(single.columns))
 

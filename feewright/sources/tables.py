@@ -1,5 +1,7 @@
 """The Parquet tables of a data folder, read with fixed schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feewright.schema import LEDGER_COLUMNS, SHEET_COLUMNS, TAX_IDENTITY
@@ -34,9 +36,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def table_schema(name: str, columns: Sequence[str] = ()) -> str:
+    """The DDL of a table, or of just these columns."""
+    return ", ".join(f"{column} {TABLES[name][column]}" for column in columns or TABLES[name])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    schema = ", ".join(f"{column} {kind}" for column, kind in TABLES[name].items())
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    return spark.read.schema(table_schema(name)).parquet(table_path(data_dir, name))
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,11 +56,18 @@ class ParsedUploads:
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The uploads in a folder and its subfolders. Without an index they are numbered in path order."""
+    """The uploads in a folder and its subfolders, or the one file given.
+
+    Without an index they are numbered in path order.
+    """
     folder = filesystem.locate(spark, folder)
     if not filesystem.exists(folder):
         raise FileNotFoundError(f"there is no upload folder {folder}")
-    index = Table(spark, f"{folder}/{FOLDER_INDEX}")
+    if filesystem.is_file(folder):
+        single = {"workbook_id": F.col("id"), "path": F.lit(posixpath.basename(folder)), "location": F.lit(folder)}
+        return spark.range(1, 2, numPartitions=1).withColumns(single).drop("id")
+
+    index = Table(spark, f"{folder}/{FOLDER_INDEX}", key=["workbook_id"])
     if index.exists():
         files = index.read()
     else:
@@ -69,11 +76,12 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("workbook_id", "path", F.concat(F.lit(f"{folder}/"), "file_name").alias("location"))
 
 
-def export_folder(uploads: DataFrame, folder: str) -> None:
-    """Write a table of uploads out as an indexed folder. Files are named by id, so versions never collide."""
+def export_folder(uploads: DataFrame, folder: str) -> str:
+    """Write a table of uploads out as an indexed folder, and return it. Files are named by their ids."""
     file_name = F.expr(f"concat(workbook_id DIV {_FILES_PER_FOLDER}, '/', workbook_id, '.upload')")
     written = write_files(uploads.withColumn("file_name", file_name), folder, keep=["workbook_id", "path"])
     Table(uploads.sparkSession, f"{folder}/{FOLDER_INDEX}", key=["workbook_id"]).write(written.drop("location"))
+    return folder
 
 
 def validate(uploads: DataFrame) -> DataFrame:

@@ -89,6 +89,11 @@ def exists(location: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
+def is_file(location: str) -> bool:
+    system, path = resolve(location)
+    return system.get_file_info(path).is_file
+
+
 def list_folder(location: str) -> list[fs.FileInfo]:
     """The entries of one folder in name order; none if there is no such folder."""
     system, path = resolve(location)

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from feewright.storage import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_spool_folder: ContextVar[str | None] = ContextVar("spool_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may go without one."""
@@ -56,6 +59,27 @@ def pin(rows: DataFrame) -> DataFrame:
 def spool(rows: DataFrame) -> DataFrame:
     """Like `pin`, but as Parquet: better for large results that later steps read a few columns of."""
     spark = rows.sparkSession
-    location = new_folder(spark, "spool")
+    location = f"{_spool_folder.get() or shared_folder(spark)}/spool-{uuid.uuid4().hex}"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def lookup_table(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join with rows among which one key may be hot.
+
+    Spark splits a skewed partition only if both sides of the join come straight from a shuffle, which an
+    aggregate on the join key does not. Once stored, it does. Spark then also knows its true size, and
+    broadcasts it if that is under the session's threshold, so that the large side is not shuffled at all.
+    """
+    return spool(aggregate)
+
+
+@contextmanager
+def short_lived_spools(spark: SparkSession) -> Iterator[None]:
+    """Remove what is spooled inside the block when it ends, as a job that never stops must."""
+    with scratch_folder(shared_folder(spark)) as folder:
+        token = _spool_folder.set(folder)
+        try:
+            yield
+        finally:
+            _spool_folder.reset(token)

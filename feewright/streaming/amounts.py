@@ -11,7 +11,7 @@ from feewright.operators.ledger import payable_visits
 from feewright.operators.statements import amounts_due, is_on_a_line, statement_lines
 from feewright.schema import LINE_KEYS
 from feewright.storage.table import Table
-from feewright.storage.workspace import pin
+from feewright.storage.workspace import lookup_table, pin
 from feewright.streaming.job import StreamJob
 
 
@@ -54,8 +54,8 @@ class StatementLines(StreamJob):
 
     def store(self, batch: DataFrame, tag: str) -> None:
         self.visits.write(batch, tag=tag)
-        touched = self.visits.read().join(batch.select("line_hash").distinct(), "line_hash", "left_semi")
-        self.lines.write(statement_lines(pin(touched)))
+        touched = lookup_table(batch.select("line_hash").distinct())
+        self.lines.write(statement_lines(pin(self.visits.read().join(touched, "line_hash", "left_semi"))))
 
     def read(self) -> DataFrame:
         return self.lines.read()
@@ -91,8 +91,9 @@ class EditedTotals(StreamJob):
         )
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        stored = self.shares.read().selectExpr("row_id", "struct(*) AS old").join(batch, "row_id", "left_semi")
-        compared = stored.join(latest_edits(batch), "row_id", "right")
+        latest = lookup_table(latest_edits(batch))
+        stored = self.shares.read().join(latest, "row_id", "left_semi").selectExpr("row_id", "struct(*) AS old")
+        compared = latest.join(stored, "row_id", "left")
         newer = pin(compared.where("old.edit_id IS NULL OR (old.edited_at, old.edit_id) < (edited_at, edit_id)"))
         moves = newer.selectExpr(
             "stack(2, payee, 1, amount_due, old.payee, -1, -old.amount_due) AS (payee, payable_rows, amount_due)"

@@ -2,9 +2,8 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
 
 from feewright.functions.dates import entry_day, entry_lag
 from feewright.functions.flags import all_filled, is_confirmed, is_payable, is_unsent
@@ -12,7 +11,6 @@ from feewright.functions.money import amount
 from feewright.operators.edits import is_delete
 from feewright.schema import VISIT_IDENTITY
 from feewright.storage.table import Table
-from feewright.storage.workspace import pin
 from feewright.streaming.job import StreamJob
 
 
@@ -95,36 +93,38 @@ class EntrySessions(StreamJob):
         )
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        microseconds = self.gap // dt.timedelta(microseconds=1)
-        stretch = F.expr(f"(first_entry - TIMESTAMP_NTZ '0001-01-01') DIV INTERVAL {microseconds} MICROSECONDS")
-        spans = self._merge(batch.groupBy("site", stretch.alias("stretch"))).drop("stretch")
-        nearby = None
+        second = "hour(first_entry) * 3600 + minute(first_entry) * 60 + second(first_entry)"
+        stretch = F.floor(F.expr(f"86400L * unix_date(date(first_entry)) + {second}") / int(self.gap.total_seconds()))
+        spans = batch.groupBy("site", stretch.alias("stretch")).agg(*self._sums())
         if self.sessions.exists():
             reach = batch.groupBy("site").agg(
                 (F.min("first_entry") - self.gap).alias("earliest"), (F.max("last_entry") + self.gap).alias("latest")
             )
             nearby = self.sessions.read().join(reach, "site").where("last_entry >= earliest AND first_entry <= latest")
-            nearby = pin(nearby.select(spans.columns))
-            spans = nearby.unionByName(spans)
+            spans = spans.unionByName(nearby.drop("earliest", "latest"), allowMissingColumns=True)
 
-        in_time = Window.partitionBy("site").orderBy("first_entry")
+        # A stored session has no stretch, and so sorts before new rows of the same time.
+        in_time = Window.partitionBy("site").orderBy("first_entry", "stretch")
         busy_until = F.max("last_entry").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         spans = spans.withColumn("after_pause", F.col("first_entry") > busy_until + self.gap)
-        spans = spans.withColumn("session", F.count_if("after_pause").over(in_time))
-        self.sessions.write(self._merge(spans.groupBy("site", "session")).drop("session"), remove=nearby, tag=tag)
+        so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        sessions = spans.withColumn("session", F.count_if("after_pause").over(so_far)).groupBy("site", "session")
+        changed = sessions.agg(*self._sums(), F.count("stretch").alias("new")).where("new > 0").drop("session", "new")
+        absorbed = spans.where("stretch IS NULL AND NOT after_pause")
+        self.sessions.write(changed, remove=absorbed, tag=tag)
 
     def read(self) -> DataFrame:
         return self.sessions.read()
 
     @staticmethod
-    def _merge(spans: GroupedData) -> DataFrame:
-        return spans.agg(
+    def _sums() -> list[Column]:
+        return [
             F.min("first_entry").alias("first_entry"),
             F.max("last_entry").alias("last_entry"),
             F.sum("row_count").alias("row_count"),
             F.sum("unconfirmed_rows").alias("unconfirmed_rows"),
             amount("fees").alias("fees"),
-        )
+        ]
 
 
 class ConfirmationDelays(StreamJob):
@@ -153,11 +153,13 @@ class ConfirmationDelays(StreamJob):
             concerned = self.waits.read().join(confirming.select("row_id").distinct(), "row_id", "left_semi")
             waiting = concerned.select(waiting.columns).union(waiting)
 
-        entered_at, edited_at = F.col("entered_at"), F.col("edited_at")
-        confirmed_at = F.min(F.when(edited_at.between(entered_at, entered_at + self.patience), edited_at))
+        in_time = F.col("edited_at").between(F.col("entered_at"), F.col("entered_at") + self.patience)
+        # An inner join and a union, because Spark cannot split a hot key on the optional side of an outer join.
+        matches = waiting.join(self.confirmations.read(), "row_id").where(in_time)
+        waits = waiting.unionByName(matches, allowMissingColumns=True).groupBy(waiting.columns)
+        confirmed_at = F.min("edited_at")
         wait_days = F.datediff(confirmed_at.cast("date"), entry_day())
-        matched = self.confirmations.read().join(waiting, "row_id", "right").groupBy(waiting.columns)
-        self.waits.write(matched.agg(confirmed_at.alias("confirmed_at"), wait_days.alias("wait_days")))
+        self.waits.write(waits.agg(confirmed_at.alias("confirmed_at"), wait_days.alias("wait_days")))
 
     def read(self) -> DataFrame:
         return self.waits.read()

@@ -6,9 +6,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feewright.session import session_settings
+from feewright.session import session_settings, ship_package
 from feewright.storage import filesystem
-from feewright.storage.workspace import new_folder
+from feewright.storage.workspace import new_folder, short_lived_spools
 
 # No ledger row is ever too late, so state is never dropped. RocksDB keeps it off the heap.
 _STATE_SETTINGS = {
@@ -47,11 +47,12 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. With `every`, such as "1 minute", keep watching; else stop once caught up."""
+        ship_package(self.spark)
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda batch, batch_id: self.store(batch, f"batch-{batch_id}"))
+            .foreachBatch(self._store_batch)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with session_settings(self.spark, _STATE_SETTINGS):
@@ -62,12 +63,22 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.read()
 
+    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_spools(self.spark):
+            self.store(batch, f"batch-{batch_id}")
 
-def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """A stream that delivers all `rows` in about so many batches, to start a job from what is on record."""
-    spark = rows.sparkSession
-    feed = new_folder(spark, "feed")
-    # Several files to a batch, so that batches come out even and are read by several tasks.
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / (4 * batches))).parquet(feed)
-    files = sum(entry.base_name.startswith("part-") for entry in filesystem.list_folder(feed))
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(feed)
+
+def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
+    """A stream of the Parquet table at `path` in about so many batches, to start a job from the record.
+
+    A stream takes whole files, so a table with too few of them is first split into a copy.
+    """
+    feed = filesystem.locate(spark, path)
+    table = spark.read.schema(schema).parquet(feed)
+    files = len(table.inputFiles())
+    if files < batches:
+        feed = new_folder(spark, "feed")
+        # Several files to a batch, so that batches come out even and are read by several tasks.
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / (4 * batches))).parquet(feed)
+        files = len(spark.read.schema(schema).parquet(feed).inputFiles())
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(feed)

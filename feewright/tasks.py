@@ -44,7 +44,7 @@ def map_records(
 
 
 def deal_out(jobs: DataFrame) -> DataFrame:
-    """Spread rows that each stand for a file over all tasks; by size, Spark would put them in one."""
+    """Spread small rows that each stand for much work over all tasks; by size, Spark would put them in one."""
     spark = jobs.sparkSession
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return jobs.repartition(max(spark.sparkContext.defaultParallelism, shuffle_tasks))
