@@ -15,6 +15,8 @@ SIGNALS = ("overpricing", "daily_load", "repeats", "entry_delay")
 
 # Every payee is credited with so many average visits, so that one slip in three visits is no alarm.
 _PRIOR_VISITS = 20
+# A fee counts as at most so many times the typical one, so that a typing slip does not outweigh a habit.
+_MAX_MARKUP = 2
 # For a normal distribution, the 90th percentile lies this many standard deviations above the median.
 _P90_SIGMAS = 1.2816
 
@@ -64,7 +66,7 @@ def _signal_sums(ledger: DataFrame) -> DataFrame:
     by_row = visits.join(prices, "item", "left").groupBy("payee").agg(
         F.count("*").alias("visit_count"),
         amount(where=is_billed()).alias("amount_due"),
-        F.expr("sum(greatest(log_fee - typical, 0)) AS overpricing"),
+        F.expr(f"sum(least(greatest(log_fee - typical, 0), ln({_MAX_MARKUP}))) AS overpricing"),
         F.sum(F.log1p(F.greatest(entry_lag(), F.lit(0)))).alias("entry_delay"),
     )
     work = F.when(all_filled(*VISIT_IDENTITY), F.xxhash64(*VISIT_IDENTITY))

@@ -13,7 +13,12 @@ from pyspark.sql import SparkSession
 
 from feewright.storage import filesystem, workspace
 
-_DEFAULTS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 

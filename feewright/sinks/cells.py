@@ -25,7 +25,7 @@ _CLOSINGS = ("</v></c>", "</t></is></c>", "</t></is></c>")
 
 _NEEDS_CARE = r"[&<>\x00-\x1f\x{fffe}\x{ffff}]|_x|^ | $"
 # Markup, characters that XML forbids or alters, and an underscore that would be taken for an escape.
-_SPECIAL = re.compile(r"[&<>\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+_SPECIAL = re.compile(r"[&<>\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 _MERGED_ROWS = {letter: re.compile(b"[%d-9]+" % place) for place, letter in enumerate(MERGED_LETTERS, start=1)}
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 

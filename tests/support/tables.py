@@ -25,7 +25,7 @@ ODD_TEXTS = [
     "tab\tline\nreturn\r",
     "nul\x00bell\x07del\x7f",
     "_x0041_ _x005F_ _x0041\x01",
-    "￾￿x0041_",
+    "\ufffe\uffffx0041_",
     "100% a+b/c\\d",
     "😀 ｚ",
     "Zoë",
