@@ -12,6 +12,9 @@ class Limits:
     # A statement with more rows on a sheet, header included, or more text continues in further workbooks.
     sheet_rows: int = 1_048_576
     sheet_text_bytes: int = 512 << 20
+    # Those workbooks are kept smaller, so that more tasks share them and they are quicker to open.
+    part_rows: int = 200_000
+    part_text_bytes: int = 64 << 20
     # A longer notice continues in further text files.
     notice_lines: int = 4_000_000
     # A larger archive continues in further volumes of about this size.

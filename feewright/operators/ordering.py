@@ -10,11 +10,13 @@ that is run again after an executor is lost sees the same slices. Without hot gr
 window.
 """
 
+import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -41,18 +43,41 @@ class Slicing:
 
     group: tuple[str, ...]
     order: tuple[str, ...]
-    slice_no: Column
-    is_hot: Column
-    has_hot_groups: bool
+    # The hashes of the hot groups, and the keys (group and order) at which they are cut, as JSON in order.
+    hot_groups: tuple[int, ...] = ()
+    cuts: tuple[str, ...] = ()
+
+    @property
+    def has_hot_groups(self) -> bool:
+        return bool(self.hot_groups)
+
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row belongs to a hot group."""
+        if not self.hot_groups:
+            return F.lit(False)
+        return F.expr(f"{_group_hash(self.group)} IN ({', '.join(map(str, self.hot_groups))})")
 
     @property
     def keys(self) -> tuple[str, ...]:
         """The columns that identify one slice."""
-        return self.group if self.group and not self.has_hot_groups else (*self.group, SLICE)
+        return (*self.group, SLICE) if self.hot_groups else self.group
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        """Add the `_slice` column."""
-        return rows if SLICE in rows.columns else rows.withColumn(SLICE, self.slice_no)
+        """Add the `_slice` column: in a hot group, the number of cuts below the row."""
+        if SLICE in rows.columns:
+            return rows
+        if not self.cuts:
+            return rows.withColumn(SLICE, F.lit(0))
+        key = [*self.group, *self.order]
+        key_type = StructType([rows.schema[name] for name in key]).toNullable()
+        # A binary search with one projection per level, which keeps it inside generated code.
+        rows = rows.withColumns({"_key": F.struct(*key).cast(key_type), SLICE: F.when(self.is_hot, 0)})
+        for level in reversed(range(len(self.cuts).bit_length())):
+            pivots = F.lit(f"[{','.join(self.cuts[2**level - 1 :: 2 ** (level + 1)])}]")
+            is_above = F.get(F.from_json(pivots, ArrayType(key_type)), SLICE) < F.col("_key")
+            rows = rows.withColumn(SLICE, F.expr(f"2 * {SLICE}") + F.when(is_above, 1).otherwise(0))
+        return rows.withColumn(SLICE, F.expr(f"coalesce({SLICE}, 0)")).drop("_key")
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Shuffle by slice, so that an aggregate that keeps `keys` and the windows after it need no more."""
@@ -153,26 +178,28 @@ def slicings(
     rows: DataFrame, orders: Sequence[tuple[Sequence[str], Sequence[str]]], weight: Column | None = None
 ) -> list[Slicing]:
     """One `slicing` for each (group, order), all from the same pass."""
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    spark = rows.sparkSession
     columns = list(dict.fromkeys(name for group, order in orders for name in (*group, *order)))
-    luck = F.rand(seed=1) if weight is None else F.rand(seed=1) / weight
-    draws = (
-        rows.select(*columns, luck.alias("_luck"))
-        .where(f"_luck < 1 / {slice_rows}")
-        .orderBy("_luck")
-        .limit(MAX_CUTS)
-        .selectExpr(*(_group_hash(group) for group, _ in orders), f"to_json(struct({', '.join(columns)}))")
-        .collect()
-    )
+    keys = rows.select(*columns, (F.rand(seed=1) if weight is None else F.rand(seed=1) / weight).alias("_luck"))
+    wanted = [*(_group_hash(group) for group, _ in orders), f"to_json(struct({', '.join(columns)}))"]
+
+    def draw(candidates: DataFrame, at_most: int) -> list[Row]:
+        return candidates.orderBy("_luck").limit(at_most).selectExpr(*wanted).collect()
+
+    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    draws = draw(keys.where(f"_luck < 1 / {slice_rows}"), MAX_CUTS)
+    if len(draws) < HOT_DRAWS and not all(group for group, _ in orders):
+        # A whole input is always cut, so that it never passes through a single task.
+        draws = draw(keys, HOT_DRAWS)
     return [
-        _from_draws(rows, tuple(group), tuple(order), [(draw[place], draw[-1]) for draw in draws])
+        _from_draws(tuple(group), tuple(order), [(row[place], row[-1]) for row in draws])
         for place, (group, order) in enumerate(orders)
     ]
 
 
 def unsliced(group: Sequence[str], order: Sequence[str]) -> Slicing:
     """For groups that are known to be of bounded size, which spares the pass."""
-    return Slicing(tuple(group), tuple(order), slice_no=F.lit(0), is_hot=F.lit(False), has_hot_groups=False)
+    return Slicing(tuple(group), tuple(order))
 
 
 def joined_in_order(
@@ -190,25 +217,13 @@ def _group_hash(group: Sequence[str]) -> str:
     return f"xxhash64({', '.join(group)})" if group else "0"
 
 
-def _from_draws(
-    rows: DataFrame, group: tuple[str, ...], order: tuple[str, ...], draws: list[tuple[int, str]]
-) -> Slicing:
+def _from_draws(group: tuple[str, ...], order: tuple[str, ...], draws: list[tuple[int, str]]) -> Slicing:
     counts = Counter(group_hash for group_hash, _ in draws)
     hot = {group_hash for group_hash, count in counts.items() if count >= HOT_DRAWS}
-    if group and not hot:
-        return unsliced(group, order)
-
-    keys = sorted({key for group_hash, key in draws if group_hash in hot})
-    key_type = StructType([rows.schema[name] for name in (*group, *order)]).toNullable()
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(key_type)))
-    key = F.struct(*group, *order)
-    # Binary search for the number of cuts below the row's key.
-    strides = [1 << bit for bit in reversed(range(max(len(keys).bit_length(), 1)))]
-    below = F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda found, stride: F.when(F.get(cuts, found + stride - 1) < key, found + stride).otherwise(found),
-    )
-    is_hot = F.expr(f"{_group_hash(group)} IN ({', '.join(map(str, sorted(hot)))})") if hot else F.lit(False)
-    slice_no = F.when(is_hot, below).otherwise(0) if group else below
-    return Slicing(group, order, slice_no, is_hot, has_hot_groups=bool(hot))
+
+    def nulls_first(key: str) -> tuple:
+        values = json.loads(key, parse_float=Decimal)
+        return tuple((values.get(name) is not None, values.get(name)) for name in (*group, *order))
+
+    cuts = {nulls_first(key): key for group_hash, key in draws if group_hash in hot}
+    return Slicing(group, order, tuple(sorted(hot)), tuple(key for _, key in sorted(cuts.items())))

@@ -72,8 +72,9 @@ def _in_many_parts(visits: DataFrame, footers: DataFrame, limits: Limits) -> Dat
     rows = _stack(pin(_lines_and_sequels(visits)), footers, visits).withColumn("bytes", _text_bytes())
     order = slicing(rows, [*STATEMENT, "sheet"], SHEET_ORDER, weight=F.col("bytes") / _TYPICAL_ROW_BYTES + 1)
     counted = order.running_totals(rows, rows_so_far=F.isnull("sequel").cast("int"), bytes_so_far=F.col("bytes"))
+    max_rows, max_bytes = min(limits.part_rows, limits.data_rows), min(limits.part_text_bytes, limits.sheet_text_bytes)
     # Both terms only ever rise, so a new part starts whenever either limit is reached.
-    part = F.expr(f"(rows_so_far - 1) DIV {limits.data_rows} + (bytes_so_far - bytes) DIV {limits.sheet_text_bytes}")
+    part = F.expr(f"(rows_so_far - 1) DIV {max_rows} + (bytes_so_far - bytes) DIV {max_bytes}")
     return counted.withColumn("part", part).drop(SLICE, "bytes", "rows_so_far", "bytes_so_far")
 
 
