@@ -1,6 +1,7 @@
 """The command line: `python -m feewright --help`."""
 
 import argparse
+import dataclasses
 import datetime as dt
 import inspect
 import sys
@@ -66,17 +67,20 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--run-date", type=dt.date.fromisoformat, default=dt.date.today(), help="default: today")
         sub.add_argument("--strict", action="store_true", help="stop at a faulty row instead of quarantining it")
         sub.add_argument("--include-unconfirmed", action="store_true", help="pay every unsent visit")
+        sub.add_argument("--aligned-footers", action="store_true", help="put every total on the same sheet row")
         sub.add_argument("--volume-mb", type=int, default=Limits().volume_bytes >> 20, help="size of archive volumes")
 
     folder = command("pay-folder", _pay_folder)
     payment_options(folder, "folder of ledger workbooks")
     folder.add_argument("--each", action="store_true", help="give every workbook an archive of its own")
     folder.add_argument("--day-first", action="store_true", help="read 03/04/2023 as 3 April")
+    folder.add_argument("--date-format", action="append", default=[], metavar="PATTERN", help="such as dd.MM.yyyy")
     folder.add_argument("--null-value", action="append", default=[], metavar="TEXT", help="text that means blank")
 
     ledger = command("pay-ledger", _pay_ledger)
     payment_options(ledger, "ledger table in Parquet")
     ledger.add_argument("--shards", type=int, help="write so many independent archives; run again to resume")
+    ledger.add_argument("--at-most", type=int, help="with --shards: stop after so many archives")
 
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
@@ -86,19 +90,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _options(args: argparse.Namespace, day_first: bool = False, blanks: Sequence[str] = ()) -> payment_run.RunOptions:
+def _options(args: argparse.Namespace) -> payment_run.RunOptions:
     return payment_run.RunOptions(
         strict=args.strict,
         require_confirmed=not args.include_unconfirmed,
-        day_first=day_first,
-        null_values=tuple(blanks),
+        aligned_footers=args.aligned_footers,
         limits=Limits(volume_bytes=args.volume_mb << 20),
     )
 
 
 def _pay_folder(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Pay the visits in a folder of workbooks."""
-    options = _options(args, args.day_first, args.null_value)
+    options = dataclasses.replace(
+        _options(args),
+        day_first=args.day_first,
+        date_formats=tuple(args.date_format),
+        null_values=tuple(args.null_value),
+    )
     if args.each:
         return payment_run.pay_each_upload(read_folder(spark, args.input), args.output, args.run_date, options)
     return payment_run.pay_folder(spark, args.input, args.output, args.run_date, options)
@@ -108,7 +116,7 @@ def _pay_ledger(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Pay the visits in a ledger table."""
     ledger = spark.read.parquet(args.input)
     if args.shards:
-        return payment_run.pay_in_shards(ledger, args.output, args.run_date, args.shards, options=_options(args))
+        return payment_run.pay_in_shards(ledger, args.output, args.run_date, args.shards, args.at_most, _options(args))
     return payment_run.pay_ledger(ledger, args.output, args.run_date, _options(args))
 
 

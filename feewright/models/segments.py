@@ -32,6 +32,8 @@ def payee_segments(ledger: DataFrame, segments: int = 6, min_visits: int = 10) -
     named = F.transform(F.lit(services), lambda service: F.coalesce(F.try_element_at("visits", service), F.lit(0)))
     others = F.aggregate(named, "visit_count", lambda rest, visits: rest - visits)
     mix = F.transform(F.array_append(named, others), lambda visits: visits / F.col("visit_count"))
-    mixes = payees.withColumn("features", array_to_vector(mix))
-    fits = [KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(mixes) for seed in range(_RESTARTS)]
+    mixes = pin(payees.withColumn("features", array_to_vector(mix)).drop("visits"))
+    # The row solver also copes with fewer distinct mixes than segments.
+    k_means = KMeans(k=segments, tol=1e-3, solver="row", predictionCol="segment")
+    fits = [k_means.fit(mixes, {k_means.seed: seed}) for seed in range(_RESTARTS)]
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(mixes).select(result)

@@ -22,16 +22,21 @@ def payable_visits(ledger: DataFrame, require_confirmed: bool = True, keep: Sequ
     return due.withColumn("service_month", month_text()).select(*DETAIL_COLUMNS, *keep)
 
 
-def read_dates(rows: DataFrame, day_first: bool = False, strict: bool = False) -> DataFrame:
+def read_dates(
+    rows: DataFrame, day_first: bool = False, strict: bool = False, formats: Sequence[str] = ()
+) -> DataFrame:
     """Add `performed_on`, read from `date_text`, and `reading`, which says how it was read.
 
-    `reading` is blank, iso, month_first, day_first or unreadable. A slash date that is valid both ways is
-    read month first unless `day_first`. With `strict`, an unreadable date fails the job and names its row.
+    `reading` is blank, iso, month_first, day_first or unreadable, or custom for one of the further `formats`
+    (Spark date patterns). A slash date that is valid both ways is read month first unless `day_first`. With
+    `strict`, an unreadable date fails the job and names its row.
     """
     text = F.trim("date_text")
-    slash_forms = ["day_first", "month_first"] if day_first else ["month_first", "day_first"]
     attempts = {"_iso": iso_date(text)}
-    attempts |= {f"_{form}": slash_date(text, day_first=form == "day_first") for form in slash_forms}
+    for form in ("_day_first", "_month_first") if day_first else ("_month_first", "_day_first"):
+        attempts[form] = slash_date(text, day_first=form == "_day_first")
+    if formats:
+        attempts["_custom"] = F.coalesce(*(F.try_to_date(text, pattern) for pattern in formats))
 
     is_blank = F.coalesce(text, F.lit("")) == ""
     reading = F.when(is_blank, "blank")

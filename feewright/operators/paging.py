@@ -35,8 +35,16 @@ def as_one_run(visits: DataFrame) -> DataFrame:
 
 
 def statement_totals(visits: DataFrame) -> DataFrame:
-    """One row per statement, with its amount and what it takes to judge its size."""
-    return amounts_due(visits.withColumnsRenamed(LISTS), per=["run_id"], text_bytes=F.sum(_text_bytes()))
+    """One row per statement, with its amount and its size. A null `footer_row` means below the last line."""
+    totals = amounts_due(visits.withColumnsRenamed(LISTS), per=["run_id"], text_bytes=F.sum(_text_bytes()))
+    return totals.withColumn("footer_row", F.lit(None).cast("long"))
+
+
+def align_footers(totals: DataFrame, limits: Limits) -> DataFrame:
+    """Put all footers of a run on one row, below as many rows as the run has visits, if a sheet is that long."""
+    runs = totals.groupBy("run_id").agg((F.sum("payable_rows") + 2).alias("footer_row"))
+    fitting = lookup_table(runs.where(F.col("footer_row") <= limits.sheet_rows))
+    return totals.drop("footer_row").join(fitting, "run_id", "left")
 
 
 def is_oversize(limits: Limits) -> Column:
@@ -52,7 +60,7 @@ def sheet_rows(visits: DataFrame, totals: DataFrame, limits: Limits, keep: Seque
     """
 
     def footers(where: Column) -> DataFrame:
-        return totals.where(where).selectExpr(*STATEMENT, *keep, "amount_due AS total", "0 AS row_id")
+        return totals.where(where).selectExpr(*STATEMENT, *keep, "footer_row", "amount_due AS total", "0 AS row_id")
 
     oversize = is_oversize(limits)
     if totals.where(oversize).isEmpty():

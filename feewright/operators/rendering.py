@@ -69,6 +69,7 @@ def _cell_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         *_SHEET,
         *keep,
         "sequel IS NOT NULL AS is_sequel",
+        "footer_row AS fixed_row",
         f"sheet = {SUMMARY} AS merges",
         by_layout("numbers", map(number_bits, layouts)),
         *(by_layout(letter, (f"string({cells.get(letter, 'NULL')})" for cells in layouts)) for letter in LETTERS),

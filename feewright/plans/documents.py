@@ -10,12 +10,12 @@ from feewright.functions.text import file_safe
 from feewright.limits import Limits
 from feewright.operators.notices import notice_chunks, notice_lines, site_notices
 from feewright.operators.ordering import slicing
-from feewright.operators.paging import as_one_run, is_oversize, statement_totals
+from feewright.operators.paging import align_footers, as_one_run, is_oversize, statement_totals
 from feewright.operators.rendering import render_statements
 from feewright.operators.statements import payee_totals
 from feewright.sinks.archives import write_archives
 from feewright.sinks.files import gather_files, write_files
-from feewright.storage.workspace import pin
+from feewright.storage.workspace import pin, spool
 
 # What a compressed statement weighs, near enough to plan volumes before anything is rendered.
 _ESTIMATED_BYTES = "3000 + 100 * payable_rows + text_bytes DIV 4"
@@ -23,7 +23,7 @@ _ESTIMATED_BYTES = "3000 + 100 * payable_rows + text_bytes DIV 4"
 
 def write_statements(visits: DataFrame, folder: str, run_date: dt.date, limits: Limits = Limits()) -> DataFrame:
     """Write a workbook for each payee of the payable `visits` into a folder, and list the files."""
-    visits = pin(as_one_run(visits))
+    visits = spool(as_one_run(visits))
     return write_files(render_statements(visits, pin(statement_totals(visits)), run_date, limits), folder)
 
 
@@ -44,14 +44,20 @@ def write_site_notices(visits: DataFrame, folder: str) -> DataFrame:
 
 
 def issue_archives(
-    visits: DataFrame, archives: DataFrame, folder: str, run_date: dt.date, limits: Limits = Limits()
+    visits: DataFrame,
+    archives: DataFrame,
+    folder: str,
+    run_date: dt.date,
+    limits: Limits = Limits(),
+    aligned_footers: bool = False,
 ) -> DataFrame:
     """Publish an archive for each row of `archives` (`run_id`, `archive_name`), and list them.
 
     It holds the statements of that run's `visits` in order of first appearance, then the notice, which is
     there even if nobody is to be paid. `visits` is as in `operators.paging` and is read several times.
     """
-    roster = _plan_members(pin(statement_totals(visits)), limits)
+    totals = pin(statement_totals(visits))
+    roster = _plan_members(align_footers(totals, limits) if aligned_footers else totals, limits)
     statements = render_statements(visits, roster, run_date, limits, keep=["member_no", "volume"])
 
     ends = roster.groupBy("run_id").agg(F.count("*").alias("payees"), F.max("next_volume").alias("volume"))

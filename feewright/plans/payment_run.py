@@ -22,7 +22,7 @@ from feewright.plans.ingest import report_rejected, report_unread_fees
 from feewright.schema import DETAIL_COLUMNS, LEDGER_COLUMNS, require_columns
 from feewright.sources.uploads import OK, read_folder, read_visits
 from feewright.storage.table import Table
-from feewright.storage.workspace import pin
+from feewright.storage.workspace import lookup_table, pin, spool
 
 DONE = "done"
 
@@ -35,9 +35,12 @@ class RunOptions:
     strict: bool = False
     # Pay only confirmed visits.
     require_confirmed: bool = True
-    # For workbooks: read 03/04/2023 as 3 April, and take these texts for blank cells.
+    # For workbooks: read 03/04/2023 as 3 April, try these Spark date patterns too, and take these texts for blanks.
     day_first: bool = False
+    date_formats: tuple[str, ...] = ()
     null_values: tuple[str, ...] = ()
+    # The older layout, in which every total stands on the same row, below the length of the whole run.
+    aligned_footers: bool = False
     limits: Limits = Limits()
 
 
@@ -51,7 +54,7 @@ def pay_ledger(
     """Pay a ledger table. Returns the published archive, for `sources.archives.read_members`."""
     run_date = run_date or dt.date.today()
     visits = _with_payees(_ledger_visits(ledger, options), output, options)
-    return issue_archives(visits, _single_archive(ledger.sparkSession), output, run_date, options.limits)
+    return _issue(visits, _single_archive(ledger.sparkSession), output, run_date, options)
 
 
 def pay_folder(
@@ -70,7 +73,7 @@ def pay_folder(
     _quarantine(faulty.selectExpr(*origin, "reason", "date_text", *DETAIL_COLUMNS[1:]), output, options)
     report_rejected(parsed.files, output)
     report_unread_fees(parsed.current_rows, output)
-    return issue_archives(visits.where("reason IS NULL"), _single_archive(spark), output, run_date, options.limits)
+    return _issue(visits.where("reason IS NULL"), _single_archive(spark), output, run_date, options)
 
 
 def pay_each_upload(
@@ -83,23 +86,21 @@ def pay_each_upload(
     run_date = run_date or dt.date.today()
     parsed = read_visits(uploads, options.null_values)
     visits = pin(_sheet_visits(parsed.rows, F.col("workbook_id"), options))
-    # In this order of the reasons, any unreadable date is reported ahead of a missing payee.
-    faults = visits.where("reason IS NOT NULL").groupBy("workbook_id").agg(
-        F.min(F.struct("reason", "shown_id")).alias("fault")
+    # In the order of their names, any unreadable date is reported ahead of a missing payee.
+    first_fault = F.min(F.struct("reason", "shown_id")).alias("fault")
+    faults = lookup_table(visits.where("reason IS NOT NULL").groupBy("workbook_id").agg(first_fault))
+    verdicts = pin(
+        parsed.files.join(faults, "workbook_id", "left").selectExpr(
+            "workbook_id",
+            "workbook_id AS run_id",
+            "path",
+            f"coalesce(nullif(status, '{OK}'), fault.reason, '{DONE}') AS status",
+            "fault.shown_id AS failed_row",
+        )
     )
-    verdicts = parsed.files.join(faults, "workbook_id", "left").selectExpr(
-        "workbook_id",
-        "workbook_id AS run_id",
-        "path",
-        f"coalesce(nullif(status, '{OK}'), fault.reason, '{DONE}') AS status",
-        "fault.shown_id AS failed_row",
-    )
-    verdicts = pin(verdicts)
-    archives = verdicts.where(F.col("status") == DONE).selectExpr(
-        "run_id", f"concat('archives/', run_id DIV {_ARCHIVES_PER_FOLDER}, '/upload_', run_id, '.zip') AS archive_name"
-    )
-    sound = pin(visits.join(faults, "workbook_id", "left_anti"))
-    published = issue_archives(sound, archives, output, run_date, options.limits)
+    name = f"concat('archives/', run_id DIV {_ARCHIVES_PER_FOLDER}, '/upload_', run_id, '.zip') AS archive_name"
+    archives = verdicts.where(F.col("status") == DONE).selectExpr("run_id", name)
+    published = _issue(visits.join(faults, "workbook_id", "left_anti"), archives, output, run_date, options)
     entries = verdicts.join(published, "run_id", "left").withColumn("run_date", F.lit(run_date))
     run_log(uploads.sparkSession, output).write(entries)
     return entries
@@ -131,7 +132,7 @@ def pay_in_shards(
         visits = _with_payees(visits.where(F.col("run_id").isin(missing) | F.isnull("payee")), output, options)
         archives = spark.range(shards, numPartitions=1).toDF("run_id").where(F.col("run_id").isin(missing))
         archives = archives.withColumn("archive_name", F.format_string(ARCHIVE_FILE.replace(".", "_%02d."), "run_id"))
-        written = issue_archives(visits, archives, output, run_date, options.limits)
+        written = _issue(visits, archives, output, run_date, options)
         manifest.write(written.withColumns({"run_date": F.lit(run_date), "shards": F.lit(shards)}))
     return manifest.read().where(of_this_run)
 
@@ -141,6 +142,10 @@ def run_log(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/run_log", key=["workbook_id"])
 
 
+def _issue(visits: DataFrame, archives: DataFrame, output: str, run_date: dt.date, options: RunOptions) -> DataFrame:
+    return issue_archives(visits, archives, output, run_date, options.limits, options.aligned_footers)
+
+
 def _single_archive(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).toDF("run_id").withColumn("archive_name", F.lit(ARCHIVE_FILE))
 
@@ -152,7 +157,7 @@ def _ledger_visits(ledger: DataFrame, options: RunOptions) -> DataFrame:
 
 def _with_payees(visits: DataFrame, output: str, options: RunOptions) -> DataFrame:
     """Read the visits once, so that the whole run sees the same ones, and quarantine those without a payee."""
-    visits = pin(visits)
+    visits = spool(visits)
     nameless = visits.where("payee IS NULL").selectExpr("row_id", "'no_payee' AS reason", *DETAIL_COLUMNS[1:])
     _quarantine(nameless, output, options)
     return visits.where("payee IS NOT NULL")
@@ -160,9 +165,10 @@ def _with_payees(visits: DataFrame, output: str, options: RunOptions) -> DataFra
 
 def _sheet_visits(rows: DataFrame, run_id: Column, options: RunOptions) -> DataFrame:
     """The payable rows of visit sheets in upload order, each with the `reason` why it cannot be paid, if any."""
-    rows = read_dates(rows, options.day_first).withColumns(
+    rows = read_dates(rows, options.day_first, formats=options.date_formats).withColumns(
         {
             "run_id": run_id,
+            # One number that sorts like (workbook_id, row_no) and cannot overflow.
             "row_id": F.expr("CAST(workbook_id AS decimal(19,0)) * 10000000000BD + row_no"),
             "shown_id": F.col("row_no"),
             "reason": F.expr("CASE WHEN reading = 'unreadable' THEN 'bad_date' WHEN payee IS NULL THEN 'no_payee' END"),

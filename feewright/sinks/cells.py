@@ -33,7 +33,8 @@ _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 def place_rows(batches: Batches, sheet_key: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Add `sheet_row`, from 2 within each sheet, and `repeats`: the leading cells that merge with those above.
 
-    Only a row that `merges` has repeats. One that `is_sequel` takes no room and continues the row above.
+    Only a row that `merges` has repeats. One that `is_sequel` takes no room and continues the row above. The
+    last row of a sheet may name its own `fixed_row`.
     """
     last = None
     for batch in batches:
@@ -43,7 +44,8 @@ def place_rows(batches: Batches, sheet_key: Sequence[str]) -> Iterator[pa.Record
         sheet_rows -= np.maximum.accumulate(np.where(starts_sheet, sheet_rows - takes_room - 1, 0))
         may_merge = _flags(batch["merges"]) & (sheet_rows > 2)
         merged = (_equal_to_row_above(batch, last, MERGED_LETTERS) & may_merge | ~takes_room).cumprod(axis=0)
-        placed = batch.append_column("sheet_row", sheet_rows).append_column("repeats", merged.sum(axis=0))
+        placed = batch.append_column("sheet_row", pc.coalesce(batch["fixed_row"], sheet_rows))
+        placed = placed.append_column("repeats", merged.sum(axis=0))
         yield placed
         last = placed[-1:]
 

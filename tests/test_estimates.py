@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feewright.cli import all_queries
-from feewright.models import anomalies, confirmation, fees, forecast, service_types
+from feewright.models import anomalies, confirmation, fees, forecast, segments, service_types
 from feewright.operators import sketches
 from feewright.queries import estimates
 from feewright.sources.tables import read_ledger
@@ -179,3 +179,10 @@ def test_planted_abuses_head_the_review_list(spark):
 @pytest.mark.parametrize("name", [name for name in all_queries() if hasattr(estimates, name)])
 def test_an_empty_ledger_gives_an_empty_result(spark, empty_data, name):
     assert all_queries()[name](spark, empty_data).collect() == []
+
+
+def test_equal_mixes_share_a_segment_even_if_there_are_few(spark):
+    kinds = {"a": "xy", "b": "yx" * 2, "c": "z"}
+    rows = [visit(0, payee=payee, service_type=kind) for payee in kinds for kind in kinds[payee] * 10]
+    found = {row.payee: row.segment for row in segments.payee_segments(frame(spark, "visit_ledger", rows)).collect()}
+    assert found["a"] == found["b"] != found["c"]

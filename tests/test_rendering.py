@@ -117,6 +117,7 @@ def test_a_huge_line_whose_first_labels_are_blank(spark, tiny_slices, tmp_path):
 def test_any_text_survives_encoding(texts, cell_chars):
     fixed = {"sheet": DETAIL, "is_sequel": False, "merges": False, "numbers": 0}
     columns = {name: [value] * len(texts) for name, value in fixed.items()}
+    columns["fixed_row"] = pa.nulls(len(texts), pa.int64())
     batch = pa.record_batch(columns | {letter: pa.array(texts, pa.string()) for letter in LETTERS})
     workbook = WorkbookWriter()
     for row in encode_rows(next(place_rows([batch], ["sheet"])), [], cell_chars).to_pylist():

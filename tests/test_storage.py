@@ -1,7 +1,10 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
+from feewright.session import session_settings
+from feewright.sinks.files import write_files
 from feewright.storage import filesystem, table
 from feewright.storage.table import Table
 from feewright.storage.workspace import new_folder, scratch_folder, shared_folder
@@ -57,6 +60,20 @@ def test_a_retried_task_may_publish_again(spark, tmp_path):
         filesystem.publish(f"{folder}/draft", f"{folder}/other")
 
 
+def test_files_come_out_whole_when_every_task_dies_once_in_mid_file(spark, tmp_path):
+    def die_once(batches):
+        for count, batch in enumerate(batches):
+            if count == 3 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("stopped by the test")
+            yield batch
+
+    chunks = spark.range(200, numPartitions=2).selectExpr("string(id DIV 25) AS file_name", "id || ',' AS content")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        listing = write_files(chunks.mapInArrow(die_once, chunks.schema), str(tmp_path))
+    assert_rows(listing.select("file_name"), "01234567")
+    assert "".join((tmp_path / name).read_text() for name in "01234567") == "".join(f"{n}," for n in range(200))
+
+
 def test_a_scratch_folder_takes_only_itself_away(spark, tmp_path):
     (tmp_path / "kept").write_text("kept")
     with scratch_folder(filesystem.locate(spark, tmp_path)) as scratch:

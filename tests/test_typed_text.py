@@ -27,6 +27,12 @@ def test_a_strict_reading_names_the_row(spark, column):
         read_dates(typed(spark, ["2023-02-28", "31/02/2023"]), strict=True).select(column).collect()
 
 
+def test_further_formats_are_tried_last(spark):
+    dated = read_dates(typed(spark, ["03.04.2023", "03/04/2023", "31.02.2023"]), formats=["dd.MM.yyyy", "dd/MM/yyyy"])
+    expected = [("custom", "2023-04-03"), ("month_first", "2023-03-04"), ("unreadable", None)]
+    assert_rows(dated.selectExpr("reading", "string(performed_on)"), expected)
+
+
 def test_free_forms(spark):
     cases = {
         "12 de julho de 2021": ("day_month_name", "2021-07-12", True),
