@@ -11,6 +11,7 @@ from feewright.functions.flags import is_complete, is_payable
 from feewright.functions.money import parse_fee
 from feewright.functions.text import squeeze_spaces
 from feewright.operators.ledger import read_dates, type_raw_visits
+from feewright.storage.workspace import lookup_table, pin
 
 # Names of the months in Portuguese and English; each may be cut to its first three letters.
 MONTH_NAMES = (
@@ -42,6 +43,9 @@ _FORMS = {
 }
 _MONTH_FORMS = ((r"(\d{4}) m?(\d\d?)", "$1-$2-1"), (r"m?(\d\d?) (\d{4})", "$2-$1-1"))
 
+# An order of day and month is a habit once it is this many times commoner than the other.
+_HABIT_ODDS = 10
+
 # Ways to write an amount as (pattern, thousands mark), by name. A lone group such as 1,500 fits neither,
 # because it could mean one and a half.
 _FEE_FORMS = {
@@ -68,11 +72,11 @@ def ambiguous_date_impact(raw: DataFrame) -> DataFrame:
 def recover_dates(raw: DataFrame, run_date: dt.date, years_back: int = 20) -> DataFrame:
     """A proposed date for every row whose `date_text` the strict reader refuses.
 
-    `method` names the form that was recognised, or is `unrecovered`. Numbers are read day first where that
-    is possible, as they are written in Brazil; `other_reading` then holds the month-first date if it differs.
-    A month without a day gives only `service_month`, which is all that a statement needs. Nothing after
-    `run_date` or more than `years_back` years before it is proposed. `can_be_paid` says that the month is
-    beyond doubt and that nothing else keeps the visit from being billed.
+    `method` names the form that was recognised, or is `unrecovered`. Where day and month could be swapped, the
+    other dates that were written in the same style decide. Failing that the day comes first, as in Brazil,
+    and `other_reading` holds the alternative. A month without a day gives only `service_month`, which is all
+    that a statement needs. Nothing after `run_date` or more than `years_back` years before it is proposed.
+    `can_be_paid` says that the month is beyond doubt and that nothing else keeps the visit from being billed.
     """
     refused = read_dates(raw).where("reading = 'unreadable'").withColumn("words", _words(F.col("date_text")))
     words = F.col("words")
@@ -88,6 +92,7 @@ def recover_dates(raw: DataFrame, run_date: dt.date, years_back: int = 20) -> Da
     digits = F.regexp_extract("date_text", r"\A\s*(\d{5})(?:\.\d+)?\s*\z", 1)
     days["day_number"] = plausible(serial_date(digits, is_1904=F.lit(False)))
     readings = refused.withColumns(days | {"month_only": F.coalesce(*(read(*form) for form in _MONTH_FORMS))})
+    readings = _follow_habits(readings)
 
     day = F.coalesce(*days)
     other = F.nullif(F.col("month_first"), day)
@@ -124,6 +129,21 @@ def recover_fees(raw: DataFrame) -> DataFrame:
     )
 
 
+def _follow_habits(readings: DataFrame) -> DataFrame:
+    """Of two possible readings, drop the one that the clear cases of the same style all but never have."""
+    style = F.regexp_replace(F.regexp_replace(F.trim("date_text"), r"\d{4}", "Y"), r"\d+", "N")
+    readings = pin(readings.withColumn("style", style))
+    opposites = {"day_first": "month_first", "month_first": "day_first"}
+    clear = (F.expr(f"count_if({a} IS NOT NULL AND {b} IS NULL) AS clearly_{a}") for a, b in opposites.items())
+    habits = lookup_table(readings.groupBy("style").agg(*clear))
+    return readings.join(habits, "style").withColumns(
+        {
+            a: F.expr(f"IF({b} IS NOT NULL AND clearly_{b} >= {_HABIT_ODDS} * (clearly_{a} + 1), NULL, {a})")
+            for a, b in opposites.items()
+        }
+    )
+
+
 def _method(readings: Iterable[str]) -> Column:
     """The name of the first of these columns that has a value."""
     return F.coalesce(*(F.when(F.isnotnull(name), name) for name in readings), F.lit("unrecovered")).alias("method")

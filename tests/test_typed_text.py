@@ -59,6 +59,15 @@ def test_free_forms(spark):
     assert_rows(found, [(text, *expected) for text, expected in cases.items()])
 
 
+def test_clear_dates_of_the_same_style_settle_the_ambiguous_ones(spark):
+    clear = [text for day in range(13, 23) for text in (f"{day}.01.2022", f"01-{day}-2022")]
+    recovered = recover_dates(typed(spark, ["3.4.2022", "03-04-2022", "03/04/22", *clear]), RUN_DATE)
+    assert_rows(
+        recovered.where("row_id < 3").selectExpr("string(performed_on)", "string(other_reading)", "can_be_paid"),
+        [("2022-04-03", None, True), ("2022-03-04", None, True), ("2022-04-03", "2022-03-04", False)],
+    )
+
+
 def test_known_days_come_back_from_every_form(spark):
     days = [dt.date(2021, 5, 1) + dt.timedelta(days=n) for n in range(0, 730, 5)]
     forms = ["%d.%m.%Y", "%d/%m/%y", "%d-%m-%Y %H:%M", "%d %B %Y", "%b %d, %Y", "%Y.%m.%d", "%Y%m%d"]
