@@ -51,6 +51,7 @@ def statement_detail(visits: DataFrame) -> DataFrame:
     """Add `detail_no`, a visit's place on its statement, and `line_no`, the line that pays it, if any."""
     visits = visits.where(F.isnotnull("payee"))
     by_row, by_line = slicings(visits, [(["payee"], ["row_id"]), (["payee"], LINE_ORDER)])
+    # Ordinary payees get both numbers from one shuffle. Hot ones are numbered slice by slice below.
     statement = Window.partitionBy("payee")
     line_no = F.dense_rank().over(statement.orderBy(~is_on_a_line(), *LINE_ORDER))
     detail = visits.where(~by_row.is_hot).select(

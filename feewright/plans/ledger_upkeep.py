@@ -116,18 +116,12 @@ def reissue_statements(
     Returns each such payee's `outcome`, with the rows and the amount of the new workbook.
     """
     latest = lookup_table(latest_edits(edits))
-    changes = changed_visits(ledger, latest).groupBy("payee").agg(F.sum("change").alias("rows_gained"))
-    changes = lookup_table(changes)
+    changes = lookup_table(changed_visits(ledger, latest).groupBy("payee").agg(F.sum("change").alias("rows_gained")))
     visits = payable_visits(apply_edits(ledger, latest)).join(changes, "payee", "left_semi")
     written = read_facts(write_statements(visits, f"{output}/statements", run_date, limits))
-    outcomes = changes.join(written, "payee", "left").selectExpr(
-        "payee",
-        """CASE WHEN detail_rows IS NULL THEN 'withdrawn'
-                WHEN detail_rows = rows_gained THEN 'new' ELSE 'replaced' END AS outcome""",
-        "detail_rows",
-        "amount_due",
-    )
-    outcomes = pin(outcomes)
+    outcome = """CASE WHEN detail_rows IS NULL THEN 'withdrawn'
+                      WHEN detail_rows = rows_gained THEN 'new' ELSE 'replaced' END AS outcome"""
+    outcomes = pin(changes.join(written, "payee", "left").selectExpr("payee", outcome, "detail_rows", "amount_due"))
     Table(ledger.sparkSession, f"{output}/withdrawn").replace(outcomes.where("outcome = 'withdrawn'").select("payee"))
     return outcomes
 

@@ -47,6 +47,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def heavy_task_count(spark: SparkSession) -> int:
+    """How many tasks to use where each is dear to start and Spark will not merge them: one to three per core."""
+    cores, tasks = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    can_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(cores, tasks if can_grow else min(tasks, 3 * cores))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application."""
     context = spark.sparkContext

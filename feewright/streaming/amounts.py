@@ -18,7 +18,7 @@ from feewright.streaming.job import StreamJob
 class PayeeTotals(StreamJob):
     """Each payee's amount due, and whether the name is in the registry. State is one row per payee."""
 
-    output_mode = "update"
+    is_stateful = True
 
     def __init__(self, spark: SparkSession, folder: str, registry: DataFrame):
         super().__init__(spark, folder)

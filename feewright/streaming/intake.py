@@ -17,7 +17,7 @@ from feewright.streaming.job import StreamJob
 class DuplicateAlerts(StreamJob):
     """An alert for each piece of work that is entered more than once, in the batch that repeats it."""
 
-    output_mode = "update"
+    is_stateful = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -42,7 +42,7 @@ class DuplicateAlerts(StreamJob):
 class WeeklyIntake(StreamJob):
     """Per site: rows, late rows and payable fees entered in a window of `days` that slides by one day."""
 
-    output_mode = "update"
+    is_stateful = True
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 7, late_after_days: int = 30):
         super().__init__(spark, folder)

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feewright.session import session_settings, ship_package
+from feewright.session import heavy_task_count, session_settings, ship_package
 from feewright.storage import filesystem
 from feewright.storage.workspace import new_folder, short_lived_spools
 
@@ -27,7 +27,8 @@ class StreamJob(ABC):
     writing whole values instead of increments or by tagging its writes with the batch.
     """
 
-    output_mode = "append"
+    # Whether `transform` aggregates. A batch then holds the rows of the aggregate that have changed.
+    is_stateful = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -50,12 +51,13 @@ class StreamJob(ABC):
         ship_package(self.spark)
         writer = (
             self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update" if self.is_stateful else "append")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._store_batch)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with session_settings(self.spark, _STATE_SETTINGS):
+        state = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(heavy_task_count(self.spark))}
+        with session_settings(self.spark, state if self.is_stateful else {}):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feewright.session import ship_package
+from feewright.session import heavy_task_count, ship_package
 
 Record = dict[str, Any]
 Batches = Iterable[pa.RecordBatch]
@@ -45,9 +45,7 @@ def map_records(
 
 def deal_out(jobs: DataFrame) -> DataFrame:
     """Spread small rows that each stand for much work over all tasks; by size, Spark would put them in one."""
-    spark = jobs.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return jobs.repartition(max(spark.sparkContext.defaultParallelism, shuffle_tasks))
+    return jobs.repartition(heavy_task_count(jobs.sparkSession))
 
 
 def records(batches: Batches) -> Iterator[Record]:
