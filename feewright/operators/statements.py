@@ -34,9 +34,8 @@ def statement_lines(visits: DataFrame, per: Sequence[str] = (), bounded: bool =
     """
     billed = visits.where(is_on_a_line())
     keys = [*per, *LINE_KEYS]
-    entries = _entries(billed, unsliced(keys, ["row_id"]) if bounded else slicing(billed, keys, ["row_id"]))
-    # Spark sorts to build lists, and a leading hash lets it tell lines apart without comparing their texts.
-    return _sum_entries(entries.withColumn("_hash", F.xxhash64(*keys)), ["_hash", *keys]).drop("_hash")
+    within_line = unsliced(keys, ["row_id"]) if bounded else slicing(billed, keys, ["row_id"])
+    return _sum_entries(_entries(billed, within_line), keys)
 
 
 def numbered_statement_lines(visits: DataFrame) -> DataFrame:

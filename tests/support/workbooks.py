@@ -2,6 +2,7 @@
 
 import datetime as dt
 import io
+import random
 import re
 import zipfile
 from decimal import ROUND_HALF_UP, Decimal
@@ -11,6 +12,7 @@ from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
 from feewright.conventions import PAYEE_HEADERS, PAYEE_SHEET, VISIT_HEADERS, VISIT_SHEET
+from tests.support.tables import visit
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 RELATION = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -81,6 +83,30 @@ def upload(workbook_id, content, path=None):
     return {"workbook_id": workbook_id, "path": path, "uploaded_at": dt.datetime(2023, 5, 1), "content": content}
 
 
+def awkward_uploads(seed=11):
+    """Made-up uploads with blanks, repeats, faulty rows and damaged files; half are versions of one path."""
+    rng = random.Random(seed)
+
+    def random_visit():
+        choices = {
+            "payee": ["Ana", "ana ", "A/B%", "😀", "Novo"] * 4 + [None],
+            "site": ["Norte", "NA", "Norte", None],
+            "date_text": [44986, 44986.5, "2023-03-01", " 13/4/2023", "4/13/2023"] * 4 + [None, "soon"],
+            "participant_id": ["P01", 7, "007", ""],
+            "fee": [150, 150, 80.10000000000001, -20, 0, "150,00", None],
+            "sent": ["NAO", "NAO", "NAO", "SIM", "NÃO"],
+        }
+        return visit(0) | {name: rng.choice(values) for name, values in choices.items()}
+
+    pool, files = [random_visit() for _ in range(40)], []
+    for workbook_id in rng.sample(range(-100, 100), 90):
+        payees = [[rng.choice(["Ana", "😀", "Novo", None]), rng.choice([191, "00191", None]), "Clínica A"]]
+        content = ledger_workbook(rng.choices(pool, k=rng.randrange(12)), payees, is_1904=rng.random() < 0.2)
+        path = rng.choice(["hot.xlsx", f"site/{rng.randrange(30)}.xlsx"])
+        files.append(upload(workbook_id, content[:-9] if rng.random() < 0.15 else content, path))
+    return files
+
+
 def read_workbook(content):
     """The sheets by name, each with its cells by row number and column letter."""
     archive = zipfile.ZipFile(io.BytesIO(content))

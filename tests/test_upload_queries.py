@@ -12,13 +12,22 @@ from feewright.operators.workbooks import overlaps
 from feewright.queries import payment_runs, registry, streams, uploads
 from feewright.schema import TAX_IDENTITY, VISIT_IDENTITY
 from tests.support.compare import assert_rows
-from tests.support.tables import table_rows
-from tests.support.workbooks import read_date, read_upload
+from tests.support.tables import awkward_tables, table_rows, write_tables
+from tests.support.workbooks import awkward_uploads, read_date, read_upload
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def data_dir(request, tmp_path_factory):
+    if request.param == "sample":
+        return request.getfixturevalue("medium_data")
+    registrations = awkward_tables()["doctor_registry"]
+    folder = tmp_path_factory.mktemp("uploads")
+    return write_tables(folder, ledger_workbooks=awkward_uploads(), doctor_registry=registrations)
 
 
 @pytest.fixture(scope="module")
-def files(medium_data):
-    return sorted(map(read_upload, table_rows(medium_data, "ledger_workbooks")), key=lambda file: file["workbook_id"])
+def files(data_dir):
+    return sorted(map(read_upload, table_rows(data_dir, "ledger_workbooks")), key=lambda file: file["workbook_id"])
 
 
 def versions(files):
@@ -68,27 +77,27 @@ def overlapping(rows):
     return [(a, b, len(x), len(y), len(x & y)) for (a, x), (b, y) in pairs if 2 * len(x & y) >= min(len(x), len(y))]
 
 
-def test_workbook_validation(spark, medium_data, files):
+def test_workbook_validation(spark, data_dir, files):
     counted = {file["workbook_id"] for file in current(files)}
     expected = [
         (f["workbook_id"], f["path"], f["status"], f["first_missing"], len(f["content"]), f["workbook_id"] in counted)
         for f in files
     ]
-    assert_rows(uploads.workbook_validation(spark, medium_data), expected)
+    assert_rows(uploads.workbook_validation(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize(("query", "sheet"), [(uploads.ingested_visits, "visits"), (uploads.ingested_payees, "payees")])
-def test_ingested_rows(spark, medium_data, files, query, sheet):
-    assert_rows(query(spark, medium_data), [row.values() for file in files for row in file[sheet]])
+def test_ingested_rows(spark, data_dir, files, query, sheet):
+    assert_rows(query(spark, data_dir), [row.values() for file in files for row in file[sheet]])
 
 
-def test_payment_run(spark, medium_data, files):
+def test_payment_run(spark, data_dir, files, tiny_slices):
     due = payable(row for file in current(files) for row in file["visits"])
     rows = [row for row in due if row["payee"] and row["day"] != "unreadable"]
-    assert_rows(payment_runs.payment_run(spark, medium_data).drop("file_name"), statements(rows))
+    assert_rows(payment_runs.payment_run(spark, data_dir).drop("file_name"), statements(rows))
 
 
-def test_payment_run_per_upload(spark, medium_data, files):
+def test_payment_run_per_upload(spark, data_dir, files):
     expected = []
     for file in files:
         contents = (None, None, None)
@@ -96,28 +105,28 @@ def test_payment_run_per_upload(spark, medium_data, files):
             paid = list(statements(payable(file["visits"])))
             contents = (len(paid) + 1, sum(row[2] for row in paid), sum((row[4] for row in paid), Decimal("0.00")))
         expected.append((file["workbook_id"], *outcome(file), *contents))
-    assert_rows(payment_runs.payment_run_per_upload(spark, medium_data), expected)
+    assert_rows(payment_runs.payment_run_per_upload(spark, data_dir), expected)
 
 
-def test_stream_upload_runs(spark, medium_data, files):
+def test_stream_upload_runs(spark, data_dir, files):
     expected = [
         (file["workbook_id"], payee, member_no, detail_rows, amount_due)
         for file in files
         if outcome(file)[0] == "done"
         for payee, member_no, detail_rows, _, amount_due in statements(payable(file["visits"]))
     ]
-    assert_rows(streams.stream_upload_runs(spark, medium_data), expected)
+    assert_rows(streams.stream_upload_runs(spark, data_dir), expected)
 
 
-def test_workbook_landing(spark, medium_data, files):
+def test_workbook_landing(spark, data_dir, files):
     expected = []
     for path, (*older, newest) in versions(files).items():
         due = payable(newest["visits"])
         expected.append((path, newest["workbook_id"], len(older) + 1, len(newest["visits"]), len(due), fees(due)))
-    assert_rows(uploads.workbook_landing(spark, medium_data), expected)
+    assert_rows(uploads.workbook_landing(spark, data_dir), expected)
 
 
-def test_workbook_version_diff(spark, medium_data, files):
+def test_workbook_version_diff(spark, data_dir, files, tiny_slices):
     def contents(file):
         return Counter(tuple(row[name] for name in VISIT_HEADERS.values()) for row in file["visits"])
 
@@ -128,25 +137,26 @@ def test_workbook_version_diff(spark, medium_data, files):
             counts = [rows.total() for rows in (before & now, now - before, before - now)]
             change = fees(payable(newer["visits"])) - fees(payable(older["visits"]))
             expected.append((newer["workbook_id"], older["workbook_id"], path, *counts, change))
-    assert_rows(uploads.workbook_version_diff(spark, medium_data), expected)
+    assert_rows(uploads.workbook_version_diff(spark, data_dir), expected)
 
 
-def test_registry_upsert(spark, medium_data, files):
+def test_registry_upsert(spark, data_dir, files):
     def latest(rows):
-        return {row["payee"]: tuple(map(row.get, (*TAX_IDENTITY, "workbook_id"))) for row in rows if row["payee"]}
+        named = [row for row in rows if row["payee"] is not None]
+        return {row["payee"]: tuple(map(row.get, (*TAX_IDENTITY, "workbook_id"))) for row in named}
 
-    before = latest(sorted(table_rows(medium_data, "doctor_registry"), key=lambda row: row["registry_row"]))
+    before = latest(sorted(table_rows(data_dir, "doctor_registry"), key=lambda row: row["registry_row"]))
     after = before | latest(row for file in files for row in file["payees"])
     expected = [
         (name, *now, "inserted" if name not in before else "unchanged" if now[:3] == before[name][:3] else "updated")
         for name, now in after.items()
     ]
-    assert_rows(registry.registry_upsert(spark, medium_data), expected)
+    assert_rows(registry.registry_upsert(spark, data_dir), expected)
 
 
-def test_overlapping_workbooks(spark, medium_data, files):
+def test_overlapping_workbooks(spark, data_dir, files):
     expected = overlapping(row for file in current(files) for row in file["visits"])
-    assert_rows(uploads.overlapping_workbooks(spark, medium_data), expected)
+    assert_rows(uploads.overlapping_workbooks(spark, data_dir), expected)
 
 
 def test_overlaps_among_copies_and_a_visit_that_is_everywhere(spark):
