@@ -58,7 +58,7 @@ class ParsedUploads:
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The uploads in a folder and its subfolders, or the one file given.
 
-    Without an index they are numbered in path order.
+    They are numbered in path order, unless the folder has an index: then they are the files that it lists.
     """
     folder = filesystem.locate(spark, folder)
     if not filesystem.exists(folder):
