@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
             # Hundreds of tiny queries spend more time being compiled than being run.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
             "spark.driver.memory": "4g",
-            "spark.sql.codegen.cache.maxEntries": "3000",
             # A zone whose clocks have jumped at midnight; no result may depend on it.
             "spark.sql.session.timeZone": "America/Santiago",
         },
