@@ -5,59 +5,37 @@ graph by a constant factor, so even one long chain takes only a logarithmic numb
 very many neighbours is reduced by an ordinary partial aggregate.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feewright.storage.workspace import pin
-from feewright.tasks import Batches, Record, map_records, records
-
-# Once contraction has left no more edges than this, one small task is quicker than further steps.
-FINISH_EDGES = 100_000
+from feewright.storage.workspace import lookup_table, spool
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
-    """A `component` for each `node` that the edges (two bigint columns) join to another node.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """A `component` for each `node` that the edges (two columns of one type) join to another node.
 
-    A component is named after one of its nodes.
+    A component is named after one of its nodes. Edges with a null end join nothing.
     """
-    edges = pin(edges.toDF("a", "b").where("a != b"))
+    edges = _simple_graph(edges)
     steps: list[DataFrame] = []
-    while True:
-        steps.append(pin(_choose_representatives(edges, seed=len(steps))))
-        edges = pin(_contract(edges, steps[-1]))
-        if edges.count() <= finish_edges:
-            break
-    labels = map_records(edges.repartition(1), _union_find, "node long, component long")
+    while not edges.isEmpty():
+        steps.append(lookup_table(_choose_representatives(edges, seed=len(steps))))
+        moved = edges.join(steps[-1].toDF("a", "new_a"), "a").join(steps[-1].toDF("b", "new_b"), "b")
+        edges = _simple_graph(moved.select("new_a", "new_b"))
+    labels = (steps.pop() if steps else edges).toDF("node", "component")
     for step in reversed(steps):
         labels = step.join(labels.toDF("representative", "component"), "representative", "left")
         labels = labels.selectExpr("node", "coalesce(component, representative) AS component")
     return labels
 
 
+def _simple_graph(edges: DataFrame) -> DataFrame:
+    return spool(edges.toDF("a", "b").where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+
+
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
     lowest = neighbours.groupBy("node").agg(F.expr(f"min_by(other, xxhash64({seed}, other)) AS other"))
     return lowest.selectExpr(
         "node", f"IF(xxhash64({seed}, other) < xxhash64({seed}, node), other, node) AS representative"
     )
-
-
-def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
-    moved = edges.join(representatives.toDF("a", "new_a"), "a").join(representatives.toDF("b", "new_b"), "b")
-    return moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").where("a != b").distinct()
-
-
-def _union_find(batches: Batches) -> Iterator[Record]:
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = node = parents[parent]
-        return node
-
-    for edge in records(batches):
-        parents[root(edge["a"])] = root(edge["b"])
-    for node in parents:
-        yield {"node": node, "component": root(node)}

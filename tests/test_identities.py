@@ -67,12 +67,11 @@ def test_check_digits(spark):
     )
 
 
-@pytest.mark.parametrize("finish_edges", [0, 1_000])
-def test_components_of_a_long_chain_a_star_and_pairs(spark, finish_edges):
+def test_components_of_a_long_chain_a_star_and_pairs(spark):
     nodes = random.Random(2).sample(range(-(10**12), 10**12), 700)
     chain, star, pairs = nodes[:400], nodes[400:650], list(zip(nodes[650::2], nodes[651::2]))
     edges = [*zip(chain, chain[1:]), *((star[0], node) for node in star), *pairs, *pairs]
     found = {}
-    for node, component in connected_components(spark.createDataFrame(edges), finish_edges).collect():
+    for node, component in connected_components(spark.createDataFrame(edges)).collect():
         found.setdefault(component, []).append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, star, *pairs]))
