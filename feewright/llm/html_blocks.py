@@ -52,6 +52,9 @@ class TagPath:
     tag: str
     is_furniture: bool = False
     is_article: bool = False
+    is_named: bool = False
+    elements: int = 0
+    has_text_children: bool = False
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
 
 
@@ -115,7 +118,7 @@ class _BlockReader(LenientParser):
         is_shown = outer.is_shown and tag not in _UNSHOWN_TAGS and not (values and _is_hidden(values))
         if tag in _BLOCK_TAGS and (outer.is_shown or outer.tag in _BLOCK_TAGS):
             self._end_block()
-            path = self._step(outer, tag, words)
+            path = self._step(outer, tag, words, values.get("class"))
             element = _Element(tag, path, is_shown, outer.in_article or path.is_article, len(self._open))
         else:
             stands_alone = outer.path.tag not in TEXT_TAGS
@@ -147,17 +150,22 @@ class _BlockReader(LenientParser):
             super().close()
         self._end_block()
 
-    def _step(self, outer: _Element, tag: str, words: frozenset[str]) -> TagPath:
+    def _step(self, outer: _Element, tag: str, words: frozenset[str], classes: str | None) -> TagPath:
         is_article = tag == "article" or words >= {"article", "body"}
         is_header = tag == "header" or "header" in words and words.isdisjoint(("article", "entry", "post", "story"))
         named = not words.isdisjoint(_FURNITURE_WORDS) and tag not in HEADINGS
         # Inside an article, a header is the article's own, and a further article is a comment on it.
         is_furniture = tag in _FURNITURE_TAGS or named or (tag == "article" if outer.in_article else is_header)
-        # Articles are told apart from each other, so that teasers do not share the main one's paths.
-        key = tag, words, len(self.paths) if tag == "article" else 0
-        if key not in outer.path.children:
-            self.paths.append(outer.path.children.setdefault(key, TagPath(outer.path, tag, is_furniture, is_article)))
-        return outer.path.children[key]
+        # Only their position tells articles apart, and the nameless boxes of a layout.
+        parent = outer.path
+        is_box = tag in ("div", "td") and not words and (tag == "td" or not parent.has_text_children)
+        key = tag, words, classes, len(self.paths) if is_box or tag == "article" else 0
+        if key not in parent.children:
+            parent.children[key] = TagPath(parent, tag, is_furniture, is_article, is_named=bool(words))
+            self.paths.append(parent.children[key])
+        parent.has_text_children |= tag == "p" or tag in HEADINGS
+        parent.children[key].elements += 1
+        return parent.children[key]
 
     def _close_implied(self, tag: str) -> None:
         while True:

@@ -140,8 +140,10 @@ def _fullest_article(page: Page, fused: dict[TagPath, float], furniture: set[Tag
 
 
 def _is_region(path: TagPath) -> bool:
-    """A table cell that holds blocks of its own lays out the page."""
-    return path.tag not in TEXT_TAGS or path.tag == "td" and bool(path.children)
+    """Whether a path divides the page. One that recurs, or is nameless and holds only text, acts as a paragraph."""
+    if path.tag in TEXT_TAGS:
+        return path.tag == "td" and bool(path.children)
+    return path.elements == 1 and (path.tag != "div" or path.is_named or bool(path.children))
 
 
 def _is_mostly_links(nodes: list[Block]) -> bool:
