@@ -33,13 +33,15 @@ _DIGIT = re.compile(r"[0-9]")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _NUMBER = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_LOOSE_WITH_DIGITS = (
-    ("phone", re.compile(r"\([0-9]{2,4}\) ?[0-9]{3,5}[ .-][0-9]{4}")),
-    ("phone", re.compile(r"[0-9][0-9]{2}([ .-])[0-9]{3}\1[0-9]{4}")),
-    ("ssn", re.compile(r"[0-9][0-9]{2}-[0-9]{2}-[0-9]{4}")),
-    ("iban", re.compile(r"[A-Z][A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?")),
-    ("secret", re.compile(r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}+")),
-)
+_LOOSE_WITH_DIGITS = [
+    (kind, re.compile(rf"(?<![\w-])(?:{pattern})(?![\w-])"))
+    for kind, pattern in (
+        ("phone", r"\([0-9]{2,4}\) ?[0-9]{3,5}[ .-][0-9]{4}|[0-9]{3}([ .-])[0-9]{3}\1[0-9]{4}"),
+        ("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}"),
+        ("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?"),
+        ("secret", r"(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}+"),
+    )
+]
 _SPELLED_EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)+")
 _NAME = re.compile(r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]++(?=( [A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]++))")
 
@@ -51,13 +53,12 @@ _FORMATS = {
     "phone": re.compile(r"[+(].*|[2-9][0-9]{2}[.-].*"),
     "ssn": re.compile(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}"),
 }
-# Beginnings and endings that belong to a kind: common top-level domains, card networks, calling codes, countries
-# with IBANs and the prefixes of well-known access keys.
+# Beginnings and endings that belong to a kind: common top-level domains, card networks, calling codes and the
+# prefixes of well-known access keys.
 _AFFIXES = {
     "email": re.compile(r"\b(com|org|net|edu|gov|de|fr|es|uk|br)$", re.I),
     "card": re.compile(r"^(4|5[1-5]|2[2-7]|3[47]|6011|65)"),
     "phone": re.compile(r"^\+(1|33|34|39|44|49|52|55|61|81|86|91)"),
-    "iban": re.compile(r"^(AT|BE|CH|DE|ES|FR|GB|IE|IT|NL|PL|PT)"),
     "secret": re.compile(r"^(AKIA|AIza|gh[pousr]_|glpat-|sk[-_]|xox[abp]-)"),
 }
 # Frequent given names and family names in English, German, French and Spanish.
@@ -84,7 +85,7 @@ _NOT_NAMES = frozenset(
     Park Public River Road Saint San Santa School Señor Señora St Street The This United University
     """.split()
 )
-# Words that announce each kind, and words that announce a number or code that is nobody's.
+# Words that announce each kind, a number or code that is nobody's, and a place that is named after a person.
 _CUES = {
     kind: re.compile(rf"\b({words})\b{gap}$")
     for kind, words, gap in (
@@ -98,9 +99,10 @@ _CUES = {
         ("name", "mrs?|ms|dr|prof|dear|name is|signed by|herr|frau|monsieur|madame|señora?", r"\.? "),
     )
 }
-_COUNTER_CUE = re.compile(
+_CODE_CUE = re.compile(
     r"\b(version|release|section|order|invoice|isbn|serial|tracking|commit|sha\d*|md5)\b( number| no| id)?\W*$"
 )
+_PLACE_CUE = re.compile(r"\b(saint|sankt|san|santa|st|port|fort|lake|mount|rue|calle)\.? $")
 _CONTEXT_CHARS = 32
 
 
@@ -169,8 +171,8 @@ def announced(span: Mention) -> int:
     return int(bool(_CUES[span.kind].search(span.before)))
 
 
-def announced_as_code(span: Mention) -> int:
-    return -(span.kind != "name" and bool(_COUNTER_CUE.search(span.before)))
+def announced_as_other(span: Mention) -> int:
+    return -bool((_PLACE_CUE if span.kind == "name" else _CODE_CUE).search(span.before))
 
 
 def inside_longer_token(span: Mention) -> int:
@@ -179,7 +181,7 @@ def inside_longer_token(span: Mention) -> int:
 
 REGEX_LABELERS = (proper_format, check_digits, placeholder)
 GAZETTEER_LABELERS = (known_affix, given_name, family_name, common_word)
-CONTEXT_LABELERS = (announced, announced_as_code, inside_longer_token)
+CONTEXT_LABELERS = (announced, announced_as_other, inside_longer_token)
 LABELERS = (*REGEX_LABELERS, *GAZETTEER_LABELERS, *CONTEXT_LABELERS)
 
 
