@@ -10,14 +10,16 @@ document. All occurrences go.
    word by word to the left and right, for as long as another anchor of the seed keeps step. No pairs are listed.
 4. *Merge.* Matches of `min_words` or more are merged with those of neighbouring anchors into maximal repeats.
 
-A seed too common for one task is extended by counting instead: once for each way to share the missing words between
-left and right. That is spread over all tasks and gives the same matches.
+The anchors of a seed too common for one task are each extended against one pivot instead, wherever they lie. What
+runs past the point where an anchor and the pivot part can only match an anchor that parts there in the same way, so it
+goes on under a longer seed. That splits the crowd, round by round, and loses no match.
 """
 
 import functools
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, takewhile
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,8 @@ SEED_WORDS = 12
 CROWD = 1000
 
 _OWNER = ["id", "text_hash"]
+_MATCH = [*_OWNER, "start", "length"]
+_WORDED = [*_MATCH, "offset", "passage", "seed"]
 _ANCHORS = "array<struct<start: int, length: int, offset: int, seed: bigint, reach: bigint>>"
 _RESULT = "struct<text: string, n_words: bigint, n_removed: bigint, repeats: array<struct<start: int, end: int>>>"
 _WINNOWED_AT_ONCE = 1 << 14
@@ -66,26 +70,19 @@ def remove_repeats(
     anchors_of = text_function(spark, functools.partial(_anchors, min_words, seed_words), _ANCHORS)
     with session_settings(spark, _FREE_FINISHED_SHUFFLES):
         anchors = spool(texts.select(*_OWNER, F.inline(anchors_of("text"))))
-        joined = spool(anchors.join(_repeated(anchors, "seed"), "seed"))
-        first = F.min(F.struct(*_OWNER, "start", "length", "offset")).alias("first")
-        reaches = lookup_table(joined.groupBy("seed", "uses", "reach").agg(F.count("*").alias("copies"), first))
-        passages = spool(_fetch_words(texts, reaches.where("copies < uses").select("seed", "uses", "first.*")))
-    to_both_ends = joined.join(reaches.where("copies > 1"), ["seed", "reach"], "semi")
-    matches = (
-        to_both_ends.select(*_OWNER, "start", "length")
-        .union(_extend_in_step(passages.where(F.col("uses") <= crowd), min_words, seed_words))
-        .union(_extend_by_counting(passages.where(F.col("uses") > crowd), min_words))
-    )
+        shared = lookup_table(anchors.groupBy("seed").agg(F.count("*").alias("uses")).where("uses > 1"))
+        joined = spool(anchors.join(shared, "seed"))
+        first = F.min(F.struct(*_MATCH, "offset")).alias("first")
+        reaches = spool(joined.groupBy("seed", "uses", "reach").agg(F.count("*").alias("copies"), first))
+        copied = lookup_table(reaches.where("copies > 1").select("seed", "reach"))
+        differing = spool(_fetch_words(texts, reaches.where("copies < uses").select("seed", "first.*")))
+        matches = joined.join(copied, copied.columns, "semi").select(_MATCH).union(_extend(differing, min_words, crowd))
 
     cut = text_function(spark, _cut_out, _RESULT)
     found = _attach(texts, matches, F.struct("start", "length"), "left")
     return found.select("id", cut("text", "attached").alias("cut")).select(F.col("id").alias(id_column), "cut.*")
 
 
-def _repeated(rows: DataFrame, *keys: str) -> DataFrame:
-    return lookup_table(rows.groupBy(*keys).agg(F.count("*").alias("uses")).where("uses > 1"))
-
-
 def _attach(texts: DataFrame, rows: DataFrame, value: Column, how: str) -> DataFrame:
     """Give each text the distinct values of its own `rows`, of which it has no more than a few for each word."""
     owned = rows.groupBy(_OWNER).agg(F.collect_set(value)).toDF("owner_id", "owner_hash", "attached")
@@ -94,33 +91,74 @@ def _attach(texts: DataFrame, rows: DataFrame, value: Column, how: str) -> DataF
 
 def _fetch_words(texts: DataFrame, anchors: DataFrame) -> DataFrame:
     """The anchors with the words of their reach, as `passage`."""
-    wanted = _attach(texts, anchors, F.struct("seed", "uses", "start", "length", "offset"), "inner")
+    wanted = _attach(texts, anchors, F.struct("seed", "start", "length", "offset"), "inner")
 
     def fetch(words: Column) -> Column:
         return F.transform(
             "attached", lambda a: a.withField("passage", F.concat_ws(" ", F.slice(words, a["start"] + 1, a["length"])))
         )
 
-    return wanted.select(*_OWNER, F.inline(let(words_of("text"), fetch)))
-
-
-def _extend_in_step(anchors: DataFrame, min_words: int, seed_words: int) -> DataFrame:
+    return wanted.select(*_OWNER, F.inline(let(words_of("text"), fetch))).select(_WORDED)
+
+
+def _extend(anchors: DataFrame, min_words: int, crowd: int) -> DataFrame:
+    """The matches among anchors that have their words."""
+    longest = F.max(F.struct("length", *_OWNER, "start", "offset", "passage")).alias("pivot")
+    matches, uncrowded = [], []
+    while True:
+        pivots = lookup_table(anchors.groupBy("seed").agg(F.count("*").alias("size"), longest).where(f"size > {crowd}"))
+        if pivots.isEmpty():
+            break
+        uncrowded.append(anchors.join(pivots, "seed", "anti"))
+        step = functools.partial(_extend_against_pivots, min_words)
+        stepped = spool(anchors.join(pivots, "seed").mapInArrow(step, anchors.schema))
+        matches.append(stepped.where("seed IS NULL").select(_MATCH))
+        anchors = stepped.where("seed IS NOT NULL")
+    in_step = _extend_in_step(functools.reduce(DataFrame.unionByName, uncrowded, anchors), min_words)
+    return functools.reduce(DataFrame.union, matches, in_step)
+
+
+def _extend_against_pivots(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each anchor's match with its pivot, in both and without a seed, and up to two anchors for its other windows."""
+    for batch in batches:
+        matches, longer = set(), []
+        for anchor in batch.to_pylist():
+            pivot, words, at = anchor["pivot"], anchor["passage"].split(" "), anchor["offset"]
+            theirs = pivot["passage"].split(" ")
+            left = sum(takewhile(bool, map(eq, reversed(words[:at]), reversed(theirs[: pivot["offset"]]))))
+            right = sum(takewhile(bool, map(eq, words[at:], theirs[pivot["offset"] :])))
+            places = {(one["id"], one["text_hash"], one["start"] + one["offset"] - left) for one in (anchor, pivot)}
+            if left + right >= min_words and len(places) == 2:
+                matches.update((*place, left + right) for place in places)
+
+            low, high = at - left, at + right
+            past_left = 0, min(low - 1 + min_words, len(words)), [*words[low - 1 : at], ""]
+            past_right = max(low, high + 1 - min_words), len(words), ["", *words[at : high + 1]]
+            for start, end, added in (past_left, past_right):
+                if end - start >= min_words:
+                    seed = xxh3_64_intdigest(" ".join(added), anchor["seed"] % 2**64) - 2**63
+                    reach = {"start": anchor["start"] + start, "length": end - start, "offset": at - start}
+                    longer.append(anchor | reach | {"passage": " ".join(words[start:end]), "seed": seed})
+        rows = [*longer, *(dict(zip(_MATCH, match)) for match in matches)]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema((name, batch[name].type) for name in _WORDED))
+
+
+def _extend_in_step(anchors: DataFrame, min_words: int) -> DataFrame:
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, seeds in whole_groups(batches, ["seed"]):
             passages, offsets, found = utf8(batch["passage"]), batch["offset"].to_pylist(), []
             for _, rows in groupby(range(batch.num_rows), seeds.tolist().__getitem__):
                 occurrences = {row: (passages[row].split(), offsets[row]) for row in rows}
-                found += _extend_seed(occurrences, seed_words, min_words)
+                found += _extend_seed(occurrences, min_words)
             rows, starts, ends = np.array(found, np.int32).reshape(-1, 3).T
             matches = batch.select(_OWNER).take(rows)
             matches = matches.append_column("start", pa.array(batch["start"].to_numpy()[rows] + starts))
             yield matches.append_column("length", pa.array(ends - starts))
 
-    schema = anchors.select(*_OWNER, "start", "length").schema
-    return anchors.repartition("seed").sortWithinPartitions("seed").mapInArrow(extend, schema)
+    return anchors.repartition("seed").sortWithinPartitions("seed").mapInArrow(extend, anchors.select(_MATCH).schema)
 
 
-def _extend_seed(occurrences: dict[int, tuple[list[bytes], int]], seed_words: int, min_words: int) -> list[list[int]]:
+def _extend_seed(occurrences: dict[int, tuple[list[bytes], int]], min_words: int) -> list[list[int]]:
     """The [row, start, end] of the matches among occurrences of one seed, each given as its words and the seed's place.
 
     Two occurrences match over a words to the left and b to the right if they are together after that many steps in
@@ -129,7 +167,7 @@ def _extend_seed(occurrences: dict[int, tuple[list[bytes], int]], seed_words: in
     leftwards, rightwards, extensions = {}, {}, []
     for row, (words, offset) in occurrences.items():
         left, right = _walk(leftwards, reversed(words[:offset])), _walk(rightwards, words[offset:])
-        for start in range(max(0, offset + seed_words - min_words), min(offset, len(words) - min_words) + 1):
+        for start in range(len(words) - min_words + 1):
             extensions.append((row, start, (left[offset - start], right[start + min_words - offset])))
     together = Counter(ends for _, _, ends in extensions)
     matches: list[list[int]] = []
