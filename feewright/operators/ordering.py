@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from feewright.conventions import LIST_SEPARATOR
+from feewright.storage.workspace import pin_measuring
 
 SLICE_ROWS_SETTING = "spark.feewright.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
-# Bounds the draw and the broadcast summaries. Beyond it, slices grow instead of their number.
+# Bounds the keys that reach the driver, and the broadcast summaries. Beyond it, slices grow instead of their number.
 MAX_CUTS = 30_000
 # A group is hot once this many of its keys are drawn.
 HOT_DRAWS = 3
@@ -165,12 +166,15 @@ class Slicing:
 
 
 def slicing(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: Column | None = None
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: Column | None = None, size: int | None = None
 ) -> Slicing:
     """Find where to cut the hot groups of `rows`, in one pass over the key columns.
 
-    An empty `group` orders the whole input. `weight` counts a row as so many ordinary ones.
+    An empty `group` orders the whole input. `weight` counts a row as so many ordinary ones. If `size`, the number
+    of rows, is known and within one slice, no group can be hot and the pass is spared.
     """
+    if group and size is not None and size <= _slice_rows(rows):
+        return unsliced(group, order)
     return slicings(rows, [(group, order)], weight)[0]
 
 
@@ -178,7 +182,6 @@ def slicings(
     rows: DataFrame, orders: Sequence[tuple[Sequence[str], Sequence[str]]], weight: Column | None = None
 ) -> list[Slicing]:
     """One `slicing` for each (group, order), all from the same pass."""
-    spark = rows.sparkSession
     columns = list(dict.fromkeys(name for group, order in orders for name in (*group, *order)))
     keys = rows.select(*columns, (F.rand(seed=1) if weight is None else F.rand(seed=1) / weight).alias("_luck"))
     wanted = [*(_group_hash(group) for group, _ in orders), f"to_json(struct({', '.join(columns)}))"]
@@ -186,8 +189,12 @@ def slicings(
     def draw(candidates: DataFrame, at_most: int) -> list[Row]:
         return candidates.orderBy("_luck").limit(at_most).selectExpr(*wanted).collect()
 
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    draws = draw(keys.where(f"_luck < 1 / {slice_rows}"), MAX_CUTS)
+    # The candidates stay in the shared folder, and are thinned there to about MAX_CUTS before any task sends one.
+    rate = 1 / _slice_rows(rows)
+    candidates, found = pin_measuring(keys.where(F.col("_luck") < rate), keys=F.count("*"))
+    draws = []
+    if found["keys"] >= HOT_DRAWS:
+        draws = draw(candidates.sample(min(1.0, MAX_CUTS / found["keys"]), seed=-1), MAX_CUTS)
     if len(draws) < HOT_DRAWS and not all(group for group, _ in orders):
         # A whole input is always cut, so that it never passes through a single task.
         draws = draw(keys, HOT_DRAWS)
@@ -213,6 +220,10 @@ def joined_in_order(
     return {name: F.array_join(entries[name], separator) for name in columns}
 
 
+def _slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 def _group_hash(group: Sequence[str]) -> str:
     return f"xxhash64({', '.join(group)})" if group else "0"
 

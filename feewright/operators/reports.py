@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from feewright.functions.dates import entry_day, entry_lag, month_number, month_number_of, month_number_text
 from feewright.functions.flags import all_filled, is_billed, is_complete, is_confirmed, is_payable, is_sent, is_unsent
 from feewright.functions.money import amount
-from feewright.operators.ordering import joined_in_order, slicings
+from feewright.operators.ordering import Slicing, joined_in_order, slicings, unsliced
 from feewright.schema import AMOUNT
-from feewright.storage.workspace import pin
+from feewright.storage.workspace import pin, spool
 
 # Ages in days, both ends included; None leaves an end open.
 AGE_BANDS = {
@@ -168,15 +168,25 @@ def participant_timeline(ledger: DataFrame) -> DataFrame:
     """Each participant's visit days in order, with the gap, the services, the day's cost and the cost so far."""
     participant = ["study", "participant_id"]
     day = [*participant, "performed_on"]
-    visits = ledger.where(is_confirmed() & all_filled(*day))
-    within_day, by_day = slicings(visits, [(day, ["row_id"]), (participant, ["performed_on"])])
+    visits = ledger.where(is_confirmed() & all_filled(*day)).select(*day, "row_id", "service_type", "fee")
+    orders = [(day, ["row_id"]), (participant, ["performed_on"])]
+    within_day, by_day = slicings(visits, orders)
+    ordinary = _timeline(visits.where(~by_day.is_hot), *(unsliced(*order) for order in orders))
+    if not by_day.has_hot_groups:
+        return ordinary
+    return ordinary.union(_timeline(spool(visits.where(by_day.is_hot)), within_day, by_day))
+
+
+def _timeline(visits: DataFrame, within_day: Slicing, by_day: Slicing) -> DataFrame:
     entries = by_day.spread(within_day.condense(visits, lists=["service_type"], sums=["fee"]))
     days = entries.groupBy(*by_day.keys, "performed_on").agg(
         joined_in_order("row_id", ["service_type"])["service_type"].alias("services"), amount().alias("day_cost")
     )
+    if by_day.has_hot_groups:
+        days = spool(days)
     days = by_day.running_totals(days, day_no=F.lit(1), cost_to_date=F.col("day_cost"))
     return by_day.previous(days, "day_before", F.col("performed_on")).selectExpr(
-        *day,
+        *within_day.group,
         "day_no",
         "datediff(performed_on, day_before) AS gap_days",
         "services",

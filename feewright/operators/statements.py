@@ -16,7 +16,7 @@ from feewright.functions.money import amount, times
 from feewright.functions.text import statement_file_name
 from feewright.operators.ordering import SLICE, Slicing, joined_in_order, slicing, slicings, unsliced
 from feewright.schema import LINE_KEYS, LINE_ORDER
-from feewright.storage.workspace import pin
+from feewright.storage.workspace import pin, spool
 
 # The visit columns that a line lists, and the names of the lists.
 LISTS = {"visit_label": "visits", "participant_id": "participants"}
@@ -60,8 +60,8 @@ def statement_detail(visits: DataFrame) -> DataFrame:
     )
     if not by_row.has_hot_groups:
         return detail
-    hot = visits.where(by_row.is_hot)
-    lines = by_line.number(hot.where(is_on_a_line()).select(*LINE_KEYS).distinct(), "line_no").drop(SLICE)
+    hot = spool(visits.where(by_row.is_hot))
+    lines = by_line.number(spool(hot.where(is_on_a_line()).select(*LINE_KEYS).distinct()), "line_no").drop(SLICE)
     traced = by_row.number(hot, "detail_no").drop(SLICE).join(lines, list(LINE_KEYS), "left")
     return detail.unionByName(traced)
 

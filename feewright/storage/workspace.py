@@ -7,8 +7,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from feewright.storage import filesystem
 
@@ -56,6 +57,19 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`pin`, and the values of some aggregates over the rows, which then need no job of their own."""
+    observed, observation = _observed(rows, aggregates)
+    return pin(observed), observation.get
+
+
+def measure(rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
+    """The values of some aggregates over all rows, in one job without a shuffle."""
+    observed, observation = _observed(rows, aggregates)
+    observed.write.format("noop").mode("append").save()
+    return observation.get
+
+
 def spool(rows: DataFrame) -> DataFrame:
     """Like `pin`, but as Parquet: better for large results that later steps read a few columns of."""
     spark = rows.sparkSession
@@ -83,3 +97,8 @@ def short_lived_spools(spark: SparkSession) -> Iterator[None]:
             yield
         finally:
             _spool_folder.reset(token)
+
+
+def _observed(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), observation

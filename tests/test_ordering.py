@@ -57,6 +57,20 @@ def test_the_bound_on_cuts_changes_no_result(rows, items, tiny_slices, monkeypat
     assert_rows(numbered.select("place", "number"), [(n, n + 1) for n in range(len(items))])
 
 
+@pytest.mark.parametrize(("size", "partitions"), [(20_000, 4), (400_000, 40)])
+def test_the_keys_that_tasks_send_back_do_not_grow_with_the_input(spark, tiny_slices, monkeypatch, size, partitions):
+    rows, offered = spark.range(size, numPartitions=partitions), []
+    order_by = type(rows).orderBy
+
+    def counting(candidates, *columns):
+        offered.append(candidates.count())
+        return order_by(candidates, *columns)
+
+    monkeypatch.setattr(ordering, "MAX_CUTS", 200)
+    monkeypatch.setattr(type(rows), "orderBy", counting)
+    assert 150 < len(slicing(rows, [], ["id"]).cuts) <= sum(offered) < 260
+
+
 def test_heavy_rows_get_slices_of_their_own(spark):
     rows = spark.range(20)
     order = slicing(rows, [], ["id"], weight=F.lit(ordering.DEFAULT_SLICE_ROWS))
