@@ -8,15 +8,21 @@ from feewright.functions.flags import all_filled, is_billed
 from feewright.functions.money import amount
 from feewright.operators.ordering import slicing
 from feewright.schema import VISIT_IDENTITY
-from feewright.storage.workspace import lookup_table, pin
+from feewright.storage.workspace import lookup_table, pin, spool
 
-# Each is a mean over the payee's visits, and only a high value is suspicious.
-SIGNALS = ("overpricing", "daily_load", "repeats", "entry_delay")
+# Only a high value of a signal is suspicious. A habit is a mean over the payee's visits.
+_HABITS = ("overpricing", "daily_load", "repeats", "entry_delay")
+SIGNALS = (*_HABITS, "largest_markup")
 
 # Every payee is credited with so many average visits, so that one slip in three visits is no alarm.
 _PRIOR_VISITS = 20
-# A fee counts as at most so many times the typical one, so that a typing slip does not outweigh a habit.
-_MAX_MARKUP = 2
+# A fee is held against other payees' fees for the same item, at the first of these levels where they have enough.
+_ITEM_LEVELS = (
+    ("site", "study", "service_type", "year"),
+    ("study", "service_type", "year"),
+    ("service_type", "year"),
+)
+_ENOUGH_VISITS = 3
 # For a normal distribution, the 90th percentile lies this many standard deviations above the median.
 _P90_SIGMAS = 1.2816
 
@@ -24,17 +30,18 @@ _P90_SIGMAS = 1.2816
 def unusual_billing_scores(ledger: DataFrame) -> DataFrame:
     """Per payee: a robust z-score for each of the `SIGNALS`, their combined `score`, and the `review_rank`.
 
-    - overpricing: the log of how far a fee exceeds the typical one for its site, study, service and year;
+    - overpricing: the log of how far a fee exceeds what other payees get for its site, study, service and year;
     - daily_load: the log of the number of the payee's visits on the same day;
     - repeats: the share of entries that repeat another of the payee's;
-    - entry_delay: the log of the days from visit to entry.
+    - entry_delay: the log of the days from visit to entry;
+    - largest_markup: the overpricing of the worst single fee that the next run would pay.
 
     `main_reason` names the strongest signal, and `amount_due` is what the next run would pay the payee.
     """
     sums = pin(_signal_sums(ledger))
-    overall = sums.selectExpr(*(f"coalesce(sum({name}) / sum(visit_count), 0) AS {name}" for name in SIGNALS)).first()
+    overall = sums.selectExpr(*(f"coalesce(sum({name}) / sum(visit_count), 0) AS {name}" for name in _HABITS)).first()
     credited = F.col("visit_count") + _PRIOR_VISITS
-    payees = sums.withColumns({name: (F.col(name) + _PRIOR_VISITS * overall[name]) / credited for name in SIGNALS})
+    payees = sums.withColumns({name: (F.col(name) + _PRIOR_VISITS * overall[name]) / credited for name in _HABITS})
     normal = payees.agg(
         *(F.array_append(F.percentile_approx(name, [0.5, 0.9]), F.stddev_pop(name)).alias(name) for name in SIGNALS)
     ).first()
@@ -58,15 +65,10 @@ def unusual_billing_scores(ledger: DataFrame) -> DataFrame:
 
 
 def _signal_sums(ledger: DataFrame) -> DataFrame:
-    visits = ledger.where(F.isnotnull("payee")).withColumns(
-        {"item": F.xxhash64("site", "study", "service_type", F.year("performed_on")), "log_fee": F.log("fee")}
-    )
-    priced = visits.where(all_filled("site", "study", "service_type", "performed_on"))
-    prices = lookup_table(priced.groupBy("item").agg(F.avg("log_fee").alias("typical")))
-    by_row = visits.join(prices, "item", "left").groupBy("payee").agg(
+    visits = ledger.where(F.isnotnull("payee"))
+    by_row = visits.groupBy("payee").agg(
         F.count("*").alias("visit_count"),
         amount(where=is_billed()).alias("amount_due"),
-        F.expr(f"sum(least(greatest(log_fee - typical, 0), ln({_MAX_MARKUP}))) AS overpricing"),
         F.sum(F.log1p(F.greatest(entry_lag(), F.lit(0)))).alias("entry_delay"),
     )
     work = F.when(all_filled(*VISIT_IDENTITY), F.xxhash64(*VISIT_IDENTITY))
@@ -77,4 +79,27 @@ def _signal_sums(ledger: DataFrame) -> DataFrame:
         .groupBy("payee")
         .agg(F.expr("sum(visits * ln(visits)) AS daily_load"), F.expr("double(sum(repeats)) AS repeats"))
     )
-    return by_row.join(by_day, "payee", "left").fillna(0)
+    return by_row.join(by_day, "payee", "left").join(_markups(visits), "payee", "left").fillna(0)
+
+
+def _markups(visits: DataFrame) -> DataFrame:
+    priced = visits.where(all_filled("site", "study", "service_type", "performed_on") & (F.col("fee") > 0))
+    fees = priced.withColumn("year", F.year("performed_on")).groupBy("payee", *_ITEM_LEVELS[0], "fee")
+    fees = compared = spool(fees.agg(F.count("*").alias("visits"), F.bool_or(is_billed()).alias("is_billed")))
+    typical = [f"typical_{level}" for level in range(len(_ITEM_LEVELS))]
+    for name, item in zip(typical, _ITEM_LEVELS):
+        compared = compared.join(_log_fee_of_others(fees, list(item), name), ["payee", *item], "left")
+    markup = F.greatest(F.log("fee") - F.coalesce(*typical), F.lit(0.0))
+    return compared.groupBy("payee").agg(
+        F.sum(F.col("visits") * markup).alias("overpricing"),
+        F.max(F.when(F.col("is_billed"), markup)).alias("largest_markup"),
+    )
+
+
+def _log_fee_of_others(fees: DataFrame, item: list[str], name: str) -> DataFrame:
+    """Per payee and item, the mean log fee without the payee's own visits, so that nobody sets their own standard."""
+    sums = [F.sum("visits"), F.sum(F.col("visits") * F.log("fee"))]
+    own = fees.groupBy("payee", *item).agg(*sums).toDF("payee", *item, "own_visits", "own_sum")
+    everyone = lookup_table(fees.groupBy(item).agg(*sums).toDF(*item, "all_visits", "all_sum"))
+    others = own.join(everyone, item).where(f"all_visits - own_visits >= {_ENOUGH_VISITS}")
+    return others.selectExpr("payee", *item, f"(all_sum - own_sum) / (all_visits - own_visits) AS {name}")

@@ -1,7 +1,8 @@
 """Forecast each study's monthly fees by exponential smoothing with a damped trend.
 
-Such a forecast is a weighted sum of the recent months, so Spark evaluates it for all studies at once. The
-smoothing constants are shared: the ones that would have done best on the months before the origin.
+Spark folds every study's whole series of months. The smoothing constants are shared: the ones that would have done
+best over all studies and all months up to the origin. Recent months are not fully entered yet, so each month counts
+as what has been entered plus the expected cost of the share that is still to come.
 """
 
 import datetime as dt
@@ -10,7 +11,7 @@ import itertools
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feewright.functions.dates import entry_day, entry_lag, month_number, month_number_of, month_number_text
@@ -21,13 +22,11 @@ from feewright.storage.workspace import pin
 
 HORIZON = 3
 
-_MEMORY_MONTHS = 9
-_TRIAL_ORIGINS = 6
 # Smoothing of the level and of the trend. The first pair just repeats the last month.
 _CANDIDATES = list(itertools.product((1.0, 0.8, 0.6, 0.4), (0.0, 0.15, 0.3)))
 _DAMPING = 0.85
-_LONGEST_LAG = 365
-_LEAST_COMPLETE = 0.5
+# How many times the trend has been added after one month, two months and so on.
+_TREND_STEPS = np.cumsum(_DAMPING ** np.arange(1, HORIZON + 1)).tolist()
 
 
 def forecast_study_costs(ledger: DataFrame, origin: dt.date, backtests: Sequence[dt.date] = ()) -> DataFrame:
@@ -45,62 +44,68 @@ def forecast_study_costs(ledger: DataFrame, origin: dt.date, backtests: Sequence
 
     forecasts = []
     for month, is_backtest in origins.items():
-        started = studies.where(F.col("first_month") <= month)
         complete = _completeness([lag for lag in lags if lag.origin == month], month)
-        history = (f"double(coalesce(costs[{month - age}], 0)) / {share}D" for age, share in enumerate(complete))
-        series = started.withColumn("history", F.expr(f"array({', '.join(history)})"))
-        ahead = series.selectExpr("*", f"posexplode({_literal(_best_weights(series))}) AS (step, weights)")
+        series = studies.where(F.col("first_month") <= month).withColumn("history", _history(month, complete))
+        smoothed = series.withColumn("state", _smooth(*map(F.lit, _best_rates(series))))
+        ahead = smoothed.select("*", F.posexplode(F.array(*_ahead(F.col("state")))).alias("step", "forecast"))
         forecasts.append(
             ahead.select(
                 "study",
                 month_number_text(F.lit(month)).alias("origin_month"),
                 month_number_text(F.col("step") + month + 1).alias("target_month"),
                 F.expr(f"CAST(IF({is_backtest}, coalesce(costs[step + {month + 1}], 0), NULL) AS {AMOUNT}) AS actual"),
-                F.expr(f"{_weighted_history('0')} AS forecast"),
+                "forecast",
             )
         )
     return functools.reduce(DataFrame.union, forecasts)
 
 
-def smoothing_weights(level_rate: float, trend_rate: float) -> np.ndarray:
-    """For each month ahead, the weights of the recent months, newest first. Each row adds up to 1."""
-    months = np.eye(_MEMORY_MONTHS)
-    level, trend = months[-1], np.zeros(_MEMORY_MONTHS)
-    for seen in months[-2::-1]:
-        expected = level + _DAMPING * trend
-        level = expected + level_rate * (seen - expected)
-        trend = _DAMPING * trend + level_rate * trend_rate * (seen - expected)
-    return level + np.outer(np.cumsum(_DAMPING ** np.arange(1, HORIZON + 1)), trend)
-
-
-def _best_weights(series: DataFrame) -> np.ndarray:
-    candidates = np.array([smoothing_weights(*rates) for rates in _CANDIDATES])
-    errors = (
-        series.selectExpr("history", f"explode(sequence({HORIZON}, {HORIZON + _TRIAL_ORIGINS - 1})) AS age")
-        .selectExpr("*", f"posexplode({_literal(candidates)}) AS (candidate, steps)")
-        .selectExpr("*", "posexplode(steps) AS (step, weights)")
-        .groupBy("candidate")
-        .agg(F.expr(f"sum(rint(abs({_weighted_history('age')} - history[age - step - 1]))) AS error"))
-    )
-    best = errors.orderBy("error", "candidate").first()
-    return candidates[best.candidate if best else 0]
+def _history(origin: int, complete: list[float]) -> Column:
+    """Every month from the study's first to the origin: its `cost` so far, and the `share` of it that is entered."""
+    shares = F.from_json(F.lit(str(complete)), "array<double>")
+
+    def entered(month: Column) -> Column:
+        cost = F.coalesce(F.col("costs")[month].cast("double"), F.lit(0.0))
+        return F.struct(cost.alias("cost"), F.coalesce(F.get(shares, origin - month), F.lit(1.0)).alias("share"))
+
+    return F.transform(F.sequence("first_month", F.lit(origin)), entered)
+
+
+def _smooth(level_rate: Column, trend_rate: Column) -> Column:
+    """The `level` and `trend` after the whole history, and the summed `error` of the forecasts along the way."""
 
+    def state(*values: Column) -> Column:
+        return F.struct(*(value.alias(name) for name, value in zip(("level", "trend", "error", "seen"), values)))
 
-def _weighted_history(from_age: str) -> str:
-    terms = f"transform(weights, (weight, back) -> weight * history[{from_age} + back])"
-    return f"greatest(aggregate({terms}, 0D, (total, term) -> total + term), 0D)"
+    def advance(before: Column, month: Column) -> Column:
+        error = before["error"]
+        for step, forecast in enumerate(_ahead(before)):
+            target = F.get("history", before["seen"] + step)
+            error += F.coalesce(F.abs(forecast * target["share"] - target["cost"]), F.lit(0.0))
+        trend = _DAMPING * before["trend"]
+        expected = before["level"] + trend
+        correction = level_rate * (month["cost"] - month["share"] * expected)
+        return state(expected + correction, trend + trend_rate * correction, error, before["seen"] + 1)
 
+    return F.aggregate("history", state(F.col("history")[0]["cost"], F.lit(0.0), F.lit(0.0), F.lit(0)), advance)
 
-def _literal(weights: np.ndarray) -> str:
-    return f"from_json('{weights.tolist()}', '{'array<' * weights.ndim}double{'>' * weights.ndim}')"
+
+def _ahead(state: Column) -> list[Column]:
+    return [F.greatest(state["level"] + steps * state["trend"], F.lit(0.0)) for steps in _TREND_STEPS]
+
+
+def _best_rates(series: DataFrame) -> tuple[float, float]:
+    rates = F.posexplode(F.lit([list(pair) for pair in _CANDIDATES])).alias("candidate", "rates")
+    error = F.sum(F.rint(_smooth(F.col("rates")[0], F.col("rates")[1])["error"])).alias("error")
+    best = series.select("history", rates).groupBy("candidate").agg(error).orderBy("error", "candidate").first()
+    return _CANDIDATES[best.candidate if best else 0]
 
 
 def _entry_lags(visits: DataFrame, origins: list[int]) -> list[Row]:
-    """Per origin, visits by days until entry: at most `_LONGEST_LAG` + 1 rows each."""
-    lag = F.least(F.greatest(entry_lag(), F.lit(0)), F.lit(_LONGEST_LAG)).alias("lag")
+    """Per origin, visits by days until entry. The calendar bounds the number of rows, whatever the ledger's size."""
     return (
         visits.where(F.isnotnull("entered_at"))
-        .groupBy("month", lag)
+        .groupBy("month", F.greatest(entry_lag(), F.lit(0)).alias("lag"))
         .agg(F.count("*").alias("visits"), F.max(F.unix_date(entry_day())).alias("last_entry"))
         .withColumn("origin", F.explode(F.lit(origins)))
         .where("month <= origin")
@@ -111,15 +116,15 @@ def _entry_lags(visits: DataFrame, origins: list[int]) -> list[Row]:
 
 
 def _completeness(lags: list[Row], origin: int) -> list[float]:
-    """For each recent month, newest first, the share of its visits that has probably been entered by now."""
-    ages = range(_MEMORY_MONTHS + HORIZON + _TRIAL_ORIGINS)
+    """For each month from the origin back, the share of its visits that has probably been entered, while below 1."""
     if not lags:
-        return [1.0 for _ in ages]
-    entered = np.bincount([row.lag for row in lags], [row.visits for row in lags], _LONGEST_LAG + 1).cumsum()
+        return []
+    entered = np.bincount([row.lag for row in lags], [row.visits for row in lags]).cumsum()
     today = max(row.last_entry for row in lags)
-    shares = []
-    for age in ages:
+
+    def share(age: int) -> float:
         month = np.datetime64("0000-01") + origin - age
         waited = today - np.arange(month, month + 1, dtype="datetime64[D]").astype(int)
-        shares.append(max(float(entered[waited.clip(0, _LONGEST_LAG)].mean() / entered[-1]), _LEAST_COMPLETE))
-    return shares
+        return float((entered.take(waited, mode="clip") * (waited >= 0)).mean() / entered[-1])
+
+    return list(itertools.takewhile(lambda value: value < 1, map(share, itertools.count())))

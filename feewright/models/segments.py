@@ -1,39 +1,47 @@
 """Peer groups of doctors, by the mix of services that they bill."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feewright.functions.flags import all_filled, is_confirmed
-from feewright.storage.workspace import pin
+from feewright.operators.ordering import slicing
+from feewright.storage.workspace import lookup_table, pin_measuring, spool
 
-# Services beyond the commonest so many share one dimension of the mix.
-_MAX_SERVICES = 200
 _RESTARTS = 3
 
 
 def payee_segments(ledger: DataFrame, segments: int = 6, min_visits: int = 10) -> DataFrame:
-    """A `segment` for each payee with at least `min_visits` confirmed visits, by k-means on service shares."""
-    counts = ledger.where(is_confirmed() & all_filled("payee", "service_type")).groupBy("payee", "service_type").count()
-    payees = counts.groupBy("payee").agg(
+    """A `segment` for each payee with at least `min_visits` confirmed visits, by k-means on service shares.
+
+    Every service is a dimension of its own, however rare. The mixes are sparse, so rare ones cost little.
+    """
+    confirmed = ledger.where(is_confirmed() & all_filled("payee", "service_type"))
+    counts = spool(confirmed.groupBy("payee", "service_type").count())
+    services, found = pin_measuring(counts.select("service_type").distinct(), dimensions=F.count("*"))
+    numbered = slicing(services, [], ["service_type"]).number(services, "service_no")
+    payees = counts.join(lookup_table(numbered), "service_type").groupBy("payee").agg(
         F.expr("sum(count) AS visit_count"),
         F.expr("min(struct(-count, service_type)).service_type AS main_service"),
-        F.expr("map_from_entries(collect_list(struct(service_type, count))) AS visits"),
+        F.expr("sort_array(collect_list(struct(service_no - 1 AS dimension, count))) AS mix"),
     )
-    payees = pin(payees.where(F.col("visit_count") >= min_visits))
-    shares = payees.select("visit_count", F.explode("visits").alias("service", "visits"))
-    weights = shares.groupBy("service").agg(F.expr("sum(visits / visit_count) AS weight"))
-    services = sorted(row.service for row in weights.orderBy(F.desc("weight"), "service").take(_MAX_SERVICES))
+    shares = F.transform("mix.count", lambda visits: visits / F.col("visit_count"))
+    mixes = payees.withColumn("features", _sparse_vector(found["dimensions"], F.col("mix.dimension"), shares))
+    mixes, found = pin_measuring(mixes.where(F.col("visit_count") >= min_visits).drop("mix"), payees=F.count("*"))
     result = ["payee", "visit_count", "main_service", "segment"]
-    if not services:
-        return payees.withColumn("segment", F.lit(0)).select(result)
+    if not found["payees"]:
+        return mixes.withColumn("segment", F.lit(0)).select(result)
 
-    named = F.transform(F.lit(services), lambda service: F.coalesce(F.try_element_at("visits", service), F.lit(0)))
-    others = F.aggregate(named, "visit_count", lambda rest, visits: rest - visits)
-    mix = F.transform(F.array_append(named, others), lambda visits: visits / F.col("visit_count"))
-    mixes = pin(payees.withColumn("features", array_to_vector(mix)).drop("visits"))
     # The row solver also copes with fewer distinct mixes than segments.
     k_means = KMeans(k=segments, tol=1e-3, solver="row", predictionCol="segment")
     fits = [k_means.fit(mixes, {k_means.seed: seed}) for seed in range(_RESTARTS)]
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(mixes).select(result)
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that makes one, but it reads one from JSON without leaving the JVM."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    fields = F.struct(*(part.alias(name) for name, part in parts.items()))
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

@@ -12,8 +12,6 @@ from feewright.storage.workspace import lookup_table, pin
 _UNIT = 1_000
 # How many visits' worth of the overall mix of services smooths the counts of each clue.
 _SMOOTHING = 2.0
-# A clue does not speak for a service that it points to this much more rarely than to its favourite.
-_NEGLIGIBLE = 0.02
 
 
 def suggest_service_types(ledger: DataFrame, learn_before: dt.date) -> DataFrame:
@@ -28,17 +26,14 @@ def suggest_service_types(ledger: DataFrame, learn_before: dt.date) -> DataFrame
     mix = lookup_table(mix.withColumn("prior", F.col("overall") / counts.agg(F.sum("count")).scalar()))
     votes = counts.join(mix, "guess").selectExpr(
         "clue",
-        f"""struct(count, guess, bigint({_UNIT} * ln(prior)) AS prior,
-                   bigint({_UNIT} * ln(1 + count / ({_SMOOTHING} * prior))) AS lift) AS vote""",
-    )
-    evidence = votes.groupBy("clue").agg(
-        F.expr(f"filter(collect_list(vote), one -> one.count >= {_NEGLIGIBLE} * max(vote.count)) AS votes")
+        "guess",
+        f"bigint({_UNIT} * ln(prior)) AS prior",
+        f"bigint({_UNIT} * ln(1 + count / ({_SMOOTHING} * prior))) AS lift",
     )
     scores = (
         wanted.select("row_id", "service_type", _clues())
-        .join(lookup_table(evidence), "clue", "left")
+        .join(lookup_table(votes), "clue", "left")
         .repartition("row_id")
-        .select("row_id", "service_type", F.inline_outer("votes"))
         .groupBy("row_id", "service_type", "guess")
         .agg(F.expr("max(prior) + sum(lift) AS score"))
     )

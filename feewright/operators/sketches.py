@@ -13,8 +13,10 @@ QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 _HLL_BITS = 14
 # Gives a rank error of about 0.04%.
 _KLL_SIZE = 8_000
-# Gives counts that are off by less than 0.03% of all rows.
-_TRACKED_NAMES = 10_000
+# Tracking this many names for each that could be heavy gives counts that are off by less than a fifth of the threshold.
+_NAMES_PER_HEAVY = 15
+# The largest frequent-items sketch that Spark makes.
+_MOST_NAMES = 1_000_000
 _MERGE_LANES = 512
 
 
@@ -63,18 +65,21 @@ def fee_quantiles(ledger: DataFrame) -> DataFrame:
 
 def heavy_payees(ledger: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The payees with about `min_share` of the payable visits or more, from a frequent-items sketch."""
+    if not _NAMES_PER_HEAVY / _MOST_NAMES <= min_share <= 1:
+        raise ValueError(f"a sketch can find shares from {_NAMES_PER_HEAVY / _MOST_NAMES:f} to 1, not {min_share}")
+    tracked = round(_NAMES_PER_HEAVY / min_share)
     lanes = (
         ledger.where(is_payable() & F.isnotnull("payee"))
         .withColumn("lane", _lane())
         .groupBy("lane")
-        .agg(F.count("*").alias("visits"), F.expr(f"approx_top_k_accumulate(payee, {_TRACKED_NAMES}) AS sketch"))
+        .agg(F.count("*").alias("visits"), F.expr(f"approx_top_k_accumulate(payee, {tracked}) AS sketch"))
     )
     # Grouped by a constant, so that no input gives no row; the merge cannot give an empty sketch.
     whole = lanes.groupBy(F.lit("all")).agg(
-        F.sum("visits").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {_TRACKED_NAMES}) AS sketch")
+        F.sum("visits").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
     # No more than 1 / min_share payees can have that share; twice as many leaves room for the sketch's error.
-    top = f"approx_top_k_estimate(sketch, {min(int(2 / min_share), _TRACKED_NAMES)})"
+    top = f"approx_top_k_estimate(sketch, {int(2 / min_share)})"
     leaders = whole.selectExpr(f"inline({top}) AS (payee, estimated_rows)", "total_rows")
     return leaders.where(F.col("estimated_rows") >= min_share * F.col("total_rows"))
 

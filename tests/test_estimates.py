@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feewright.cli import all_queries
+from feewright.functions.flags import is_billed
 from feewright.models import anomalies, confirmation, fees, forecast, segments, service_types
 from feewright.operators import sketches
 from feewright.queries import estimates
@@ -171,11 +172,59 @@ def test_planted_abuses_head_the_review_list(spark):
                 entered_at=day + dt.timedelta(days=rng.randrange(200 if payee == "entry_delay" else 6)),
                 fee=rng.randrange(140, 400 if payee == "overpricing" else 160),
             )
+            row["fee"] *= 1000 if (payee, n) == ("largest_markup", 0) else 1
             rows.append({**rows[-1], "row_id": len(rows)} if payee == "repeats" and n % 4 == 1 else row)
-    first = anomalies.unusual_billing_scores(frame(spark, "visit_ledger", rows)).where("review_rank <= 4")
+    first = anomalies.unusual_billing_scores(frame(spark, "visit_ledger", rows)).where("review_rank <= 5")
     assert_rows(first.select("payee", "main_reason"), zip(anomalies.SIGNALS, anomalies.SIGNALS))
 
 
+def test_one_huge_fee_brings_an_ordinary_payee_up_for_review(spark, medium_data):
+    ledger = read_ledger(spark, medium_data)
+    ranked = anomalies.unusual_billing_scores(ledger).orderBy("review_rank").collect()
+    ordinary = next(row.payee for row in ranked[len(ranked) // 2 :] if row.amount_due > 0)
+    row_id = ledger.where(is_billed() & (F.col("payee") == ordinary) & (F.col("fee") > 0)).first().row_id
+    inflated = ledger.withColumn("fee", F.expr(f"fee * IF(row_id = {row_id}, 1000, 1)"))
+    after = anomalies.unusual_billing_scores(inflated).where(F.col("payee") == ordinary).first()
+    assert after.review_rank <= 0.05 * len(ranked)
+
+
+def test_the_only_doctor_of_a_site_is_held_against_other_sites(spark):
+    rows = [visit(n, payee=f"usual {n % 20}", participant_id=f"P{n}") for n in range(200)]
+    rows += [visit(-n, payee="alone", site="Ilha", participant_id=f"P{n}", fee="600.00") for n in range(1, 11)]
+    first = anomalies.unusual_billing_scores(frame(spark, "visit_ledger", rows)).where("review_rank = 1").first()
+    assert first.payee == "alone" and first.overpricing > 3
+
+
+def test_rare_services_still_set_payees_apart(spark):
+    usual = spark.range(1000 * 200).selectExpr("'usual ' || id DIV 200 AS payee", "'s' || id % 200 AS service_type")
+    rare = spark.range(20 * 10).selectExpr("'rare ' || id DIV 10 AS payee", "'r' || id DIV 40 AS service_type")
+    found = segments.payee_segments(usual.union(rare).withColumn("confirmed", F.lit("SIM")))
+    assert sorted(row["count"] for row in found.groupBy("segment").count().collect()) == [4, 4, 4, 4, 4, 1000]
+
+
+def test_confidence_allows_for_rare_alternatives(spark):
+    kinds = ["usual"] * 200 + [f"rare {n}" for n in range(3)]
+    rows = [visit(n, service_type=kind, entered_at=dt.datetime(2022, 1, 1)) for n, kind in enumerate(kinds)]
+    rows.append({"row_id": -1, "payee": "Ana Souza"})
+    (row,) = service_types.suggest_service_types(frame(spark, "visit_ledger", rows), LEARN_BEFORE.date()).collect()
+    assert (row.suggested_type, row.confidence) == ("usual", pytest.approx(200 / 203, abs=1e-3))
+
+
+def test_the_forecast_allows_for_entries_that_are_more_than_a_year_late(spark):
+    days = [dt.datetime(2023, 4, 30) - dt.timedelta(days=n) for n in range(4000)]
+    entries = [(day, day + dt.timedelta(days=lag)) for day in days for lag in (0, 400, 400, 400)]
+    rows = [visit(n, performed_on=day.date(), entered_at=at) for n, (day, at) in enumerate(entries) if at <= days[0]]
+    result = forecast.forecast_study_costs(frame(spark, "visit_ledger", rows), dt.date(2023, 4, 1)).collect()
+    assert [row.forecast for row in result] == pytest.approx([4 * 150 * 30.4] * 3, rel=0.12)
+
+
+def test_the_sketch_of_heavy_payees_grows_with_what_is_asked(spark):
+    ledger = spark.range(12_000).selectExpr("string(id) AS payee", "'NAO' AS sent", "'SIM' AS confirmed")
+    assert sketches.heavy_payees(ledger, min_share=0.00008).count() == 12_000
+    with pytest.raises(ValueError, match="a sketch can find shares"):
+        sketches.heavy_payees(ledger, min_share=1e-7)
+
+
 @pytest.mark.parametrize("name", [name for name in all_queries() if hasattr(estimates, name)])
 def test_an_empty_ledger_gives_an_empty_result(spark, empty_data, name):
     assert all_queries()[name](spark, empty_data).collect() == []
