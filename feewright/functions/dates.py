@@ -73,4 +73,6 @@ def serial_date(digits: Column, is_1904: Column) -> Column:
 
 def _year_and_month(year: Column, month: Column) -> Column:
     # Several times faster than a date formatter, which would be the dearest step of a scan.
-    return F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), F.lpad(month.cast("string"), 2, "0"))
+    digits = year.cast("string")
+    padded = F.when(year.between(0, 999), F.lpad(digits, 4, "0")).otherwise(digits)
+    return F.concat(padded, F.lit("-"), F.lpad(month.cast("string"), 2, "0"))

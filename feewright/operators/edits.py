@@ -20,6 +20,12 @@ def is_delete() -> Column:
     return F.expr("edit_kind = 'delete'")
 
 
+def unedited(ledger: DataFrame) -> DataFrame:
+    """The ledger's sheet columns in the shape of edits that any real edit comes after."""
+    no_edit = ["CAST(NULL AS long) AS edit_id", "CAST(NULL AS timestamp_ntz) AS edited_at", "'' AS edit_kind"]
+    return ledger.selectExpr(*LEDGER_COLUMNS, *no_edit)
+
+
 def latest_edits(edits: DataFrame) -> DataFrame:
     """The deciding edit of each `row_id`."""
     latest = F.max_by(F.struct(*edits.columns), F.struct("edited_at", "edit_id"))

@@ -7,11 +7,16 @@ from collections.abc import Iterator, Sequence
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feewright.storage import filesystem
-from feewright.storage.workspace import pin
+from feewright.storage.table import Table
+from feewright.storage.workspace import pin_measuring
 from feewright.tasks import Batches, Record, byte_runs, map_records
 
+# A table of this name beside the files gives the `file_name` and `location` of each whose name had to be shortened.
+LONG_NAMES = "_long_names"
+
 # The longest name that common file systems accept.
 _NAME_BYTES = 255
 
@@ -37,7 +42,13 @@ def write_files(chunks: DataFrame, folder: str, keep: Sequence[str] = ()) -> Dat
             yield {**first, "location": location}
 
     keep = ["file_name", *keep]
-    return pin(map_records(chunks.select(*keep, "content"), write, "location string", keep))
+    written = map_records(chunks.select(*keep, "content"), write, "location string", keep)
+    is_shortened = ~F.endswith("location", "file_name")
+    files, found = pin_measuring(written, shortened=F.count_if(is_shortened))
+    if found["shortened"]:
+        long_names = Table(chunks.sparkSession, f"{folder}/{LONG_NAMES}", key=["file_name"])
+        long_names.write(files.where(is_shortened).select("file_name", "location"))
+    return files
 
 
 def _name_on_disk(file_name: str) -> str:

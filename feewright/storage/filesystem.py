@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 _LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]+):(?://(?P<host>[^/]*)|(?=/))(?P<path>.*)", re.S)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_OBJECT_STORES = ("s3", "gcs")
 
 
 def locate(spark: SparkSession, path: str | os.PathLike) -> str:
@@ -84,6 +85,22 @@ def publish(draft: str, location: str) -> None:
             raise
 
 
+def rename_folder(folder: str, location: str) -> None:
+    """Give a folder of files another name, if it is there. Safe to repeat."""
+    system, path = resolve(folder)
+    if system.type_name in _OBJECT_STORES:
+        for entry in list_folder(folder):
+            publish(f"{folder}/{entry.base_name}", f"{location}/{entry.base_name}")
+    elif exists(folder):
+        system.move(path, resolve(location)[1])
+
+
+def size_of(location: str) -> int:
+    """The bytes in a file; 0 if there is none."""
+    system, path = resolve(location)
+    return system.get_file_info(path).size or 0
+
+
 def exists(location: str) -> bool:
     system, path = resolve(location)
     return system.get_file_info(path).type != fs.FileType.NotFound

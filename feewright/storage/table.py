@@ -6,51 +6,59 @@ it was. Nothing is overwritten, so a DataFrame that was read earlier stays valid
 table at a time.
 """
 
+import bisect
 import json
 import uuid
-from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from feewright.storage import filesystem
 
-MAX_SEGMENTS = 12
+# So many segments of one generation are folded into one of the next. Over n writes, a row is rewritten log n times.
+FOLD = 8
 
-_REMOVED = "_removed"
+_REMOVED, _VERSION, _PART = "_removed", "_version", "partition_no"
 
 
 class Table:
-    """A stored table. With a `key`, a write replaces all earlier rows of the keys that it holds."""
+    """A stored table. With a `key`, a write replaces all earlier rows of the keys that it holds.
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()
-    ):
+    `partition` is a whole number that follows from a row's key and has a bounded number of values, such as a
+    month. A write neither reads nor rewrites the partitions that it has no rows for.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), partition: Column | None = None):
         self.spark = spark
         self.location = filesystem.locate(spark, path)
         self.key = list(key)
-        self.partition_by = list(partition_by)
+        self.partition = partition
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return filesystem.exists(self._commit_file(1))
 
     def has(self, tag: str) -> bool:
         """Whether a change with this tag was committed."""
-        return any(name.partition(".")[2] == f"{tag}.json" for name in self._commits())
+        return self.exists() and (self._state()["tag"] == tag or filesystem.exists(f"{self.location}/_tags/{tag}"))
 
-    def read(self) -> DataFrame:
-        """The rows as of the newest commit."""
+    def read(self, partitions: Callable[[int], bool] | None = None) -> DataFrame:
+        """The rows as of the newest commit, or only those in the `partitions` for which this is true."""
         if not self.exists():
             raise FileNotFoundError(f"nothing has been committed to {self.location}")
-        return self._combine(*self._state()).where(f"{_REMOVED} IS NULL").drop(_REMOVED)
+        state = self._state()
+        chosen = [own for part, own in state["segments"].items() if partitions is None or partitions(int(part))]
+        return self._combine(state, chosen).where(f"{_REMOVED} IS NULL").drop(_REMOVED, _VERSION)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The partitions that `rows` would be written to."""
+        return self.read(set(rows.agg(F.collect_set(self.partition)).first()[0]).__contains__)
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make `rows` the whole table. A change whose `tag` is already committed is skipped."""
         if not (tag and self.has(tag)):
-            self._commit(rows.schema, [self._write_segment(rows)], tag)
+            self._add({"schema": rows.schema.toNullable().jsonValue(), "key": self.key, "segments": {}}, rows, tag)
 
     def write(self, rows: DataFrame, remove: DataFrame | None = None, tag: str = "") -> None:
         """Append `rows`, or upsert them if the table has a key, at a cost that depends only on the change.
@@ -60,58 +68,71 @@ class Table:
         """
         if not self.exists():
             self.replace(rows, tag)
-            return
-        if tag and self.has(tag):
-            return
-        schema, segments = self._state()
-        rows = rows.select(schema.names).to(schema)
-        if remove is not None:
-            markers = remove.select(*self.key, F.lit(True).alias(_REMOVED))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-        segments.append(self._write_segment(rows))
-        if len(segments) > MAX_SEGMENTS:
-            # The first segment holds the bulk of the table; only the changes on top of it are folded.
-            segments[1:] = [self._write_segment(self._combine(schema, segments[1:]))]
-        self._commit(schema, segments, tag)
-
-    def compact(self) -> None:
-        """Rewrite the table as one segment, so that reading it needs no join."""
-        self.replace(self.read())
+        elif not (tag and self.has(tag)):
+            state = self._state()
+            schema = StructType.fromJson(state["schema"])
+            rows = rows.select(schema.names).to(schema)
+            if remove is not None:
+                rows = rows.unionByName(remove.select(*self.key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
+            self._add(state, rows, tag)
 
     def unused_segments(self) -> list[str]:
         """Folders that the newest commit does not need, for a retention job to clear."""
-        in_force = set(self._state()[1]) if self.exists() else set()
+        listed = self._state()["segments"].values() if self.exists() else ()
+        in_force = {folder.partition("/")[0] for own in listed for folder, _ in own}
         names = (entry.base_name for entry in filesystem.list_folder(self.location))
         return [f"{self.location}/{name}" for name in names if name.startswith("rows-") and name not in in_force]
 
-    def _combine(self, schema: StructType, segments: list[str]) -> DataFrame:
-        stored = StructType([*schema.fields, StructField(_REMOVED, BooleanType())])
-        frames = [
-            self.spark.read.schema(stored).parquet(f"{self.location}/{name}").withColumn("_age", F.lit(-place))
-            for place, name in enumerate(segments)
-        ]
-        if self.key and len(frames) > 1:
-            old = reduce(DataFrame.unionByName, frames[:-1]).alias("old")
-            changes = reduce(DataFrame.unionByName, frames[1:])
-            new = changes.groupBy(self.key).agg(F.min("_age").alias("_age")).alias("new")
-            same_key = reduce(and_, (F.expr(f"old.{name} <=> new.{name}") for name in self.key))
-            frames = [old.join(new, same_key & F.expr("new._age < old._age"), "left_anti"), frames[-1]]
-        return reduce(DataFrame.unionByName, frames).select(stored.names)
-
-    def _write_segment(self, rows: DataFrame) -> str:
+    def _add(self, state: dict, rows: DataFrame, tag: str) -> None:
+        """Commit `rows` on top of the state's segments, which are [folder, generation] by partition, oldest first."""
+        version, segments, generation = self._version() + 1, state["segments"], 0
+        rows = rows.withColumn(_VERSION, F.lit(version).cast("long"))
+        while rows is not None:
+            full = []
+            for part, folder in self._write_segment(rows).items():
+                segments[part] = own = [*segments.get(part, []), [folder, generation]]
+                if len(own) >= FOLD and own[-FOLD][1] == generation:
+                    full.append(own[-FOLD:])
+                    del own[-FOLD:]
+            rows, generation = self._combine(state, full) if full else None, generation + 1
+        if version > 1 and (last_tag := self._state()["tag"]):
+            filesystem.write_file(f"{self.location}/_tags/{last_tag}", [])
+        filesystem.write_file(self._commit_file(version), [json.dumps(state | {"tag": tag}).encode()])
+
+    def _combine(self, state: dict, partitions: list[list]) -> DataFrame:
+        stored = StructType.fromJson(state["schema"]).add(_REMOVED, "boolean").add(_VERSION, "long")
+
+        def scan(chosen: Iterable[list]) -> DataFrame:
+            folders = (f"{self.location}/{folder}" for own in chosen for folder, _ in own)
+            return self.spark.read.schema(stored).parquet(*folders)
+
+        if not state["key"] or all(len(own) == 1 for own in partitions):
+            return scan(partitions)
+        new = scan(own[1:] for own in partitions).groupBy(state["key"]).agg(F.max(_VERSION).alias("_newest"))
+        replaced = " AND ".join([*(f"old.{name} <=> new.{name}" for name in state["key"]), f"{_VERSION} < _newest"])
+        kept = scan(own[:-1] for own in partitions).alias("old").join(new.alias("new"), F.expr(replaced), "left_anti")
+        return kept.unionByName(scan(own[-1:] for own in partitions))
+
+    def _write_segment(self, rows: DataFrame) -> dict[str, str]:
+        """The folder that was written for each partition."""
         name = f"rows-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.location}/{name}", partitionBy=self.partition_by or None)
-        return name
-
-    def _commits(self) -> list[str]:
-        names = (entry.base_name for entry in filesystem.list_folder(f"{self.location}/_commits"))
-        return [name for name in names if name.endswith(".json")]
-
-    def _state(self) -> tuple[StructType, list[str]]:
-        state = json.loads(filesystem.read_file(f"{self.location}/_commits/{self._commits()[-1]}"))
-        return StructType.fromJson(state["schema"]), state["segments"]
-
-    def _commit(self, schema: StructType, segments: list[str], tag: str) -> None:
-        version = 1 + max((int(name.partition(".")[0]) for name in self._commits()), default=0)
-        state = json.dumps({"schema": schema.toNullable().jsonValue(), "segments": segments})
-        filesystem.write_file(f"{self.location}/_commits/{version:010d}.{tag}.json", [state.encode()])
+        if self.partition is None:
+            rows.write.parquet(f"{self.location}/{name}")
+            return {"0": name}
+        rows = rows.withColumn(_PART, self.partition).hint("rebalance", _PART)
+        rows.write.parquet(f"{self.location}/{name}", partitionBy=_PART)
+        folders = (entry.base_name for entry in filesystem.list_folder(f"{self.location}/{name}"))
+        return {folder.partition("=")[2]: f"{name}/{folder}" for folder in folders if folder.startswith(f"{_PART}=")}
+
+    def _version(self) -> int:
+        """Commits are numbered from 1 without gaps, so the newest is found without listing them all."""
+        beyond = 1
+        while filesystem.exists(self._commit_file(beyond)):
+            beyond *= 2
+        return bisect.bisect(range(1, beyond), False, key=lambda n: not filesystem.exists(self._commit_file(n)))
+
+    def _state(self) -> dict:
+        return json.loads(filesystem.read_file(self._commit_file(self._version())))
+
+    def _commit_file(self, version: int) -> str:
+        return f"{self.location}/_commits/{version:010d}.json"

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from feewright.functions.dates import month_text
 from feewright.functions.flags import is_complete, is_payable
 from feewright.functions.money import amount
-from feewright.operators.edits import is_delete, latest_edits
+from feewright.operators.edits import is_delete, latest_edits, unedited
 from feewright.operators.ledger import payable_visits
 from feewright.operators.statements import amounts_due, is_on_a_line, statement_lines
 from feewright.schema import LINE_KEYS
 from feewright.storage.table import Table
-from feewright.storage.workspace import lookup_table, pin
-from feewright.streaming.job import StreamJob
+from feewright.storage.workspace import lookup_table, pin, spool
+from feewright.streaming.job import StreamJob, row_range
 
 
 class PayeeTotals(StreamJob):
@@ -46,16 +46,18 @@ class StatementLines(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.visits = Table(spark, f"{self.folder}/visits")
-        self.lines = Table(spark, f"{self.folder}/lines", key=LINE_KEYS)
+        month = F.expr("bigint(replace(service_month, '-'))")
+        self.visits = Table(spark, f"{self.folder}/visits", partition=month)
+        self.lines = Table(spark, f"{self.folder}/lines", key=LINE_KEYS, partition=month)
 
     def transform(self, ledger: DataFrame) -> DataFrame:
         return payable_visits(ledger).where(is_on_a_line()).withColumn("line_hash", F.xxhash64(*LINE_KEYS))
 
     def store(self, batch: DataFrame, tag: str) -> None:
+        batch = spool(batch)
         self.visits.write(batch, tag=tag)
         touched = lookup_table(batch.select("line_hash").distinct())
-        self.lines.write(statement_lines(pin(self.visits.read().join(touched, "line_hash", "left_semi"))))
+        self.lines.write(statement_lines(pin(self.visits.read_near(batch).join(touched, "line_hash", "left_semi"))))
 
     def read(self) -> DataFrame:
         return self.lines.read()
@@ -70,14 +72,12 @@ class EditedTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.shares = Table(spark, f"{self.folder}/shares", key=["row_id"])
+        self.shares = Table(spark, f"{self.folder}/shares", key=["row_id"], partition=row_range())
         self.totals = Table(spark, f"{self.folder}/totals", key=["payee"])
 
     def begin_with(self, ledger: DataFrame) -> None:
         """Take the amounts from the ledger as it is before any edit, unless that has been done."""
-        unedited = {"edited_at": F.lit(None).cast("timestamp_ntz"), "edit_id": F.lit(None).cast("long")}
-        shares = self.transform(ledger.where(is_payable()).withColumns(unedited | {"edit_kind": F.lit("insert")}))
-        self.shares.replace(shares, tag="start")
+        self.shares.replace(self.transform(unedited(ledger.where(is_payable()))), tag="start")
         self.totals.replace(self._sum(self.shares.read()), tag="start")
 
     def transform(self, edits: DataFrame) -> DataFrame:
@@ -92,8 +92,8 @@ class EditedTotals(StreamJob):
 
     def store(self, batch: DataFrame, tag: str) -> None:
         latest = lookup_table(latest_edits(batch))
-        stored = self.shares.read().join(latest, "row_id", "left_semi").selectExpr("row_id", "struct(*) AS old")
-        compared = latest.join(stored, "row_id", "left")
+        stored = self.shares.read_near(latest).join(latest, "row_id", "left_semi")
+        compared = latest.join(stored.selectExpr("row_id", "struct(*) AS old"), "row_id", "left")
         newer = pin(compared.where("old.edit_id IS NULL OR (old.edited_at, old.edit_id) < (edited_at, edit_id)"))
         moves = newer.selectExpr(
             "stack(2, payee, 1, amount_due, old.payee, -1, -old.amount_due) AS (payee, payable_rows, amount_due)"

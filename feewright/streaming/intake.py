@@ -5,13 +5,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feewright.functions.dates import entry_day, entry_lag
+from feewright.functions.dates import entry_day, entry_lag, month_number
 from feewright.functions.flags import all_filled, is_confirmed, is_payable, is_unsent
 from feewright.functions.money import amount
 from feewright.operators.edits import is_delete
 from feewright.schema import VISIT_IDENTITY
 from feewright.storage.table import Table
-from feewright.streaming.job import StreamJob
+from feewright.storage.workspace import pin, pin_measuring, spool
+from feewright.streaming.job import StreamJob, row_range
 
 
 class DuplicateAlerts(StreamJob):
@@ -80,7 +81,8 @@ class EntrySessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: dt.timedelta = dt.timedelta(minutes=30)):
         super().__init__(spark, folder)
         self.gap = gap
-        self.sessions = Table(spark, f"{self.folder}/sessions", key=["site", "first_entry"])
+        month = month_number(F.col("last_entry").cast("date"))
+        self.sessions = Table(spark, f"{self.folder}/sessions", key=["site", "last_entry"], partition=month)
 
     def transform(self, ledger: DataFrame) -> DataFrame:
         return ledger.where(all_filled("site", "entered_at")).select(
@@ -96,11 +98,14 @@ class EntrySessions(StreamJob):
         second = "hour(first_entry) * 3600 + minute(first_entry) * 60 + second(first_entry)"
         stretch = F.floor(F.expr(f"86400L * unix_date(date(first_entry)) + {second}") / int(self.gap.total_seconds()))
         spans = batch.groupBy("site", stretch.alias("stretch")).agg(*self._sums())
-        if self.sessions.exists():
-            reach = batch.groupBy("site").agg(
+        spans, found = pin_measuring(spans, month=month_number((F.min("first_entry") - self.gap).cast("date")))
+        if self.sessions.exists() and found["month"] is not None:
+            reach = spans.groupBy("site").agg(
                 (F.min("first_entry") - self.gap).alias("earliest"), (F.max("last_entry") + self.gap).alias("latest")
             )
-            nearby = self.sessions.read().join(reach, "site").where("last_entry >= earliest AND first_entry <= latest")
+            # A session that ended before the batch's earliest entry, less the gap, cannot change.
+            recent = self.sessions.read(lambda month: month >= found["month"])
+            nearby = recent.join(reach, "site").where("last_entry >= earliest AND first_entry <= latest")
             spans = spans.unionByName(nearby.drop("earliest", "latest"), allowMissingColumns=True)
 
         # A stored session has no stretch, and so sorts before new rows of the same time.
@@ -108,10 +113,11 @@ class EntrySessions(StreamJob):
         busy_until = F.max("last_entry").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         spans = spans.withColumn("after_pause", F.col("first_entry") > busy_until + self.gap)
         so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        sessions = spans.withColumn("session", F.count_if("after_pause").over(so_far)).groupBy("site", "session")
-        changed = sessions.agg(*self._sums(), F.count("stretch").alias("new")).where("new > 0").drop("session", "new")
-        absorbed = spans.where("stretch IS NULL AND NOT after_pause")
-        self.sessions.write(changed, remove=absorbed, tag=tag)
+        spans = spans.withColumn("session", F.count_if("after_pause").over(so_far))
+        is_changed = F.count("stretch").over(Window.partitionBy("site", "session")) > 0
+        changed = pin(spans.withColumn("is_changed", is_changed).where("is_changed"))
+        sessions = changed.groupBy("site", "session").agg(*self._sums()).drop("session")
+        self.sessions.write(sessions, remove=changed.where("stretch IS NULL"), tag=tag)
 
     def read(self) -> DataFrame:
         return self.sessions.read()
@@ -137,8 +143,8 @@ class ConfirmationDelays(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, patience: dt.timedelta = dt.timedelta(days=60)):
         super().__init__(spark, folder)
         self.patience = patience
-        self.confirmations = Table(spark, f"{self.folder}/confirmations")
-        self.waits = Table(spark, f"{self.folder}/waits", key=["row_id"])
+        self.confirmations = Table(spark, f"{self.folder}/confirmations", partition=row_range())
+        self.waits = Table(spark, f"{self.folder}/waits", key=["row_id"], partition=row_range())
 
     def transform(self, ledger: DataFrame, edits: DataFrame) -> DataFrame:
         waiting = ledger.where(is_unsent() & ~is_confirmed() & F.isnotnull("entered_at"))
@@ -146,16 +152,18 @@ class ConfirmationDelays(StreamJob):
         return waiting.select("row_id", "payee", "entered_at").unionByName(confirming, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, tag: str) -> None:
+        batch = spool(batch)
         confirming = batch.where("edited_at IS NOT NULL").select("row_id", "edited_at")
         waiting = batch.where("entered_at IS NOT NULL").select("row_id", "payee", "entered_at")
         self.confirmations.write(confirming, tag=tag)
         if self.waits.exists():
-            concerned = self.waits.read().join(confirming.select("row_id").distinct(), "row_id", "left_semi")
+            confirmed = confirming.select("row_id").distinct()
+            concerned = self.waits.read_near(confirming).join(confirmed, "row_id", "left_semi")
             waiting = concerned.select(waiting.columns).union(waiting)
 
         in_time = F.col("edited_at").between(F.col("entered_at"), F.col("entered_at") + self.patience)
         # An inner join and a union, because Spark cannot split a hot key on the optional side of an outer join.
-        matches = waiting.join(self.confirmations.read(), "row_id").where(in_time)
+        matches = waiting.join(self.confirmations.read_near(batch), "row_id").where(in_time)
         waits = waiting.unionByName(matches, allowMissingColumns=True).groupBy(waiting.columns)
         confirmed_at = F.min("edited_at")
         wait_days = F.datediff(confirmed_at.cast("date"), entry_day())

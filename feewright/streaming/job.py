@@ -3,7 +3,8 @@
 import math
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feewright.session import heavy_task_count, session_settings, ship_package
@@ -18,13 +19,16 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+ROWS_PER_RANGE = 1 << 22
+_RANGES = 1024
 
 
 class StreamJob(ABC):
     """A stream that keeps tables in one folder current, with its checkpoint beside them.
 
     After a stop, Spark delivers the last batch again. `store` must give the same tables then, either by
-    writing whole values instead of increments or by tagging its writes with the batch.
+    writing whole values instead of increments or by tagging its writes with the batch. A table that `store` has to
+    look things up in is partitioned, and only the partitions that the batch touches are read.
     """
 
     # Whether `transform` aggregates. A batch then holds the rows of the aggregate that have changed.
@@ -70,6 +74,11 @@ class StreamJob(ABC):
             self.store(batch, f"batch-{batch_id}")
 
 
+def row_range() -> Column:
+    """A partition for tables keyed by `row_id`. Rows that are entered or edited together mostly lie close together."""
+    return F.expr(f"pmod(row_id DIV {ROWS_PER_RANGE}, {_RANGES})")
+
+
 def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
     """A stream of the Parquet table at `path` in about so many batches, to start a job from the record.
 

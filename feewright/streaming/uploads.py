@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from feewright.plans.payment_run import RunOptions, pay_each_upload, run_log
+from feewright.storage.workspace import spool
 from feewright.streaming.job import StreamJob
 
 
@@ -28,7 +29,7 @@ class UploadRuns(StreamJob):
     def store(self, batch: DataFrame, tag: str) -> None:
         if self.log.exists():
             batch = batch.join(self.log.read(), "workbook_id", "left_anti")
-        pay_each_upload(batch, self.folder, self.run_date, self.options)
+        pay_each_upload(spool(batch), self.folder, self.run_date, self.options)
 
     def read(self) -> DataFrame:
         return self.log.read()

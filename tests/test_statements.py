@@ -2,15 +2,20 @@ import math
 import random
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from feewright.cli import all_queries
 from feewright.operators import statements
 from feewright.operators.ledger import payable_visits
 from feewright.operators.mailing import mail_batches
 from feewright.plans.documents import write_site_notices
 from feewright.queries import statements as queries
 from feewright.session import session_settings
+from feewright.sinks.files import LONG_NAMES
+from feewright.storage.table import Table
 from tests.support.compare import assert_rows, plan_of
 from tests.support.tables import RUN_DATE, frame, visit, worked_example
 
@@ -76,8 +81,25 @@ def test_each_site_gets_a_file_whatever_its_name(spark, tmp_path):
     sites = ["../up", "é" * 300, "é" * 301, ""]
     ledger = frame(spark, "visit_ledger", [visit(n, site=site, fee=f"{n}.50") for n, site in enumerate(sites)])
     notices = write_site_notices(payable_visits(ledger), str(tmp_path)).collect()
-    assert sorted(file.read_text("utf-8") for file in tmp_path.iterdir()) == sorted(row.notice for row in notices)
+    assert sorted(file.read_text("utf-8") for file in tmp_path.glob("*.txt")) == sorted(row.notice for row in notices)
     assert len(notices) == len(sites)
+    long_names = Table(spark, str(tmp_path / LONG_NAMES)).read().collect()
+    assert {name: Path(location.removeprefix("file:")).read_text("utf-8") for name, location in long_names} == {
+        f"Texto_para_email_{row.site}.txt": row.notice for row in notices if len(row.site) >= 300
+    }
+
+
+def test_a_five_digit_year_gets_a_line_of_its_own(spark):
+    ledger = frame(spark, "visit_ledger", [visit(22), visit(2022), visit(20223)])
+    visits = payable_visits(ledger.withColumn("performed_on", F.expr("make_date(int(row_id), 3, 1)")))
+    assert_rows(statements.statement_lines(visits).select("service_month"), [("0022-03",), ("2022-03",), ("20223-03",)])
+
+
+@pytest.mark.parametrize("name", ["statement_detail", "participant_cost_timeline"])
+def test_hot_groups_are_not_read_from_the_ledger_again_and_again(spark, awkward_data, tiny_slices, capsys, name):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = plan_of(all_queries()[name](spark, awkward_data), capsys)
+    assert "_slice" in plan and plan.count("visit_ledger.parquet") == 1
 
 
 def test_statement_lines_take_one_shuffle_and_read_no_more_than_they_need(spark, small_data, capsys):

@@ -1,5 +1,6 @@
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
@@ -40,14 +41,24 @@ def test_a_stop_before_the_commit_changes_nothing(spark, rows, tmp_path):
 
 
 def test_folding_segments_keeps_removed_rows_away(spark, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(table, "MAX_SEGMENTS", 2)
+    monkeypatch.setattr(table, "FOLD", 2)
     stored = Table(spark, str(tmp_path), key=["k"])
     stored.write(rows("('a', 1)", "('b', 1)", "('c', 1)"))
     stored.write(rows("('c', 2)"), remove=rows("('a', 0)", "('b', 0)"))
     stored.write(rows("('b', 3)"))
     assert_rows(stored.read(), [("b", 3), ("c", 2)])
-    stored.compact()
-    assert_rows(stored.read(), [("b", 3), ("c", 2)])
+    stored.write(rows("('d', 4)"), remove=rows("('c', 0)"))
+    assert_rows(Table(spark, str(tmp_path)).read(), [("b", 3), ("d", 4)])
+
+
+def test_a_row_is_rewritten_only_once_for_each_generation(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(table, "FOLD", 3)
+    stored = Table(spark, str(tmp_path))
+    for n in range(14):
+        stored.write(rows(f"('k', {n})"), tag=f"write-{n}")
+    assert_rows(stored.read(), [("k", n) for n in range(14)])
+    assert all(stored.has(f"write-{n}") for n in range(14)) and not stored.has("write-14")
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 14 + 12 + 9
 
 
 def test_a_retried_task_may_publish_again(spark, tmp_path):

@@ -10,11 +10,11 @@ import pytest
 from feewright.session import session_settings
 from feewright.sources.tables import read_ledger, read_registry, table_schema
 from feewright.streaming import amounts, intake
-from feewright.streaming.job import replay
+from feewright.streaming.job import ROWS_PER_RANGE, replay
 from feewright.streaming.uploads import UploadRuns
 from tests.support.compare import assert_matches_sql, assert_rows, sql_of
 from tests.support.faults import stopped_before_commit
-from tests.support.tables import RUN_DATE, arrow_table, table_rows, visit
+from tests.support.tables import RUN_DATE, arrow_table, edit, frame, table_rows, visit
 from tests.support.workbooks import ledger_workbook, upload
 
 
@@ -105,6 +105,41 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
     assert_rows(sessions, [(at(8, 59), at(10, 0), 4), (at(10, 30, 1), at(10, 30, 1), 1)])
 
 
+@pytest.mark.parametrize(
+    ("job_type", "tables", "one_for_each_batch"),
+    [
+        (amounts.StatementLines, ["visit_ledger"], "sum(quantity)"),
+        (amounts.EditedTotals, ["ledger_edits"], "sum(payable_rows)"),
+        (intake.EntrySessions, ["visit_ledger"], "sum(unconfirmed_rows)"),
+        (intake.ConfirmationDelays, ["visit_ledger", "ledger_edits"], "count(*)"),
+    ],
+)
+def test_batches_neither_read_nor_rewrite_untouched_partitions(spark, tmp_path, job_type, tables, one_for_each_batch):
+    def store(number, month):
+        day, row_id = dt.datetime(2023, month, 10 + number), month * ROWS_PER_RANGE + 2 * number
+        when = {"performed_on": day.date(), "entered_at": day}
+        rows = {
+            "visit_ledger": [visit(row_id, **when), visit(row_id + 1, confirmed="NAO", **when)],
+            "ledger_edits": [edit(number, row_id + 1, 1)],
+        }
+        job.store(job.transform(*(frame(spark, table, rows[table]) for table in tables)), f"batch-{number}")
+
+    job = job_type(spark, str(tmp_path))
+    if job_type is amounts.EditedTotals:
+        job.begin_with(frame(spark, "visit_ledger", []))
+    store(0, month=1)
+    january = {file: file.read_bytes() for file in tmp_path.glob("*/rows-*/partition_no=*/*.parquet")}
+    # While these files are unreadable, any batch that looked at January would fail.
+    for file in january:
+        file.write_bytes(b"made unreadable by the test")
+    for number in range(1, 14):
+        store(number, month=3)
+    for file, content in january.items():
+        file.write_bytes(content)
+    assert january and {path.parent.name for path in january} < {path.name for path in tmp_path.glob("*/rows-*/*=*")}
+    assert job.read().selectExpr(one_for_each_batch).first()[0] == 14
+
+
 def test_each_upload_is_answered_once(spark, tmp_path):
     job, inbox = UploadRuns(spark, str(tmp_path / "job"), RUN_DATE), Inbox(spark, tmp_path, "ledger_workbooks")
     first, second = (upload(n, ledger_workbook([visit(0)])) for n in (1, 3))
