@@ -11,7 +11,7 @@ from feewright.functions.flags import is_payable
 from feewright.functions.money import amount
 from feewright.operators.ledger import type_raw_visits
 from feewright.schema import LEDGER_COLUMNS
-from feewright.sources.uploads import OK, current_versions, read_folder, read_payees, read_visits, validate
+from feewright.sources.uploads import ID_INDEX, OK, current_versions, read_folder, read_payees, read_visits, validate
 from feewright.storage.table import Table
 from feewright.storage.workspace import pin
 
@@ -35,7 +35,7 @@ def validate_uploads(uploads: DataFrame, output: str) -> DataFrame:
 
 def ingest_visits(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """The visit rows of every valid workbook in a folder, each with its `workbook_id` and `row_no`."""
-    parsed = read_visits(read_folder(spark, folder))
+    parsed = read_visits(read_folder(spark, folder, f"{output}/{ID_INDEX}"))
     report_rejected(parsed.files, output)
     report_unread_fees(parsed.rows, output)
     return parsed.rows.drop("unread_fee")
@@ -43,7 +43,7 @@ def ingest_visits(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
 def ingest_payees(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """The registry rows of every valid workbook in a folder, each with its `workbook_id` and `row_no`."""
-    parsed = read_payees(read_folder(spark, folder))
+    parsed = read_payees(read_folder(spark, folder, f"{output}/{ID_INDEX}"))
     report_rejected(parsed.files, output)
     return parsed.rows
 

@@ -13,7 +13,7 @@ from feewright.plans import ingest
 from feewright.queries import RUN_DATE
 from feewright.queries.sql_terms import IS_PAYABLE, MONTH, with_dates
 from feewright.sources.tables import read_raw_visits, read_uploads
-from feewright.sources.uploads import export_folder, read_visits
+from feewright.sources.uploads import export_folder, read_current_visits, read_visits
 from feewright.storage.workspace import new_folder
 
 
@@ -51,7 +51,7 @@ def workbook_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlapping_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current workbooks that hold largely the same visits, which a run over the folder would pay twice."""
-    return workbooks.overlaps(read_visits(read_uploads(spark, data_dir)).current_rows)
+    return workbooks.overlaps(read_current_visits(read_uploads(spark, data_dir)).rows)
 
 
 PARSED_VISIT_DATES_SQL = f"""

@@ -1,15 +1,17 @@
 """Uploaded workbooks: find them, validate them and read their sheets, many files to a task.
 
-*Uploads* are rows of `workbook_id`, `path`, and either the file's `content` or its `location`. The same
-path under a higher `workbook_id` is a newer version of the file.
+*Uploads* are rows of `workbook_id`, `path`, and either the file's `content` or its `location` and
+`size_bytes`. The same path under a higher `workbook_id` is a newer version of the file.
 """
 
 import posixpath
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import batched, islice
 
-from pyarrow.fs import FileType
+from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +20,19 @@ from feewright.functions.dates import serial_date
 from feewright.functions.money import cell_number
 from feewright.operators.ordering import slicing
 from feewright.schema import FEE
+from feewright.session import heavy_task_count
 from feewright.sinks.files import write_files
 from feewright.sources.xlsx import SheetRow, Workbook
 from feewright.storage import filesystem
 from feewright.storage.table import Table
-from feewright.storage.workspace import pin, spool
+from feewright.storage.workspace import measure, pin, spool
 from feewright.tasks import Batches, Record, collector_paused, deal_out, map_records, records
 
 OK = "ok"
 # A table of this name inside an upload folder gives the id and the original path of each file in it.
 FOLDER_INDEX = "_uploads"
+# The table that remembers which id each file of a plain folder was given.
+ID_INDEX = "_upload_ids"
 
 _REQUIRED = {VISIT_SHEET: VISIT_HEADERS, PAYEE_SHEET: PAYEE_HEADERS}
 _FILE_COLUMNS = ("workbook_id", "path", "status", "first_missing", "size_bytes")
@@ -36,6 +41,11 @@ _PARSED = """
     content array<struct<sheet_row: long, numbers: int, cells: array<string>>>"""
 _ROWS_PER_RECORD = 2_000
 _FILES_PER_FOLDER = 10_000
+_BYTES_PER_TASK = 32 << 20
+_TYPICAL_ROWS = 100
+_HELD_ROWS = 100_000
+_LISTED = "path string, size_bytes long, modified long, is_folder boolean"
+_FILE_VERSION = ["path", "size_bytes", "modified"]
 
 
 @dataclass(frozen=True)
@@ -55,31 +65,31 @@ class ParsedUploads:
         return self.rows.join(current_versions(self.files), "workbook_id", "left_semi")
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_folder(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:
     """The uploads in a folder and its subfolders, or the one file given.
 
-    They are numbered in path order, unless the folder has an index: then they are the files that it lists.
+    An id never moves to another file. New and changed files get the next free ids, in path order, and the table at
+    `index` remembers them; by default that is ID_INDEX inside the folder. A folder from `export_folder` has its ids.
     """
-    folder = filesystem.locate(spark, folder)
-    if not filesystem.exists(folder):
-        raise FileNotFoundError(f"there is no upload folder {folder}")
-    if filesystem.is_file(folder):
-        single = {"workbook_id": F.col("id"), "path": F.lit(posixpath.basename(folder)), "location": F.lit(folder)}
-        return spark.range(1, 2, numPartitions=1).withColumns(single).drop("id")
-
-    index = Table(spark, f"{folder}/{FOLDER_INDEX}", key=["workbook_id"])
-    if index.exists():
-        files = index.read()
+    location = filesystem.locate(spark, folder)
+    if not filesystem.exists(location):
+        raise FileNotFoundError(f"there is no upload folder {location}")
+    folder, name = posixpath.split(location) if filesystem.is_file(location) else (location, "")
+    exported = Table(spark, f"{folder}/{FOLDER_INDEX}")
+    if not name and exported.exists():
+        files = exported.read()
     else:
-        paths = _walk(spark, folder)
-        files = slicing(paths, [], ["path"]).number(paths, "workbook_id").withColumn("file_name", F.col("path"))
-    return files.select("workbook_id", "path", F.concat(F.lit(f"{folder}/"), "file_name").alias("location"))
+        ids = Table(spark, index or f"{folder}/{ID_INDEX}")
+        files = _with_ids(_walk(spark, folder, name), ids).withColumn("file_name", F.col("path"))
+    located = F.concat(F.lit(f"{folder}/"), "file_name").alias("location")
+    return files.select("workbook_id", "path", "size_bytes", located)
 
 
 def export_folder(uploads: DataFrame, folder: str) -> str:
     """Write a table of uploads out as an indexed folder, and return it. Files are named by their ids."""
     file_name = F.expr(f"concat(workbook_id DIV {_FILES_PER_FOLDER}, '/', workbook_id, '.upload')")
-    written = write_files(uploads.withColumn("file_name", file_name), folder, keep=["workbook_id", "path"])
+    files = uploads.withColumns({"file_name": file_name, "size_bytes": F.length("content").cast("long")})
+    written = write_files(files, folder, keep=["workbook_id", "path", "size_bytes"])
     Table(uploads.sparkSession, f"{folder}/{FOLDER_INDEX}", key=["workbook_id"]).write(written.drop("location"))
     return folder
 
@@ -89,7 +99,7 @@ def validate(uploads: DataFrame) -> DataFrame:
 
     The status is skipped (a lock file, or not named *.xlsx), unreadable, missing_sheet, missing_column or ok.
     """
-    return _parse(uploads, None).select(*_FILE_COLUMNS)
+    return _parse(_spread(uploads), None).select(*_FILE_COLUMNS)
 
 
 def current_versions(files: DataFrame) -> DataFrame:
@@ -103,17 +113,36 @@ def read_visits(uploads: DataFrame, null_values: Sequence[str] = ()) -> ParsedUp
 
     Only blank cells are null, unless `null_values` names texts that also stand for a blank.
     """
+    return _read_sheet(_parse(_spread(uploads), VISIT_SHEET), _visit_columns(null_values))
+
+
+def read_current_visits(
+    uploads: DataFrame, null_values: Sequence[str] = (), where: Column | None = None
+) -> ParsedUploads:
+    """Like `read_visits`, but only the newest valid version of each path gives rows, and only those `where` says.
+
+    A task takes a path's versions from the newest down, so the superseded ones are merely validated.
+    """
+    versions = slicing(uploads, ["path"], ["workbook_id"], weight=F.lit(_TYPICAL_ROWS))
+    spread = versions.cut(_files(uploads)).repartition(_task_count(uploads), *versions.keys)
+    files = _parse(spread.sortWithinPartitions("path", F.desc("workbook_id")), VISIT_SHEET, only_first=True)
+    parsed = _read_sheet(files, _visit_columns(null_values), where)
+    # The versions of a hot path are shared among tasks, each of which has read the newest that it saw.
+    return ParsedUploads(parsed.files, parsed.current_rows) if versions.has_hot_groups else parsed
+
+
+def read_payees(uploads: DataFrame, null_values: Sequence[str] = ()) -> ParsedUploads:
+    """The registry sheets: names and tax identities, as text, so that leading zeros stay."""
+    return _read_sheet(_parse(_spread(uploads), PAYEE_SHEET), _cells(PAYEE_SHEET, null_values))
+
+
+def _visit_columns(null_values: Sequence[str]) -> dict[str, Column]:
     cells = _cells(VISIT_SHEET, null_values)
     date_text, fee_text = cells["date_text"], cells["fee"]
     day = F.when(_is_number("date_text"), serial_date(date_text, F.col("is_1904")))
     fee = F.when(_is_number("fee"), cell_number(fee_text, FEE))
     typed = {"date_text": F.coalesce(day.cast("string"), date_text), "fee": fee}
-    return _read_sheet(uploads, VISIT_SHEET, cells | typed | {"unread_fee": F.when(fee.isNull(), fee_text)})
-
-
-def read_payees(uploads: DataFrame, null_values: Sequence[str] = ()) -> ParsedUploads:
-    """The registry sheets: names and tax identities, as text, so that leading zeros stay."""
-    return _read_sheet(uploads, PAYEE_SHEET, _cells(PAYEE_SHEET, null_values))
+    return cells | typed | {"unread_fee": F.when(fee.isNull(), fee_text)}
 
 
 def _cells(sheet: str, null_values: Sequence[str]) -> dict[str, Column]:
@@ -125,10 +154,12 @@ def _is_number(name: str) -> Column:
     return F.expr(f"bit_get(numbers, {list(VISIT_HEADERS.values()).index(name)}) = 1")
 
 
-def _read_sheet(uploads: DataFrame, sheet: str, columns: dict[str, Column]) -> ParsedUploads:
+def _read_sheet(files: DataFrame, columns: dict[str, Column], where: Column | None = None) -> ParsedUploads:
     """Parse every file once and keep the result, so that later filters and projections reach Parquet."""
-    cells = _parse(uploads, sheet).select(*_FILE_COLUMNS, "is_1904", F.inline_outer("content"))
+    cells = files.select(*_FILE_COLUMNS, "is_1904", F.inline_outer("content"))
     typed = cells.withColumns({"row_no": F.col("sheet_row") - 2, **columns})
+    if where is not None:
+        typed = typed.where(F.isnotnull("status") | where)
     parsed = spool(typed.select(*_FILE_COLUMNS, "row_no", *columns))
     return ParsedUploads(
         files=parsed.where("status IS NOT NULL").select(*_FILE_COLUMNS),
@@ -136,24 +167,40 @@ def _read_sheet(uploads: DataFrame, sheet: str, columns: dict[str, Column]) -> P
     )
 
 
-def _parse(uploads: DataFrame, sheet: str | None) -> DataFrame:
-    # Parsing costs far more than moving the bytes, so the files are spread out however they were stored.
-    source = "content" if "content" in uploads.columns else "location"
-    return map_records(deal_out(uploads.select("workbook_id", "path", source)), partial(_parse_files, sheet), _PARSED)
+def _files(uploads: DataFrame) -> DataFrame:
+    return uploads.select("workbook_id", "path", "content" if "content" in uploads.columns else "location")
+
+
+def _spread(uploads: DataFrame) -> DataFrame:
+    """Parsing costs far more than moving the bytes, so the files are spread out however they were stored."""
+    return _files(uploads).repartition(_task_count(uploads))
+
+
+def _task_count(uploads: DataFrame) -> int:
+    size = F.length("content") if "content" in uploads.columns else F.col("size_bytes")
+    total = measure(uploads.select(size.alias("size")), bytes=F.sum("size"))["bytes"] or 0
+    return max(heavy_task_count(uploads.sparkSession), total // _BYTES_PER_TASK)
+
 
+def _parse(files: DataFrame, sheet: str | None, only_first: bool = False) -> DataFrame:
+    """With `only_first`, rows are taken only from the first valid one of adjacent files with the same path."""
+    return map_records(_files(files), partial(_parse_files, sheet, only_first), _PARSED)
 
-def _parse_files(sheet: str | None, batches: Batches) -> Iterator[Record]:
+
+def _parse_files(sheet: str | None, only_first: bool, batches: Batches) -> Iterator[Record]:
+    settled = None
     for upload in records(batches):
         content = upload.pop("content") if "content" in upload else filesystem.read_file(upload["location"])
         with collector_paused():
-            verdict, rows = _parse_file(upload["path"], content, sheet)
+            verdict, rows = _parse_file(upload["path"], content, None if upload["path"] == settled else sheet)
+        if only_first and verdict["status"] == OK:
+            settled = upload["path"]
         yield {**upload, **verdict, "size_bytes": len(content)}
-        for start in range(0, len(rows), _ROWS_PER_RECORD):
-            block = rows[start : start + _ROWS_PER_RECORD]
-            yield {"workbook_id": upload["workbook_id"], "is_1904": verdict["is_1904"], "content": block}
+        for block in batched(rows, _ROWS_PER_RECORD):
+            yield {"workbook_id": upload["workbook_id"], "is_1904": verdict["is_1904"], "content": list(block)}
 
 
-def _parse_file(path: str, content: bytes, wanted: str | None) -> tuple[Record, list[SheetRow]]:
+def _parse_file(path: str, content: bytes, wanted: str | None) -> tuple[Record, Iterable[SheetRow]]:
     name = posixpath.basename(path)
     if name.startswith("~$") or not name.lower().endswith(".xlsx"):
         return {"status": "skipped"}, []
@@ -163,7 +210,7 @@ def _parse_file(path: str, content: bytes, wanted: str | None) -> tuple[Record,
         verdict, rows = _verdict(headers), []
         for sheet in workbook.sheets:
             if sheet == wanted and verdict["status"] == OK:
-                rows = list(workbook.rows(sheet, [headers[sheet][header] for header in _REQUIRED[sheet]]))
+                rows = _sound_rows(workbook, sheet, [headers[sheet][header] for header in _REQUIRED[sheet]])
             else:
                 workbook.check(sheet)
     except MemoryError:
@@ -174,6 +221,13 @@ def _parse_file(path: str, content: bytes, wanted: str | None) -> tuple[Record,
     return {**verdict, "is_1904": workbook.is_1904}, rows
 
 
+def _sound_rows(workbook: Workbook, sheet: str, columns: list[int]) -> Iterable[SheetRow]:
+    """A sheet's rows, once all of them have proved readable. A long sheet is read twice rather than held."""
+    rows = workbook.rows(sheet, columns)
+    held = list(islice(rows, _HELD_ROWS))
+    return workbook.rows(sheet, columns) if deque(rows, maxlen=1) else held
+
+
 def _verdict(headers: dict[str, dict[str, int]]) -> Record:
     for sheet in _REQUIRED:
         if sheet not in headers:
@@ -185,20 +239,38 @@ def _verdict(headers: dict[str, dict[str, int]]) -> Record:
     return {"status": OK}
 
 
-def _walk(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative `path` of every file, listed by the executors one depth at a time.
+def _with_ids(listed: DataFrame, ids: Table) -> DataFrame:
+    fresh, last_id = listed, 0
+    if ids.exists():
+        fresh = pin(listed.join(ids.read(), _FILE_VERSION, "left_anti"))
+        last_id = ids.read().agg(F.max("workbook_id")).first()[0] or 0
+    numbered = slicing(fresh, [], ["path"]).number(fresh, "place")
+    ids.write(numbered.select((F.col("place") + last_id).alias("workbook_id"), *_FILE_VERSION))
+    return ids.read().join(listed, _FILE_VERSION, "left_semi")
+
+
+def _walk(spark: SparkSession, folder: str, start: str) -> DataFrame:
+    """The relative `path`, the size and the time of every file from `start` down, listed by the executors.
 
     Spark's binary file source would leave out empty files and names that start with `_` or `.` unreported.
     """
 
+    def describe(path: str, entry: FileInfo) -> Record:
+        is_folder = entry.type == FileType.Directory
+        return {"path": path, "size_bytes": entry.size, "modified": entry.mtime_ns or 0, "is_folder": is_folder}
+
     def list_entries(batches: Batches) -> Iterator[Record]:
         for parent in records(batches):
-            for entry in filesystem.list_folder(posixpath.join(folder, parent["path"]).rstrip("/")):
-                path = posixpath.join(parent["path"], entry.base_name)
-                yield {"path": path, "is_folder": entry.type == FileType.Directory}
-
-    entries = level = spark.sql("SELECT '' AS path, true AS is_folder")
-    while not (folders := level.where("is_folder")).isEmpty():
-        level = pin(map_records(deal_out(folders), list_entries, "path string, is_folder boolean"))
-        entries = entries.unionByName(level)
-    return entries.where("NOT is_folder").select("path")
+            system, path = filesystem.resolve(posixpath.join(folder, parent["path"]).rstrip("/"))
+            if (itself := system.get_file_info(path)).is_file:
+                yield describe(parent["path"], itself)
+                continue
+            for entry in system.get_file_info(FileSelector(path)):
+                if entry.base_name != ID_INDEX:
+                    yield describe(posixpath.join(parent["path"], entry.base_name), entry)
+
+    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit(start).alias("path"))
+    while not folders.isEmpty():
+        levels.append(pin(map_records(deal_out(folders), list_entries, _LISTED)))
+        folders = levels[-1].where("is_folder")
+    return reduce(DataFrame.union, levels).where("NOT is_folder").select(_FILE_VERSION)

@@ -7,7 +7,7 @@ import pytest
 from feewright.conventions import PAYEE_HEADERS, PAYEE_SHEET, VISIT_HEADERS, VISIT_SHEET
 from feewright.plans.ingest import RawVisitLanding, WorkbookLanding, ingest_visits, validate_uploads
 from feewright.plans.registry_upkeep import StoredRegistry
-from feewright.sources.uploads import export_folder, read_folder, read_payees, read_visits
+from feewright.sources.uploads import export_folder, read_current_visits, read_folder, read_payees, read_visits
 from feewright.storage.table import Table
 from tests.support.compare import assert_rows
 from tests.support.faults import stopped_before_commit
@@ -132,6 +132,27 @@ def test_landing_survives_a_stop_late_versions_and_repeats(spark, tmp_path):
     assert (landing.visits.read().count(), landing.log.read().count()) == (2, 5)
 
 
+def test_a_file_keeps_its_id_when_others_are_added_or_changed(spark, tmp_path):
+    (folder := tmp_path / "in").mkdir()
+    landing = WorkbookLanding(spark, str(tmp_path / "out"))
+    for arrivals in ({"b.xlsx": 1, "c.xlsx": 2}, {"a.xlsx": 3, "c.xlsx": 4}):
+        for name, rows in arrivals.items():
+            (folder / name).write_bytes(ledger_workbook([visit(0)] * rows))
+        landing.load(read_folder(spark, str(folder)))
+    assert_rows(
+        landing.summary().select("path", "workbook_id", "versions", "row_count"),
+        [("a.xlsx", 3, 1, 3), ("b.xlsx", 1, 1, 1), ("c.xlsx", 4, 2, 4)],
+    )
+
+
+def test_no_rows_are_taken_from_superseded_versions(spark):
+    versions = [upload(n, ledger_workbook([visit(0)] * n), "a.xlsx") for n in (1, 2)]
+    parsed = read_current_visits(uploads(spark, *versions, upload(3, b"", "a.xlsx")))
+    stored = spark.read.parquet(*parsed.rows.inputFiles()).where("row_no IS NOT NULL")
+    assert_rows(stored.select("workbook_id", "row_no"), [(2, 0), (2, 1)])
+    assert_rows(parsed.files.select("workbook_id", "status"), [(1, "ok"), (2, "ok"), (3, "unreadable")])
+
+
 def test_a_row_that_lands_again_is_stored_once(spark, tmp_path):
     def raw(*fees):
         rows = [visit(n, date_text="2023-03-01", fee_text=fee) for n, fee in enumerate(fees)]
