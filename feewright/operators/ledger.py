@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feewright.functions.dates import iso_date, month_text, slash_date
@@ -50,13 +50,17 @@ def read_dates(
     return rows.withColumns(attempts).withColumns(read).drop(*attempts)
 
 
-def type_raw_visits(raw: DataFrame, day_first: bool = False) -> DataFrame:
+def type_raw_visits(raw: DataFrame, day_first: bool = False, formats: Sequence[str] = ()) -> DataFrame:
     """Add `performed_on`, `fee`, and a `reason` for the rows whose date or fee is there but unreadable."""
-    bad_date = F.expr("reading = 'unreadable'")
+    typed = read_dates(raw, day_first, formats=formats).withColumn("fee", parse_fee(F.col("fee_text")))
+    return typed.withColumn("reason", unreadable_values()).drop("reading")
+
+
+def unreadable_values() -> Column:
+    """bad_date, bad_fee or bad_date_and_fee, by which typed text has given no value; else null."""
+    bad_date = F.expr("performed_on IS NULL AND trim(date_text) != ''")
     bad_fee = F.expr("fee IS NULL AND trim(fee_text) != ''")
-    reason = F.when(bad_date & bad_fee, "bad_date_and_fee").when(bad_date, "bad_date").when(bad_fee, "bad_fee")
-    typed = read_dates(raw, day_first).withColumn("fee", parse_fee(F.col("fee_text")))
-    return typed.withColumn("reason", reason).drop("reading")
+    return F.when(bad_date & bad_fee, "bad_date_and_fee").when(bad_date, "bad_date").when(bad_fee, "bad_fee")
 
 
 def unsent_totals(ledger: DataFrame) -> DataFrame:

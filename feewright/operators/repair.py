@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feewright.functions.dates import month_text, serial_date, slash_date
+from feewright.functions.dates import iso_date, month_text, serial_date, slash_date
 from feewright.functions.flags import is_complete, is_payable
 from feewright.functions.money import parse_fee
 from feewright.functions.text import squeeze_spaces
@@ -46,13 +46,64 @@ _MONTH_FORMS = ((r"(\d{4}) m?(\d\d?)", "$1-$2-1"), (r"m?(\d\d?) (\d{4})", "$2-$1
 # An order of day and month is a habit once it is this many times commoner than the other.
 _HABIT_ODDS = 10
 
-# Ways to write an amount as (pattern, thousands mark), by name. A lone group such as 1,500 fits neither,
-# because it could mean one and a half.
+# Ways to write an amount as (pattern, thousands marks), by name. A lone group such as 1,500 or 150 200 fits
+# neither, because it could mean one and a half, or two amounts.
 _FEE_FORMS = {
-    "decimal_comma": (r"\d+,\d\d?|\d{1,3}(\.\d{3})+,\d\d?|\d{1,3}(\.\d{3}){2,}", "."),
-    "decimal_point": (r"\d+(\.\d\d?)?|\d{1,3}(,\d{3})+\.\d\d?|\d{1,3}(,\d{3}){2,}", ","),
+    "decimal_comma": (r"\d+,\d\d?|\d{1,3}([.\h]\d{3})+,\d\d?|\d{1,3}(\.\d{3}){2,}|\d{1,3}(\h\d{3}){2,}", r"[.\h]"),
+    "decimal_point": (r"\d+(\.\d\d?)?|\d{1,3}([,\h]\d{3})+\.\d\d?|\d{1,3}(,\d{3}){2,}", r"[,\h]"),
 }
-_CURRENCY = r"(?i)R\$|BRL|reais|\h"
+_CURRENCY = r"(?:R\$|BRL|reais)"
+# A whole text as its sign and what stands after or before one currency mark, if there is any.
+_MARKED_FIGURE = rf"(?i)\A\h*+(-?)(?:{_CURRENCY}\h*+(.*?)|(.*?)\h*+{_CURRENCY}?)\h*+\z"
+
+# A two-digit year is the first from this one on that ends in those digits.
+_FIRST_SHORT_YEAR = 1973
+
+
+def repair_values(rows: DataFrame, fee_text: str, day_first: bool = False) -> DataFrame:
+    """Fill a null `performed_on` by `repaired_date` and a null `fee` by `repaired_fee`, where they can be read.
+
+    Values that are there never change. The new column `repaired` is date, fee, both or none.
+    """
+    mended = {
+        "_date": F.when(F.isnull("performed_on"), repaired_date(F.col("date_text"), day_first)),
+        "_fee": F.when(F.isnull("fee"), repaired_fee(F.col(fee_text))),
+    }
+    filled = {
+        "performed_on": F.coalesce("performed_on", "_date"),
+        "fee": F.coalesce("fee", "_fee"),
+        "repaired": F.expr("IF(_date IS NULL, IF(_fee IS NULL, 'none', 'fee'), IF(_fee IS NULL, 'date', 'both'))"),
+    }
+    return rows.withColumns(mended).withColumns(filled).drop(*mended)
+
+
+def repaired_date(text: Column, day_first: bool = False) -> Column:
+    """The date in one of the few free forms that a run may pay without a person's review; else null.
+
+    They are a slash date with dots or a two-digit year, in the run's usual order of day and month; `2022-03`, which
+    gives the month's first day; and `3 de março de 2022`. For proposals in many more forms, see `recover_dates`.
+    """
+    text = F.lower(F.trim(text))
+
+    def parts(pattern: str, *groups: int) -> list[Column]:
+        return [F.regexp_extract(text, rf"\A{pattern}\z", group) for group in groups]
+
+    first, second, year = parts(r"(\d\d?)([./])(\d\d?)\2(\d\d|\d{4})", 1, 3, 4)
+    full_year = F.pmod(year.try_cast("int") - _FIRST_SHORT_YEAR, 100) + _FIRST_SHORT_YEAR
+    slashed = F.concat_ws("/", first, second, F.when(F.length(year) == 2, full_year.cast("string")).otherwise(year))
+    day, name, year = parts(r"(\d\d?) de (\p{L}+) de (\d{4})", 1, 2, 3)
+    month = F.array_position(F.lit([names[0] for names in MONTH_NAMES]), name).cast("string")
+    return F.coalesce(
+        slash_date(slashed, day_first),
+        slash_date(slashed, not day_first),
+        iso_date(F.concat(text, F.lit("-01"))),
+        slash_date(F.concat_ws("/", day, month, year), day_first=True),
+    )
+
+
+def repaired_fee(text: Column) -> Column:
+    """The amount in a text such as `R$ 1.084,05`, if it can mean only one; else null."""
+    return F.coalesce(*_fee_readings(text).values())
 
 
 def ambiguous_date_impact(raw: DataFrame) -> DataFrame:
@@ -74,9 +125,10 @@ def recover_dates(raw: DataFrame, run_date: dt.date, years_back: int = 20) -> Da
 
     `method` names the form that was recognised, or is `unrecovered`. Where day and month could be swapped, the
     other dates that were written in the same style decide. Failing that the day comes first, as in Brazil,
-    and `other_reading` holds the alternative. A month without a day gives only `service_month`, which is all
-    that a statement needs. Nothing after `run_date` or more than `years_back` years before it is proposed.
-    `can_be_paid` says that the month is beyond doubt and that nothing else keeps the visit from being billed.
+    and `other_reading` holds the alternative, as it does for `22-03-15`, whose year may come first. A month without
+    a day gives only `service_month`, which is all that a statement needs. Nothing after `run_date` or more than
+    `years_back` years before it is proposed. `can_be_paid` says that the month is beyond doubt and that nothing
+    keeps the visit from being billed once its fee is repaired too.
     """
     refused = read_dates(raw).where("reading = 'unreadable'").withColumn("words", _words(F.col("date_text")))
     words = F.col("words")
@@ -89,14 +141,17 @@ def recover_dates(raw: DataFrame, run_date: dt.date, years_back: int = 20) -> Da
         return plausible(F.when(words.rlike(rf"\A{pattern}\z"), iso.try_cast("date")))
 
     days = {name: read(*form) for name, form in _FORMS.items()}
+    like_iso = F.col("date_text").rlike(r"\A\s*\d\d-\d\d-\d\d(?!\d)")
+    days["short_year_first"] = F.when(like_iso, read(r"(\d\d) (\d\d) (\d\d)", "$1-$2-$3"))
     digits = F.regexp_extract("date_text", r"\A\s*(\d{5})(?:\.\d+)?\s*\z", 1)
     days["day_number"] = plausible(serial_date(digits, is_1904=F.lit(False)))
     readings = refused.withColumns(days | {"month_only": F.coalesce(*(read(*form) for form in _MONTH_FORMS))})
     readings = _follow_habits(readings)
 
     day = F.coalesce(*days)
-    other = F.nullif(F.col("month_first"), day)
-    typed = {"performed_on": F.coalesce(day, "month_only"), "fee": parse_fee(F.col("fee_text"))}
+    other = F.coalesce(*(F.nullif(F.col(name), day) for name in ("month_first", "short_year_first")))
+    fee = F.coalesce(parse_fee(F.col("fee_text")), repaired_fee(F.col("fee_text")))
+    typed = {"performed_on": F.coalesce(day, "month_only"), "fee": fee}
     return readings.withColumns(typed).select(
         "row_id",
         "payee",
@@ -113,20 +168,25 @@ def recover_dates(raw: DataFrame, run_date: dt.date, years_back: int = 20) -> Da
 def recover_fees(raw: DataFrame) -> DataFrame:
     """A proposed `fee` for every row whose `fee_text` the strict reader refuses, such as `R$ 1.084,05`.
 
-    `method` names the form that was recognised, or is `unrecovered`. `can_be_paid` says that nothing else
-    keeps the visit from being billed.
+    `method` names the form that was recognised, or is `unrecovered`. `can_be_paid` says that nothing
+    keeps the visit from being billed once its date is repaired too.
     """
     refused = type_raw_visits(raw).where("reason IN ('bad_fee', 'bad_date_and_fee')")
-    figure = F.regexp_replace("fee_text", _CURRENCY, "")
+    typed = {"fee": F.coalesce(*_FEE_FORMS), "performed_on": F.nvl("performed_on", repaired_date(F.col("date_text")))}
+    readings = refused.withColumns(_fee_readings(F.col("fee_text"))).withColumns(typed)
+    return readings.select(
+        "row_id", "payee", "fee_text", _method(_FEE_FORMS), "fee", (is_payable() & is_complete()).alias("can_be_paid")
+    )
+
 
-    def read(pattern: str, thousands_mark: str) -> Column:
-        plain = F.translate(F.replace(figure, F.lit(thousands_mark)), ",", ".")
+def _fee_readings(text: Column) -> dict[str, Column]:
+    figure = F.regexp_replace(text, _MARKED_FIGURE, "$1$2$3")
+
+    def read(pattern: str, thousands_marks: str) -> Column:
+        plain = F.translate(F.regexp_replace(figure, thousands_marks, ""), ",", ".")
         return F.when(figure.rlike(rf"\A-?({pattern})\z"), parse_fee(plain))
 
-    readings = refused.withColumns({name: read(*form) for name, form in _FEE_FORMS.items()})
-    return readings.withColumn("fee", F.coalesce(*_FEE_FORMS)).select(
-        "row_id", "payee", "fee_text", _method(_FEE_FORMS), "fee", (is_payable() & is_complete()).alias("can_be_paid")
-    )
+    return {name: read(*form) for name, form in _FEE_FORMS.items()}
 
 
 def _follow_habits(readings: DataFrame) -> DataFrame:

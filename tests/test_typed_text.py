@@ -59,6 +59,19 @@ def test_free_forms(spark):
     assert_rows(found, [(text, *expected) for text, expected in cases.items()])
 
 
+def test_a_year_that_may_come_first_gives_both_readings(spark):
+    recovered = recover_dates(typed(spark, ["22-03-15", "22-03-31"]), RUN_DATE)
+    assert_rows(
+        recovered.selectExpr("string(performed_on)", "string(other_reading)", "can_be_paid"),
+        [("2015-03-22", "2022-03-15", False), ("2022-03-31", None, True)],
+    )
+
+
+def test_a_row_that_needs_both_repairs_can_be_paid(spark):
+    raw = frame(spark, "raw_visits", [visit(1, date_text="27.12.2022", fee_text="R$ 150,00")])
+    assert recover_dates(raw, RUN_DATE).first().can_be_paid and recover_fees(raw).first().can_be_paid
+
+
 def test_clear_dates_of_the_same_style_settle_the_ambiguous_ones(spark):
     clear = [text for day in range(13, 23) for text in (f"{day}.01.2022", f"01-{day}-2022")]
     recovered = recover_dates(typed(spark, ["3.4.2022", "03-04-2022", "03/04/22", *clear]), RUN_DATE)
@@ -83,7 +96,8 @@ def test_every_unreadable_row_gets_an_answer(spark, medium_data):
 
 def test_fees_are_recovered_only_where_their_meaning_is_certain(spark):
     cases = {"R$ 1.084,05": "1084.05", "150,5": "150.50", "-R$ 20": "-20.00", "1,234.50 BRL": "1234.50"}
-    cases |= {"1.000.000": "1000000.00", "80 reais": "80.00"}
+    cases |= {"1.000.000": "1000000.00", "80 reais": "80.00", "R$ 12 500,00": "12500.00"}
+    cases |= dict.fromkeys(["150 50", "150 reais 50", "R$ 150 R$ 200", "150 200", "R$ 150 reais"])
     cases |= dict.fromkeys(["1,500", "R$ 1.500", "a combinar", "12,34,56", "9" * 20])
     rows = [visit(n, date_text="2023-03-01", fee_text=text) for n, text in enumerate([*cases, "150", " "])]
     found = recover_fees(frame(spark, "raw_visits", rows)).selectExpr("fee_text", "string(fee)", "can_be_paid")
