@@ -9,14 +9,13 @@ class Limits:
 
     # Longer text continues on the workbook's overflow sheet. XLSX counts UTF-16 units.
     cell_chars: int = 32_767
-    # A statement with more rows on a sheet, header included, or more text continues in further workbooks.
+    # A statement with more rows on a sheet, header included, continues in further workbooks. So does one with more
+    # text, once escaped, than leaves room for a full sheet's markup in the 4 GB that the container allows.
     sheet_rows: int = 1_048_576
-    sheet_text_bytes: int = 512 << 20
+    sheet_text_bytes: int = 3 << 30
     # Those workbooks are kept smaller, so that more tasks share them and they are quicker to open.
     part_rows: int = 200_000
     part_text_bytes: int = 64 << 20
-    # A longer notice continues in further text files.
-    notice_lines: int = 4_000_000
     # A larger archive continues in further volumes of about this size.
     volume_bytes: int = 128 << 20
 

@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from feewright.conventions import NOTICE_CLOSING, NOTICE_FILE, NOTICE_LINE, NOTICE_OPENING
 from feewright.functions.money import amount
-from feewright.functions.text import part_file_name
-from feewright.limits import Limits
 from feewright.operators.ordering import joined_in_order, slicing
 from feewright.operators.statements import amounts_due, is_on_a_line
 from feewright.storage.workspace import pin
@@ -32,12 +30,11 @@ def notice_lines(payees: DataFrame, notices: DataFrame) -> DataFrame:
     return frame.unionByName(body)
 
 
-def notice_chunks(lines: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """`notice_lines` as the chunks of a UTF-8 text file, which no task has to hold as one value."""
-    part = F.expr(f"(line_no - 1) DIV {limits.notice_lines}")
+def notice_chunks(lines: DataFrame) -> DataFrame:
+    """`notice_lines` as the chunks of one UTF-8 text file, which no task has to hold as one value."""
     chunks = {
-        "file_name": part_file_name(F.lit(NOTICE_FILE), part),
-        "part": part,
+        "file_name": F.lit(NOTICE_FILE),
+        "part": F.lit(0).cast("long"),
         "chunk_no": F.col("line_no"),
         "content": F.concat(F.when(F.col("line_no") > 1, "\n").otherwise(""), "line_text").cast("binary"),
     }

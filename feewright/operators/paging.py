@@ -19,7 +19,7 @@ from feewright.operators.ordering import SLICE, joined_in_order, slicing
 from feewright.operators.statements import LISTS, amounts_due, is_on_a_line, statement_lines
 from feewright.schema import LINE_KEYS, LINE_ORDER
 from feewright.sinks.xlsx import DETAIL, SUMMARY
-from feewright.storage.workspace import lookup_table, pin
+from feewright.storage.workspace import lookup_table, pin, pin_measuring
 
 STATEMENT = ["run_id", "payee"]
 # Lines have no row_id and so sort before the footer, which is given one; details sort by theirs.
@@ -27,6 +27,12 @@ SHEET_ORDER = ["row_id", *LINE_ORDER, "sequel"]
 TEXT_COLUMNS = ("payee", "site", "study", "service_month", "service_type", *LISTS.values())
 
 _TYPICAL_ROW_BYTES = 128
+# What a sheet may have to escape, and the bytes that such a character then takes at most.
+_ESCAPED, _ESCAPE_BYTES = r"[&<>\x00-\x1f\ufffe\uffff]|_x", 7
+
+
+class LayoutError(ValueError):
+    """The layout that was asked for does not fit on a sheet."""
 
 
 def as_one_run(visits: DataFrame) -> DataFrame:
@@ -34,40 +40,47 @@ def as_one_run(visits: DataFrame) -> DataFrame:
     return visits.selectExpr("*", "0L AS run_id", "row_id AS shown_id")
 
 
-def statement_totals(visits: DataFrame) -> DataFrame:
-    """One row per statement, with its amount and its size. A null `footer_row` means below the last line."""
+def statement_totals(visits: DataFrame, limits: Limits) -> tuple[DataFrame, dict[str, int]]:
+    """One stored row per statement, with its amount and its size; and the numbers of `statements` and `large` ones.
+
+    A null `footer_row` means below the last line.
+    """
     totals = amounts_due(visits.withColumnsRenamed(LISTS), per=["run_id"], text_bytes=F.sum(_text_bytes()))
-    return totals.withColumn("footer_row", F.lit(None).cast("long"))
+    totals = totals.withColumn("footer_row", F.lit(None).cast("long"))
+    return pin_measuring(totals, statements=F.count("*"), large=F.count_if(is_large(limits)))
 
 
 def align_footers(totals: DataFrame, limits: Limits) -> DataFrame:
-    """Put all footers of a run on one row, below as many rows as the run has visits, if a sheet is that long."""
-    runs = totals.groupBy("run_id").agg((F.sum("payable_rows") + 2).alias("footer_row"))
-    fitting = lookup_table(runs.where(F.col("footer_row") <= limits.sheet_rows))
-    return totals.drop("footer_row").join(fitting, "run_id", "left")
+    """Put all footers of a run on one row, below as many rows as the run has visits."""
+    runs = lookup_table(totals.groupBy("run_id").agg((F.sum("payable_rows") + 2).alias("footer_row")))
+    if too_long := runs.where(F.col("footer_row") > limits.sheet_rows).first():
+        raise LayoutError(f"aligned footers need row {too_long.footer_row}, but a sheet ends at {limits.sheet_rows}")
+    return totals.drop("footer_row").join(runs, "run_id")
 
 
-def is_oversize(limits: Limits) -> Column:
-    """On `statement_totals`: the statement may need more than one workbook."""
-    return F.expr(f"payable_rows + 1 > {limits.data_rows} OR text_bytes > {limits.sheet_text_bytes}")
+def is_large(limits: Limits) -> Column:
+    """On `statement_totals`: the statement may need more than one workbook. Its real lines and text decide."""
+    most_rows, most_bytes = F.col("payable_rows") + 1, F.col("text_bytes") * _ESCAPE_BYTES
+    return (most_rows > limits.data_rows) | (most_bytes > limits.sheet_text_bytes)
 
 
-def sheet_rows(visits: DataFrame, totals: DataFrame, limits: Limits, keep: Sequence[str] = ()) -> DataFrame:
+def sheet_rows(
+    visits: DataFrame, totals: DataFrame, limits: Limits, keep: Sequence[str] = (), any_large: bool = True
+) -> DataFrame:
     """Lines, footers and details of all statements, each with its `sheet` and `part`.
 
     The `keep` columns of `totals` travel along, on the footer of an ordinary statement and on every row of
-    an oversize one. That saves joining them to the finished workbooks.
+    a large one. That saves joining them to the finished workbooks. Pass `any_large=False` if no statement `is_large`.
     """
 
     def footers(where: Column) -> DataFrame:
         return totals.where(where).selectExpr(*STATEMENT, *keep, "footer_row", "amount_due AS total", "0 AS row_id")
 
-    oversize = is_oversize(limits)
-    if totals.where(oversize).isEmpty():
-        return _in_one_part(visits, footers(~oversize))
-    large = lookup_table(totals.where(oversize).select(*STATEMENT, *keep))
-    ordinary = _in_one_part(visits.join(large, STATEMENT, "left_anti"), footers(~oversize))
-    continued = _in_many_parts(pin(visits.join(large, STATEMENT, "left_semi")), footers(oversize), limits)
+    if not any_large:
+        return _in_one_part(visits, footers(F.lit(True)))
+    large = lookup_table(totals.where(is_large(limits)).select(*STATEMENT, *keep))
+    ordinary = _in_one_part(visits.join(large, STATEMENT, "left_anti"), footers(~is_large(limits)))
+    continued = _in_many_parts(pin(visits.join(large, STATEMENT, "left_semi")), footers(is_large(limits)), limits)
     return ordinary.unionByName(continued.drop(*keep).join(large, STATEMENT))
 
 
@@ -83,7 +96,18 @@ def _in_many_parts(visits: DataFrame, footers: DataFrame, limits: Limits) -> Dat
     max_rows, max_bytes = min(limits.part_rows, limits.data_rows), min(limits.part_text_bytes, limits.sheet_text_bytes)
     # Both terms only ever rise, so a new part starts whenever either limit is reached.
     part = F.expr(f"(rows_so_far - 1) DIV {max_rows} + (bytes_so_far - bytes) DIV {max_bytes}")
-    return counted.withColumn("part", part).drop(SLICE, "bytes", "rows_so_far", "bytes_so_far")
+    counted = counted.join(_overflowing(rows, limits), STATEMENT, "left")
+    parted = counted.withColumn("part", F.when(F.col("overflows"), part).otherwise(0))
+    return parted.drop(SLICE, "bytes", "rows_so_far", "bytes_so_far", "overflows")
+
+
+def _overflowing(rows: DataFrame, limits: Limits) -> DataFrame:
+    """For each statement, whether a sheet of it really `overflows`."""
+    escapes = F.regexp_count(F.concat_ws("", *TEXT_COLUMNS), F.lit(_ESCAPED)).cast("long")
+    too_many = F.count_if(F.isnull("sequel")) > limits.data_rows
+    too_much = F.sum(F.col("bytes") + escapes * (_ESCAPE_BYTES - 1)) > limits.sheet_text_bytes
+    sheets = rows.groupBy(*STATEMENT, "sheet").agg((too_many | too_much).alias("overflows"))
+    return lookup_table(sheets.groupBy(STATEMENT).agg(F.bool_or("overflows").alias("overflows")))
 
 
 def _stack(lines: DataFrame, footers: DataFrame, visits: DataFrame) -> DataFrame:

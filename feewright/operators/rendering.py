@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feewright.conventions import FOOTER_LABEL
 from feewright.functions.text import part_file_name, statement_file_name
 from feewright.limits import Limits
-from feewright.operators.paging import SHEET_ORDER, TEXT_COLUMNS, sheet_rows
+from feewright.operators.paging import SHEET_ORDER, TEXT_COLUMNS
 from feewright.operators.statements import LINE_MEASURES, LISTS
 from feewright.schema import DETAIL_COLUMNS, LINE_KEYS
 from feewright.sinks.cells import LETTERS, encode_rows, place_rows
@@ -38,14 +38,13 @@ _CHUNK_BYTES = 1 << 20
 
 
 def render_statements(
-    visits: DataFrame, totals: DataFrame, run_date: dt.date, limits: Limits = Limits(), keep: Sequence[str] = ()
+    rows: DataFrame, run_date: dt.date, limits: Limits = Limits(), keep: Sequence[str] = ()
 ) -> DataFrame:
     """The bytes of every workbook, as rows of (`file_name`, `part`, `chunk_no`, `content`).
 
-    `visits` and `totals` are as in `paging`, and are read more than once. Each row also has `run_id` and the
-    `keep` columns of `totals`. A file's chunks come out next to each other and in order.
+    `rows` are those of `paging.sheet_rows`. Each chunk also has their `run_id` and `keep` columns. A file's chunks
+    come out next to each other and in order.
     """
-    rows = sheet_rows(visits, totals, limits, keep)
     # Leading with a hash lets the sort tell most workbooks apart without comparing names.
     ordered = rows.repartition(*_WORKBOOK).sortWithinPartitions(F.xxhash64(*_WORKBOOK), *_SHEET, *SHEET_ORDER)
     encode = partial(_encode_workbooks, limits.cell_chars, keep)

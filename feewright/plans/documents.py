@@ -10,10 +10,9 @@ from feewright.functions.text import file_safe
 from feewright.limits import Limits
 from feewright.operators.notices import notice_chunks, notice_lines, site_notices
 from feewright.operators.ordering import slicing
-from feewright.operators.paging import align_footers, as_one_run, is_oversize, statement_totals
+from feewright.operators.paging import align_footers, as_one_run, is_large, sheet_rows, statement_totals
 from feewright.operators.rendering import render_statements
 from feewright.operators.statements import payee_totals
-from feewright.sinks.archives import write_archives
 from feewright.sinks.files import gather_files, write_files
 from feewright.storage.workspace import pin, spool
 
@@ -24,14 +23,16 @@ _ESTIMATED_BYTES = "3000 + 100 * payable_rows + text_bytes DIV 4"
 def write_statements(visits: DataFrame, folder: str, run_date: dt.date, limits: Limits = Limits()) -> DataFrame:
     """Write a workbook for each payee of the payable `visits` into a folder, and list the files."""
     visits = spool(as_one_run(visits))
-    return write_files(render_statements(visits, pin(statement_totals(visits)), run_date, limits), folder)
+    totals, counts = statement_totals(visits, limits)
+    rows = sheet_rows(visits, totals, limits, any_large=counts["large"] > 0)
+    return write_files(render_statements(rows, run_date, limits), folder)
 
 
-def write_notice(visits: DataFrame, folder: str, limits: Limits = Limits()) -> DataFrame:
+def write_notice(visits: DataFrame, folder: str) -> DataFrame:
     """Write the payment notice for the payable `visits` into a folder, and return its lines."""
     payees = pin(payee_totals(visits))
     lines = notice_lines(payees, payees.agg(F.count("*").alias("payees")))
-    write_files(gather_files(notice_chunks(lines, limits)), folder)
+    write_files(gather_files(notice_chunks(lines)), folder)
     return lines
 
 
@@ -43,37 +44,33 @@ def write_site_notices(visits: DataFrame, folder: str) -> DataFrame:
     return notices
 
 
-def issue_archives(
-    visits: DataFrame,
-    archives: DataFrame,
-    folder: str,
-    run_date: dt.date,
-    limits: Limits = Limits(),
-    aligned_footers: bool = False,
+def archive_members(
+    visits: DataFrame, archives: DataFrame, run_date: dt.date, limits: Limits = Limits(), aligned_footers: bool = False
 ) -> DataFrame:
-    """Publish an archive for each row of `archives` (`run_id`, `archive_name`), and list them.
+    """The contents of an archive for each `run_id` of `archives`, as `sinks.archives` takes them.
 
-    It holds the statements of that run's `visits` in order of first appearance, then the notice, which is
+    They are the statements of that run's `visits` in order of first appearance, then the notice, which is
     there even if nobody is to be paid. `visits` is as in `operators.paging` and is read several times.
     """
-    totals = pin(statement_totals(visits))
-    roster = _plan_members(align_footers(totals, limits) if aligned_footers else totals, limits)
-    statements = render_statements(visits, roster, run_date, limits, keep=["member_no", "volume"])
+    totals, counts = statement_totals(visits, limits)
+    roster = _plan_members(align_footers(totals, limits) if aligned_footers else totals, counts["statements"], limits)
+    place = ["member_no", "volume"]
+    rows = sheet_rows(visits, roster, limits, place, any_large=counts["large"] > 0)
+    statements = render_statements(rows, run_date, limits, place)
 
     ends = roster.groupBy("run_id").agg(F.count("*").alias("payees"), F.max("next_volume").alias("volume"))
     notices = archives.join(ends, "run_id", "left").fillna(0, ["payees", "volume"])
     notices = notices.selectExpr("run_id", "payees", "volume", "payees + 1 AS member_no")
     named = roster.selectExpr("run_id", "member_no AS payee_no", "payee", "amount_due").join(notices, "run_id")
-    members = statements.unionByName(notice_chunks(notice_lines(named, notices), limits))
-    return write_archives(members, archives, folder)
+    return statements.unionByName(notice_chunks(notice_lines(named, notices)))
 
 
-def _plan_members(totals: DataFrame, limits: Limits) -> DataFrame:
+def _plan_members(totals: DataFrame, statements: int, limits: Limits) -> DataFrame:
     """Give each statement its `member_no` and `volume`, and say in which volume the next member starts."""
     size = limits.volume_bytes
-    # An oversize statement is the last in its volume, so that its further parts can follow it directly.
-    weighed = totals.withColumn("weight", F.greatest(F.expr(_ESTIMATED_BYTES), F.when(is_oversize(limits), size)))
-    order = slicing(totals, ["run_id"], ["first_row_id"])
+    # A large statement is the last in its volume, so that any further parts can follow it directly.
+    weighed = totals.withColumn("weight", F.greatest(F.expr(_ESTIMATED_BYTES), F.when(is_large(limits), size)))
+    order = slicing(totals, ["run_id"], ["first_row_id"], size=statements)
     placed = order.running_totals(weighed, member_no=F.lit(1), end=F.col("weight"))
     volumes = [f"(end - weight) DIV {size} AS volume", f"end DIV {size} AS next_volume"]
     return pin(placed.selectExpr(*totals.columns, "member_no", *volumes))

@@ -1,32 +1,40 @@
 """The payment run: visits in; out comes an archive with a statement per payee and the payment notice.
 
 A run never changes its input, so running it again bills the same visits and replaces the archive. Use
-`plans.ledger_upkeep.PaymentBook` to mark them as sent. Payees need not be in the registry to be paid.
+`plans.payment_book.PaymentBook` to mark them as sent. Payees need not be in the registry to be paid.
 
 Beside the archives, the output folder holds the tables `quarantine` (payable rows that cannot be put on a
-statement), `rejected` and `unread_fees` (see `plans.ingest`), `manifest` and `run_log`, as far as they apply.
+statement), `repairs` (rows paid with a repaired value, beside the text that was typed), `rejected` and
+`unread_fees` (see `plans.ingest`), `manifest` and `run_log`, as far as they apply.
 """
 
 import datetime as dt
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feewright.conventions import ARCHIVE_FILE
+from feewright.functions.flags import is_payable, is_unsent
 from feewright.limits import Limits
-from feewright.operators.ledger import payable_visits, read_dates
+from feewright.operators.ledger import payable_visits, read_dates, type_raw_visits, unreadable_values
 from feewright.operators.paging import as_one_run
-from feewright.plans.documents import issue_archives
+from feewright.operators.repair import repair_values
+from feewright.plans.documents import archive_members
 from feewright.plans.ingest import report_rejected, report_unread_fees
 from feewright.schema import DETAIL_COLUMNS, LEDGER_COLUMNS, require_columns
-from feewright.sources.uploads import OK, read_folder, read_visits
+from feewright.sinks.archives import edition_of, new_edition, write_archives, write_whole_archives
+from feewright.sources.archives import archive_volumes
+from feewright.sources.uploads import OK, read_current_visits, read_folder, read_visits
+from feewright.storage import filesystem
 from feewright.storage.table import Table
-from feewright.storage.workspace import lookup_table, pin, spool
+from feewright.storage.workspace import lookup_table, new_folder, pin, spool
 
 DONE = "done"
 
 _ARCHIVES_PER_FOLDER = 10_000
+_SHEET_ORIGIN = ["workbook_id", "shown_id AS row_no", "date_text", "unread_fee AS fee_text"]
 
 
 @dataclass(frozen=True)
@@ -35,10 +43,12 @@ class RunOptions:
     strict: bool = False
     # Pay only confirmed visits.
     require_confirmed: bool = True
-    # For workbooks: read 03/04/2023 as 3 April, try these Spark date patterns too, and take these texts for blanks.
+    # For typed text: read 03/04/2023 as 3 April, try these Spark date patterns too, and take these cells for blanks.
     day_first: bool = False
     date_formats: tuple[str, ...] = ()
     null_values: tuple[str, ...] = ()
+    # Also pay visits whose date or fee is typed in one of the free forms of `operators.repair.repair_values`.
+    repair: bool = False
     # The older layout, in which every total stands on the same row, below the length of the whole run.
     aligned_footers: bool = False
     limits: Limits = Limits()
@@ -52,9 +62,33 @@ def pay_ledger(
     ledger: DataFrame, output: str, run_date: dt.date | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Pay a ledger table. Returns the published archive, for `sources.archives.read_members`."""
-    run_date = run_date or dt.date.today()
-    visits = _with_payees(_ledger_visits(ledger, options), output, options)
-    return _issue(visits, _single_archive(ledger.sparkSession), output, run_date, options)
+    require_columns(ledger, LEDGER_COLUMNS)
+    # Read once, so that the whole run sees the same visits.
+    return pay_visits(spool(payable_visits(ledger, options.require_confirmed)), output, run_date, options)
+
+
+def pay_visits(
+    visits: DataFrame, output: str, run_date: dt.date | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
+    """Pay a stored selection of `ledger.payable_visits`. Returns the archive."""
+    _quarantine(_nameless(visits), output, options)
+    named = as_one_run(visits.where("payee IS NOT NULL"))
+    return _issue(named, _single_archive(visits.sparkSession), output, run_date or dt.date.today(), options)
+
+
+def pay_raw_visits(
+    raw: DataFrame, output: str, run_date: dt.date | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
+    """Pay ledger rows whose date and fee are still `date_text` and `fee_text`. Returns the archive."""
+    typed, texts = type_raw_visits(raw, options.day_first, options.date_formats), ["date_text", "fee_text"]
+    reason = F.coalesce(unreadable_values(), F.when(F.isnull("payee"), "no_payee"))
+    typed = _repaired(typed, "fee_text", options).withColumn("reason", reason)
+    visits = spool(payable_visits(typed, options.require_confirmed, [*texts, "performed_on", "repaired", "reason"]))
+    faulty = visits.where("reason IS NOT NULL").select("row_id", "reason", *texts, *DETAIL_COLUMNS[1:])
+    _quarantine(faulty, output, options)
+    repair_log(raw.sparkSession, output).replace(_repairs(visits, ["row_id", *texts]))
+    paid = as_one_run(visits.where("reason IS NULL").select(*DETAIL_COLUMNS))
+    return _issue(paid, _single_archive(raw.sparkSession), output, run_date or dt.date.today(), options)
 
 
 def pay_folder(
@@ -66,13 +100,18 @@ def pay_folder(
 ) -> DataFrame:
     """Pay the newest valid version of every workbook in a folder, as one run. Returns the archive."""
     run_date = run_date or dt.date.today()
-    parsed = read_visits(read_folder(spark, folder), options.null_values)
-    visits = pin(_sheet_visits(parsed.current_rows, F.lit(0).cast("long"), options))
+    # The run stands alone, so it numbers the files afresh and leaves no index behind.
+    uploads = read_folder(spark, folder, index=new_folder(spark, "upload-ids"))
+    needed = (is_payable() if options.require_confirmed else is_unsent()) | F.isnotnull("unread_fee")
+    parsed = read_current_visits(uploads, options.null_values, where=needed)
+    visits = pin(_sheet_visits(parsed.rows, F.lit(0).cast("long"), options))
     faulty = visits.where("reason IS NOT NULL").join(parsed.files, "workbook_id")
     origin = ["workbook_id", "path", "shown_id AS row_no"]
     _quarantine(faulty.selectExpr(*origin, "reason", "date_text", *DETAIL_COLUMNS[1:]), output, options)
     report_rejected(parsed.files, output)
-    report_unread_fees(parsed.current_rows, output)
+    report_unread_fees(parsed.rows, output)
+    if options.repair:
+        repair_log(spark, output).replace(_repairs(visits, _SHEET_ORIGIN))
     return _issue(visits.where("reason IS NULL"), _single_archive(spark), output, run_date, options)
 
 
@@ -100,7 +139,10 @@ def pay_each_upload(
     )
     name = f"concat('archives/', run_id DIV {_ARCHIVES_PER_FOLDER}, '/upload_', run_id, '.zip') AS archive_name"
     archives = verdicts.where(F.col("status") == DONE).selectExpr("run_id", name)
-    published = _issue(visits.join(faults, "workbook_id", "left_anti"), archives, output, run_date, options)
+    sound = visits.join(faults, "workbook_id", "left_anti")
+    published = _issue(sound, archives, output, run_date, options)
+    if options.repair:
+        Table(uploads.sparkSession, f"{output}/repairs", key=["workbook_id"]).write(_repairs(sound, _SHEET_ORIGIN))
     entries = verdicts.join(published, "run_id", "left").withColumn("run_date", F.lit(run_date))
     run_log(uploads.sparkSession, output).write(entries)
     return entries
@@ -116,25 +158,42 @@ def pay_in_shards(
 ) -> DataFrame:
     """Pay a ledger as independent archives, each with its own notice. Returns the run's `manifest`.
 
-    A payee's archive follows from the name alone. Each call writes only the archives that the manifest
-    lacks, and `at_most` that many, so a stopped run is finished by calling again with the same date.
+    Each archive is one ZIP file, however large, and a payee's archive follows from the name alone. The first call
+    stores the payable visits in the output folder, and the whole run is paid from that snapshot, whatever happens
+    to the ledger. Each call writes only the archives that are missing, and `at_most` that many, so a stopped run
+    is finished by calling again with the same date.
     """
     spark = ledger.sparkSession
-    manifest = Table(spark, f"{output}/manifest", key=["run_id"])
-    of_this_run = F.col("run_date") == run_date
-    published = manifest.read().where(of_this_run).select("run_id", "shards").collect() if manifest.exists() else []
-    if published and published[0].shards != shards:
-        raise ValueError(f"the run of {run_date} was started with {published[0].shards} shards, not {shards}")
-
-    missing = sorted(set(range(shards)) - {archive.run_id for archive in published})[:at_most]
-    if missing:
-        visits = _ledger_visits(ledger, options).withColumn("run_id", F.pmod(F.xxhash64("payee"), F.lit(shards)))
-        visits = _with_payees(visits.where(F.col("run_id").isin(missing) | F.isnull("payee")), output, options)
-        archives = spark.range(shards, numPartitions=1).toDF("run_id").where(F.col("run_id").isin(missing))
-        archives = archives.withColumn("archive_name", F.format_string(ARCHIVE_FILE.replace(".", "_%02d."), "run_id"))
-        written = _issue(visits, archives, output, run_date, options)
-        manifest.write(written.withColumns({"run_date": F.lit(run_date), "shards": F.lit(shards)}))
-    return manifest.read().where(of_this_run)
+    output = filesystem.locate(spark, output)
+    edition, visits = _snapshot(ledger, output, run_date, shards, options)
+    locations = [f"{output}/{ARCHIVE_FILE.replace('.', f'_{shard:02d}.')}" for shard in range(shards)]
+
+    def runs(chosen: list[int]) -> DataFrame:
+        return spark.range(shards, numPartitions=1).toDF("run_id").where(F.col("run_id").isin(chosen))
+
+    # The files themselves say what is done, since a stop may have come between an archive and the manifest.
+    done = [shard for shard in range(shards) if edition_of(locations[shard]) == edition]
+    if missing := sorted(set(range(shards)) - set(done))[:at_most]:
+        due = visits.where(F.col("run_id").isin(missing))
+        members = archive_members(due, runs(missing), run_date, options.limits, options.aligned_footers)
+        write_whole_archives(members, {shard: locations[shard] for shard in missing}, edition)
+    location = F.get(F.lit(locations), F.col("run_id").cast("int"))
+    entries = {"location": location, "run_date": F.lit(run_date), "shards": F.lit(shards)}
+    manifest = Table(spark, f"{output}/manifest")
+    manifest.replace(runs(done + missing).withColumns(entries))
+    return manifest.read()
+
+
+def published_archive(spark: SparkSession, output: str) -> DataFrame:
+    """The archive that an earlier run has left in `output`, as that run returned it."""
+    location = f"{filesystem.locate(spark, output)}/{ARCHIVE_FILE}"
+    volumes = F.lit(len(archive_volumes(location))).cast("long")
+    return _single_archive(spark).select("run_id", volumes.alias("volumes"), F.lit(location).alias("location"))
+
+
+def repair_log(spark: SparkSession, output: str) -> Table:
+    """The rows that the last run into `output` paid with a repaired date or fee."""
+    return Table(spark, f"{output}/repairs")
 
 
 def run_log(spark: SparkSession, output: str) -> Table:
@@ -143,45 +202,74 @@ def run_log(spark: SparkSession, output: str) -> Table:
 
 
 def _issue(visits: DataFrame, archives: DataFrame, output: str, run_date: dt.date, options: RunOptions) -> DataFrame:
-    return issue_archives(visits, archives, output, run_date, options.limits, options.aligned_footers)
+    members = archive_members(visits, archives, run_date, options.limits, options.aligned_footers)
+    return write_archives(members, archives, output)
 
 
 def _single_archive(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).toDF("run_id").withColumn("archive_name", F.lit(ARCHIVE_FILE))
 
 
-def _ledger_visits(ledger: DataFrame, options: RunOptions) -> DataFrame:
+def _snapshot(
+    ledger: DataFrame, output: str, run_date: dt.date, shards: int, options: RunOptions
+) -> tuple[str, DataFrame]:
+    """The edition that marks a sharded run's archives, and its visits, stored by shard when the run first started."""
     require_columns(ledger, LEDGER_COLUMNS)
-    return as_one_run(payable_visits(ledger, options.require_confirmed))
+    visits = as_one_run(payable_visits(ledger, options.require_confirmed))
+    stored, folder = ledger.sparkSession.read.schema(visits.schema), f"{output}/snapshots/{run_date}"
+    if not filesystem.exists(f"{folder}/run.json"):
+        edition, shard = new_edition(), F.pmod(F.xxhash64("payee"), F.lit(shards))
+        if options.strict:
+            _refuse_first(_nameless(visits))
+        visits.withColumn("run_id", shard).write.parquet(f"{folder}/{edition}", partitionBy="run_id")
+        _quarantine(_nameless(stored.parquet(f"{folder}/{edition}")), output, options)
+        filesystem.write_file(f"{folder}/run.json", [json.dumps({"edition": edition, "shards": shards}).encode()])
+    run = json.loads(filesystem.read_file(f"{folder}/run.json"))
+    if run["shards"] != shards:
+        raise ValueError(f"the run of {run_date} was started with {run['shards']} shards, not {shards}")
+    return run["edition"], stored.parquet(f"{folder}/{run['edition']}").where("payee IS NOT NULL")
+
 
+def _nameless(visits: DataFrame) -> DataFrame:
+    return visits.where("payee IS NULL").selectExpr("row_id", "'no_payee' AS reason", *DETAIL_COLUMNS[1:])
 
-def _with_payees(visits: DataFrame, output: str, options: RunOptions) -> DataFrame:
-    """Read the visits once, so that the whole run sees the same ones, and quarantine those without a payee."""
-    visits = spool(visits)
-    nameless = visits.where("payee IS NULL").selectExpr("row_id", "'no_payee' AS reason", *DETAIL_COLUMNS[1:])
-    _quarantine(nameless, output, options)
-    return visits.where("payee IS NOT NULL")
+
+def _repaired(rows: DataFrame, fee_text: str, options: RunOptions) -> DataFrame:
+    if options.repair:
+        return repair_values(rows, fee_text, options.day_first)
+    return rows.withColumn("repaired", F.lit("none"))
+
+
+def _repairs(visits: DataFrame, origin: list[str]) -> DataFrame:
+    released = visits.where("reason IS NULL AND repaired != 'none'")
+    return released.selectExpr(*origin, "repaired", "performed_on", "fee")
 
 
 def _sheet_visits(rows: DataFrame, run_id: Column, options: RunOptions) -> DataFrame:
     """The payable rows of visit sheets in upload order, each with the `reason` why it cannot be paid, if any."""
-    rows = read_dates(rows, options.day_first, formats=options.date_formats).withColumns(
+    dated = read_dates(rows, options.day_first, formats=options.date_formats)
+    bad_date = F.expr("reading = 'unreadable' AND performed_on IS NULL")
+    rows = _repaired(dated, "unread_fee", options).withColumns(
         {
             "run_id": run_id,
             # One number that sorts like (workbook_id, row_no) and cannot overflow.
             "row_id": F.expr("CAST(workbook_id AS decimal(19,0)) * 10000000000BD + row_no"),
             "shown_id": F.col("row_no"),
-            "reason": F.expr("CASE WHEN reading = 'unreadable' THEN 'bad_date' WHEN payee IS NULL THEN 'no_payee' END"),
+            "reason": F.when(bad_date, "bad_date").when(F.isnull("payee"), "no_payee"),
         }
     )
-    keep = ["run_id", "workbook_id", "shown_id", "date_text", "reason"]
+    keep = ["run_id", "workbook_id", "shown_id", "date_text", "unread_fee", "performed_on", "repaired", "reason"]
     return payable_visits(rows, options.require_confirmed, keep)
 
 
 def _quarantine(faulty: DataFrame, output: str, options: RunOptions) -> None:
-    """Store the `faulty` rows, whose columns up to `reason` say where each one is, or stop at the first."""
     if options.strict:
-        place = faulty.columns[: faulty.columns.index("reason")]
-        if first := faulty.orderBy(place).first():
-            raise QuarantineError(f"{first.reason} at " + ", ".join(f"{name} {first[name]}" for name in place))
+        _refuse_first(faulty)
     Table(faulty.sparkSession, f"{output}/quarantine").replace(faulty)
+
+
+def _refuse_first(faulty: DataFrame) -> None:
+    """Stop at the first of the `faulty` rows, whose columns up to `reason` say where each one is."""
+    place = faulty.columns[: faulty.columns.index("reason")]
+    if first := faulty.orderBy(place).first():
+        raise QuarantineError(f"{first.reason} at " + ", ".join(f"{name} {first[name]}" for name in place))

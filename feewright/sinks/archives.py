@@ -1,12 +1,14 @@
 """Write flat, deflated ZIP archives from the executors, and publish each in one step.
 
 A large archive is a series of volumes, each a ZIP of its own that one task streams out. The first volume
-carries the archive's name; the others lie beside it in a folder that its ZIP comment identifies. The first
-volume is renamed into place last, so that this one rename switches readers from the old archive to the new.
+carries the archive's name; the others lie beside it in a folder that its ZIP comment, the *edition*, identifies.
+Renaming the first volume into place switches readers from the old archive to the new. The old edition's folder is
+hidden just before that and the new one's shown just after, so two sets of statements are never in view.
 """
 
 import itertools
 import posixpath
+import re
 import uuid
 import zipfile
 from collections.abc import Iterable, Iterator
@@ -17,11 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feewright.storage import filesystem
-from feewright.storage.workspace import pin, scratch_folder
+from feewright.storage.workspace import pin, pin_measuring, scratch_folder
 from feewright.tasks import Batches, Record, byte_runs, deal_out, map_records, records
 
 # The further parts of an oversize document each fill a volume of their own.
 _VOLUME = ["run_id", "volume", "part"]
+_EDITION = re.compile(rb"[0-9a-f]{16}")
 
 
 def write_archives(members: DataFrame, archives: DataFrame, folder: str) -> DataFrame:
@@ -31,60 +34,96 @@ def write_archives(members: DataFrame, archives: DataFrame, folder: str) -> Data
     `member_no` and `volume`, which must not fall as `member_no` rises. `archives` gives the `archive_name`
     of each `run_id`, relative to `folder`.
     """
-    folder = filesystem.locate(members.sparkSession, folder)
-    edition = uuid.uuid4().hex[:16]
+    folder, edition = filesystem.locate(members.sparkSession, folder), new_edition()
     ordered = members.repartition(*_VOLUME).sortWithinPartitions(*_VOLUME, "member_no", "chunk_no")
+
+    def publish(volumes: DataFrame) -> DataFrame:
+        move = partial(_publish_volumes, folder, edition)
+        return pin(map_records(deal_out(volumes), move, "location string", ["run_id", "volumes"]))
+
     with scratch_folder(folder) as staging:
         pack = partial(_pack_volumes, staging, edition)
-        drafts = pin(map_records(ordered.select(*_VOLUME, "file_name", "content"), pack, "draft string", _VOLUME))
+        drafts = map_records(ordered.select(*_VOLUME, "file_name", "content"), pack, "draft string", _VOLUME)
+        drafts, found = pin_measuring(drafts, further_volumes=F.expr("count_if(volume > 0 OR part > 0)"))
+        drafts = drafts.join(archives, "run_id")
+        if not found["further_volumes"]:
+            return publish(drafts.selectExpr("*", "1 AS volume_no", "1L AS volumes"))
         of_archive = Window.partitionBy("run_id")
-        volumes = drafts.join(archives, "run_id").select(
-            "run_id",
-            "archive_name",
-            "draft",
-            F.row_number().over(of_archive.orderBy("volume", "part")).alias("volume_no"),
-            F.count("*").over(of_archive).alias("volumes"),
-        )
-
-        def publish(chosen: DataFrame) -> DataFrame:
-            move = partial(_publish_volumes, folder, edition)
-            return pin(map_records(deal_out(chosen), move, "location string", ["run_id", "volumes"]))
-
-        if not drafts.where("volume > 0 OR part > 0").isEmpty():
-            publish(volumes.where("volume_no > 1"))
+        volume_no = F.row_number().over(of_archive.orderBy("volume", "part"))
+        volumes = drafts.withColumns({"volume_no": volume_no, "volumes": F.count("*").over(of_archive)})
+        publish(volumes.where("volume_no > 1"))
         return publish(volumes.where("volume_no = 1"))
 
 
-def volume_folder(archive: str, edition: str) -> str:
-    """Where the further volumes of an archive lie; `edition` is the ZIP comment of its first volume."""
-    return f"{posixpath.splitext(archive)[0]}.{edition}"
+def write_whole_archives(members: DataFrame, locations: dict[int, str], edition: str) -> None:
+    """Write the `members` of each `run_id` as one ZIP file of any size, and publish it as soon as it is complete.
+
+    The members are rendered by many tasks; the one task of an archive only copies their bytes.
+    """
 
+    def pack(batches: Batches) -> Iterator[Record]:
+        chunks = byte_runs(batches, ["run_id", "file_name"], ["content"])
+        for run_id, own in itertools.groupby(chunks, itemgetter("run_id")):
+            filesystem.publish(_write_draft(staging, edition, own), locations[run_id])
+            yield {"run_id": run_id}
+
+    task = F.array_position(F.lit(list(locations)), F.col("run_id")).cast("int") - 1
+    ordered = members.repartitionById(len(locations), task).sortWithinPartitions("member_no", "part", "chunk_no")
+    with scratch_folder(posixpath.dirname(min(locations.values()))) as staging:
+        pin(map_records(ordered.select("run_id", "file_name", "content"), pack, "run_id long"))
 
-def _pack_volumes(staging: str, edition: str, batches: Batches) -> Iterator[Record]:
-    runs = byte_runs(batches, [*_VOLUME, "file_name"], ["content"])
-    for key, volume_runs in itertools.groupby(runs, itemgetter(*_VOLUME)):
-        # Every attempt of a task writes its own draft; only the one that Spark accepts is published.
-        draft = f"{staging}/{uuid.uuid4().hex}.tmp"
-        with filesystem.create_file(draft) as target, zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as volume:
-            volume.comment = edition.encode()
-            for name, member_runs in itertools.groupby(volume_runs, itemgetter("file_name")):
-                _add_member(volume, name, map(itemgetter("content"), member_runs))
-        yield {**dict(zip(_VOLUME, key, strict=True)), "draft": draft}
 
+def new_edition() -> str:
+    return uuid.uuid4().hex[:16]
 
-def _add_member(volume: zipfile.ZipFile, name: str, chunks: Iterable[bytes]) -> None:
-    # A workbook is compressed already, so deflate only has to frame it.
-    volume.compresslevel = 0 if name.endswith(".xlsx") else 1
-    with volume.open(name, "w") as member:
-        for chunk in chunks:
-            member.write(chunk)
+
+def edition_of(archive: str) -> str | None:
+    """The edition of the archive at a location; None if there is no whole archive of ours."""
+    if not filesystem.is_file(archive):
+        return None
+    with filesystem.open_file(archive) as source:
+        # A ZIP ends in a record of 22 bytes and then its comment.
+        ending = source.read_at(38, max(source.size() - 38, 0))
+    return ending[22:].decode() if ending.startswith(b"PK\x05\x06") and _EDITION.fullmatch(ending[22:]) else None
+
+
+def volume_folder(archive: str, edition: str, hidden: bool = False) -> str:
+    """Where the further volumes of an edition lie while it is current, or `hidden` before and after."""
+    folder, stem = posixpath.split(posixpath.splitext(archive)[0])
+    return f"{folder}/{'.' if hidden else ''}{stem}.{edition}"
+
+
+def _pack_volumes(staging: str, edition: str, batches: Batches) -> Iterator[Record]:
+    chunks = byte_runs(batches, [*_VOLUME, "file_name"], ["content"])
+    for key, own in itertools.groupby(chunks, itemgetter(*_VOLUME)):
+        yield {**dict(zip(_VOLUME, key, strict=True)), "draft": _write_draft(staging, edition, own)}
+
+
+def _write_draft(staging: str, edition: str, chunks: Iterable[Record]) -> str:
+    """Every attempt of a task writes a draft of its own, so a retry cannot damage one that is published."""
+    draft = f"{staging}/{uuid.uuid4().hex}.tmp"
+    with filesystem.create_file(draft) as target, zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as volume:
+        volume.comment = edition.encode()
+        for name, own in itertools.groupby(chunks, itemgetter("file_name")):
+            # A workbook is compressed already, so deflate only has to frame it. A notice can be of any length.
+            is_workbook = name.endswith(".xlsx")
+            volume.compresslevel = 0 if is_workbook else 1
+            with volume.open(name, "w", force_zip64=not is_workbook) as member:
+                for chunk in own:
+                    member.write(chunk["content"])
+    return draft
 
 
 def _publish_volumes(folder: str, edition: str, batches: Batches) -> Iterator[Record]:
     for volume in records(batches):
-        location = f"{folder}/{volume['archive_name']}"
+        archive = f"{folder}/{volume['archive_name']}"
+        waiting = volume_folder(archive, edition, hidden=True)
         if volume["volume_no"] > 1:
-            stem = posixpath.splitext(posixpath.basename(location))[0]
-            location = f"{volume_folder(location, edition)}/{stem}.{volume['volume_no']:08d}.zip"
-        filesystem.publish(volume["draft"], location)
-        yield {**volume, "location": location}
+            stem = posixpath.splitext(posixpath.basename(archive))[0]
+            filesystem.publish(volume["draft"], f"{waiting}/{stem}.{volume['volume_no']:08d}.zip")
+        else:
+            if (replaced := edition_of(archive)) not in (None, edition):
+                filesystem.rename_folder(volume_folder(archive, replaced), volume_folder(archive, replaced, True))
+            filesystem.publish(volume["draft"], archive)
+            filesystem.rename_folder(waiting, volume_folder(archive, edition))
+        yield {**volume, "location": archive}

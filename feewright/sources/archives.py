@@ -1,78 +1,134 @@
-"""Read published payment archives back, to check what they hold against the ledger."""
+"""Read published payment archives back, to check what they hold against the ledger.
+
+The functions take `archives` as rows of `run_id` and `location`, which is how a payment run returns them.
+"""
 
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from decimal import Decimal
-from urllib.parse import unquote_to_bytes
+from functools import partial
+from typing import IO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feewright.conventions import NOTICE_FILE
+from feewright.conventions import NOTICE_CLOSING, NOTICE_FILE, NOTICE_LINE, NOTICE_OPENING
 from feewright.functions.text import document_name, statement_payee
 from feewright.operators.ordering import slicing
-from feewright.sinks.archives import volume_folder
+from feewright.sinks.archives import edition_of, volume_folder
 from feewright.sources.statements import FACTS, facts_of_all_parts, workbook_facts
 from feewright.storage import filesystem
-from feewright.storage.workspace import pin
+from feewright.storage.workspace import pin_measuring
 from feewright.tasks import Batches, Record, deal_out, map_records, records
 
-# A volume is read by one task for each share of this size.
-_SHARE_BYTES = 2 << 20
-_MAX_SHARES = 8
+# A volume is read by several tasks: one for each small share up to a few, and then one for each large share.
+_SMALL_SHARE, _FEW_SHARES, _LARGE_SHARE = 2 << 20, 8, 128 << 20
 _SHARE = "volume_no long, location string, share int, shares int"
-_STATED_AMOUNT = re.compile(rb"R\$(-?\d{1,26}\.\d\d)$", re.MULTILINE)
+_FILE = f"place long, location string, file_name string, offset long, fault string, noticed string, {FACTS}"
+_BEFORE_NAME, _BEFORE_AMOUNT, _ = NOTICE_LINE.encode().split(b"%s")
+_STATED_AMOUNT = re.compile(re.escape(_BEFORE_AMOUNT) + rb"(-?\d{1,26}\.\d\d)\n\Z")
+_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ValueError, ArithmeticError, NotImplementedError)
+
+
+class ArchiveError(ValueError):
+    """A published archive lacks a volume or holds something unreadable."""
 
 
 def read_members(archives: DataFrame) -> DataFrame:
-    """One row per document in the `archives` (`run_id`, `location`), with its `member_no` from 1.
+    """One row per document in the `archives`, with its `member_no` from 1.
 
     A statement has its `payee` and the `statements.FACTS`. A notice has only `amount_due`, the sum of what
     it states. The parts of a document count as one member.
     """
-    shares = map_records(archives.select("run_id", "location"), _list_shares, _SHARE, keep=["run_id"])
-    files = map_records(deal_out(shares), _inspect_shares, f"place long, file_name string, {FACTS}", keep=["run_id"])
-    by_document = files.groupBy("run_id", document_name(F.col("file_name")).alias("file_name"))
-    documents = pin(by_document.agg(F.min("place").alias("place"), *facts_of_all_parts()))
-    numbered = slicing(documents, ["run_id"], ["place"]).number(documents, "member_no")
+    by_document = inspect_files(archives).groupBy("run_id", document_name(F.col("file_name")).alias("file_name"))
+    fault = F.expr("min(fault || ' in ' || location) AS fault")
+    documents = by_document.agg(F.min("place").alias("place"), fault, *facts_of_all_parts())
+    documents, found = pin_measuring(documents, size=F.count("*"), fault=F.min("fault"))
+    if found["fault"]:
+        raise ArchiveError(found["fault"])
+    numbered = slicing(documents, ["run_id"], ["place"], size=found["size"]).number(documents, "member_no")
     payee = F.when(F.col("file_name") != NOTICE_FILE, statement_payee(F.col("file_name"))).alias("payee")
     facts = ["first_row_id", "detail_rows", "line_count", "amount_due"]
     return numbered.select("run_id", "member_no", "file_name", payee, *facts)
 
 
+def inspect_files(archives: DataFrame, notice_lines: bool = False) -> DataFrame:
+    """One row per file in the `archives`: its volume's `location`, its `offset` there, and the `statements.FACTS`.
+
+    With `notice_lines`, a notice also gives a row for each payee that is `noticed`, with the `amount_due` stated.
+    Damage stops nothing: it gives a row whose `fault` is missing_volume, unreadable_volume, unreadable_statement or
+    unreadable_notice.
+    """
+    shares = map_records(archives.select("run_id", "location"), _list_shares, _SHARE, keep=["run_id"])
+    return map_records(deal_out(shares), partial(_inspect_shares, notice_lines), _FILE, keep=["run_id"])
+
+
 def archive_volumes(archive: str) -> list[tuple[str, int]]:
-    """The location and the size of each volume of the archive at a location, in order."""
-    with filesystem.open_file(archive) as source:
-        size, edition = source.size(), zipfile.ZipFile(source).comment.decode()
-    folder = volume_folder(archive, edition)
-    further = [(posixpath.join(folder, entry.base_name), entry.size) for entry in filesystem.list_folder(folder)]
-    return [(archive, size), *further]
+    """The location and the size of each volume of the archive at a location, in order.
+
+    One that is missing has size 0. If the last ones are missing, that shows only in the lack of a notice.
+    """
+    volumes = [(archive, filesystem.size_of(archive))]
+    if edition := edition_of(archive):
+        folder = volume_folder(archive, edition, hidden=not filesystem.exists(volume_folder(archive, edition)))
+        stem = posixpath.splitext(posixpath.basename(archive))[0]
+        names = ((re.fullmatch(r".*\.(\d{8})\.zip", file.base_name), file) for file in filesystem.list_folder(folder))
+        sizes = {int(name[1]): file.size for name, file in names if name}
+        volumes += [(f"{folder}/{stem}.{n:08d}.zip", sizes.get(n, 0)) for n in range(2, max(sizes, default=1) + 1)]
+    return volumes
 
 
 def _list_shares(batches: Batches) -> Iterator[Record]:
     for archive in records(batches):
         for volume_no, (location, size) in enumerate(archive_volumes(archive["location"])):
-            shares = min(size // _SHARE_BYTES + 1, _MAX_SHARES)
+            shares = max(min(size // _SMALL_SHARE + 1, _FEW_SHARES), size // _LARGE_SHARE)
             for share in range(shares):
                 yield {**archive, "volume_no": volume_no, "location": location, "share": share, "shares": shares}
 
 
-def _inspect_shares(batches: Batches) -> Iterator[Record]:
+def _inspect_shares(notice_lines: bool, batches: Batches) -> Iterator[Record]:
     for job in records(batches):
-        with filesystem.open_file(job["location"]) as source, zipfile.ZipFile(source) as volume:
-            members = volume.infolist()
-            start, stop = (len(members) * share // job["shares"] for share in (job["share"], job["share"] + 1))
-            for place in range(start, stop):
-                name, content = members[place].filename, volume.read(members[place])
-                is_statement = name.endswith(".xlsx")
-                facts = workbook_facts(content) if is_statement else {"amount_due": _stated_total(content)}
-                yield {**job, "place": job["volume_no"] << 32 | place, "file_name": name, **facts}
-                # The notice prints each name, so what reads like an amount in a name is taken off its sum.
-                if quoted := _stated_total(unquote_to_bytes(name)):
-                    yield {**job, "file_name": NOTICE_FILE, "amount_due": -quoted}
-
-
-def _stated_total(text: bytes) -> Decimal:
-    return sum((Decimal(digits.decode()) for digits in _STATED_AMOUNT.findall(text)), Decimal("0.00"))
+        try:
+            with filesystem.open_file(job["location"]) as source, zipfile.ZipFile(source) as volume:
+                members = volume.infolist()
+                start, stop = (len(members) * share // job["shares"] for share in (job["share"], job["share"] + 1))
+                for place, member in enumerate(members[start:stop], job["volume_no"] << 32 | start):
+                    file = {**job, "place": place, "file_name": member.filename, "offset": member.header_offset}
+                    yield from (file | facts for facts in _inspect_member(volume, member, notice_lines))
+        except FileNotFoundError:
+            yield {**job, "fault": "missing_volume"}
+        except _DAMAGE:
+            yield {**job, "fault": "unreadable_volume"}
+
+
+def _inspect_member(volume: zipfile.ZipFile, member: zipfile.ZipInfo, notice_lines: bool) -> Iterator[Record]:
+    is_notice = member.filename == NOTICE_FILE
+    try:
+        if not is_notice:
+            yield workbook_facts(volume.read(member))
+            return
+        total = Decimal("0.00")
+        with volume.open(member) as notice:
+            for payee, amount in _stated_amounts(notice):
+                total += amount
+                if notice_lines:
+                    yield {"noticed": payee, "amount_due": amount}
+        yield {"amount_due": total}
+    except _DAMAGE:
+        yield {"fault": "unreadable_notice" if is_notice else "unreadable_statement"}
+
+
+def _stated_amounts(notice: IO[bytes]) -> Iterator[tuple[str, Decimal]]:
+    """Stream the payees and amounts of a notice. A name with line feeds in it runs over several lines."""
+    for _ in NOTICE_OPENING:
+        notice.readline()
+    pending = b""
+    for line in notice:
+        if stated := _STATED_AMOUNT.search(line):
+            yield (pending + line[: stated.start()]).removeprefix(_BEFORE_NAME).decode(), Decimal(stated[1].decode())
+        pending = b"" if stated else pending + line
+    if pending.decode() != "\n".join(NOTICE_CLOSING):
+        raise ValueError("the notice breaks off")

@@ -1,9 +1,13 @@
 """Read statement workbooks back, to check what was sent against the ledger.
 
-The functions take a list of files (`file_name`, `location`), as `sinks.files.write_files` returns it. They
-put together what continued on overflow sheets and in further parts.
+The functions take a list of files (`file_name`, `location`), as `sinks.files.write_files` returns it. With an
+`offset`, as from `archives.inspect_files`, a file is the ZIP member that starts there. They put together what
+continued on overflow sheets and in further parts.
 """
 
+import struct
+import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -27,6 +31,9 @@ from feewright.tasks import Batches, Record, deal_out, map_records, records
 
 FACTS = f"first_row_id long, detail_rows long, line_count long, amount_due {AMOUNT}"
 
+# Of a ZIP member's header: its method, its compressed size, and the lengths of its name and its extra field.
+_MEMBER_HEADER = struct.Struct("<8xH8xL4x2H")
+
 
 def read_summaries(files: DataFrame) -> DataFrame:
     """Every line of the summary sheets, with merged cells filled in, and the footer after the last."""
@@ -51,7 +58,7 @@ def read_facts(files: DataFrame) -> DataFrame:
 
     def inspect(batches: Batches) -> Iterator[Record]:
         for file in records(batches):
-            yield file | workbook_facts(filesystem.read_file(file["location"]))
+            yield file | workbook_facts(_content(file))
 
     workbooks = map_records(deal_out(files), inspect, FACTS, keep=["file_name"])
     payee = statement_payee(document_name(F.col("file_name"))).alias("payee")
@@ -96,12 +103,28 @@ def _read_sheets(files: DataFrame, sheet: int, columns: Sequence[str]) -> DataFr
 
 def _read_files(files: DataFrame, sheet: int, columns: Sequence[str]) -> DataFrame:
     def decode(batches: Batches) -> Iterator[pa.RecordBatch]:
-        contents = ((file["file_name"], filesystem.read_file(file["location"])) for file in records(batches))
+        contents = ((file["file_name"], _content(file)) for file in records(batches))
         return decode_sheets(contents, sheet)
 
     ship_package(files.sparkSession)
     schema = ", ".join(["file_name string", "sheet_row long", *(f"{letter} string" for letter in LETTERS)])
-    cells = deal_out(files.select("file_name", "location")).mapInArrow(decode, schema)
+    places = [name for name in ("file_name", "location", "offset") if name in files.columns]
+    cells = deal_out(files.select(places)).mapInArrow(decode, schema)
     return cells.selectExpr(
         "file_name", "sheet_row - 1 AS row_no", *(f"{letter} AS {name}" for letter, name in zip(LETTERS, columns))
     )
+
+
+def _content(file: Record) -> bytes:
+    """A member is read from its offset: `zipfile` would first read the whole directory of its volume."""
+    if "offset" not in file:
+        return filesystem.read_file(file["location"])
+    with filesystem.open_file(file["location"]) as volume:
+        method, size, *skipped = _MEMBER_HEADER.unpack(volume.read_at(_MEMBER_HEADER.size, file["offset"]))
+        volume.seek(file["offset"] + _MEMBER_HEADER.size + sum(skipped))
+        if method == zipfile.ZIP_STORED:
+            return volume.read(size)
+        inflater, pieces = zlib.decompressobj(-zlib.MAX_WBITS), []
+        while not inflater.eof and (block := volume.read(1 << 16)):
+            pieces.append(inflater.decompress(block))
+        return b"".join(pieces)

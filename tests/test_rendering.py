@@ -97,6 +97,12 @@ def test_what_exceeds_the_limits_continues_and_reads_back_whole(spark, awkward_d
         assert all(len(cell.encode("utf-16-le")) <= 2 * limits.cell_chars for cell in cells)
 
 
+@pytest.mark.parametrize(("fees", "workbooks"), [("11111", 1), ("11234", 1), ("12345", 2), ("111111", 2)])
+def test_a_statement_is_cut_only_if_a_sheet_is_really_full(spark, tmp_path, fees, workbooks):
+    rows = [visit(n, fee=fee) for n, fee in enumerate(fees)]
+    assert len(render(spark, tmp_path, rows, Limits(sheet_rows=6, sheet_text_bytes=400))) == workbooks
+
+
 def test_rows_are_numbered_and_merged_across_arrow_batches(spark, tmp_path):
     rows = [visit(n, site=f"s{n // 9}", study=f"e{n // 3}", fee=f"{n}.00") for n in range(40)]
     whole = render(spark, tmp_path / "whole", rows)
