@@ -10,11 +10,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from feewright.limits import Limits
+from feewright.operators.paging import LayoutError
 from feewright.plans import payment_run
+from feewright.plans.payment_book import OpenRunError, PaymentBook
+from feewright.plans.reconciliation import reconcile
 from feewright.queries import audits, estimates, payment_runs, registry, reports, statements, streams, upkeep, uploads
 from feewright.schema import SchemaError
 from feewright.session import build_session
-from feewright.sources.uploads import read_folder
+from feewright.sources.uploads import ID_INDEX, read_folder
 from feewright.storage.table import Table
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -30,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         result = args.run(build_session(), args)
-    except (payment_run.QuarantineError, SchemaError, FileNotFoundError) as refusal:
+    except (payment_run.QuarantineError, SchemaError, LayoutError, OpenRunError, FileNotFoundError) as refusal:
         print(f"feewright: {refusal}", file=sys.stderr)
         return 1
     if args.save:
@@ -74,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     payment_options(folder, "folder of ledger workbooks")
     folder.add_argument("--each", action="store_true", help="give every workbook an archive of its own")
     folder.add_argument("--day-first", action="store_true", help="read 03/04/2023 as 3 April")
+    folder.add_argument("--repair", action="store_true", help="also pay values such as 27.12.2022 and R$ 150,00")
     folder.add_argument("--date-format", action="append", default=[], metavar="PATTERN", help="such as dd.MM.yyyy")
     folder.add_argument("--null-value", action="append", default=[], metavar="TEXT", help="text that means blank")
 
@@ -82,6 +86,15 @@ def _parser() -> argparse.ArgumentParser:
     ledger.add_argument("--shards", type=int, help="write so many independent archives; run again to resume")
     ledger.add_argument("--at-most", type=int, help="with --shards: stop after so many archives")
 
+    month = command("pay-month", _pay_month)
+    payment_options(month, "ledger table in Parquet, whose new rows are added to the book")
+    month.add_argument("--edits", metavar="PATH", help="ledger edits in Parquet, to merge before the run")
+
+    check = command("reconcile", _reconcile)
+    check.add_argument("archive", help="a published archive")
+    check.add_argument("ledger", help="ledger table in Parquet")
+    check.add_argument("output", help="folder for the tables of differences and faults")
+
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="folder with the Parquet tables")
@@ -104,11 +117,13 @@ def _pay_folder(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     options = dataclasses.replace(
         _options(args),
         day_first=args.day_first,
+        repair=args.repair,
         date_formats=tuple(args.date_format),
         null_values=tuple(args.null_value),
     )
     if args.each:
-        return payment_run.pay_each_upload(read_folder(spark, args.input), args.output, args.run_date, options)
+        files = read_folder(spark, args.input, f"{args.output}/{ID_INDEX}")
+        return payment_run.pay_each_upload(files, args.output, args.run_date, options)
     return payment_run.pay_folder(spark, args.input, args.output, args.run_date, options)
 
 
@@ -120,6 +135,20 @@ def _pay_ledger(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return payment_run.pay_ledger(ledger, args.output, args.run_date, _options(args))
 
 
+def _pay_month(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Pay and close one run of the payment book in the output folder, which never pays a visit twice."""
+    book = PaymentBook(spark, args.output)
+    book.add_rows(spark.read.parquet(args.input))
+    if args.edits:
+        book.merge(spark.read.parquet(args.edits))
+    return book.run(args.run_date, _options(args))
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare a published archive with the ledger as it is now."""
+    return reconcile(args.archive, spark.read.parquet(args.ledger), args.output)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query."""
     return all_queries()[args.name](spark, args.data_dir)

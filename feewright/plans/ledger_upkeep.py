@@ -6,9 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feewright.conventions import YES
 from feewright.functions.dates import month_text
-from feewright.functions.flags import is_billed, is_complete, is_confirmed
+from feewright.functions.flags import is_complete, is_confirmed
 from feewright.functions.money import amount, times
 from feewright.limits import Limits
 from feewright.operators.edits import (
@@ -19,6 +18,7 @@ from feewright.operators.edits import (
     history,
     latest_edits,
     newer_edits,
+    unedited,
 )
 from feewright.operators.ledger import payable_visits
 from feewright.operators.statements import is_on_a_line, statement_lines
@@ -41,8 +41,7 @@ class EditedLedger:
 
     def start(self, ledger: DataFrame) -> None:
         """Store the copy, unless it is there already."""
-        unedited = ["CAST(NULL AS long) AS edit_id", "CAST(NULL AS timestamp_ntz) AS edited_at", "'' AS edit_kind"]
-        self.table.replace(ledger.selectExpr(*LEDGER_COLUMNS, *unedited), tag="start")
+        self.table.replace(unedited(ledger), tag="start")
 
     def merge(self, edits: DataFrame) -> None:
         self.table.write(newer_edits(edits, self.table.read()))
@@ -52,32 +51,6 @@ class EditedLedger:
         return rows.selectExpr(*LEDGER_COLUMNS, "edit_id AS last_edit_id")
 
 
-class PaymentBook:
-    """A stored copy of the `ledger` on which runs are closed, and the `payments` that they made."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.ledger = Table(spark, f"{folder}/ledger", key=["row_id"])
-        self.payments = Table(spark, f"{folder}/payments")
-
-    def start(self, ledger: DataFrame) -> None:
-        """Store the copy, unless it is there already."""
-        self.ledger.replace(ledger.selectExpr("*", "CAST(NULL AS date) AS sent_on"), tag="start")
-
-    def close_run(self, run_date: dt.date) -> None:
-        """Mark the billed visits as sent, so that no later run pays them, and record the amount per payee."""
-        tag = f"run-{run_date.isoformat()}"
-        marks = {
-            "sent": F.when(is_billed(), YES).otherwise(F.col("sent")),
-            "sent_on": F.when(is_billed(), run_date).otherwise(F.col("sent_on")),
-        }
-        # A run touches so many rows that one pass without a shuffle beats an upsert.
-        self.ledger.replace(self.ledger.read().withColumns(marks), tag)
-        # The payments follow from the stored marks, so the two agree even after a stop between them.
-        marked = self.ledger.read().where(F.col("sent_on") == run_date)
-        paid = marked.groupBy(F.col("sent_on").alias("run_date"), "payee")
-        self.payments.write(paid.agg(F.count("*").alias("visit_count"), amount().alias("amount")), tag=tag)
-
-
 class StoredLines:
     """Statement lines that follow the ledger's edits without being rebuilt as a whole."""
 
@@ -154,7 +127,7 @@ class MonthlyRuns:
     """The statement lines of past monthly runs. A visit is paid on the first of the month after its entry."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.lines = Table(spark, path, key=["run_date"], partition_by=["run_date"])
+        self.lines = Table(spark, path, key=["run_date"], partition=F.unix_date("run_date"))
 
     def backfill(self, ledger: DataFrame) -> None:
         """Write the runs that are not stored yet."""

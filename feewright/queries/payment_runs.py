@@ -1,23 +1,50 @@
 """Whole payment runs. Each query publishes its archives and reports what it reads back from them."""
 
 import datetime as dt
+import functools
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feewright.conventions import ARCHIVE_FILE, NOTICE_FILE
 from feewright.functions.money import amount
-from feewright.limits import Limits
-from feewright.plans.payment_run import RunOptions, pay_each_upload, pay_folder, pay_in_shards, pay_ledger
+from feewright.functions.text import document_name, statement_payee
+from feewright.operators.edits import apply_edits, latest_edits
+from feewright.plans.payment_book import PaymentBook
+from feewright.plans.payment_run import (
+    RunOptions,
+    pay_each_upload,
+    pay_folder,
+    pay_in_shards,
+    pay_ledger,
+    pay_raw_visits,
+    repair_log,
+)
+from feewright.plans.reconciliation import reconcile
 from feewright.queries import RUN_DATE
-from feewright.queries.sql_terms import AMOUNT_DUE, FILE_NAME, LINE_COUNT, PAYABLE, money
-from feewright.sources.archives import read_members
-from feewright.sources.tables import read_uploads, table_path
+from feewright.queries.sql_terms import (
+    AMOUNT_DUE,
+    EDITED_LEDGER,
+    FILE_NAME,
+    IS_COMPLETE,
+    IS_PAYABLE,
+    LINE,
+    LINE_COUNT,
+    MONTH,
+    PAYABLE,
+    SHEET,
+    money,
+)
+from feewright.schema import AMOUNT
+from feewright.sources.archives import inspect_files, read_members
+from feewright.sources.statements import read_details
+from feewright.sources.tables import read_edits, read_ledger, read_raw_visits, read_uploads, table_path
 from feewright.sources.uploads import export_folder
-from feewright.storage.workspace import new_folder
+from feewright.storage.workspace import lookup_table, new_folder, spool
 
 SHARDS = 16
-# The shards already spread the work, so each stays one file until it is this large.
-SHARD_OPTIONS = RunOptions(limits=Limits(volume_bytes=2 << 30))
+CYCLE_DATES = (RUN_DATE, dt.date(2023, 6, 1), dt.date(2023, 7, 1))
 
 
 def payment_run(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
@@ -62,12 +89,85 @@ def payment_run_per_upload(spark: SparkSession, data_dir: str, run_date: dt.date
 def payment_run_sharded(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Pay the ledger as 16 archives, stopping half-way and resuming, and list every statement in them."""
     ledger, output = _ledger_as_stored(spark, data_dir), new_folder(spark, "run")
-    pay_in_shards(ledger, output, run_date, SHARDS, at_most=SHARDS // 2, options=SHARD_OPTIONS)
-    manifest = pay_in_shards(ledger, output, run_date, SHARDS, options=SHARD_OPTIONS)
+    pay_in_shards(ledger, output, run_date, SHARDS, at_most=SHARDS // 2)
+    manifest = pay_in_shards(ledger, output, run_date, SHARDS)
     statements = read_members(manifest).where("payee IS NOT NULL")
     return statements.selectExpr("payee", "int(run_id) AS bundle_id", "first_row_id", "detail_rows", "amount_due")
 
 
+def repaired_payment_run(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Pay typed-in rows, repairing free-form dates and fees, and list the visits in the archive."""
+    output = new_folder(spark, "run")
+    archive = pay_raw_visits(read_raw_visits(spark, data_dir), output, run_date, RunOptions(repair=True))
+    files = spool(inspect_files(archive).where(F.col("file_name") != NOTICE_FILE))
+    payee = statement_payee(document_name(F.col("file_name"))).alias("payee")
+    footers = lookup_table(files.groupBy(payee).agg(amount("amount_due").alias("amount_due")))
+    repairs = repair_log(spark, output).read().select("row_id", "repaired")
+    visits = read_details(files).join(repairs, "row_id", "left").join(footers, "payee").fillna("none", ["repaired"])
+    return visits.select("row_id", "payee", "service_month", "fee", "repaired", "amount_due")
+
+
+MONTHLY_PAYMENT_CYCLE_SQL = f"""
+WITH states AS (
+    SELECT *, unnest({[day.isoformat() for day in CYCLE_DATES]})::DATE AS run_date
+    FROM (SELECT row_id, {SHEET} FROM visit_ledger UNION ALL BY NAME SELECT * FROM ledger_edits)),
+ledgers AS (
+    SELECT * FROM states WHERE edited_at IS NULL OR edited_at < run_date
+    QUALIFY row_number() OVER (PARTITION BY run_date, row_id ORDER BY edited_at DESC NULLS LAST, edit_id DESC) = 1),
+taken AS (
+    SELECT * FROM ledgers WHERE edit_kind IS DISTINCT FROM 'delete' AND {IS_PAYABLE} AND payee IS NOT NULL
+    QUALIFY run_date <= coalesce(min(run_date) FILTER (WHERE {IS_COMPLETE}) OVER (PARTITION BY row_id), run_date)),
+statements AS (
+    SELECT run_date, payee, row_number() OVER (PARTITION BY run_date ORDER BY min(row_id)) AS member_no,
+           count(*) AS detail_rows, {AMOUNT_DUE} AS amount_due, count(*) FILTER (WHERE {IS_COMPLETE}) AS paid_rows
+    FROM taken GROUP BY run_date, payee)
+SELECT *, (sum(amount_due) OVER (PARTITION BY payee ORDER BY run_date))::DECIMAL(28,2) AS paid_to_date
+FROM statements"""
+
+
+def monthly_payment_cycle(spark: SparkSession, data_dir: str, run_dates: Sequence[dt.date] = CYCLE_DATES) -> DataFrame:
+    """Take in the edits, pay and close, month after month, and list each run's statements beside its records."""
+    book, edits, archives = PaymentBook(spark, new_folder(spark, "book")), read_edits(spark, data_dir), []
+    book.add_rows(read_ledger(spark, data_dir))
+    for run_date in run_dates:
+        book.merge(edits.where(F.col("edited_at").cast("date") < run_date))
+        archives.append(book.run(run_date).withColumn("run_id", F.unix_date(F.lit(run_date))))
+    statements = read_members(functools.reduce(DataFrame.union, archives)).where("payee IS NOT NULL")
+    statements = statements.withColumn("run_date", F.date_from_unix_date("run_id"))
+    recorded = statements.join(book.payments.read(), ["run_date", "payee"], "left").fillna(0, ["visit_count", "amount"])
+    paid_to_date = F.sum("amount").over(Window.partitionBy("payee").orderBy("run_date")).cast(AMOUNT)
+    from_archive = ["run_date", "payee", "member_no", "detail_rows", "amount_due"]
+    return recorded.select(*from_archive, F.col("visit_count").alias("paid_rows"), paid_to_date.alias("paid_to_date"))
+
+
+ARCHIVE_RECONCILIATION_SQL = f"""
+WITH visits AS (
+    SELECT *, {MONTH} AS service_month, ({LINE}, participant_id, visit_label) AS shown,
+           IF({IS_COMPLETE}, fee, 0) AS paid
+    FROM (SELECT *, false AS is_new FROM visit_ledger UNION ALL BY NAME SELECT *, true AS is_new FROM {EDITED_LEDGER})
+    WHERE {IS_PAYABLE} AND payee IS NOT NULL),
+payees AS (
+    SELECT payee, sum(o.paid)::DECIMAL(28,2) AS footer_amount, {money("n.paid")} AS ledger_amount, count(n.paid) AS due,
+           count(*) - count(o.paid) AS rows_added, count(*) - count(n.paid) AS rows_removed,
+           count(o.paid + n.paid) FILTER (WHERE o.shown IS DISTINCT FROM n.shown) AS rows_changed
+    FROM (FROM visits WHERE NOT is_new) o FULL JOIN (FROM visits WHERE is_new) n USING (payee, row_id) GROUP BY payee)
+SELECT payee,
+       CASE WHEN footer_amount IS NULL THEN 'missing' WHEN due = 0 THEN 'not_due'
+            WHEN footer_amount != ledger_amount THEN 'amount_differs'
+            WHEN rows_added + rows_removed + rows_changed > 0 THEN 'detail_differs' ELSE 'agrees' END AS status,
+       footer_amount, footer_amount AS notice_amount, ledger_amount,
+       (ledger_amount - coalesce(footer_amount, 0))::DECIMAL(28,2) AS difference, rows_added, rows_removed, rows_changed
+FROM payees"""
+
+
+def archive_reconciliation(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Publish the ledger's archive, and compare it payee by payee with the ledger after its edits."""
+    ledger, output = read_ledger(spark, data_dir), new_folder(spark, "run")
+    pay_ledger(ledger, output, run_date)
+    edited = apply_edits(ledger, lookup_table(latest_edits(read_edits(spark, data_dir))))
+    return reconcile(f"{output}/{ARCHIVE_FILE}", edited, new_folder(spark, "reconciliation"))
+
+
 def _ledger_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger with the schema of its files, so that the run's check of the columns has something to find."""
     return spark.read.parquet(table_path(data_dir, "visit_ledger"))

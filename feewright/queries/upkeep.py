@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feewright.operators.edits import sent_adjustments
 from feewright.plans import ledger_upkeep
+from feewright.plans.payment_book import PaymentBook
 from feewright.queries import RUN_DATE
 from feewright.queries.sql_terms import (
     AMOUNT_DUE,
@@ -45,10 +46,11 @@ FROM (SELECT *, {IS_PAYABLE} AND {IS_COMPLETE} AS billed FROM visit_ledger)"""
 
 def mark_visits_sent(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Close a run on a stored copy of the ledger, so that the next run does not pay its visits again."""
-    book = ledger_upkeep.PaymentBook(spark, new_folder(spark, "payments"))
-    book.start(read_ledger(spark, data_dir))
+    book = PaymentBook(spark, new_folder(spark, "payments"))
+    book.add_rows(read_ledger(spark, data_dir))
+    book.open_run(run_date)
     book.close_run(run_date)
-    return book.ledger.read().select("row_id", "payee", "fee", "sent", "confirmed", "sent_on")
+    return book.read().select("row_id", "payee", "fee", "sent", "confirmed", "sent_on")
 
 
 STATEMENT_REFRESH_SQL = f"""

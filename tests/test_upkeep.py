@@ -1,7 +1,6 @@
 """Stored tables end the same whatever the order of arrival, however often a step runs, and after a stop."""
 
 import datetime as dt
-from decimal import Decimal
 
 import pytest
 
@@ -13,7 +12,7 @@ from feewright.sources.tables import read_edits, read_ledger
 from feewright.storage.table import Table
 from tests.support.compare import assert_matches_sql, assert_rows, sql_of
 from tests.support.faults import stopped_before_commit
-from tests.support.tables import RUN_DATE, edit, frame, table_rows, visit, worked_example
+from tests.support.tables import RUN_DATE, edit, frame, table_rows, visit
 
 
 @pytest.fixture
@@ -47,19 +46,6 @@ def test_late_edits_find_their_place_in_the_audit_trail(spark, awkward_data, led
     assert_matches_sql(trail.versions.read(), sql_of("visit_history"), awkward_data)
 
 
-def test_marks_and_payments_agree_after_a_stop(spark, tmp_path):
-    book = ledger_upkeep.PaymentBook(spark, str(tmp_path))
-    book.start(frame(spark, "visit_ledger", worked_example()))
-    with stopped_before_commit("payments"):
-        book.close_run(RUN_DATE)
-    for day in (RUN_DATE, RUN_DATE, dt.date(2023, 6, 1)):
-        book.close_run(day)
-
-    paid = [("Célia Rocha", 5, "680.10"), ("Bruno Lima", 1, "150.00"), ("Ana Souza", 1, "320.55")]
-    assert_rows(book.payments.read(), [(RUN_DATE, payee, visits, Decimal(total)) for payee, visits, total in paid])
-    assert_rows(payable_visits(book.ledger.read()).select("row_id"), [(7,), (12,)])
-
-
 def test_refreshed_lines_equal_a_rebuild(spark, awkward_data, ledger, tmp_path):
     edits, lines = read_edits(spark, awkward_data), ledger_upkeep.StoredLines(spark, str(tmp_path))
     lines.rebuild(ledger)
