@@ -59,10 +59,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group: that with the smallest id, or one of them if the id is repeated."""
     groups = _groups(docs, shingle_words, max_distance, id_column, text_column)
-    firsts = groups.where(F.col("row") == F.col("first")).select("row.id", "row.text_hash")
+    is_first = (F.col("row") == F.col("first")).alias("is_first")
+    surplus = groups.where("size > 1").groupBy("row.id", "row.text_hash", is_first).count()
+    surplus = lookup_table(surplus.where("NOT is_first OR count > 1"))
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("key"), F.xxhash64(text_column).alias("hash"))
-    kept = join_on_equal(rows, firsts, {"id": rows["key"], "text_hash": rows["hash"]}, "semi")
-    return kept.dropDuplicates(["key", "hash"]).select("row.*")
+    same_row = {"id": rows["key"], "text_hash": rows["hash"]}
+    kept = join_on_equal(rows, surplus, same_row, "anti")
+    # Nothing tells a first row from its exact repeats, so they all went, and one comes back.
+    if not (repeated := surplus.where("is_first")).isEmpty():
+        kept = kept.union(join_on_equal(rows, repeated, same_row, "semi").dropDuplicates(["key", "hash"]))
+    return kept.select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -110,7 +116,7 @@ def fingerprint_links(
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str) -> DataFrame:
-    """Each `row` (id, text_hash) with its `fingerprint` and the `first` row of its group."""
+    """Each `row` (id, text_hash) with its `fingerprint`, the `first` row of its group, and its `size` if above 1."""
     prints_of = text_function(
         docs.sparkSession, lambda texts: [fingerprint(text, shingle_words) for text in utf8(texts)], "long"
     )
