@@ -1,7 +1,7 @@
 """Cut a web page, however sloppy its markup, into blocks of text, each under its root-to-leaf tag path."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -38,9 +38,11 @@ _FURNITURE_WORDS = frozenset(
     search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
     """.split()
 )
+_STORY_WORDS = frozenset("article entry post story".split())
 # Classes such as `has-sidebar` and `tag-cookies` describe the content's surroundings or subject.
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -73,6 +75,10 @@ class Page(NamedTuple):
 
 
 class LenientParser(HTMLParser):
+    def feed(self, data: str) -> None:
+        """Eight digits are beyond Unicode already, and the base class fails on a reference with thousands."""
+        super().feed(_LONG_REFERENCE.sub(r"&#\1", data))
+
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Read `<![...>` as a comment, as browsers do; the base class fails on forms that it does not know."""
         return self.parse_bogus_comment(start, report)
@@ -90,6 +96,7 @@ class _Element(NamedTuple):
     path: TagPath
     is_shown: bool
     in_article: bool
+    in_story: bool
     block_depth: int
 
 
@@ -99,8 +106,8 @@ class _BlockReader(LenientParser):
         self.title: list[str] = []
         self.blocks: list[Block] = []
         self.paths = [TagPath(None, "")]
-        self._open = [_Element("", self.paths[0], True, False, 0)]
-        self._open_tags: Counter[str] = Counter()
+        self._open = [_Element("", self.paths[0], is_shown=True, in_article=False, in_story=False, block_depth=0)]
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars = 0
 
@@ -114,35 +121,36 @@ class _BlockReader(LenientParser):
         if tag in _BLOCK_TAGS:
             self._close_implied(tag)
         values, outer = dict(attributes), self._open[-1]
-        words = _name_words(values) if values and tag not in ("html", "body") else frozenset()
+        words = _name_words(tag, values)
         is_shown = outer.is_shown and tag not in _UNSHOWN_TAGS and not (values and _is_hidden(values))
         if tag in _BLOCK_TAGS and (outer.is_shown or outer.tag in _BLOCK_TAGS):
             self._end_block()
             path = self._step(outer, tag, words, values.get("class"))
-            element = _Element(tag, path, is_shown, outer.in_article or path.is_article, len(self._open))
+            in_story = outer.in_story or tag in ("article", "main") or not words.isdisjoint(_STORY_WORDS)
+            element = _Element(tag, path, is_shown, outer.in_article or tag == "article", in_story, len(self._open))
         else:
             stands_alone = outer.path.tag not in TEXT_TAGS
             element = outer._replace(tag=tag, is_shown=is_shown and not (stands_alone and words & _FURNITURE_WORDS))
+        self._depths[tag].append(len(self._open))
         self._open.append(element)
-        self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if not self._open_tags[tag]:
+        if not self._depths[tag]:
             return
-        depth = next(depth for depth in reversed(range(len(self._open))) if self._open[depth].tag == tag)
+        depth = self._depths[tag][-1]
         if tag in _BLOCK_TAGS or depth > self._open[-1].block_depth or not self._open[depth].is_shown:
             self._close_from(depth)
         else:
             # A formatting element that ends inside a later block leaves that block open.
             self._open[depth] = self._open[depth]._replace(tag="")
-            self._open_tags[tag] -= 1
+            self._depths[tag].pop()
 
     def handle_data(self, data: str) -> None:
-        if self._open[-1].tag == "title" and not self._open_tags["svg"]:
+        if self._open[-1].tag == "title" and not self._depths["svg"]:
             self.title.append(data)
         elif self._open[-1].is_shown:
             self._pieces.append(data)
-            self._link_chars += len(" ".join(data.split())) if self._open_tags["a"] else 0
+            self._link_chars += len(" ".join(data.split())) if self._depths["a"] else 0
 
     def close(self) -> None:
         # The base class would pass on, as text, a tag or comment in which the page breaks off.
@@ -152,10 +160,11 @@ class _BlockReader(LenientParser):
 
     def _step(self, outer: _Element, tag: str, words: frozenset[str], classes: str | None) -> TagPath:
         is_article = tag == "article" or words >= {"article", "body"}
-        is_header = tag == "header" or "header" in words and words.isdisjoint(("article", "entry", "post", "story"))
-        named = not words.isdisjoint(_FURNITURE_WORDS) and tag not in HEADINGS
-        # Inside an article, a header is the article's own, and a further article is a comment on it.
-        is_furniture = tag in _FURNITURE_TAGS or named or (tag == "article" if outer.in_article else is_header)
+        named = not words.isdisjoint(_FURNITURE_WORDS) and tag != "h1"
+        # A header inside the story is the story's own. An article inside an article is a comment on it.
+        heads_page = (tag == "header" or "header" in words) and not outer.in_story and words.isdisjoint(_STORY_WORDS)
+        is_comment = tag == "article" and outer.in_article
+        is_furniture = tag in _FURNITURE_TAGS or named or is_comment or heads_page and tag not in HEADINGS
         # Only their position tells articles apart, and the nameless boxes of a layout.
         parent = outer.path
         is_box = tag in ("div", "td") and not words and (tag == "td" or not parent.has_text_children)
@@ -180,7 +189,7 @@ class _BlockReader(LenientParser):
         if depth <= self._open[-1].block_depth:
             self._end_block()
         while len(self._open) > depth:
-            self._open_tags[self._open.pop().tag] -= 1
+            del self._depths[self._open.pop().tag][-1:]
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -188,8 +197,12 @@ class _BlockReader(LenientParser):
         self._pieces, self._link_chars = [], 0
 
 
-def _name_words(values: dict[str, str | None]) -> frozenset[str]:
-    names = " ".join(values.get(attribute) or "" for attribute in ("class", "id", "role", "itemprop"))
+def _name_words(tag: str, values: dict[str, str | None]) -> frozenset[str]:
+    """The words that name an element. The root's describe the whole page, and a heading's id repeats its text."""
+    if not values or tag in ("html", "body"):
+        return frozenset()
+    attributes = ("class",) if tag in HEADINGS else ("class", "id", "role", "itemprop")
+    names = " ".join(values.get(attribute) or "" for attribute in attributes)
     return frozenset(word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", names)))
 
 

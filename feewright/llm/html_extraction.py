@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from feewright.llm.batches import text_function
 from feewright.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, Page, TagPath, read_page
 
-THRESHOLD = 0.5
+THRESHOLD = 0.4
 
 _PUNCTUATION = ".,;:!?。，"
 # The share of a score that crosses the edge of a region, in smoothing and on the way out from the headline.
@@ -52,13 +52,13 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
 
     furniture = _furniture(page, fused)
     headline = _headline(page, furniture)
-    weights, article = _weights(page, fused, furniture, headline)
-    scores = {path: weights[path] * score for path, score in fused.items()}
+    weights = _weights(page, fused, furniture, headline)
+    scores = {path: weights[path] * score for path, score in fused.items() if weights[path] * score}
     # Headings do not set the bar, or a long one would shut out a short text in the next region.
-    best = max((score for path, score in scores.items() if path.tag not in HEADINGS), default=0)
-    cut = threshold * (best or max(scores.values(), default=0))
+    best = max(scores, key=lambda path: (path.tag not in HEADINGS, scores[path]), default=None)
+    cut = threshold * scores.get(best, 0)
 
-    smoothed = _smoothed(page.paths, scores, article)
+    smoothed = _smoothed(page.paths, scores, _article_around(page, best))
     content = {path for path in nodes if weights[path] and smoothed[path] >= cut > 0}
     menus = {path for path in content if _is_mostly_links(nodes[path]) and path.tag not in HEADINGS}
     chosen = (
@@ -110,18 +110,16 @@ def _headline(page: Page, furniture: set[TagPath]) -> Block | None:
 
 def _weights(
     page: Page, fused: dict[TagPath, float], furniture: set[TagPath], headline: Block | None
-) -> tuple[dict[TagPath, float], set[TagPath]]:
-    """How far the markup lets each path count, and the paths inside the page's own `article` element.
+) -> dict[TagPath, float]:
+    """How far the markup lets each path count.
 
     The weight falls with each region that must be left, going from the headline. Furniture has none, and neither
     has what lies outside the `article` or `main` element of the headline.
     """
     start = headline.path if headline else _fullest_article(page, fused, furniture)
-    weights, weight, article = {}, 1.0, set()
+    weights, weight, article = {}, 1.0, _article_around(page, start)
     for path in _ancestry(start):
         weights[path] = weight
-        if path.is_article and weight:
-            article = _below(page.paths, {path})
         if headline and path.tag in ("article", "main"):
             weight = 0.0
         elif _is_region(path):
@@ -129,7 +127,11 @@ def _weights(
     for path in page.paths:
         inherited = 1.0 if path in article else weights.get(path, weights.get(path.parent, 1.0))
         weights[path] = 0.0 if path in furniture else inherited
-    return weights, article
+    return weights
+
+
+def _article_around(page: Page, path: TagPath | None) -> set[TagPath]:
+    return _below(page.paths, {step for step in _ancestry(path) if step.is_article})
 
 
 def _fullest_article(page: Page, fused: dict[TagPath, float], furniture: set[TagPath]) -> TagPath | None:
@@ -143,6 +145,8 @@ def _is_region(path: TagPath) -> bool:
     """Whether a path divides the page. One that recurs, or is nameless and holds only text, acts as a paragraph."""
     if path.tag in TEXT_TAGS:
         return path.tag == "td" and bool(path.children)
+    if path.tag == "section" and path.parent.has_text_children:
+        return False
     return path.elements == 1 and (path.tag != "div" or path.is_named or bool(path.children))
 
 

@@ -27,7 +27,8 @@ LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1><nav>{MENU}</nav></header><main><article>{STORY}<aside>{LINE}</aside>
         <footer>{LINE}</footer><article>{CHATTER}</article></article><section>{CHATTER}</section></main>""",
     "named regions": f"""<div id=cookieBar>{LINE}</div><div class="layout has-sidebar"><div class=post>{STORY}
-        <div class=ad-slot>{LINE}</div></div><div class=sidebar>{CHATTER}</div><div id=comments>{CHATTER}</div></div>""",
+        <div class=ad-slot>{LINE}</div><h3 class=comments-title>Replies</h3></div>
+        <div class=sidebar>{CHATTER}</div><div id=comments>{CHATTER}</div></div>""",
     "meaningless names": f"""<div class=aa>{MENU}</div><div class=bb>{LINE}</div><div class=cc>{STORY}</div>
         <div class=dd>{CHATTER}</div><div class=ee><p>{LINE}</p></div>""",
     "no names": f"<div>{MENU}</div><div><p>{LINE}</p></div><div>{STORY}</div><div>{CHATTER}</div><div>{LINE}</div>",
@@ -43,6 +44,10 @@ LAYOUTS = {
         <div class=bb>{HEADLINE}{"".join(f"<div class=text>{block}</div>" for block in BLOCKS[1:])}</div>""",
     "nameless divs as paragraphs": f"""<div>{LINE}</div>
         <div>{HEADLINE}{"".join(f"<div>{block}</div>" for block in BLOCKS[1:])}</div>""",
+    "headline above the article": f"""<header><p>{LINE}</header><main><header>{HEADLINE}</header>
+        <article><div class=one>{BODY.replace("<table>", "</div><div class=two><table>")}</div></article></main>""",
+    "named sections": f"""<div class=text>{HEADLINE}
+        <section id=one>{BODY.replace("<table>", "</section><section id=two><table>")}</section></div>""",
     "bare body": STORY,
 }
 
@@ -83,6 +88,7 @@ def test_odd_rows(spark):
     long_text = prose(0, 70_000)
     cases = [(None, ""), ("", ""), (f"<nav>{MENU}</nav>", ""), (MENU, ""), ("plain", "plain"), ("plain", "plain")]
     cases += [(f"<p>{long_text}", long_text), ("<div>" * 20_000 + "deep", "deep")]
+    cases += [("<b>" * 30_000 + "<p>bold" + "</b>" * 30_000, "bold"), (f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA")]
     rows = [(n // 2 or None, None, page) for n, (page, _) in enumerate(cases)]
     schema = "page_id long, url string, html string, text string, n_chars string"
     expected = [(*row[:2], text, len(text)) for row, (_, text) in zip(rows, cases)]
