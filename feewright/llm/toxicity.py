@@ -4,9 +4,10 @@ Moderation yields confirmed toxic texts but no confirmed clean ones. Unlabelled
 toxic share `prior`, so the loss on clean text is the loss on unlabelled text less `prior` times that on toxic
 text. That estimate goes below zero once a model memorises its positives, so it is held at zero or above.
 
-The model is logistic, over the presence of terms. Spark counts the terms of all texts and keeps the most telling.
-It then deals all unlabelled texts into shards. Each shard trains a classifier in NumPy against the positives, and
-the classifiers are averaged.
+The model is logistic, over the presence of terms. Spark counts the terms of all texts. It keeps the most telling,
+which can only raise a score, and the commonest as context: they show language and register, and shift a score a
+little either way. It then deals all unlabelled texts into shards. Each shard trains a classifier in NumPy against the
+positives, and the classifiers are averaged.
 """
 
 import functools
@@ -39,17 +40,20 @@ class Training:
     """How a model is trained.
 
     max_positives: the bound on confirmed examples; more are sampled by a hash. Unlabelled text is never sampled.
-    max_terms: the size of the model.
+    max_terms, context_terms: the size of the model.
     shard_rows: the unlabelled texts that one task trains on.
-    penalty: the cost of one unit of a term's weight, where missing one positive costs 1.
+    penalty: the cost of one unit of a telling term's weight, where missing one positive costs 1.
+    ridge: likewise, the cost of half the square of a context term's weight.
     """
 
     max_positives: int = 50_000
     max_terms: int = 4096
+    context_terms: int = 32
     shard_rows: int = 50_000
     steps: int = 500
     learning_rate: float = 2.0
     penalty: float = 0.1
+    ridge: float = 100.0
 
 
 @dataclass(frozen=True)
@@ -112,17 +116,21 @@ def train(
     unlabelled = unlabelled.select(whole_text(text_column).alias("text"))
     positives = _bounded_sample(positives.select(whole_text(text_column).alias("text")), training.max_positives)
     n_positives, n_unlabelled = positives.count(), unlabelled.count()
-    terms = _telling_terms(positives, unlabelled, n_positives / n_unlabelled, training) if n_unlabelled else []
-    if not terms:
+    usual = spool(_term_counts(unlabelled, "usual"))
+    telling = _telling_terms(positives, usual, n_positives / n_unlabelled, training) if n_unlabelled else []
+    if not telling:
         return ToxicityModel({}, math.log(prior / (1 - prior)))
 
+    commonest = usual.orderBy(F.desc("usual"), "term").take(training.context_terms)
+    terms = list(dict.fromkeys([*telling, *(row.term for row in commonest)]))
     numbers = {term: number for number, term in enumerate(terms)}
     encode = text_function(spark, functools.partial(_term_numbers, numbers), "array<int>")
     toxic = positives.select(encode("text").alias("terms")).toArrow()["terms"].to_pylist()
     toxic = spark.sparkContext.broadcast(_Examples(toxic, len(terms)))
 
     def fit_shard(shard: pa.Table) -> pa.Table:
-        weights = _fit_classifier(toxic.value, _Examples(shard["terms"].to_pylist(), len(terms)), prior, training)
+        texts = _Examples(shard["terms"].to_pylist(), len(terms))
+        weights = _fit_classifier(toxic.value, texts, len(telling), prior, training)
         return pa.table({"number": np.arange(len(weights)), "weight": weights * shard.num_rows / n_unlabelled})
 
     # Copies of one text must not share a shard, so rows are dealt by their place and stored before the shuffle.
@@ -150,25 +158,28 @@ class _Examples:
         return np.bincount(self._columns, (self.shares * row_values)[self._rows], self.width)
 
 
-def _fit_classifier(toxic: _Examples, mixed: _Examples, prior: float, training: Training) -> np.ndarray:
-    """Term weights, none negative, and last the bias, by gradient descent with momentum on the non-negative risk
+def _fit_classifier(toxic: _Examples, mixed: _Examples, telling: int, prior: float, training: Training) -> np.ndarray:
+    """The weights of the `telling` terms, the context terms and the bias, by descent on the non-negative risk
 
         prior * E_toxic[(1 - p)^2] + max(0, E_mixed[p^2] - prior * E_toxic[p^2]).
 
     The squared loss is bounded, as the estimator needs, and makes the score p a probability.
     """
-    is_term = np.arange(toxic.width) < toxic.width - 1
-    penalty = is_term * training.penalty / toxic.count
-    # The bias acts on every row, so it takes shorter steps.
-    step = training.learning_rate * np.where(is_term, 1, prior)
-    weights, velocity = np.where(is_term, 0, math.log(prior / (1 - prior))), 0
+
+    def by_role(*values: float) -> np.ndarray:
+        return np.repeat(values, [telling, toxic.width - telling - 1, 1])
+
+    penalty, ridge = training.penalty / toxic.count, training.ridge / toxic.count
+    # Context terms and the bias act on nearly every row, so they take shorter steps.
+    step = training.learning_rate * by_role(1, 1 / (20 / prior + 5 * ridge), prior)
+    weights, velocity = by_role(0, 0, math.log(prior / (1 - prior))), 0
     for _ in range(training.steps):
         p, u = sigmoid(toxic.margins(weights)), sigmoid(mixed.margins(weights))
-        gradient = penalty - toxic.column_means(2 * p * (1 - p) ** 2)
+        gradient = by_role(penalty, 0, 0) + by_role(0, ridge, 0) * weights - toxic.column_means(2 * p * (1 - p) ** 2)
         if mixed.shares @ u**2 > prior * toxic.shares @ p**2:
             gradient += mixed.column_means(2 * u**2 * (1 - u)) / prior - toxic.column_means(2 * p**2 * (1 - p))
         velocity = _MOMENTUM * velocity - step * gradient
-        weights = np.maximum(weights + velocity, np.where(is_term, 0, -np.inf))
+        weights = np.maximum(weights + velocity, by_role(0, -np.inf, -np.inf))
     return weights
 
 
@@ -179,9 +190,9 @@ def _bounded_sample(texts: DataFrame, limit: int) -> DataFrame:
     return numbered.join(F.broadcast(chosen), "row", "semi").drop("row")
 
 
-def _telling_terms(positives: DataFrame, unlabelled: DataFrame, ratio: float, training: Training) -> list[str]:
+def _telling_terms(positives: DataFrame, usual: DataFrame, ratio: float, training: Training) -> list[str]:
     """The terms that more positives hold than chance explains, by a Poisson likelihood ratio; the best first."""
-    counts = _term_counts(positives, "seen").where("seen > 1").join(_term_counts(unlabelled, "usual"), "term", "left")
+    counts = _term_counts(positives, "seen").where("seen > 1").join(usual, "term", "left")
     seen, expected = F.col("seen"), ratio * (F.coalesce("usual", F.lit(0)) + 1)
     evidence = seen * F.log(seen / expected) - seen + expected
     telling = counts.where((seen > 2 * expected) & (evidence > _MIN_EVIDENCE)).orderBy(evidence.desc(), "term")

@@ -70,5 +70,5 @@ def test_the_query_ranks_held_out_documents_well(spark, medium_data):
 
     held_out = [label for label in table_rows(medium_data, "labels") if found[label["doc_id"]].held_out]
     clean, toxic = ([found[row["doc_id"]].score for row in held_out if row["toxic"] == mark] for mark in (0, 1))
-    assert sum((high > low) + (high == low) / 2 for high in toxic for low in clean) > 0.8 * len(toxic) * len(clean)
+    assert sum((high > low) + (high == low) / 2 for high in toxic for low in clean) > 0.9 * len(toxic) * len(clean)
     assert sum(score >= 0.3 for score in clean) <= 0.03 * len(clean)
