@@ -5,6 +5,7 @@ components are the sets of aliases. A URL that no rule fits is blocked if an ali
 explicitly allowed.
 """
 
+import json
 import re
 import string
 from collections import defaultdict
@@ -26,6 +27,7 @@ from feewright.storage.workspace import lookup_table, spool
 ALLOW, BLOCK = "allow", "block"
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)\??([^#]*)"
+_RULES_BY_HOST = "map<string, array<struct<rank: int, verdict: string, name: string, path: string>>>"
 # Query parameters that only say where a visitor came from.
 _TRACKING = r"^(utm_[a-z]+|fbclid|gclid|msclkid)=|^$"
 _REFRESH = re.compile(r"""\s*[0-9.]+\s*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]*)""", re.I)
@@ -87,12 +89,11 @@ def filter_urls(
 
 def apply_rules(urls: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     """Set the columns `host` and `path` of `url`, the best `rule` that fits, and its verdict as `ruled`."""
-    by_host: dict[str, list[Column]] = {}
+    by_host = defaultdict(list)
     for verdict, host, path in rules:
         fields = {"rank": -len(host + path), "verdict": verdict, "name": host.lower() + path, "path": path}
-        by_host.setdefault(host.lower(), []).append(F.struct(*(F.lit(v).alias(k) for k, v in fields.items())))
-    table = F.create_map(*(part for host, own in by_host.items() for part in (F.lit(host), F.array(*own))))
-    table = table.cast("map<string, array<struct<rank: int, verdict: string, name: string, path: string>>>")
+        by_host[host.lower()].append(fields)
+    table = F.from_json(F.lit(json.dumps(by_host)), _RULES_BY_HOST)
 
     depths = sorted({host.count(".") + 1 for host in by_host}) or [1]
     of_domains = F.flatten(F.array_compact(F.array(*(table[F.substring_index("host", ".", -n)] for n in depths))))
