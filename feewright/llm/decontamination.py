@@ -132,7 +132,7 @@ class GramIndex:
     """The items of one block end to end, and where each of their q-grams stands."""
 
     def __init__(self, items: list[tuple[int, str]], rule: LeakRule):
-        folded = [(item_id, _fold(f" {text} ")[1:-1]) for item_id, text in items]
+        folded = [(item_id, _squeezed(f" {text.casefold()} ")[1:-1]) for item_id, text in items]
         folded = [(item_id, chars) for item_id, chars in folded if len(chars) >= rule.min_chars]
         self.rule, self.band_step = rule, max(rule.max_edits, 1)
         self.item_ids = [item_id for item_id, _ in folded]
@@ -141,10 +141,12 @@ class GramIndex:
         self.lengths = np.array([len(chars) for _, chars in folded], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.item_at = np.repeat(np.arange(len(folded), dtype=np.int32), self.lengths)
+        # For each item: the length of its windows, the edits allowed in one, and the q-grams that must then be shared.
         self.windows = np.minimum(self.lengths, rule.window)
         self.budgets = np.minimum(rule.max_edits * self.windows // rule.window, self.windows // rule.q - 1)
         self.bounds = self.windows + 1 - rule.q * (self.budgets + 1)
 
+        # The q-grams in order of their hashes, whose leading bits pick a slot that says where its q-grams begin.
         grams = run_hashes(self.chars, rule.q)
         self.places = np.argsort(grams).astype(np.int32)
         self.grams = grams[self.places]
@@ -155,7 +157,7 @@ class GramIndex:
     def leaks(self, texts: pa.Array) -> list[list[tuple[int, int, float]]]:
         """For each text, the (item_id, edits, coverage) of the items that it leaks."""
         fence = _FENCE * (self.rule.max_edits + 1)
-        chars = _fold(f" {fence} ".join(["", *(text.casefold() for text in texts.to_pylist()), ""]), casefold=False)
+        chars = _squeezed(f" {fence} ".join(["", *(text.casefold() for text in texts.to_pylist()), ""]))
         text_starts = np.flatnonzero(chars == ord(_FENCE))[:: len(fence)]
         matches: dict[tuple[int, int], dict[int, int]] = {}
         for starts, places in self._candidates(chars):
@@ -233,7 +235,7 @@ class GramIndex:
         return costs.min(axis=0)
 
 
-def _fold(text: str, casefold: bool = True) -> np.ndarray:
-    chars = code_points(text.casefold() if casefold else text)
+def _squeezed(text: str) -> np.ndarray:
+    chars = code_points(text)
     spaces = chars == ord(" ")
     return chars[~(spaces & np.concatenate([[False], spaces[:-1]]))]

@@ -12,7 +12,7 @@ document. All occurrences go.
 
 The anchors of a seed too common for one task are each extended against one pivot instead, wherever they lie. What
 runs past the point where an anchor and the pivot part can only match an anchor that parts there in the same way, so it
-goes on under a longer seed. That splits the crowd, round by round, and loses no match.
+goes on under a longer seed. That splits the crowd, again if need be, and loses no match.
 """
 
 import functools
@@ -32,6 +32,7 @@ from feewright.llm.batches import ranges, run_hashes, text_function, utf8, whole
 from feewright.llm.columns import join_on_equal, let, whole_text, words_of
 from feewright.session import session_settings
 from feewright.storage.workspace import lookup_table, spool
+from feewright.tasks import Record
 
 MIN_WORDS = 35
 SEED_WORDS = 12
@@ -121,28 +122,39 @@ def _extend(anchors: DataFrame, min_words: int, crowd: int) -> DataFrame:
 def _extend_against_pivots(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each anchor's match with its pivot, in both and without a seed, and up to two anchors for its other windows."""
     for batch in batches:
-        matches, longer = set(), []
+        matches, remainders = set(), []
         for anchor in batch.to_pylist():
-            pivot, words, at = anchor["pivot"], anchor["passage"].split(" "), anchor["offset"]
-            theirs = pivot["passage"].split(" ")
-            left = sum(takewhile(bool, map(eq, reversed(words[:at]), reversed(theirs[: pivot["offset"]]))))
-            right = sum(takewhile(bool, map(eq, words[at:], theirs[pivot["offset"] :])))
+            pivot = anchor["pivot"]
+            left, right = (sum(takewhile(bool, map(eq, *sides))) for sides in zip(_outwards(anchor), _outwards(pivot)))
             places = {(one["id"], one["text_hash"], one["start"] + one["offset"] - left) for one in (anchor, pivot)}
             if left + right >= min_words and len(places) == 2:
                 matches.update((*place, left + right) for place in places)
-
-            low, high = at - left, at + right
-            past_left = 0, min(low - 1 + min_words, len(words)), [*words[low - 1 : at], ""]
-            past_right = max(low, high + 1 - min_words), len(words), ["", *words[at : high + 1]]
-            for start, end, added in (past_left, past_right):
-                if end - start >= min_words:
-                    seed = xxh3_64_intdigest(" ".join(added), anchor["seed"] % 2**64) - 2**63
-                    reach = {"start": anchor["start"] + start, "length": end - start, "offset": at - start}
-                    longer.append(anchor | reach | {"passage": " ".join(words[start:end]), "seed": seed})
-        rows = [*longer, *(dict(zip(_MATCH, match)) for match in matches)]
+            remainders += _past_the_match(anchor, anchor["offset"] - left, anchor["offset"] + right, min_words)
+        rows = [*remainders, *(dict(zip(_MATCH, match)) for match in matches)]
         yield pa.RecordBatch.from_pylist(rows, pa.schema((name, batch[name].type) for name in _WORDED))
 
 
+def _outwards(anchor: Record) -> tuple[list[str], list[str]]:
+    """The words going left from the start of an anchor's seed, and those going right."""
+    words = anchor["passage"].split(" ")
+    return words[: anchor["offset"]][::-1], words[anchor["offset"] :]
+
+
+def _past_the_match(anchor: Record, low: int, high: int, min_words: int) -> Iterator[Record]:
+    """Anchors for the windows that start before word `low`, and for the others that end after word `high`.
+
+    Each has the old seed lengthened up to the first word outside the match, which all its windows hold.
+    """
+    words, at = anchor["passage"].split(" "), anchor["offset"]
+    leftwards = 0, min(low - 1 + min_words, len(words)), ["left", *words[low - 1 : at]]
+    rightwards = max(low, high + 1 - min_words), len(words), ["right", *words[at : high + 1]]
+    for start, end, added in (leftwards, rightwards):
+        if end - start >= min_words:
+            seed = xxh3_64_intdigest(" ".join(added), anchor["seed"] % 2**64) - 2**63
+            reach = {"start": anchor["start"] + start, "length": end - start, "offset": at - start}
+            yield anchor | reach | {"passage": " ".join(words[start:end]), "seed": seed}
+
+
 def _extend_in_step(anchors: DataFrame, min_words: int) -> DataFrame:
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, seeds in whole_groups(batches, ["seed"]):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from feewright.llm.batches import code_points, sigmoid, slices, text_function
 from feewright.llm.columns import whole_text
-from feewright.session import ship_package
+from feewright.session import heavy_task_count, ship_package
 from feewright.storage.workspace import spool
 
 THRESHOLD = 0.3
@@ -136,7 +136,8 @@ def train(
     # Copies of one text must not share a shard, so rows are dealt by their place and stored before the shuffle.
     shard = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(math.ceil(n_unlabelled / training.shard_rows)))
     mixed = spool(unlabelled.select(encode("text").alias("terms"), shard.alias("shard")))
-    fitted = mixed.groupBy("shard").applyInArrow(fit_shard, "number long, weight double")
+    shards = mixed.repartition(heavy_task_count(spark), "shard").groupBy("shard")
+    fitted = shards.applyInArrow(fit_shard, "number long, weight double")
     *weights, bias = (weight for _, weight in sorted(fitted.groupBy("number").sum("weight").collect()))
     return ToxicityModel({term: weight for term, weight in zip(terms, weights) if weight}, bias)
 
