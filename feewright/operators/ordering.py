@@ -25,7 +25,7 @@ from feewright.storage.workspace import pin_measuring
 
 SLICE_ROWS_SETTING = "spark.feewright.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
-# Bounds the keys that reach the driver, and the broadcast summaries. Beyond it, slices grow instead of their number.
+# Bounds the keys that are collected, and the broadcast summaries. Beyond it, slices grow instead of their number.
 MAX_CUTS = 30_000
 # A group is hot once this many of its keys are drawn.
 HOT_DRAWS = 3

@@ -1,7 +1,7 @@
 import zipfile
 
 from feewright.cli import main
-from tests.support.tables import visit
+from tests.support.tables import edit, visit, write_tables
 from tests.support.workbooks import ledger_workbook
 
 
@@ -19,6 +19,15 @@ def test_paying_one_workbook(spark, tmp_path, capsys):
     assert "no_payee" in capsys.readouterr().out
 
 
+def test_paying_a_month_and_reconciling_its_archive(spark, tmp_path, capsys):
+    data = write_tables(tmp_path, visit_ledger=[visit(1)], ledger_edits=[edit(1, 2, 1, "insert", payee="Bia")])
+    ledger, edits = f"{data}/visit_ledger.parquet", f"{data}/ledger_edits.parquet"
+    assert main(["pay-month", ledger, f"{data}/book", "--run-date", "2023-05-02", "--edits", edits]) == 0
+    (archive,) = tmp_path.glob("book/runs/2023-05-02/*.zip")
+    assert main(["reconcile", str(archive), ledger, f"{data}/checked"]) == 0
+    assert {"agrees", "not_due"} <= set(capsys.readouterr().out.replace("|", " ").split())
+
+
 def test_listing_and_saving_a_query(spark, small_data, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "run_control_totals" in capsys.readouterr().out
