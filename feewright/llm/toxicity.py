@@ -117,7 +117,7 @@ def train(
     positives = _bounded_sample(positives.select(whole_text(text_column).alias("text")), training.max_positives)
     n_positives, n_unlabelled = positives.count(), unlabelled.count()
     usual = spool(_term_counts(unlabelled, "usual"))
-    telling = _telling_terms(positives, usual, n_positives / n_unlabelled, training) if n_unlabelled else []
+    telling = n_unlabelled and _telling_terms(positives, usual, n_positives / n_unlabelled, prior, training.max_terms)
     if not telling:
         return ToxicityModel({}, math.log(prior / (1 - prior)))
 
@@ -191,13 +191,15 @@ def _bounded_sample(texts: DataFrame, limit: int) -> DataFrame:
     return numbered.join(F.broadcast(chosen), "row", "semi").drop("row")
 
 
-def _telling_terms(positives: DataFrame, usual: DataFrame, ratio: float, training: Training) -> list[str]:
+def _telling_terms(positives: DataFrame, usual: DataFrame, ratio: float, prior: float, limit: int) -> list[str]:
     """The terms that more positives hold than chance explains, by a Poisson likelihood ratio; the best first."""
     counts = _term_counts(positives, "seen").where("seen > 1").join(usual, "term", "left")
     seen, expected = F.col("seen"), ratio * (F.coalesce("usual", F.lit(0)) + 1)
     evidence = seen * F.log(seen / expected) - seen + expected
-    telling = counts.where((seen > 2 * expected) & (evidence > _MIN_EVIDENCE)).orderBy(evidence.desc(), "term")
-    return [row.term for row in telling.limit(training.max_terms).collect()]
+    # Even a term that only toxic texts hold is just 1 / prior times as common among them as among all.
+    lift = min(2, prior**-0.5)
+    telling = counts.where((seen > lift * expected) & (evidence > _MIN_EVIDENCE))
+    return [row.term for row in telling.orderBy(evidence.desc(), "term").take(limit)]
 
 
 def _term_counts(texts: DataFrame, name: str) -> DataFrame:

@@ -54,6 +54,15 @@ def test_labels_may_be_null_repeated_or_for_unknown_documents(spark):
     assert set(sorted(trained.weights, key=trained.weights.get)[-4:]) == set(INSULTS)
 
 
+@pytest.mark.parametrize("copied", [88, 89])
+def test_half_of_all_rows_may_be_copies_of_one_toxic_or_clean_text(spark, copied):
+    origins = {n: copied if n >= 900 else n for n in range(1800)}
+    docs = frame(spark, [(n, document(origin)[1]) for n, origin in origins.items()])
+    marks = labels(spark, [(n, int(is_toxic(origin))) for n, origin in origins.items() if n % 3 == 0])
+    scores = toxicity.score_toxicity(docs, toxicity.train_from_labels(docs, marks)).collect()
+    assert sum((score >= toxicity.THRESHOLD) != is_toxic(origins[n]) for n, score in scores) <= 9
+
+
 @pytest.mark.parametrize(("ids", "marks", "score"), [([], [(1, 1), (2, 0)], 0.5), ([1], [], 0), ([1], [(1, 0)], 0)])
 def test_with_nothing_to_learn_from_every_text_scores_the_prior(spark, ids, marks, score):
     trained = toxicity.train_from_labels(frame(spark, map(document, ids)), labels(spark, marks))
