@@ -201,17 +201,6 @@ def _walk(trie: dict[tuple[int, bytes], int], words: Iterable[bytes]) -> list[in
     return nodes
 
 
-def _extend_by_counting(anchors: DataFrame, min_words: int) -> DataFrame:
-    def digests(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - min_words + 1)
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, min_words)))
-
-    extended = anchors.select("*", F.posexplode(let(F.split("passage", " "), digests)).alias("shift", "digest"))
-    extended = extended.withColumns({"start": F.col("start") + F.col("shift"), "length": F.lit(min_words)})
-    matches = extended.join(_repeated(extended, "seed", "digest"), ["seed", "digest"], "semi")
-    return matches.select(*_OWNER, "start", "length")
-
-
 def _anchors(min_words: int, seed_words: int, texts: pa.Array) -> pa.Array:
     """Each text's anchors: where the reach starts, its length, the seed's offset in it, and hashes of both."""
     by_text = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in utf8(texts)]
