@@ -3,6 +3,9 @@
 Every assistant turn becomes an example of its own: all turns before it are the context, and only its text is
 trainable. The turns are shuffled once, and the examples, which are far larger, are generated after that. A task
 holds one conversation at a time, which is no more than that conversation's last example.
+
+The examples of a conversation grow with the square of its turns, so a long one is cut into stretches, and different
+tasks expand them.
 """
 
 import re
@@ -11,7 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feewright.llm.columns import whole_text
+from feewright.llm.columns import let, whole_text
+from feewright.session import heavy_task_count
+
+STRETCH_TURNS = 128
 
 _ESCAPE = "&#"
 
@@ -61,21 +67,24 @@ class Template:
 
 
 def expand_replies(
-    turns: DataFrame, template: Template = Template(), train_turn_end: bool = False, keep_unanswered: bool = False
+    turns: DataFrame,
+    template: Template = Template(),
+    train_turn_end: bool = False,
+    keep_unanswered: bool = False,
+    stretch_turns: int = STRETCH_TURNS,
 ) -> DataFrame:
     """One example for each reply among `turns` (conv_id, turn, role, text).
 
     The columns are `conv_id`, `n_turns`, the formatted `text`, and its loss mask: the code points from `loss_start`
     up to `loss_end`, counted from 0. The mask covers the reply's text, and with `train_turn_end` its end marker.
     `is_whole` marks an example that holds all turns. With `keep_unanswered`, a conversation that does not end in a
-    reply gets such an example too, with an empty mask, so that no turn is lost.
+    reply gets such an example too, with an empty mask, so that no turn is lost. `stretch_turns` changes only the cost.
 
     Null roles and texts are empty. Turns without a number come last, and equal numbers are ordered by role and
     text. Repeated rows are each a turn. Rows without a `conv_id` belong to no conversation and are left out.
     """
     role, text = whole_text("role").alias("role"), whole_text("text").alias("text")
     in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", role, text)))
-    conversations = turns.where(F.col("conv_id").isNotNull()).groupBy("conv_id").agg(in_order.alias("turns"))
 
     def write(turn: Column, at: Column) -> Column:
         head = F.concat(F.lit(template.role_open), template.escape(turn["role"]), F.lit(template.role_close + "\n"))
@@ -86,11 +95,18 @@ def expand_replies(
             (at + 1).alias("n_turns"),
         )
 
-    written = conversations.select("conv_id", F.transform("turns", write).alias("turns"))
-    # The outer form keeps Spark from repeating the formatting in a filter; no conversation is empty.
-    targets = written.select("conv_id", F.col("turns.text").alias("texts"), F.inline_outer("turns"))
-    targets = targets.where(F.col("is_reply") | (F.lit(keep_unanswered) & (F.col("n_turns") == F.size("texts"))))
-    targets = targets.withColumn("context", F.concat_ws("", F.slice("texts", 1, F.col("n_turns") - 1)))
+    conversations = turns.where(F.col("conv_id").isNotNull()).groupBy("conv_id")
+    written = conversations.agg(F.count("*").alias("all_turns"), F.transform(in_order, write).alias("turns"))
+    is_long = F.col("all_turns") > stretch_turns
+    short, long = (_stretches(written.where(condition), stretch_turns) for condition in (~is_long, is_long))
+    stretches = short.union(long.repartition(heavy_task_count(turns.sparkSession), "conv_id", "skipped"))
+
+    is_whole = F.col("n_turns") == F.col("all_turns")
+    # The outer form keeps Spark from repeating the formatting in a filter; no stretch is empty.
+    targets = stretches.select("*", F.col("turns.text").alias("texts"), F.inline_outer("turns"))
+    targets = targets.where(F.col("is_reply") | (F.lit(keep_unanswered) & is_whole))
+    in_stretch = F.slice("texts", 1, F.col("n_turns") - F.col("skipped") - 1)
+    targets = targets.withColumn("context", F.concat_ws("", "earlier", in_stretch))
     before = F.length("context").cast("long")
     loss_start = before + F.col("head_chars")
     loss_end = before + F.length("text") - len("\n" if train_turn_end else template.turn_end + "\n")
@@ -100,7 +116,7 @@ def expand_replies(
         F.concat("context", "text").alias("text"),
         loss_start.alias("loss_start"),
         F.when(F.col("is_reply"), loss_end).otherwise(loss_start).alias("loss_end"),
-        (F.col("n_turns") == F.size("texts")).alias("is_whole"),
+        is_whole.alias("is_whole"),
     )
 
 
@@ -111,20 +127,23 @@ def conversation_digests(examples: DataFrame, template: Template = Template()) -
     example; `loss_chars` and `loss_sha256` of all masked text, unescaped and in order; and `n_examples` and their
     `formatted_chars`.
     """
+
+    def digest(turns: Column) -> Column:
+        lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+        sha256 = F.sha2(F.concat_ws("", lines), 256)
+        return F.struct(F.size(turns).cast("long").alias("n_turns"), sha256.alias("turns_sha256"))
+
     masked = F.substr("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
-    turns = F.when(F.col("is_whole"), template.read_turns(F.col("text")))
     read = examples.groupBy("conv_id").agg(
-        F.flatten(F.collect_list(turns)).alias("turns"),
+        F.max(F.when(F.col("is_whole"), let(template.read_turns(F.col("text")), digest))).alias("whole"),
         F.sort_array(F.collect_list(F.struct("n_turns", template.unescape(masked).alias("text")))).alias("masked"),
         F.sum(F.length("text")).alias("formatted_chars"),
         F.count("*").alias("n_examples"),
     )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     trained = F.concat_ws("", "masked.text")
     return read.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
+        "whole.*",
         F.length(trained).cast("long").alias("loss_chars"),
         F.sha2(trained, 256).alias("loss_sha256"),
         "formatted_chars",
@@ -132,6 +151,17 @@ def conversation_digests(examples: DataFrame, template: Template = Template()) -
     )
 
 
+def _stretches(conversations: DataFrame, size: int) -> DataFrame:
+    """Runs of at most `size` formatted `turns`, each with the number `skipped` before it and their text, `earlier`."""
+    skipped = F.explode_outer(F.sequence(F.lit(0), F.size("turns") - 1, F.lit(size))).alias("skipped")
+    return conversations.select("*", skipped).withColumns(
+        {
+            "earlier": F.concat_ws("", F.slice("turns.text", 1, F.col("skipped"))),
+            "turns": F.slice("turns", F.col("skipped") + 1, size),
+        }
+    )
+
+
 def _escaped(control: str) -> str:
     return f"{_ESCAPE}{ord(control[0])};{control[1:]}"
 

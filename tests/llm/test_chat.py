@@ -64,9 +64,21 @@ def test_odd_rows_read_back_whole(spark):
     assert conversation_digests(expand_replies(turns(spark, []))).collect() == []
 
 
+def test_a_long_conversation_is_expanded_by_several_tasks_into_the_same_examples(spark):
+    sizes = {0: 201, 1: 5, 2: 6, 3: 10}
+    rows = turns(spark, [(c, n, ["user", "assistant"][n % 2], prose(n, 3)) for c in sizes for n in range(sizes[c])])
+    whole, cut = (expand_replies(rows, keep_unanswered=True, stretch_turns=size) for size in (1000, 5))
+    assert_rows(cut, map(tuple, whole.collect()))
+    per_task = cut.withColumn("task", F.spark_partition_id()).where("conv_id = 0").groupBy("task").count()
+    assert max(count for _, count in per_task.collect()) <= 50
+
+
 def test_the_sample_conversations_take_one_shuffle_and_no_python(spark, medium_data, capsys):
     examples = expand_replies(read_table(spark, medium_data, "conversations"), keep_unanswered=True)
+    examples.collect()
+    final_plan = plan_of(examples, capsys).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Exchange") == 1
     digests = conversation_digests(examples)
-    assert re.findall("Exchange|Python|Arrow|Pandas", plan_of(digests, capsys)) == ["Exchange"]
+    assert not re.search("Python|Arrow|Pandas", plan_of(digests, capsys))
     rows = [row.values() for row in table_rows(medium_data, "conversations")]
     assert_rows(digests.drop("formatted_chars", "n_examples"), plain_digests(rows))
