@@ -18,6 +18,17 @@ from feewright.session import ship_package
 
 # Texts are worked on in slices of about this size, so that memory does not depend on the session's batch size.
 SLICE_BYTES = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the package, and make Arrow batches small unless the session has chosen their size itself.
+
+    A batch is held several times over outside the heap, on both sides, so Spark's 64 MB are dear for long texts.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
 
 
 def text_function(spark: SparkSession, work: Callable[..., Sequence | pa.Array], returns: str) -> Callable[..., Column]:
@@ -25,7 +36,7 @@ def text_function(spark: SparkSession, work: Callable[..., Sequence | pa.Array],
 
     `work` gets Arrow arrays for a slice of rows, with null texts as empty ones, and returns one value per row.
     """
-    ship_package(spark)
+    prepare_session(spark)
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -37,9 +48,9 @@ def text_function(spark: SparkSession, work: Callable[..., Sequence | pa.Array],
     return lambda text, *others: function(whole_text(text), *others)
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts of about `size` bytes."""
-    share = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
+def slices(texts: pa.Array) -> Iterator[slice]:
+    """Runs of whole texts of about SLICE_BYTES."""
+    share = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
     bounds = [*np.flatnonzero(np.diff(share, prepend=-1)).tolist(), len(texts)]
     return (slice(start, stop) for start, stop in pairwise(bounds))
 

@@ -20,15 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feewright.llm.batches import slices, utf8
+from feewright.llm.batches import prepare_session, slices, utf8
 from feewright.llm.columns import whole_text
 from feewright.llm.tokenizing import ID, Encoder, encoder_for
-from feewright.session import ship_package
 
 POOL_SIZE = 4096
 
 _PIECES = "start long, length long, loss_tokens long, doc_tokens long, token_ids binary, sequence_id long, offset long"
-_ENCODED_BYTES = 4 << 20
 _SEQUENCE_BITS = 33
 
 
@@ -71,7 +69,7 @@ def pack_examples(
     if min(*limits, pool_size) < 1:
         raise ValueError("limits and pool size must be positive")
     spark = examples.sparkSession
-    ship_package(spark)
+    prepare_session(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     schema = StructType([*examples.select(id_column).schema, *StructType.fromDDL(_PIECES)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
@@ -113,7 +111,7 @@ def fill_bins(demands: np.ndarray, capacity: Iterable[int]) -> list[list[int]]:
 
 def _pieces(batches: Iterable[pa.RecordBatch], encoder: Encoder, limits: Limits, end_id: int) -> Iterator[_Piece]:
     end = np.array([end_id], ID).tobytes()
-    for rows in (batch[part] for batch in batches for part in slices(batch["text"], _ENCODED_BYTES)):
+    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
         prompts, texts = encoder.encode(utf8(rows["prompt"])), encoder.encode(utf8(rows["text"]))
         for example_id, prompt, text in zip(rows["id"].to_pylist(), prompts, texts):
             ids = prompt + text + end

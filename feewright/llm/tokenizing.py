@@ -13,7 +13,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 340_000
 _WORDS_PER_CALL = 500
 # The bytes that can begin a white-space character in UTF-8.
 _SPACE_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]

@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feewright.llm.batches import code_points, sigmoid, slices, text_function
+from feewright.llm.batches import code_points, prepare_session, sigmoid, text_function
 from feewright.llm.columns import whole_text
-from feewright.session import heavy_task_count, ship_package
+from feewright.session import heavy_task_count
 from feewright.storage.workspace import spool
 
 THRESHOLD = 0.3
@@ -32,7 +32,7 @@ _STEM_CHARS = 5
 _RECURRING_SHARE = 0.005
 _MIN_EVIDENCE = 2.5
 _MOMENTUM = 0.9
-_COUNTED_BYTES = 8 << 20
+_COUNTED_TERMS = 150_000
 
 
 @dataclass(frozen=True)
@@ -203,17 +203,21 @@ def _telling_terms(positives: DataFrame, usual: DataFrame, ratio: float, prior:
 
 
 def _term_counts(texts: DataFrame, name: str) -> DataFrame:
+    """How many texts hold each term. A task passes its counts on whenever they fill _COUNTED_TERMS."""
+
+    def as_batch(counts: Counter[str]) -> pa.RecordBatch:
+        return pa.record_batch({"term": pa.array(list(counts), "string"), "texts": pa.array(counts.values(), "int64")})
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"], _COUNTED_BYTES):
-                counts: Counter[str] = Counter()
-                for text in batch["text"][rows].to_pylist():
-                    counts.update(_terms(text))
-                yield pa.record_batch(
-                    {"term": pa.array(list(counts), pa.string()), "texts": pa.array(counts.values(), pa.int64())}
-                )
-
-    ship_package(texts.sparkSession)
+        counts: Counter[str] = Counter()
+        for text in (text for batch in batches for text in batch["text"]):
+            counts.update(_terms(text.as_py()))
+            if len(counts) >= _COUNTED_TERMS:
+                yield as_batch(counts)
+                counts.clear()
+        yield as_batch(counts)
+
+    prepare_session(texts.sparkSession)
     return texts.mapInArrow(count, "term string, texts long").groupBy("term").agg(F.sum("texts").alias(name))
 
 
