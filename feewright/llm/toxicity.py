@@ -13,7 +13,7 @@ positives, and the classifiers are averaged.
 import functools
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,18 +21,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feewright.llm.batches import code_points, prepare_session, sigmoid, text_function
+from feewright.llm.batches import sigmoid, text_function
 from feewright.llm.columns import whole_text
+from feewright.llm.terms import term_counts, term_numbers
 from feewright.session import heavy_task_count
 from feewright.storage.workspace import spool
 
 THRESHOLD = 0.3
 
-_STEM_CHARS = 5
-_RECURRING_SHARE = 0.005
 _MIN_EVIDENCE = 2.5
 _MOMENTUM = 0.9
-_COUNTED_TERMS = 150_000
 
 
 @dataclass(frozen=True)
@@ -68,8 +66,9 @@ class ToxicityModel:
         return text_function(spark, self._scores, "double")(text)
 
     def _scores(self, texts: pa.Array) -> np.ndarray:
-        found = (_terms(text) & self.weights.keys() for text in texts.to_pylist())
-        return sigmoid(self.bias + np.array([math.fsum(map(self.weights.get, terms)) for terms in found]))
+        found = term_numbers(list(self.weights), texts)
+        weights = np.fromiter(self.weights.values(), float)[found.values.to_numpy()]
+        return sigmoid(self.bias + np.bincount(found.value_parent_indices().to_numpy(), weights, len(texts)))
 
 
 def score_toxicity(
@@ -116,15 +115,14 @@ def train(
     unlabelled = unlabelled.select(whole_text(text_column).alias("text"))
     positives = _bounded_sample(positives.select(whole_text(text_column).alias("text")), training.max_positives)
     n_positives, n_unlabelled = positives.count(), unlabelled.count()
-    usual = spool(_term_counts(unlabelled, "usual"))
+    usual = spool(term_counts(unlabelled, "usual"))
     telling = n_unlabelled and _telling_terms(positives, usual, n_positives / n_unlabelled, prior, training.max_terms)
     if not telling:
         return ToxicityModel({}, math.log(prior / (1 - prior)))
 
     commonest = usual.orderBy(F.desc("usual"), "term").take(training.context_terms)
     terms = list(dict.fromkeys([*telling, *(row.term for row in commonest)]))
-    numbers = {term: number for number, term in enumerate(terms)}
-    encode = text_function(spark, functools.partial(_term_numbers, numbers), "array<int>")
+    encode = text_function(spark, functools.partial(term_numbers, terms), "array<int>")
     toxic = positives.select(encode("text").alias("terms")).toArrow()["terms"].to_pylist()
     toxic = spark.sparkContext.broadcast(_Examples(toxic, len(terms)))
 
@@ -149,14 +147,15 @@ class _Examples:
         patterns = sorted(Counter((*row, n_terms) for row in rows).items())
         self.count, self.width = len(rows), n_terms + 1
         self.shares = np.array([copies for _, copies in patterns]) / len(rows)
-        self._rows = np.repeat(np.arange(len(patterns)), [len(pattern) for pattern, _ in patterns])
+        self._sizes = np.array([len(pattern) for pattern, _ in patterns])
+        self._starts = np.cumsum(self._sizes) - self._sizes
         self._columns = np.concatenate([pattern for pattern, _ in patterns])
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self._rows, weights[self._columns])
+        return np.add.reduceat(weights.take(self._columns), self._starts)
 
     def column_means(self, row_values: np.ndarray) -> np.ndarray:
-        return np.bincount(self._columns, (self.shares * row_values)[self._rows], self.width)
+        return np.bincount(self._columns, np.repeat(self.shares * row_values, self._sizes), self.width)
 
 
 def _fit_classifier(toxic: _Examples, mixed: _Examples, telling: int, prior: float, training: Training) -> np.ndarray:
@@ -193,41 +192,10 @@ def _bounded_sample(texts: DataFrame, limit: int) -> DataFrame:
 
 def _telling_terms(positives: DataFrame, usual: DataFrame, ratio: float, prior: float, limit: int) -> list[str]:
     """The terms that more positives hold than chance explains, by a Poisson likelihood ratio; the best first."""
-    counts = _term_counts(positives, "seen").where("seen > 1").join(usual, "term", "left")
+    counts = term_counts(positives, "seen").where("seen > 1").join(usual, "term", "left")
     seen, expected = F.col("seen"), ratio * (F.coalesce("usual", F.lit(0)) + 1)
     evidence = seen * F.log(seen / expected) - seen + expected
     # Even a term that only toxic texts hold is just 1 / prior times as common among them as among all.
     lift = min(2, prior**-0.5)
     telling = counts.where((seen > lift * expected) & (evidence > _MIN_EVIDENCE))
     return [row.term for row in telling.orderBy(evidence.desc(), "term").take(limit)]
-
-
-def _term_counts(texts: DataFrame, name: str) -> DataFrame:
-    """How many texts hold each term. A task passes its counts on whenever they fill _COUNTED_TERMS."""
-
-    def as_batch(counts: Counter[str]) -> pa.RecordBatch:
-        return pa.record_batch({"term": pa.array(list(counts), "string"), "texts": pa.array(counts.values(), "int64")})
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-        for text in (text for batch in batches for text in batch["text"]):
-            counts.update(_terms(text.as_py()))
-            if len(counts) >= _COUNTED_TERMS:
-                yield as_batch(counts)
-                counts.clear()
-        yield as_batch(counts)
-
-    prepare_session(texts.sparkSession)
-    return texts.mapInArrow(count, "term string, texts long").groupBy("term").agg(F.sum("texts").alias(name))
-
-
-def _terms(text: str) -> set[str]:
-    """The words of a text, case-folded, and the stems that recur in it, which tie inflected forms together."""
-    words = code_points(text.casefold()).tobytes().decode("utf-32-le").split()
-    stems = Counter([word[:_STEM_CHARS] for word in words if len(word) > _STEM_CHARS])
-    often = max(2, _RECURRING_SHARE * len(words))
-    return {*words, *[stem + "-" for stem, uses in stems.items() if uses >= often]}
-
-
-def _term_numbers(numbers: dict[str, int], texts: pa.Array) -> list[list[int]]:
-    return [sorted(map(numbers.get, _terms(text) & numbers.keys())) for text in texts.to_pylist()]
