@@ -83,6 +83,21 @@ def expand_replies(
     Null roles and texts are empty. Turns without a number come last, and equal numbers are ordered by role and
     text. Repeated rows are each a turn. Rows without a `conv_id` belong to no conversation and are left out.
     """
+    short, long = expand_replies_by_length(turns, template, train_turn_end, keep_unanswered, stretch_turns)
+    return short.union(long)
+
+
+def expand_replies_by_length(
+    turns: DataFrame,
+    template: Template = Template(),
+    train_turn_end: bool = False,
+    keep_unanswered: bool = False,
+    stretch_turns: int = STRETCH_TURNS,
+) -> tuple[DataFrame, DataFrame]:
+    """The two parts of `expand_replies`: conversations of at most `stretch_turns` turns, and longer ones.
+
+    The first part is still partitioned by conversation, so grouping it by `conv_id` shuffles nothing.
+    """
     role, text = whole_text("role").alias("role"), whole_text("text").alias("text")
     in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", role, text)))
 
@@ -99,25 +114,8 @@ def expand_replies(
     written = conversations.agg(F.count("*").alias("all_turns"), F.transform(in_order, write).alias("turns"))
     is_long = F.col("all_turns") > stretch_turns
     short, long = (_stretches(written.where(condition), stretch_turns) for condition in (~is_long, is_long))
-    stretches = short.union(long.repartition(heavy_task_count(turns.sparkSession), "conv_id", "skipped"))
-
-    is_whole = F.col("n_turns") == F.col("all_turns")
-    # The outer form keeps Spark from repeating the formatting in a filter; no stretch is empty.
-    targets = stretches.select("*", F.col("turns.text").alias("texts"), F.inline_outer("turns"))
-    targets = targets.where(F.col("is_reply") | (F.lit(keep_unanswered) & is_whole))
-    in_stretch = F.slice("texts", 1, F.col("n_turns") - F.col("skipped") - 1)
-    targets = targets.withColumn("context", F.concat_ws("", "earlier", in_stretch))
-    before = F.length("context").cast("long")
-    loss_start = before + F.col("head_chars")
-    loss_end = before + F.length("text") - len("\n" if train_turn_end else template.turn_end + "\n")
-    return targets.select(
-        "conv_id",
-        F.col("n_turns").cast("long"),
-        F.concat("context", "text").alias("text"),
-        loss_start.alias("loss_start"),
-        F.when(F.col("is_reply"), loss_end).otherwise(loss_start).alias("loss_end"),
-        is_whole.alias("is_whole"),
-    )
+    spread = long.repartition(heavy_task_count(turns.sparkSession), "conv_id", "skipped")
+    return tuple(_examples(stretches, template, train_turn_end, keep_unanswered) for stretches in (short, spread))
 
 
 def conversation_digests(examples: DataFrame, template: Template = Template()) -> DataFrame:
@@ -151,6 +149,12 @@ def conversation_digests(examples: DataFrame, template: Template = Template()) -
     )
 
 
+def round_trip_digests(turns: DataFrame, template: Template = Template()) -> DataFrame:
+    """Expand `turns` and return the `conversation_digests` of the examples. Only long conversations move twice."""
+    short, long = expand_replies_by_length(turns, template, keep_unanswered=True)
+    return conversation_digests(short, template).union(conversation_digests(long, template))
+
+
 def _stretches(conversations: DataFrame, size: int) -> DataFrame:
     """Runs of at most `size` formatted `turns`, each with the number `skipped` before it and their text, `earlier`."""
     skipped = F.explode_outer(F.sequence(F.lit(0), F.size("turns") - 1, F.lit(size))).alias("skipped")
@@ -162,6 +166,26 @@ def _stretches(conversations: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _examples(stretches: DataFrame, template: Template, train_turn_end: bool, keep_unanswered: bool) -> DataFrame:
+    is_whole = F.col("n_turns") == F.col("all_turns")
+    # The outer form keeps Spark from repeating the formatting in a filter; no stretch is empty.
+    targets = stretches.select("*", F.col("turns.text").alias("texts"), F.explode_outer("turns").alias("turn"))
+    targets = targets.select("*", "turn.*").where(F.col("is_reply") | (F.lit(keep_unanswered) & is_whole))
+    in_stretch = F.slice("texts", 1, F.col("n_turns") - F.col("skipped") - 1)
+    targets = targets.withColumn("context", F.concat_ws("", "earlier", in_stretch))
+    before = F.length("context").cast("long")
+    loss_start = before + F.col("head_chars")
+    loss_end = before + F.length("text") - len("\n" if train_turn_end else template.turn_end + "\n")
+    return targets.select(
+        "conv_id",
+        F.col("n_turns").cast("long"),
+        F.concat("context", "text").alias("text"),
+        loss_start.alias("loss_start"),
+        F.when(F.col("is_reply"), loss_end).otherwise(loss_start).alias("loss_end"),
+        is_whole.alias("is_whole"),
+    )
+
+
 def _escaped(control: str) -> str:
     return f"{_ESCAPE}{ord(control[0])};{control[1:]}"
 

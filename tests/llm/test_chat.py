@@ -8,7 +8,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from feewright.llm.chat import Template, conversation_digests, expand_replies
+from feewright.llm.chat import (
+    Template,
+    conversation_digests,
+    expand_replies,
+    expand_replies_by_length,
+    round_trip_digests,
+)
 from feewright.llm.tables import read_table
 from tests.llm.support import frame, prose
 from tests.support.compare import assert_rows, plan_of
@@ -71,14 +77,23 @@ def test_a_long_conversation_is_expanded_by_several_tasks_into_the_same_examples
     assert_rows(cut, map(tuple, whole.collect()))
     per_task = cut.withColumn("task", F.spark_partition_id()).where("conv_id = 0").groupBy("task").count()
     assert max(count for _, count in per_task.collect()) <= 50
+    assert_rows(conversation_digests(cut), map(tuple, conversation_digests(whole).collect()))
+
+
+def test_short_and_long_conversations_each_read_back_once(spark):
+    sizes = {0: 1, 1: 128, 2: 129, 3: 300}
+    rows = [(c, n, ["user", "assistant"][n % 2], prose(n, 3)) for c in sizes for n in range(sizes[c])]
+    assert_rows(round_trip_digests(turns(spark, rows)).drop("formatted_chars", "n_examples"), plain_digests(rows))
 
 
 def test_the_sample_conversations_take_one_shuffle_and_no_python(spark, medium_data, capsys):
-    examples = expand_replies(read_table(spark, medium_data, "conversations"), keep_unanswered=True)
-    examples.collect()
-    final_plan = plan_of(examples, capsys).partition("== Initial Plan ==")[0]
-    assert final_plan.count("Exchange") == 1
-    digests = conversation_digests(examples)
+    sample = read_table(spark, medium_data, "conversations")
+    short, _ = expand_replies_by_length(sample, keep_unanswered=True)
+    for result in (expand_replies(sample, keep_unanswered=True), conversation_digests(short)):
+        result.collect()
+        final_plan = plan_of(result, capsys).partition("== Initial Plan ==")[0]
+        assert final_plan.count("Exchange") == 1
+    digests = round_trip_digests(sample)
     assert not re.search("Python|Arrow|Pandas", plan_of(digests, capsys))
     rows = [row.values() for row in table_rows(medium_data, "conversations")]
     assert_rows(digests.drop("formatted_chars", "n_examples"), plain_digests(rows))
