@@ -30,6 +30,7 @@ from xxhash import xxh3_64_intdigest
 
 from feewright.llm.batches import ranges, run_hashes, text_function, utf8, whole_groups
 from feewright.llm.columns import join_on_equal, let, whole_text, words_of
+from feewright.llm.hot_keys import join_counts
 from feewright.session import session_settings
 from feewright.storage.workspace import lookup_table, spool
 from feewright.tasks import Record
@@ -72,12 +73,12 @@ def remove_repeats(
     with session_settings(spark, _FREE_FINISHED_SHUFFLES):
         anchors = spool(texts.select(*_OWNER, F.inline(anchors_of("text"))))
         shared = lookup_table(anchors.groupBy("seed").agg(F.count("*").alias("uses")).where("uses > 1"))
-        joined = spool(anchors.join(shared, "seed"))
+        joined = spool(join_counts(anchors, shared, "uses"))
         first = F.min(F.struct(*_MATCH, "offset")).alias("first")
         reaches = spool(joined.groupBy("seed", "uses", "reach").agg(F.count("*").alias("copies"), first))
-        copied = lookup_table(reaches.where("copies > 1").select("seed", "reach"))
+        copied = lookup_table(reaches.where("copies > 1").select("seed", "reach", "copies"))
         differing = spool(_fetch_words(texts, reaches.where("copies < uses").select("seed", "first.*")))
-        matches = joined.join(copied, copied.columns, "semi").select(_MATCH).union(_extend(differing, min_words, crowd))
+        matches = join_counts(joined, copied, "copies").select(_MATCH).union(_extend(differing, min_words, crowd))
 
     cut = text_function(spark, _cut_out, _RESULT)
     found = _attach(texts, matches, F.struct("start", "length"), "left")
