@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from feewright.llm.batches import sigmoid, text_function
 from feewright.llm.columns import whole_text
+from feewright.llm.sampling import sample_keys, sample_rows
 from feewright.llm.terms import term_counts, term_numbers
 from feewright.session import heavy_task_count
 from feewright.storage.workspace import spool
@@ -92,9 +93,9 @@ def train_from_labels(docs: DataFrame, labels: DataFrame, training: Training = T
     the prior. Null marks are ignored, and of several marks for one document the highest counts.
     """
     marks = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    prior = marks.agg(F.avg("toxic")).first()[0] or 0.0
-    confirmed = marks.where("toxic = 1").orderBy(F.xxhash64("doc_id")).limit(training.max_positives)
-    return train(docs.join(F.broadcast(confirmed.select("doc_id")), "doc_id", "semi"), docs, prior, training)
+    prior, n_confirmed = marks.agg(F.avg("toxic"), F.count_if(F.col("toxic") == 1)).first()
+    confirmed = sample_keys(marks.where("toxic = 1").select("doc_id"), n_confirmed, training.max_positives)
+    return train(docs.join(F.broadcast(confirmed), "doc_id", "semi"), docs, prior or 0.0, training)
 
 
 def train(
@@ -113,7 +114,7 @@ def train(
     spark = unlabelled.sparkSession
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     unlabelled = unlabelled.select(whole_text(text_column).alias("text"))
-    positives = _bounded_sample(positives.select(whole_text(text_column).alias("text")), training.max_positives)
+    positives = sample_rows(positives.select(whole_text(text_column).alias("text")), training.max_positives)
     n_positives, n_unlabelled = positives.count(), unlabelled.count()
     usual = spool(term_counts(unlabelled, "usual"))
     telling = n_unlabelled and _telling_terms(positives, usual, n_positives / n_unlabelled, prior, training.max_terms)
@@ -183,13 +184,6 @@ def _fit_classifier(toxic: _Examples, mixed: _Examples, telling: int, prior: flo
     return weights
 
 
-def _bounded_sample(texts: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` rows, stored. Only row numbers pass through the ranking."""
-    numbered = spool(texts.withColumn("row", F.monotonically_increasing_id()))
-    chosen = numbered.select("row").orderBy(F.xxhash64("row")).limit(limit)
-    return numbered.join(F.broadcast(chosen), "row", "semi").drop("row")
-
-
 def _telling_terms(positives: DataFrame, usual: DataFrame, ratio: float, prior: float, limit: int) -> list[str]:
     """The terms that more positives hold than chance explains, by a Poisson likelihood ratio; the best first."""
     counts = term_counts(positives, "seen").where("seen > 1").join(usual, "term", "left")
