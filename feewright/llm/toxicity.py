@@ -4,16 +4,15 @@ Moderation yields confirmed toxic texts but no confirmed clean ones. Unlabelled
 toxic share `prior`, so the loss on clean text is the loss on unlabelled text less `prior` times that on toxic
 text. That estimate goes below zero once a model memorises its positives, so it is held at zero or above.
 
-The model is logistic, over the presence of terms. Spark counts the terms of all texts. It keeps the most telling,
-which can only raise a score, and the commonest as context: they show language and register, and shift a score a
-little either way. It then deals all unlabelled texts into shards. Each shard trains a classifier in NumPy against the
-positives, and the classifiers are averaged.
+The model is logistic, over the presence of terms. Spark counts the terms of all distinct texts, since a copy is no
+further evidence for its words. It keeps every telling term, which can only raise a score, and the commonest as context:
+they show language and register, and shift a score a little either way. It then deals all unlabelled texts into shards.
+Each shard trains a classifier in NumPy against the positives, and the classifiers are averaged.
 """
 
 import functools
 import math
 from collections import Counter
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +25,7 @@ from feewright.llm.columns import whole_text
 from feewright.llm.sampling import sample_keys, sample_rows
 from feewright.llm.terms import term_counts, term_numbers
 from feewright.session import heavy_task_count
-from feewright.storage.workspace import spool
+from feewright.storage.workspace import lookup_table, spool
 
 THRESHOLD = 0.3
 
@@ -39,14 +38,13 @@ class Training:
     """How a model is trained.
 
     max_positives: the bound on confirmed examples; more are sampled by a hash. Unlabelled text is never sampled.
-    max_terms, context_terms: the size of the model.
+    context_terms: how many of the commonest terms the model holds besides the telling ones.
     shard_rows: the unlabelled texts that one task trains on.
     penalty: the cost of one unit of a telling term's weight, where missing one positive costs 1.
     ridge: likewise, the cost of half the square of a context term's weight.
     """
 
     max_positives: int = 50_000
-    max_terms: int = 4096
     context_terms: int = 32
     shard_rows: int = 50_000
     steps: int = 500
@@ -115,20 +113,21 @@ def train(
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     unlabelled = unlabelled.select(whole_text(text_column).alias("text"))
     positives = sample_rows(positives.select(whole_text(text_column).alias("text")), training.max_positives)
-    n_positives, n_unlabelled = positives.count(), unlabelled.count()
-    usual = spool(term_counts(unlabelled, "usual"))
-    telling = n_unlabelled and _telling_terms(positives, usual, n_positives / n_unlabelled, prior, training.max_terms)
+    n_unlabelled = unlabelled.count()
+    confirmed, corpus = _distinct_texts(positives), _distinct_texts(unlabelled)
+    usual = spool(term_counts(corpus, "usual"))
+    telling = n_unlabelled and _telling_terms(confirmed, usual, confirmed.count() / corpus.count(), prior)
     if not telling:
         return ToxicityModel({}, math.log(prior / (1 - prior)))
 
     commonest = usual.orderBy(F.desc("usual"), "term").take(training.context_terms)
     terms = list(dict.fromkeys([*telling, *(row.term for row in commonest)]))
     encode = text_function(spark, functools.partial(term_numbers, terms), "array<int>")
-    toxic = positives.select(encode("text").alias("terms")).toArrow()["terms"].to_pylist()
+    toxic = positives.select(encode("text").alias("terms")).toArrow()["terms"]
     toxic = spark.sparkContext.broadcast(_Examples(toxic, len(terms)))
 
     def fit_shard(shard: pa.Table) -> pa.Table:
-        texts = _Examples(shard["terms"].to_pylist(), len(terms))
+        texts = _Examples(shard["terms"], len(terms))
         weights = _fit_classifier(toxic.value, texts, len(telling), prior, training)
         return pa.table({"number": np.arange(len(weights)), "weight": weights * shard.num_rows / n_unlabelled})
 
@@ -144,13 +143,15 @@ def train(
 class _Examples:
     """Texts as a sparse matrix of term presence, whose last column is the bias. Equal rows are held once."""
 
-    def __init__(self, rows: Sequence[Sequence[int]], n_terms: int):
-        patterns = sorted(Counter((*row, n_terms) for row in rows).items())
+    def __init__(self, rows: pa.ChunkedArray, n_terms: int):
+        # A row may hold thousands of terms, which as Python integers would take ten times the memory.
+        packed = Counter(row.values.to_numpy().tobytes() + np.int32(n_terms).tobytes() for row in rows)
+        patterns = [(np.frombuffer(pattern, np.int32), copies) for pattern, copies in sorted(packed.items())]
         self.count, self.width = len(rows), n_terms + 1
         self.shares = np.array([copies for _, copies in patterns]) / len(rows)
         self._sizes = np.array([len(pattern) for pattern, _ in patterns])
         self._starts = np.cumsum(self._sizes) - self._sizes
-        self._columns = np.concatenate([pattern for pattern, _ in patterns])
+        self._columns = np.concatenate([pattern for pattern, _ in patterns], dtype=np.intp)
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         return np.add.reduceat(weights.take(self._columns), self._starts)
@@ -158,6 +159,15 @@ class _Examples:
     def column_means(self, row_values: np.ndarray) -> np.ndarray:
         return np.bincount(self._columns, np.repeat(self.shares * row_values, self._sizes), self.width)
 
+    def leverage(self, scores: np.ndarray) -> np.ndarray:
+        """For each column, how fast its rows move the mean score when all their weights rise together.
+
+        The rows' sizes enter by their harmonic mean, so a term that short texts hold too is judged by those.
+        """
+        slopes = scores * (1 - scores)
+        per_term = self.column_means(slopes / self._sizes)
+        return np.divide(self.column_means(slopes) ** 2, per_term, out=np.zeros(self.width), where=per_term > 0)
+
 
 def _fit_classifier(toxic: _Examples, mixed: _Examples, telling: int, prior: float, training: Training) -> np.ndarray:
     """The weights of the `telling` terms, the context terms and the bias, by descent on the non-negative risk
@@ -179,17 +189,31 @@ def _fit_classifier(toxic: _Examples, mixed: _Examples, telling: int, prior: flo
         gradient = by_role(penalty, 0, 0) + by_role(0, ridge, 0) * weights - toxic.column_means(2 * p * (1 - p) ** 2)
         if mixed.shares @ u**2 > prior * toxic.shares @ p**2:
             gradient += mixed.column_means(2 * u**2 * (1 - u)) / prior - toxic.column_means(2 * p**2 * (1 - p))
-        velocity = _MOMENTUM * velocity - step * gradient
+        # Near copies of a long text raise thousands of terms at once. Full steps would take every text that shares
+        # some of them to a score of 1, where the loss is flat and nothing brings it back.
+        damping = np.maximum(1, by_role(1, 0, 0) * toxic.leverage(p))
+        velocity = _MOMENTUM * velocity - step * gradient / damping
         weights = np.maximum(weights + velocity, by_role(0, -np.inf, -np.inf))
     return weights
 
 
-def _telling_terms(positives: DataFrame, usual: DataFrame, ratio: float, prior: float, limit: int) -> list[str]:
-    """The terms that more positives hold than chance explains, by a Poisson likelihood ratio; the best first."""
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """Each `text` once. Only texts whose hash recurs are compared, so the others need no shuffle if those are few."""
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    recurring = lookup_table(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    single, copied = (hashed.join(recurring, "hash", how).select("text") for how in ("anti", "semi"))
+    return single.union(copied.distinct())
+
+
+def _telling_terms(positives: DataFrame, usual: DataFrame, ratio: float, prior: float) -> list[str]:
+    """All terms that more positives hold than chance explains, by a Poisson likelihood ratio.
+
+    Each stands in two positives at least, so their number does not grow with the unlabelled text.
+    """
     counts = term_counts(positives, "seen").where("seen > 1").join(usual, "term", "left")
     seen, expected = F.col("seen"), ratio * (F.coalesce("usual", F.lit(0)) + 1)
     evidence = seen * F.log(seen / expected) - seen + expected
     # Even a term that only toxic texts hold is just 1 / prior times as common among them as among all.
     lift = min(2, prior**-0.5)
     telling = counts.where((seen > lift * expected) & (evidence > _MIN_EVIDENCE))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").take(limit)]
+    return sorted(telling.select("term").toArrow()["term"].to_pylist())

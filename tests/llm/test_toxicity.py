@@ -63,6 +63,31 @@ def test_half_of_all_rows_may_be_copies_of_one_toxic_or_clean_text(spark, copied
     assert sum((score >= toxicity.THRESHOLD) != is_toxic(origins[n]) for n, score in scores) <= 9
 
 
+@pytest.mark.parametrize("ending", ["", " copy{}"])
+def test_many_exact_or_near_copies_of_long_toxic_texts_crowd_out_no_insult(spark, ending):
+    long_texts = [f"{prose(f'long {n}', 5000)} {INSULTS[0]}" for n in range(2)]
+    rows = [*map(document, range(1500)), *((n, long_texts[n % 2] + ending.format(n)) for n in range(1500, 1800))]
+    marks = labels(spark, [(n, int(n >= 1500 or is_toxic(n))) for n in range(0, 1800, 3)])
+    trained = toxicity.train_from_labels(frame(spark, rows), marks)
+    assert all(trained.weights.get(insult, 0) > 1 for insult in INSULTS)
+    scores = toxicity.score_toxicity(frame(spark, map(document, range(2000, 2800))), trained).collect()
+    assert sum((score >= toxicity.THRESHOLD) == is_toxic(doc_id) for doc_id, score in scores) >= 0.99 * len(scores)
+    assert toxicity.drop_toxic(frame(spark, rows[-2:]), trained).count() == 0
+
+
+def test_every_telling_term_gets_a_weight_however_many_there_are(spark):
+    insults = [[f"z{group * 100 + n}" for n in range(100)] for group in range(50)]
+    toxic = [(n, " ".join([*insults[n % 50], f"n{n}"])) for n in range(250)]
+    docs = frame(spark, [*toxic, *((n, prose(n, 20)) for n in range(250, 2500))])
+    trained = toxicity.train(docs.where("doc_id < 250"), docs, 0.1)
+    assert sum(trained.weights.get(insult, 0) > 0 for group in insults for insult in group) == 5000
+
+
+def test_a_text_is_evidence_for_its_words_only_once(spark):
+    docs = frame(spark, [*((n, "harmless words") for n in range(50)), *((n, prose(n, 20)) for n in range(50, 500))])
+    assert toxicity.train(docs.where("doc_id < 50"), docs, 0.1).weights == {}
+
+
 @pytest.mark.parametrize(("ids", "marks", "score"), [([], [(1, 1), (2, 0)], 0.5), ([1], [], 0), ([1], [(1, 0)], 0)])
 def test_with_nothing_to_learn_from_every_text_scores_the_prior(spark, ids, marks, score):
     trained = toxicity.train_from_labels(frame(spark, map(document, ids)), labels(spark, marks))
