@@ -8,11 +8,14 @@ q-grams, on at most e + 1 neighbouring diagonals. Shared q-grams are counted in
 by half, so one band holds them all. Only the windows that reach the bound are aligned, inside their band. The filter
 loses nothing: the result is that of aligning every window with every document.
 
-The benchmark is broadcast in blocks of bounded size, and the documents are scanned once for each block.
+Tasks index the benchmark in blocks of bounded size and store them in the shared folder. The documents are scanned once
+for each block, by tasks that hold only that block.
 """
 
 import functools
-from collections.abc import Iterator
+import pickle
+import uuid
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,12 +23,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feewright.llm.batches import code_points, ranges, run_hashes, text_function
+from feewright.llm.batches import code_points, prepare_session, ranges, run_hashes, text_function
 from feewright.llm.columns import join_on_equal, whole_text
+from feewright.storage import filesystem
+from feewright.storage.workspace import new_folder
 
 BLOCK_CHARS = 2_000_000
 
 _LEAKS = "array<struct<item_id: bigint, edits: int, coverage: double>>"
+# Each share of the benchmark ends in a block that is not full but costs a whole scan, so a share holds several.
+_BLOCKS_PER_SHARE = 8
 # Documents are scanned end to end with a run of this between them. Case-folded text has no capitals.
 _FENCE = "A"
 # A scan takes so many characters at once, and fewer if they share more than _MAX_HITS q-grams with the block.
@@ -110,22 +117,57 @@ def drop_contaminated(
     return rows.join(functools.reduce(DataFrame.union, leaking), "digest", "anti").select("row.*")
 
 
-def _scans(benchmark: DataFrame, rule: LeakRule, block_chars: int, text_column: str) -> Iterator[Column]:
-    """For each block, the leaks of a row's text. A block holds at most `block_chars`, or else a single item."""
-    spark = benchmark.sparkSession
+def _scans(benchmark: DataFrame, rule: LeakRule, block_chars: int, text_column: str) -> list[Column]:
+    """For each block, the leaks of a row's text."""
+    blocks = _store_blocks(benchmark, rule, block_chars)
+    scans = [text_function(benchmark.sparkSession, block.leaks, _LEAKS)(text_column) for block in blocks]
+    return scans or [F.array().cast(_LEAKS)]
 
-    def scan(items: list[tuple[int, str]]) -> Column:
-        block = spark.sparkContext.broadcast(GramIndex(items, rule))
-        return text_function(spark, lambda texts: block.value.leaks(texts), _LEAKS)(text_column)
 
-    items, size = [], 0
-    for item_id, text in benchmark.select("item_id", whole_text("text")).distinct().toLocalIterator():
-        if items and size + len(text) > block_chars:
-            yield scan(items)
-            items, size = [], 0
-        items.append((item_id, text))
+@dataclass
+class _StoredBlock:
+    """A block's index in the shared folder. A scanning task reads it once."""
+
+    location: str
+
+    @functools.cached_property
+    def index(self) -> "GramIndex":
+        return pickle.loads(filesystem.read_file(self.location))
+
+    def leaks(self, texts: pa.Array) -> list[list[tuple[int, int, float]]]:
+        return self.index.leaks(texts)
+
+
+def _store_blocks(benchmark: DataFrame, rule: LeakRule, block_chars: int) -> list[_StoredBlock]:
+    """Deal the items into shares, which tasks cut into blocks and index. Only the files' locations are collected."""
+    prepare_session(benchmark.sparkSession)
+    folder = new_folder(benchmark.sparkSession, "benchmark-blocks")
+
+    def store(share: pa.Table) -> pa.Table:
+        locations = []
+        for block in _blocks(zip(share["item_id"].to_pylist(), share["text"].to_pylist()), block_chars):
+            locations.append(f"{folder}/{uuid.uuid4().hex}")
+            filesystem.write_file(locations[-1], [pickle.dumps(GramIndex(block, rule))])
+        return pa.table({"location": locations})
+
+    items = benchmark.select("item_id", whole_text("text").alias("text"))
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    shares = 1 + chars // (_BLOCKS_PER_SHARE * block_chars)
+    dealt = items.distinct().withColumn("share", F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)))
+    stored = dealt.groupBy("share").applyInArrow(store, "location string")
+    return [_StoredBlock(row.location) for row in stored.collect()]
+
+
+def _blocks(items: Iterable[tuple[int, str]], block_chars: int) -> Iterator[list[tuple[int, str]]]:
+    """A block holds at most `block_chars`, or else a single item."""
+    block, size = [], 0
+    for item_id, text in items:
+        if block and size + len(text) > block_chars:
+            yield block
+            block, size = [], 0
+        block.append((item_id, text))
         size += len(text)
-    yield scan(items)
+    yield block
 
 
 class GramIndex:

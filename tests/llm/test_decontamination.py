@@ -83,9 +83,31 @@ def test_leaks_are_found_through_case_typos_and_cuts_among_odd_rows(spark, block
     assert_rows(kept.select("doc_id", "text"), rows[6:])
 
 
+def test_a_benchmark_of_many_blocks_is_neither_collected_nor_broadcast(spark, monkeypatch):
+    items = [(n, prose(f"item {n}", 20)) for n in range(10)]
+    docs, fetched = frame(spark, items).coalesce(1), []
+
+    def recording(method):
+        def fetch(rows):
+            found = list(method(rows))
+            fetched.extend(value for row in found for value in row)
+            return found
+
+        return fetch
+
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toLocalIterator"):
+            patch.setattr(type(docs), name, recording(getattr(type(docs), name)))
+        patch.setattr(spark.sparkContext, "broadcast", lambda value: pytest.fail("a block was broadcast"))
+        leaks = find_leaks(docs, benchmark(spark, items), block_chars=100)
+    assert not {text for _, text in items} & set(fetched)
+    assert_rows(leaks, [(n, n, 0, 1.0) for n, _ in items])
+
+
 def test_empty_tables_leak_nothing_and_nothing_is_shuffled(spark, capsys):
     docs = frame(spark, ITEMS)
     assert find_leaks(docs, benchmark(spark, [])).collect() == []
+    assert drop_contaminated(docs, benchmark(spark, [])).count() == len(ITEMS)
     assert flag_contaminated(frame(spark, []), benchmark(spark)).collect() == []
     assert "Exchange" not in plan_of(drop_contaminated(docs, benchmark(spark)), capsys)
 
