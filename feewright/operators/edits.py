@@ -29,7 +29,9 @@ def unedited(ledger: DataFrame) -> DataFrame:
 def latest_edits(edits: DataFrame) -> DataFrame:
     """The deciding edit of each `row_id`."""
     latest = F.max_by(F.struct(*edits.columns), F.struct("edited_at", "edit_id"))
-    return edits.groupBy("row_id").agg(latest.alias("edit")).select("edit.*")
+    # With the grouping column itself in the result, a join on it needs no second shuffle.
+    columns = (name if name == "row_id" else F.col("edit")[name].alias(name) for name in edits.columns)
+    return edits.groupBy("row_id").agg(latest.alias("edit")).select(*columns)
 
 
 def newer_edits(edits: DataFrame, applied: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from feewright.operators.edits import newer_edits, unedited
 from feewright.operators.ledger import payable_visits
 from feewright.operators.statements import is_on_a_line
 from feewright.plans.payment_run import RunOptions, pay_visits, published_archive
-from feewright.schema import LEDGER_COLUMNS, require_columns
+from feewright.schema import DETAIL_COLUMNS, LEDGER_COLUMNS, require_columns
 from feewright.storage import filesystem
 from feewright.storage.table import Table
+from feewright.storage.workspace import lookup_table
 
 
 class OpenRunError(RuntimeError):
@@ -63,14 +64,17 @@ class PaymentBook:
         for entry in filesystem.list_folder(f"{self.folder}/runs"):
             if self._taken(entry.base_name).exists() and not self.payments.has(_tag(entry.base_name)):
                 raise OpenRunError(f"close the run of {entry.base_name} first, or its visits would be paid again")
-        self._taken(run_date).replace(payable_visits(self.read(), require_confirmed))
+        # The ids are found first, so that the unsent versions of visits paid long ago are not shuffled whole.
+        due = _payable(self.ledger.read(), require_confirmed).select("row_id")
+        self._taken(run_date).replace(_payable(self.ledger.read(needed=due), require_confirmed))
 
     def pay(self, run_date: dt.date, options: RunOptions = RunOptions()) -> DataFrame:
         """Open the run and write its archive, which is returned. That of a closed run is left as it is."""
         self.open_run(run_date, options.require_confirmed)
         if self.payments.has(_tag(run_date)):
             return published_archive(self.spark, self._run_folder(run_date))
-        return pay_visits(self._taken(run_date).read(), self._run_folder(run_date), run_date, options)
+        visits = self._taken(run_date).read().select(*DETAIL_COLUMNS)
+        return pay_visits(visits, self._run_folder(run_date), run_date, options)
 
     def close_run(self, run_date: dt.date) -> None:
         """Mark as sent exactly the visits that the run pays, and record them. Those with a blank stay open."""
@@ -79,12 +83,27 @@ class PaymentBook:
         tag, day = _tag(run_date), F.lit(run_date)
         billed = self._taken(run_date).read().where(is_on_a_line())
         paid = billed.select(day.alias("run_date"), "row_id", "payee", "fee")
-        self.ledger.write(_marked(self.ledger.read().join(paid, "row_id", "left_semi"), day), tag=tag)
+        if not self.ledger.has(tag):
+            self.ledger.write(_marked(self._as_stored_now(billed), day), tag=tag)
         self.paid_visits.write(paid, tag=tag)
         totals = paid.groupBy("run_date", "payee").agg(F.count("*").alias("visit_count"), amount().alias("amount"))
         # This comes last: its tag is what makes the run closed.
         self.payments.write(totals, tag=tag)
 
+    def _as_stored_now(self, taken: DataFrame) -> DataFrame:
+        """The ledger's rows under the ids of `taken`. Only those that the run has no true copy of are fetched."""
+        stored = self.ledger.read(needed=taken)
+        if not set(stored.columns) <= set(taken.columns):
+            return stored.join(taken, "row_id", "left_semi")
+        compared = stored.select("row_id", "edit_id").join(taken.selectExpr("row_id", "edit_id AS seen"), "row_id")
+        differs = F.expr("count(*) > 1 OR bool_or(NOT edit_id <=> seen) AS differs")
+        changed = lookup_table(compared.groupBy("row_id").agg(differs).where("differs").select("row_id"))
+        copies = taken.where("row_id IS NOT NULL").select(stored.columns)
+        if changed.isEmpty():
+            return copies
+        fetched = self.ledger.read(needed=changed).join(changed, "row_id", "left_semi")
+        return copies.join(changed, "row_id", "left_anti").unionByName(fetched)
+
     def _run_folder(self, run_date: dt.date | str) -> str:
         return f"{self.folder}/runs/{run_date}"
 
@@ -92,6 +111,12 @@ class PaymentBook:
         return Table(self.spark, f"{self._run_folder(run_date)}/taken")
 
 
+def _payable(stored: DataFrame, require_confirmed: bool) -> DataFrame:
+    """The payable visits with all their stored columns, from which they can be marked later."""
+    rest = [name for name in stored.columns if name not in DETAIL_COLUMNS]
+    return payable_visits(stored.where("edit_kind != 'delete'"), require_confirmed, rest)
+
+
 def _marked(rows: DataFrame, sent_on: Column) -> DataFrame:
     return rows.withColumns({"sent": F.when(sent_on.isNull(), F.col("sent")).otherwise(YES), "sent_on": sent_on})
 

@@ -7,18 +7,22 @@ table at a time.
 """
 
 import bisect
+import itertools
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feewright.storage import filesystem
+from feewright.storage.sieve import sift
 
 # So many segments of one generation are folded into one of the next. Over n writes, a row is rewritten log n times.
 FOLD = 8
+# Spark broadcasts the keys of changes smaller than this, so sifting the rows first would spare no shuffle.
+SIFT_BYTES = 1 << 20
 
 _REMOVED, _VERSION, _PART = "_removed", "_version", "partition_no"
 
@@ -43,13 +47,16 @@ class Table:
         """Whether a change with this tag was committed."""
         return self.exists() and (self._state()["tag"] == tag or filesystem.exists(f"{self.location}/_tags/{tag}"))
 
-    def read(self, partitions: Callable[[int], bool] | None = None) -> DataFrame:
-        """The rows as of the newest commit, or only those in the `partitions` for which this is true."""
+    def read(self, partitions: Callable[[int], bool] | None = None, needed: DataFrame | None = None) -> DataFrame:
+        """The rows as of the newest commit, or only those in the `partitions` for which this is true.
+
+        If only some keys are `needed`, the rows of other keys may be left out.
+        """
         if not self.exists():
             raise FileNotFoundError(f"nothing has been committed to {self.location}")
         state = self._state()
         chosen = [own for part, own in state["segments"].items() if partitions is None or partitions(int(part))]
-        return self._combine(state, chosen).where(f"{_REMOVED} IS NULL").drop(_REMOVED, _VERSION)
+        return self._combine(state, chosen, needed).where(f"{_REMOVED} IS NULL").drop(_REMOVED, _VERSION)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The partitions that `rows` would be written to."""
@@ -99,19 +106,28 @@ class Table:
             filesystem.write_file(f"{self.location}/_tags/{last_tag}", [])
         filesystem.write_file(self._commit_file(version), [json.dumps(state | {"tag": tag}).encode()])
 
-    def _combine(self, state: dict, partitions: list[list]) -> DataFrame:
-        stored = StructType.fromJson(state["schema"]).add(_REMOVED, "boolean").add(_VERSION, "long")
-
-        def scan(chosen: Iterable[list]) -> DataFrame:
-            folders = (f"{self.location}/{folder}" for own in chosen for folder, _ in own)
-            return self.spark.read.schema(stored).parquet(*folders)
-
-        if not state["key"] or all(len(own) == 1 for own in partitions):
-            return scan(partitions)
-        new = scan(own[1:] for own in partitions).groupBy(state["key"]).agg(F.max(_VERSION).alias("_newest"))
-        replaced = " AND ".join([*(f"old.{name} <=> new.{name}" for name in state["key"]), f"{_VERSION} < _newest"])
-        kept = scan(own[:-1] for own in partitions).alias("old").join(new.alias("new"), F.expr(replaced), "left_anti")
-        return kept.unionByName(scan(own[-1:] for own in partitions))
+    def _combine(self, state: dict, partitions: list[list], needed: DataFrame | None = None) -> DataFrame:
+        stored, key = StructType.fromJson(state["schema"]).add(_REMOVED, "boolean").add(_VERSION, "long"), state["key"]
+
+        def folders(chosen: slice) -> list[str]:
+            return [f"{self.location}/{folder}" for own in partitions for folder, _ in own[chosen]]
+
+        def scan(chosen: slice) -> DataFrame:
+            return self.spark.read.schema(stored).parquet(*folders(chosen))
+
+        if not key or all(len(own) == 1 for own in partitions):
+            return scan(slice(None))
+        old, changes, settled = scan(slice(-1)), scan(slice(1, None)), scan(slice(-1, None))
+        sizes = (file.size or 0 for folder in folders(slice(1, None)) for file in filesystem.list_folder(folder))
+        if any(size > SIFT_BYTES for size in itertools.accumulate(sizes)):
+            if needed is None:
+                old, unchanged = sift(old, changes, key)
+                settled = settled.unionByName(unchanged)
+            else:
+                old, changes = (sift(rows, needed, key)[0] for rows in (old, changes))
+        new = changes.groupBy(key).agg(F.max(_VERSION).alias("_newest"))
+        replaced = " AND ".join([*(f"old.{name} <=> new.{name}" for name in key), f"{_VERSION} < _newest"])
+        return old.alias("old").join(new.alias("new"), F.expr(replaced), "left_anti").unionByName(settled)
 
     def _write_segment(self, rows: DataFrame) -> dict[str, str]:
         """The folder that was written for each partition."""

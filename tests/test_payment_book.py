@@ -69,6 +69,15 @@ def test_a_run_closes_what_it_paid_even_if_the_ledger_has_changed(spark, book, t
     assert {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*")} == files
 
 
+def test_closing_loses_no_row_whose_id_is_repeated_or_missing(spark, book):
+    rows = [visit(1), visit(1, site="Sul", confirmed="NAO"), visit(None), visit(None, site="Sul", sent="SIM"), visit(2)]
+    book.add_rows(frame(spark, "visit_ledger", rows))
+    book.open_run(RUN_DATE)
+    book.close_run(RUN_DATE)
+    marked = [(1, "Norte", RUN_DATE), (1, "Sul", RUN_DATE), (2, "Norte", RUN_DATE)]
+    assert_rows(book.read().select("row_id", "site", "sent_on"), [*marked, (None, "Norte", None), (None, "Sul", None)])
+
+
 def test_a_run_that_was_never_opened_cannot_be_closed(book):
     with pytest.raises(OpenRunError, match="no run of 2023-05-02"):
         book.close_run(RUN_DATE)

@@ -6,7 +6,7 @@ from pyspark import TaskContext
 
 from feewright.session import session_settings
 from feewright.sinks.files import write_files
-from feewright.storage import filesystem, table
+from feewright.storage import filesystem, sieve, table
 from feewright.storage.table import Table
 from feewright.storage.workspace import new_folder, scratch_folder, shared_folder
 from tests.support.compare import assert_rows
@@ -51,6 +51,22 @@ def test_folding_segments_keeps_removed_rows_away(spark, rows, tmp_path, monkeyp
     assert_rows(Table(spark, str(tmp_path)).read(), [("b", 3), ("d", 4)])
 
 
+@pytest.mark.parametrize("bits", [2, sieve.SIEVE_BITS])
+def test_sifting_changes_no_row_however_many_keys_share_a_bit(spark, rows, tmp_path, monkeypatch, bits):
+    monkeypatch.setattr(table, "SIFT_BYTES", 0)
+    monkeypatch.setattr(table, "FOLD", 4)
+    monkeypatch.setattr(sieve, "SIEVE_BITS", bits)
+    stored = Table(spark, str(tmp_path), key=["k"])
+    stored.write(rows("('a', 1)", "('a', 2)", "('b', 3)", "(NULL, 4)", "('c', 5)", "('c', 5)"))
+    stored.write(rows("('a', 6)", "(NULL, 7)", "('d', 8)"), remove=rows("('b', 0)"))
+    stored.write(rows("('a', 9)"))
+    assert_rows(stored.read(), [("a", 9), (None, 7), ("c", 5), ("c", 5), ("d", 8)])
+    needed = stored.read(needed=rows("('a', 0)", "('b', 0)", "('c', 0)", "(NULL, 0)"))
+    assert_rows(needed.where("NOT k <=> 'd'"), [("a", 9), (None, 7), ("c", 5), ("c", 5)])
+    stored.write(rows("('d', 10)"))
+    assert_rows(stored.read(), [("a", 9), (None, 7), ("c", 5), ("c", 5), ("d", 10)])
+
+
 def test_a_row_is_rewritten_only_once_for_each_generation(spark, rows, tmp_path, monkeypatch):
     monkeypatch.setattr(table, "FOLD", 3)
     stored = Table(spark, str(tmp_path))
