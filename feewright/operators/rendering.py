@@ -1,7 +1,7 @@
 """Statement workbooks: a summary sheet with the total to pay, and a detail sheet with every visit.
 
 Spark works out the value of every cell and sorts the rows into their workbooks. Each task then streams its
-rows through the XLSX encoder, so a workbook is only ever held in compressed form.
+rows through the XLSX encoder, which keeps a large workbook's compressed sheets on local disk until it is complete.
 """
 
 import datetime as dt
@@ -82,6 +82,5 @@ def _encode_workbooks(cell_chars: int, keep: Sequence[str], batches: Batches) ->
         for run in runs:
             workbook.add(run.pop("sheet"), run.pop("xml"), run.pop("repeats"), run.pop("rests"))
             label |= {name: value for name, value in run.items() if value is not None}
-        content = workbook.close()
-        for chunk_no, start in enumerate(range(0, len(content), _CHUNK_BYTES)):
-            yield {**label, "chunk_no": chunk_no, "content": content[start : start + _CHUNK_BYTES]}
+        for chunk_no, content in enumerate(workbook.close_in_chunks(_CHUNK_BYTES)):
+            yield {**label, "chunk_no": chunk_no, "content": content}

@@ -3,6 +3,7 @@
 A row has its cells as text in the columns `A` to `J`, and in `numbers` one bit for each that is a number.
 """
 
+import itertools
 import json
 import re
 from collections.abc import Iterator, Sequence
@@ -27,6 +28,7 @@ _NEEDS_CARE = r"[&<>\x00-\x1f\x{fffe}\x{ffff}]|_x|^ | $"
 # Markup, characters that XML forbids or alters, and an underscore that would be taken for an escape.
 _SPECIAL = re.compile(r"[&<>\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 _MERGED_ROWS = {letter: re.compile(b"[%d-9]+" % place) for place, letter in enumerate(MERGED_LETTERS, start=1)}
+_RANGES_PER_PIECE = 2_000
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
 
@@ -79,14 +81,18 @@ def encode_row(sheet_row: int, values: Sequence[str | int], style: int = 0) -> b
     return f"{xml}</row>".encode()
 
 
-def merged_ranges(repeats: bytes) -> bytes:
-    """The XML of the ranges that the joined `repeats` of a whole sheet call for."""
-    ranges = [
+def merged_ranges(repeats: bytes) -> Iterator[bytes]:
+    """The XML of the ranges that the joined `repeats` of a whole sheet call for, in pieces."""
+    if not (count := sum(1 for merged_rows in _MERGED_ROWS.values() for _ in merged_rows.finditer(repeats))):
+        return
+    ranges = (
         f'<mergeCell ref="{letter}{run.start() + 1}:{letter}{run.end() + 1}"/>'
         for letter, merged_rows in _MERGED_ROWS.items()
         for run in merged_rows.finditer(repeats)
-    ]
-    return f'<mergeCells count="{len(ranges)}">{"".join(ranges)}</mergeCells>'.encode() if ranges else b""
+    )
+    yield b'<mergeCells count="%d">' % count
+    yield from ("".join(piece).encode() for piece in itertools.batched(ranges, _RANGES_PER_PIECE))
+    yield b"</mergeCells>"
 
 
 def _encode_column(

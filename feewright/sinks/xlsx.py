@@ -1,14 +1,16 @@
 """The XLSX container around the rows that `sinks.cells` encodes."""
 
 import functools
+import io
 import json
 import struct
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from feewright import conventions
 from feewright.sinks.cells import encode_row, merged_ranges
+from feewright.tasks import blocks_of, spilling_buffer
 
 
 class Sheet(NamedTuple):
@@ -49,24 +51,32 @@ class Member(NamedTuple):
     name: str
     crc: int
     size: int
-    deflated: bytes
+    deflated_size: int
+    deflated: Iterable[bytes]
 
 
 class MemberWriter:
     """Compresses one XML file of the container as its pieces arrive."""
 
     def __init__(self, name: str, start: bytes):
-        self._name, self._crc, self._size, self._deflated = name, 0, 0, []
+        self._name, self._crc, self._size, self._deflated = name, 0, 0, spilling_buffer()
         self._deflater = zlib.compressobj(1, wbits=-zlib.MAX_WBITS)
         self.write(_DECLARATION + start)
 
     def write(self, xml: bytes) -> None:
         self._crc = zlib.crc32(xml, self._crc)
         self._size += len(xml)
-        self._deflated.append(self._deflater.compress(xml))
+        self._deflated.write(self._deflater.compress(xml))
 
     def close(self) -> Member:
-        return Member(self._name, self._crc, self._size, b"".join([*self._deflated, self._deflater.flush()]))
+        """The finished member, whose bytes can be taken once."""
+        self._deflated.write(self._deflater.flush())
+        return Member(self._name, self._crc, self._size, self._deflated.tell(), self._drain())
+
+    def _drain(self) -> Iterator[bytes]:
+        with self._deflated as deflated:
+            deflated.seek(0)
+            yield from blocks_of(deflated)
 
 
 class WorkbookWriter:
@@ -81,15 +91,32 @@ class WorkbookWriter:
         """Add the next rows of a sheet, as `encode_rows` gives them."""
         self._sheets[sheet].write(xml)
         self._repeats += repeats
-        for rest in rests.splitlines():
+        for rest in io.BytesIO(rests):
             if OVERFLOW not in self._sheets:
                 self._sheets[OVERFLOW] = _open_sheet(OVERFLOW)
             self._overflow_row += 1
             self._sheets[OVERFLOW].write(encode_row(self._overflow_row, [SHEETS[sheet].name, *json.loads(rest)]))
 
     def close(self) -> bytes:
+        """Finish the workbook and give all its bytes at once."""
+        return b"".join(self._finish())
+
+    def close_in_chunks(self, size: int) -> Iterator[bytes]:
+        """Finish the workbook and give its bytes so many at a time, without ever holding them all."""
+        pending = bytearray()
+        for piece in self._finish():
+            pending += piece
+            while len(pending) > size:
+                yield bytes(pending[:size])
+                del pending[:size]
+        yield bytes(pending)
+
+    def _finish(self) -> Iterator[bytes]:
         for sheet, writer in self._sheets.items():
-            writer.write(b"</sheetData>%b</worksheet>" % (merged_ranges(self._repeats) if sheet == SUMMARY else b""))
+            writer.write(b"</sheetData>")
+            for ranges in merged_ranges(self._repeats) if sheet == SUMMARY else ():
+                writer.write(ranges)
+            writer.write(b"</worksheet>")
         return _zip([*_fixed_members(len(self._sheets)), *(writer.close() for writer in self._sheets.values())])
 
 
@@ -130,7 +157,8 @@ def _fixed_members(sheet_count: int) -> list[Member]:
         "xl/_rels/workbook.xml.rels": _relationships([(name.removeprefix("xl/"), kind) for name, kind in parts]),
         "xl/styles.xml": _STYLES,
     }
-    return [MemberWriter(name, xml.encode()).close() for name, xml in documents.items()]
+    members = (MemberWriter(name, xml.encode()).close() for name, xml in documents.items())
+    return [member._replace(deflated=list(member.deflated)) for member in members]
 
 
 def _relationships(targets: Sequence[tuple[str, str]]) -> str:
@@ -141,13 +169,16 @@ def _relationships(targets: Sequence[tuple[str, str]]) -> str:
     return f'<Relationships xmlns="{_PACKAGE}/relationships">{links}</Relationships>'
 
 
-def _zip(members: Sequence[Member]) -> bytes:
-    """A ZIP of compressed members. `zipfile` would compress the fixed ones anew for every workbook."""
+def _zip(members: Sequence[Member]) -> Iterator[bytes]:
+    """A ZIP of compressed members, in pieces. `zipfile` would compress the fixed ones anew for every workbook."""
     version, deflate, first_of_1980 = 20, 8, 33
-    body, directory = bytearray(), bytearray()
-    for name, crc, size, deflated in members:
-        facts = struct.pack("<5H3L2H", version, 0, deflate, 0, first_of_1980, crc, len(deflated), size, len(name), 0)
-        directory += struct.pack("<4sH26s10xL", b"PK\x01\x02", version, facts, len(body)) + name.encode()
-        body += b"PK\x03\x04" + facts + name.encode() + deflated
-    end = struct.pack("<4s4x2H2L2x", b"PK\x05\x06", len(members), len(members), len(directory), len(body))
-    return b"".join([body, directory, end])
+    offset, directory = 0, bytearray()
+    for name, crc, size, deflated_size, deflated in members:
+        facts = struct.pack("<5H3L2H", version, 0, deflate, 0, first_of_1980, crc, deflated_size, size, len(name), 0)
+        directory += struct.pack("<4sH26s10xL", b"PK\x01\x02", version, facts, offset) + name.encode()
+        header = b"PK\x03\x04" + facts + name.encode()
+        yield header
+        yield from deflated
+        offset += len(header) + deflated_size
+    end = struct.pack("<4s4x2H2L2x", b"PK\x05\x06", len(members), len(members), len(directory), offset)
+    yield b"".join([directory, end])

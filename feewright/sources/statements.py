@@ -21,13 +21,12 @@ from feewright.operators.ordering import joined_in_order
 from feewright.operators.rendering import SUMMARY_COLUMNS
 from feewright.operators.statements import LISTS
 from feewright.schema import AMOUNT, DETAIL_COLUMNS, FEE, LINE_KEYS
-from feewright.session import ship_package
 from feewright.sinks.cells import LETTERS
 from feewright.sinks.xlsx import DETAIL, SUMMARY
-from feewright.sources.cells import decode_sheets, workbook_facts
+from feewright.sources.cells import Content, decode_sheets, workbook_facts
 from feewright.storage import filesystem
 from feewright.storage.workspace import lookup_table, pin
-from feewright.tasks import Batches, Record, deal_out, map_records, records
+from feewright.tasks import Batches, Record, blocks_of, buffered, deal_out, map_batches, map_records, records
 
 FACTS = f"first_row_id long, detail_rows long, line_count long, amount_due {AMOUNT}"
 
@@ -58,7 +57,8 @@ def read_facts(files: DataFrame) -> DataFrame:
 
     def inspect(batches: Batches) -> Iterator[Record]:
         for file in records(batches):
-            yield file | workbook_facts(_content(file))
+            with buffered(_content(file)) as content:
+                yield file | workbook_facts(content)
 
     workbooks = map_records(deal_out(files), inspect, FACTS, keep=["file_name"])
     payee = statement_payee(document_name(F.col("file_name"))).alias("payee")
@@ -102,29 +102,35 @@ def _read_sheets(files: DataFrame, sheet: int, columns: Sequence[str]) -> DataFr
 
 
 def _read_files(files: DataFrame, sheet: int, columns: Sequence[str]) -> DataFrame:
+    def contents(batches: Batches) -> Iterator[tuple[str, Content]]:
+        for file in records(batches):
+            with buffered(_content(file)) as content:
+                yield file["file_name"], content
+
     def decode(batches: Batches) -> Iterator[pa.RecordBatch]:
-        contents = ((file["file_name"], _content(file)) for file in records(batches))
-        return decode_sheets(contents, sheet)
+        return decode_sheets(contents(batches), sheet)
 
-    ship_package(files.sparkSession)
     schema = ", ".join(["file_name string", "sheet_row long", *(f"{letter} string" for letter in LETTERS)])
     places = [name for name in ("file_name", "location", "offset") if name in files.columns]
-    cells = deal_out(files.select(places)).mapInArrow(decode, schema)
+    cells = map_batches(deal_out(files.select(places)), decode, schema)
     return cells.selectExpr(
         "file_name", "sheet_row - 1 AS row_no", *(f"{letter} AS {name}" for letter, name in zip(LETTERS, columns))
     )
 
 
-def _content(file: Record) -> bytes:
+def _content(file: Record) -> Iterator[bytes]:
     """A member is read from its offset: `zipfile` would first read the whole directory of its volume."""
-    if "offset" not in file:
-        return filesystem.read_file(file["location"])
-    with filesystem.open_file(file["location"]) as volume:
-        method, size, *skipped = _MEMBER_HEADER.unpack(volume.read_at(_MEMBER_HEADER.size, file["offset"]))
-        volume.seek(file["offset"] + _MEMBER_HEADER.size + sum(skipped))
+    with filesystem.open_file(file["location"]) as source:
+        if "offset" not in file:
+            yield from blocks_of(source)
+            return
+        method, size, *skipped = _MEMBER_HEADER.unpack(source.read_at(_MEMBER_HEADER.size, file["offset"]))
+        source.seek(start := file["offset"] + _MEMBER_HEADER.size + sum(skipped))
         if method == zipfile.ZIP_STORED:
-            return volume.read(size)
-        inflater, pieces = zlib.decompressobj(-zlib.MAX_WBITS), []
-        while not inflater.eof and (block := volume.read(1 << 16)):
-            pieces.append(inflater.decompress(block))
-        return b"".join(pieces)
+            yield from blocks_of(source.get_stream(start, size))
+            return
+        inflater = zlib.decompressobj(-zlib.MAX_WBITS)
+        for block in blocks_of(source):
+            yield inflater.decompress(block)
+            if inflater.eof:
+                return

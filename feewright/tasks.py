@@ -1,9 +1,10 @@
 """Plumbing for the few steps that need Python on the executors: opening and writing ZIP files."""
 
 import gc
+import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import Any
+from typing import IO, Any
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +18,31 @@ from feewright.session import heavy_task_count, ship_package
 Record = dict[str, Any]
 Batches = Iterable[pa.RecordBatch]
 
-_BATCH_BYTES = 4 << 20
+_INPUT_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_INPUT_BYTES = 2 << 20
+
+_BATCH_BYTES = 1 << 20
 _ITEM_BYTES = 256
+_HELD_BYTES = 1 << 20
+
+
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """Run `work` over each partition, in small batches unless the session has chosen their size itself.
+
+    Python holds a batch several times over, and rows that carry files or long lists fill all of Spark's 64 MB.
+    The setting stays in the session, since the result is lazy.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_INPUT_BYTES_SETTING, None) is None:
+        spark.conf.set(_INPUT_BYTES_SETTING, _INPUT_BYTES)
+    return rows.mapInArrow(work, schema)
 
 
 def map_records(
     rows: DataFrame, work: Callable[[Batches], Iterable[Record]], schema: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Run `work` over each partition. Its records hold the input's `keep` columns and those of `schema`."""
-    ship_package(rows.sparkSession)
     output = StructType([*(rows.schema[name] for name in keep), *StructType.fromDDL(schema)]).toNullable()
     arrow_schema = to_arrow_schema(output)
 
@@ -40,7 +57,7 @@ def map_records(
         if pending:
             yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
-    return rows.mapInArrow(run, output)
+    return map_batches(rows, run, output)
 
 
 def deal_out(jobs: DataFrame) -> DataFrame:
@@ -72,6 +89,26 @@ def byte_runs(batches: Batches, keys: Sequence[str], values: Sequence[str]) -> I
         yield from runs.to_pylist()
 
 
+def spilling_buffer() -> IO[bytes]:
+    """Room for the bytes of one file: in memory while they are few, then in a nameless local file until closed."""
+    return tempfile.SpooledTemporaryFile(_HELD_BYTES)
+
+
+@contextmanager
+def buffered(blocks: Iterable[bytes]) -> Iterator[IO[bytes]]:
+    """The `blocks` end to end, as a file that can be read at any offset."""
+    with spilling_buffer() as buffer:
+        for block in blocks:
+            buffer.write(block)
+        yield buffer
+
+
+def blocks_of(source: IO[bytes]) -> Iterator[bytes]:
+    """The rest of a file, a little at a time."""
+    while block := source.read(1 << 16):
+        yield block
+
+
 @contextmanager
 def collector_paused() -> Iterator[None]:
     """Keep Python's cycle collector from walking, again and again, a large tree that has no cycles."""
