@@ -8,8 +8,10 @@ from pathlib import Path
 import pytest
 
 from feewright.plans.payment_book import PaymentBook
+from feewright.queries import upkeep
 from feewright.session import session_settings
 from feewright.sources.tables import read_edits, read_ledger
+from tests.support.compare import assert_matches_sql, sql_of
 from tests.support.tables import RUN_DATE, edit, visit, write_tables
 
 ROWS, NAME_CHARS = 10_000, 1_200
@@ -50,3 +52,8 @@ def test_monthly_runs_do_not_shuffle_settled_rows(spark, wide_data, tmp_path):
         book.close_run(next_run)
     expected = [(n, {0: RUN_DATE, 1: next_run}.get(n % 8)) for n in range(ROWS)]
     assert sorted(book.read().select("row_id", "sent_on").collect()) == expected
+
+
+def test_marking_visits_does_not_shuffle_the_others(spark, wide_data):
+    with shuffling_at_most(spark, 0.5):
+        assert_matches_sql(upkeep.mark_visits_sent(spark, wide_data), sql_of("mark_visits_sent"), wide_data)
