@@ -45,10 +45,13 @@ def overlaps(rows: DataFrame) -> DataFrame:
     sets = pin(sets.withColumn("content", F.sha2(F.concat_ws("", "visits"), 256)))
 
     # Copies of one workbook are compared once, through the first of them.
-    originals = lookup_table(sets.groupBy("content").agg(F.min("workbook_id").alias("original")))
-    books = pin(sets.selectExpr("workbook_id", "content", "bigint(size(visits)) AS size").join(originals, "content"))
+    sizes = lookup_table(sets.selectExpr("workbook_id", "content", "bigint(size(visits)) AS size"))
+    originals = lookup_table(sizes.groupBy("content").agg(F.min("workbook_id").alias("original")))
+    books = pin(sizes.join(originals, "content"))
     firsts = books.where("workbook_id = original").select("workbook_id", "size")
-    visits = sets.select("workbook_id", F.explode("visits").alias("visit")).join(firsts, "workbook_id")
+    # Spark takes an array for a single value, and so would broadcast the sets: every visit, through the driver.
+    distinct_sets = sets.hint("merge").join(firsts, "workbook_id")
+    visits = distinct_sets.select("workbook_id", F.explode("visits").alias("visit"), "size")
     pairs = _shared_halves(visits).union(firsts.select("workbook_id", "workbook_id", "size"))
 
     for side in ("small", "large"):

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from feewright.conventions import VISIT_HEADERS
+from feewright.operators import workbooks
 from feewright.operators.workbooks import overlaps
 from feewright.queries import payment_runs, registry, streams, uploads
 from feewright.schema import TAX_IDENTITY, VISIT_IDENTITY
@@ -170,3 +171,17 @@ def test_overlaps_among_copies_and_a_visit_that_is_everywhere(spark):
         for n in numbers
     ]
     assert_rows(overlaps(spark.createDataFrame(rows, columns)), overlapping(dict(zip(columns, row)) for row in rows))
+
+
+def test_overlaps_do_not_broadcast_the_visits(spark, tmp_path, monkeypatch, capsys):
+    def explained(visits, compare=workbooks._shared_halves):
+        visits.explain()
+        return compare(visits)
+
+    monkeypatch.setattr(workbooks, "_shared_halves", explained)
+    identity = [f"string(id % 300) AS {name}" for name in VISIT_IDENTITY[:-1]]
+    rows = spark.range(400).selectExpr("id DIV 100 AS workbook_id", *identity, "'2023-03-04' AS date_text")
+    rows.write.parquet(str(tmp_path / "rows"))
+    assert_rows(overlaps(spark.read.parquet(str(tmp_path / "rows"))), [(0, 3, 100, 100, 100)])
+    plan = capsys.readouterr().out
+    assert "explode" in plan and "Broadcast" not in plan
