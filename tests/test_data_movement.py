@@ -57,3 +57,8 @@ def test_monthly_runs_do_not_shuffle_settled_rows(spark, wide_data, tmp_path):
 def test_marking_visits_does_not_shuffle_the_others(spark, wide_data):
     with shuffling_at_most(spark, 0.5):
         assert_matches_sql(upkeep.mark_visits_sent(spark, wide_data), sql_of("mark_visits_sent"), wide_data)
+
+
+def test_merging_edits_does_not_shuffle_unedited_rows(spark, wide_data):
+    with shuffling_at_most(spark, 0.5):
+        assert_matches_sql(upkeep.ledger_merge(spark, wide_data), sql_of("ledger_merge"), wide_data)
