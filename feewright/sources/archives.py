@@ -22,7 +22,7 @@ from feewright.sinks.archives import edition_of, volume_folder
 from feewright.sources.statements import FACTS, facts_of_all_parts, workbook_facts
 from feewright.storage import filesystem
 from feewright.storage.workspace import pin_measuring
-from feewright.tasks import Batches, Record, deal_out, map_records, records
+from feewright.tasks import Batches, Record, blocks_of, buffered, deal_out, map_records, records
 
 # A volume is read by several tasks: one for each small share up to a few, and then one for each large share.
 _SMALL_SHARE, _FEW_SHARES, _LARGE_SHARE = 2 << 20, 8, 128 << 20
@@ -108,7 +108,8 @@ def _inspect_member(volume: zipfile.ZipFile, member: zipfile.ZipInfo, notice_lin
     is_notice = member.filename == NOTICE_FILE
     try:
         if not is_notice:
-            yield workbook_facts(volume.read(member))
+            with volume.open(member) as source, buffered(blocks_of(source)) as content:
+                yield workbook_facts(content)
             return
         total = Decimal("0.00")
         with volume.open(member) as notice:

@@ -2,6 +2,7 @@
 
 import random
 import tracemalloc
+import zipfile
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from feewright.limits import Limits
 from feewright.operators.rendering import _encode_workbooks
 from feewright.sinks.cells import LETTERS
 from feewright.sinks.xlsx import DETAIL, SUMMARY
+from feewright.sources.archives import _inspect_member
 from feewright.sources.cells import decode_sheets
 
 ROWS, TEXT_CHARS = 200, 300_000
@@ -55,3 +57,14 @@ def test_overflowing_lists_are_read_back_a_few_at_a_time(large_workbook):
             assert batch.nbytes < SMALL_BATCH
             assert all(pc.equal(text, next(written)).as_py() for text in batch["I"])
     assert next(written, None) is None
+
+
+def test_a_large_member_of_an_archive_is_inspected_without_holding_it(large_workbook, tmp_path):
+    with zipfile.ZipFile(tmp_path / "run.zip", "w", zipfile.ZIP_DEFLATED, compresslevel=0) as volume:
+        volume.writestr("whole.xlsx", large_workbook)
+        # Damage made up for the test.
+        volume.writestr("headless.xlsx", large_workbook[100_000:])
+    with zipfile.ZipFile(tmp_path / "run.zip") as volume, holding_at_most(20):
+        (whole,), (headless,) = (list(_inspect_member(volume, member, False)) for member in volume.infolist())
+    assert whole["line_count"] == ROWS
+    assert headless == {"fault": "unreadable_statement"}
