@@ -11,6 +11,7 @@ import pytest
 
 from feewright.limits import Limits
 from feewright.operators.rendering import _encode_workbooks
+from feewright.sinks import archives as archive_sink
 from feewright.sinks.cells import LETTERS
 from feewright.sinks.xlsx import DETAIL, SUMMARY
 from feewright.sources.archives import _inspect_member
@@ -68,3 +69,19 @@ def test_a_large_member_of_an_archive_is_inspected_without_holding_it(large_work
         (whole,), (headless,) = (list(_inspect_member(volume, member, False)) for member in volume.infolist())
     assert whole["line_count"] == ROWS
     assert headless == {"fault": "unreadable_statement"}
+
+
+def test_archives_are_packed_from_small_batches(spark, tmp_path, monkeypatch):
+    def pack(staging, edition, batches, limit=SMALL_BATCH):
+        batches = list(batches)
+        assert all(batch.nbytes < limit for batch in batches)
+        return archive_sink._pack_volumes(staging, edition, batches)
+
+    # Only the tasks' own copy of the module still has the real function.
+    monkeypatch.setattr(archive_sink, "_pack_volumes", pack)
+    zeros = [f"0L AS {name}" for name in ("run_id", "volume", "part", "chunk_no")]
+    file = ["id AS member_no", "id || '.xlsx' AS file_name", "binary(repeat('x', 100000)) AS content"]
+    names = spark.sql("SELECT 0L AS run_id, 'run.zip' AS archive_name")
+    archive_sink.write_archives(spark.range(200).selectExpr(*zeros, *file), names, str(tmp_path))
+    with zipfile.ZipFile(tmp_path / "run.zip") as volume:
+        assert [member.file_size for member in volume.infolist()] == [100_000] * 200
