@@ -85,3 +85,10 @@ def test_archives_are_packed_from_small_batches(spark, tmp_path, monkeypatch):
     archive_sink.write_archives(spark.range(200).selectExpr(*zeros, *file), names, str(tmp_path))
     with zipfile.ZipFile(tmp_path / "run.zip") as volume:
         assert [member.file_size for member in volume.infolist()] == [100_000] * 200
+
+
+def test_a_large_detail_sheet_is_written_without_holding_it(tmp_path):
+    with (tmp_path / "large.xlsx").open("wb") as target, holding_at_most(10):
+        target.writelines(encoded(long_rows(DETAIL, 30_000, 600)))
+    decoded = pa.Table.from_batches(decode_sheets([("file", (tmp_path / "large.xlsx").read_bytes())], DETAIL))
+    assert decoded["I"].equals(pa.Table.from_batches(long_rows(DETAIL, 30_000, 600))["I"])
