@@ -14,6 +14,7 @@ from feewright.operators.rendering import _encode_workbooks
 from feewright.sinks import archives as archive_sink
 from feewright.sinks.cells import LETTERS
 from feewright.sinks.xlsx import DETAIL, SUMMARY
+from feewright.sources import uploads
 from feewright.sources.archives import _inspect_member
 from feewright.sources.cells import decode_sheets
 
@@ -92,3 +93,14 @@ def test_a_large_detail_sheet_is_written_without_holding_it(tmp_path):
         target.writelines(encoded(long_rows(DETAIL, 30_000, 600)))
     decoded = pa.Table.from_batches(decode_sheets([("file", (tmp_path / "large.xlsx").read_bytes())], DETAIL))
     assert decoded["I"].equals(pa.Table.from_batches(long_rows(DETAIL, 30_000, 600))["I"])
+
+
+def test_uploads_are_parsed_from_small_batches(spark, monkeypatch):
+    def report_sizes(sheet, only_first, batches):
+        return ({"status": "ok", "workbook_id": batch.num_rows, "size_bytes": batch.nbytes} for batch in batches)
+
+    monkeypatch.setattr(uploads, "_parse_files", report_sizes)
+    monkeypatch.setattr(uploads, "heavy_task_count", lambda _: 1)
+    files = spark.range(200).selectExpr("id AS workbook_id", "'a' AS path", "binary(repeat('x', 100000)) AS content")
+    counts, sizes = zip(*uploads.read_visits(files).files.select("workbook_id", "size_bytes").collect())
+    assert sum(counts) == 200 and max(sizes) < SMALL_BATCH
