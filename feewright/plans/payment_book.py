@@ -13,6 +13,7 @@ from feewright.operators.statements import is_on_a_line
 from feewright.plans.payment_run import RunOptions, pay_visits, published_archive
 from feewright.schema import DETAIL_COLUMNS, LEDGER_COLUMNS, require_columns
 from feewright.storage import filesystem
+from feewright.storage.sieve import sift, sift_exactly
 from feewright.storage.table import Table
 from feewright.storage.workspace import lookup_table
 
@@ -95,7 +96,9 @@ class PaymentBook:
         stored = self.ledger.read(needed=taken)
         if not set(stored.columns) <= set(taken.columns):
             return stored.join(taken, "row_id", "left_semi")
-        compared = stored.select("row_id", "edit_id").join(taken.selectExpr("row_id", "edit_id AS seen"), "row_id")
+        versions = stored.select("row_id", "edit_id")
+        of_run, _ = sift_exactly(versions, taken, ["row_id"]) or sift(versions, taken, ["row_id"])
+        compared = of_run.join(taken.selectExpr("row_id", "edit_id AS seen"), "row_id")
         differs = F.expr("count(*) > 1 OR bool_or(NOT edit_id <=> seen) AS differs")
         changed = lookup_table(compared.groupBy("row_id").agg(differs).where("differs").select("row_id"))
         copies = taken.where("row_id IS NOT NULL").select(stored.columns)

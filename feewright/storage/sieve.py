@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 # Bounds the broadcast, at 64 bits a row. More keys only leave more rows for the join to decide.
 SIEVE_BITS = 1 << 26
+# Bounds the broadcast of an exact sieve, at under 200 bytes for each block of 1,024 consecutive ids that is in use.
+ID_BLOCKS = 1 << 19
+
+# Beyond the block of any id.
+_NULL_BLOCK = 1 << 62
 
 
 def sift(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -20,3 +25,20 @@ def sift(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> tuple[DataFr
     probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
     may_match = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
     return probed.where(may_match).drop(*words.columns), probed.where(~may_match).drop(*words.columns)
+
+
+def sift_exactly(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame] | None:
+    """Like `sift`, but the first part holds only true matches, since each id has a bit to itself.
+
+    None unless the key is one whole number and the ids of `others`, which are scanned now, fit in about ID_BLOCKS.
+    """
+    if [kind for _, kind in others.select(*key).dtypes] not in (["bigint"], ["int"]):
+        return None
+    block, place = F.expr(f"coalesce(shiftright({key[0]}, 10), {_NULL_BLOCK})"), f"int(coalesce({key[0]}, 0) & 1023)"
+    if others.agg(F.approx_count_distinct(block)).first()[0] > ID_BLOCKS:
+        return None
+    word, bit = F.expr(f"shiftright({place}, 6)"), F.expr(f"shiftleft(1L, {place} % 64)")
+    words = F.array(*(F.bit_or(F.when(word == n, bit).otherwise(0)) for n in range(16)))
+    blocks = F.broadcast(others.groupBy(block.alias("_block")).agg(words.alias("_words")))
+    matches = (block == F.col("_block")) & (F.get("_words", word).bitwiseAND(bit) != 0)
+    return rows.join(blocks, matches, "left_semi"), rows.join(blocks, matches, "left_anti")

@@ -11,8 +11,8 @@ from feewright.plans.payment_book import PaymentBook
 from feewright.queries import upkeep
 from feewright.session import session_settings
 from feewright.sources.tables import read_edits, read_ledger
-from tests.support.compare import assert_matches_sql, sql_of
-from tests.support.tables import RUN_DATE, edit, visit, write_tables
+from tests.support.compare import assert_matches_sql, assert_rows, sql_of
+from tests.support.tables import RUN_DATE, edit, frame, visit, write_tables
 
 ROWS, NAME_CHARS = 10_000, 1_200
 
@@ -28,8 +28,8 @@ def wide_data(tmp_path_factory):
 
 
 @contextmanager
-def shuffling_at_most(spark, share):
-    """Expect the block's shuffle files to be smaller than this share of the wide ledger."""
+def shuffling_at_most(spark, share, of_bytes=ROWS * NAME_CHARS):
+    """Expect the block's shuffle files to be smaller than this share, by default of the wide ledger."""
     folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
 
     def files():
@@ -38,7 +38,7 @@ def shuffling_at_most(spark, share):
     before = files()
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
-    assert sum(file.stat().st_size for file in files() - before) < share * ROWS * NAME_CHARS
+    assert sum(file.stat().st_size for file in files() - before) < share * of_bytes
 
 
 def test_monthly_runs_do_not_shuffle_settled_rows(spark, wide_data, tmp_path):
@@ -59,6 +59,16 @@ def test_marking_visits_does_not_shuffle_the_others(spark, wide_data):
         assert_matches_sql(upkeep.mark_visits_sent(spark, wide_data), sql_of("mark_visits_sent"), wide_data)
 
 
+def test_closing_a_run_does_not_shuffle_the_ids_of_other_visits(spark, tmp_path):
+    book, count = PaymentBook(spark, str(tmp_path)), 200_000
+    flags = spark.range(count).selectExpr("id AS row_id", "IF(id % 200 = 0, 'NAO', 'SIM') AS sent")
+    book.add_rows(flags.crossJoin(frame(spark, "visit_ledger", [visit(0)]).drop(*flags.columns).hint("broadcast")))
+    book.open_run(RUN_DATE)
+    with shuffling_at_most(spark, 0.1, of_bytes=8 * count):
+        book.close_run(RUN_DATE)
+    assert_rows(book.read().where("sent_on IS NOT NULL").select("row_id"), [(n,) for n in range(0, count, 200)])
+
+
 def test_merging_edits_does_not_shuffle_unedited_rows(spark, wide_data):
     with shuffling_at_most(spark, 0.5):
         assert_matches_sql(upkeep.ledger_merge(spark, wide_data), sql_of("ledger_merge"), wide_data)

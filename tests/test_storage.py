@@ -67,6 +67,25 @@ def test_sifting_changes_no_row_however_many_keys_share_a_bit(spark, rows, tmp_p
     assert_rows(stored.read(), [("a", 9), (None, 7), ("c", 5), ("c", 5), ("d", 10)])
 
 
+@pytest.mark.parametrize(("kind", "most"), [("int", 2**31 - 1), ("bigint", 2**63 - 1)])
+@pytest.mark.parametrize("start", [0, 1])
+def test_an_exact_sieve_tells_every_id_from_its_neighbours(spark, kind, most, start):
+    def ids(values):
+        return spark.createDataFrame([(value,) for value in values], f"k {kind}")
+
+    values = [None, *range(1100), *range(-1100, 0), most, most - 1, -most, -most - 1]
+    matching, rest = sieve.sift_exactly(ids(values * 2), ids(values[start::2] * 2), ["k"])
+    assert_rows(matching, [(value,) for value in values[start::2] * 2])
+    assert_rows(rest, [(value,) for value in values[1 - start :: 2] * 2])
+
+
+def test_an_exact_sieve_is_only_for_ids_that_fit_its_bound(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "ID_BLOCKS", 10)
+    keys = spark.range(100).selectExpr("id", "id * 1024 AS scattered", "string(id) AS text")
+    assert sieve.sift_exactly(keys, keys, ["id"])
+    assert not any(sieve.sift_exactly(keys, keys, key) for key in (["scattered"], ["text"], ["id", "scattered"]))
+
+
 def test_a_row_is_rewritten_only_once_for_each_generation(spark, rows, tmp_path, monkeypatch):
     monkeypatch.setattr(table, "FOLD", 3)
     stored = Table(spark, str(tmp_path))
