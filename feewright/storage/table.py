@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feewright.storage import filesystem
-from feewright.storage.sieve import sift
+from feewright.storage.sieve import sift, sift_exactly
 
 # So many segments of one generation are folded into one of the next. Over n writes, a row is rewritten log n times.
 FOLD = 8
@@ -121,6 +121,12 @@ class Table:
         sizes = (file.size or 0 for folder in folders(slice(1, None)) for file in filesystem.list_folder(folder))
         if any(size > SIFT_BYTES for size in itertools.accumulate(sizes)):
             if needed is None:
+                # Every change is newer than the first segment, so its key alone says whether a row there is replaced.
+                if len(partitions) == 1 and (first := sift_exactly(scan(slice(1)), changes, key)):
+                    settled = settled.unionByName(first[1])
+                    if not folders(slice(1, -1)):
+                        return settled
+                    old = scan(slice(1, -1))
                 old, unchanged = sift(old, changes, key)
                 settled = settled.unionByName(unchanged)
             else:

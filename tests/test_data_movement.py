@@ -7,10 +7,12 @@ from pathlib import Path
 
 import pytest
 
+from feewright.plans.ledger_upkeep import EditedLedger
 from feewright.plans.payment_book import PaymentBook
 from feewright.queries import upkeep
 from feewright.session import session_settings
 from feewright.sources.tables import read_edits, read_ledger
+from feewright.storage import sieve
 from tests.support.compare import assert_matches_sql, assert_rows, sql_of
 from tests.support.tables import RUN_DATE, edit, frame, visit, write_tables
 
@@ -72,3 +74,12 @@ def test_closing_a_run_does_not_shuffle_the_ids_of_other_visits(spark, tmp_path)
 def test_merging_edits_does_not_shuffle_unedited_rows(spark, wide_data):
     with shuffling_at_most(spark, 0.5):
         assert_matches_sql(upkeep.ledger_merge(spark, wide_data), sql_of("ledger_merge"), wide_data)
+
+
+def test_a_merged_ledger_is_read_without_shuffling_rows_even_if_hashes_collide(spark, wide_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(sieve, "SIEVE_BITS", 64)
+    stored = EditedLedger(spark, str(tmp_path))
+    stored.start(read_ledger(spark, wide_data))
+    stored.merge(read_edits(spark, wide_data))
+    with shuffling_at_most(spark, 0.01):
+        assert_matches_sql(stored.read(), sql_of("ledger_merge"), wide_data)

@@ -86,6 +86,25 @@ def test_an_exact_sieve_is_only_for_ids_that_fit_its_bound(spark, monkeypatch):
     assert not any(sieve.sift_exactly(keys, keys, key) for key in (["scattered"], ["text"], ["id", "scattered"]))
 
 
+@pytest.mark.parametrize("blocks", [0, 100])
+def test_numbered_rows_are_replaced_alike_with_either_sieve(spark, rows, tmp_path, monkeypatch, blocks):
+    def numbered(*values):
+        return rows(*values).selectExpr("bigint(k) AS k", "v")
+
+    monkeypatch.setattr(table, "SIFT_BYTES", 0)
+    monkeypatch.setattr(table, "FOLD", 4)
+    monkeypatch.setattr(sieve, "ID_BLOCKS", blocks)
+    stored = Table(spark, str(tmp_path), key=["k"])
+    stored.write(numbered("(1, 1)", "(1, 2)", "(-2, 3)", "(NULL, 4)", "(0, 5)", "(0, 5)"))
+    stored.write(numbered("(1, 6)", "(NULL, 7)", "(1024, 8)"), remove=numbered("(-2, 0)"))
+    assert_rows(stored.read(), [(1, 6), (None, 7), (0, 5), (0, 5), (1024, 8)])
+    stored.write(numbered("(1, 9)"))
+    assert_rows(stored.read(), [(1, 9), (None, 7), (0, 5), (0, 5), (1024, 8)])
+    stored.write(numbered("(1024, 10)"))
+    stored.write(numbered("(-2, 11)"))
+    assert_rows(stored.read(), [(1, 9), (None, 7), (0, 5), (0, 5), (1024, 10), (-2, 11)])
+
+
 def test_a_row_is_rewritten_only_once_for_each_generation(spark, rows, tmp_path, monkeypatch):
     monkeypatch.setattr(table, "FOLD", 3)
     stored = Table(spark, str(tmp_path))
