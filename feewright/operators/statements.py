monthly_run_backfill: sort visits once, in small tasks

Symptom: A large backfill spilled to disk, because every scan task held all the visits that it read.
Evidence: Partial lists were built by sorting each whole scan split; the final aggregate and the write then sorted again. On 30 million ledger rows all 1,551 MB of spill came from the scan stage.
Fix: Shuffle the visits first, into a task per 100,000 (up to 200 or the session's partition count), with large groups sliced. One sort then builds the lines, and they are written without another.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 951 -> 761 s, shuffle 5.43 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.40 GB, longest task 36 -> 13 s, peak JVM execution memory of a task 201 -> 84 MB; at 6 GB of input CPU 4152 -> 3002 s, shuffle 34.31 -> 25.68 GB, spill 11.18 -> 0.00 GB, read 9.17 -> 8.42 GB, longest task 41 -> 17 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 914 -> 690 s, shuffle 5.24 -> 4.21 GB, spill 0.20 -> 0.00 GB, read 1.48 -> 1.39 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 201 -> 84 MB.

@@ -8,7 +8,7 @@ import datetime as dt
 from collections.abc import Sequence
 from string import ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from feewright.functions.flags import all_filled
@@ -21,21 +21,37 @@ from feewright.storage.workspace import pin, spool
 # The visit columns that a line lists, and the names of the lists.
 LISTS = {"visit_label": "visits", "participant_id": "participants"}
 LINE_MEASURES = ("quantity", "total", *LISTS.values())
+# So many visits take a few tens of MB in a sort.
+VISITS_PER_TASK = 100_000
 
 
 def is_on_a_line() -> Column:
     return all_filled(*LINE_KEYS)
 
 
-def statement_lines(visits: DataFrame, per: Sequence[str] = (), bounded: bool = False) -> DataFrame:
+def statement_lines(
+    visits: DataFrame, per: Sequence[str] = (), bounded: bool = False, max_tasks: int | None = None
+) -> DataFrame:
     """One row per line: its quantity and total, and its visits and participants in ledger order.
 
     Pass `bounded` if no line can be too large for a task; that spares the search for hot lines.
+
+    With `max_tasks`, that search also counts the visits, and they are dealt to up to so many small tasks before any
+    list is built. Otherwise each task that reads them sorts all that it reads.
     """
     billed = visits.where(is_on_a_line())
     keys = [*per, *LINE_KEYS]
-    within_line = unsliced(keys, ["row_id"]) if bounded else slicing(billed, keys, ["row_id"])
-    return _sum_entries(_entries(billed, within_line), keys)
+    if max_tasks is None:
+        within_line = unsliced(keys, ["row_id"]) if bounded else slicing(billed, keys, ["row_id"])
+        return _sum_entries(_entries(billed, within_line), keys)
+    size = Observation()
+    counted = billed.observe(size, F.count("*").alias("visits"))
+    # A payee's lines at one site stay together unless they are many, so that the names compress well.
+    by_site = ([*per, "payee", "site"], LINE_ORDER[1:])
+    within_line, within_site = slicings(counted, [(keys, ["row_id"]), by_site])
+    tasks = min(size.get["visits"] // VISITS_PER_TASK + 1, max_tasks)
+    entries = within_site.cut(_entries(billed, within_line)).repartition(tasks, *within_site.keys)
+    return _sum_entries(entries, [*within_site.keys, *within_site.order]).select(*keys, *LINE_MEASURES)
 
 
 def numbered_statement_lines(visits: DataFrame) -> DataFrame:

@@ -24,10 +24,18 @@ from feewright.operators.ledger import payable_visits
 from feewright.operators.statements import is_on_a_line, statement_lines
 from feewright.plans.documents import write_statements
 from feewright.schema import LEDGER_COLUMNS, LINE_KEYS
+from feewright.session import session_settings, widest_shuffle
 from feewright.sources.statements import read_facts
 from feewright.storage.table import Table
 from feewright.storage.workspace import lookup_table, pin
 
+_SORT_ONCE = {
+    # Beyond 128 lines, each half of a hash aggregate of lists falls back to a sort. A sort aggregate needs just one.
+    "spark.sql.execution.useObjectHashAggregateExec": "false",
+    # A task that writes gets one large run or a few small ones, so it can keep their files open instead of sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 
 class EditedLedger:
     """A stored copy of the ledger's sheet columns that edits are merged into.
@@ -136,13 +144,13 @@ class MonthlyRuns:
             stored = self.lines.read().select("run_date").distinct()
             # One row per month.
             visits = visits.join(F.broadcast(stored), "run_date", "left_anti")
-        self.lines.write(statement_lines(visits, per=["run_date"]))
+        self._write(visits)
 
     def redo(self, ledger: DataFrame, run_dates: Sequence[dt.date]) -> None:
         """Write these runs, replacing what is stored of them and nothing else."""
         visits = self._visits_by_run(ledger).where(F.col("run_date").isin(*run_dates))
         chosen = ledger.sparkSession.createDataFrame([(day,) for day in run_dates], "run_date date")
-        self.lines.write(statement_lines(visits, per=["run_date"]), remove=chosen)
+        self._write(visits, remove=chosen)
 
     def totals(self) -> DataFrame:
         """Per run and payee: visits, lines, the amount, and the part of it that was entered in a later month."""
@@ -158,6 +166,12 @@ class MonthlyRuns:
             )
         )
 
+    def _write(self, visits: DataFrame, remove: DataFrame | None = None) -> None:
+        spark = visits.sparkSession
+        lines = statement_lines(visits, per=["run_date"], max_tasks=widest_shuffle(spark))
+        with session_settings(spark, _SORT_ONCE):
+            self.lines.write(lines, remove=remove)
+
     @staticmethod
     def _visits_by_run(ledger: DataFrame) -> DataFrame:
         earned = ledger.where(is_confirmed() & is_complete() & F.isnotnull("entered_at"))

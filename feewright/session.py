@@ -56,6 +56,15 @@ def heavy_task_count(spark: SparkSession) -> int:
     return max(cores, tasks if can_grow else min(tasks, 3 * cores))
 
 
+def widest_shuffle(spark: SparkSession) -> int:
+    """The most partitions that a shuffle can have without holding more in memory than the session's own shuffles.
+
+    Up to Spark's bypass threshold a task streams its rows to their partitions; beyond it, it buffers and sorts them.
+    """
+    streamed = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return max(streamed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application."""
     context = spark.sparkContext
