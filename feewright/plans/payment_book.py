monthly_payment_cycle: stop searching the whole ledger every month

Symptom: Each monthly run read the whole stored ledger again, however little had changed since the last one.
Evidence: Three runs over 3 million visits read 55.5 million rows. Opening and closing them scanned the original rows eight times, and each merge worked out the current version of every changed row.
Fix: Read only the rows that a step can concern. A run records where the ledger stood; the next reads what was written since, plus the visits left open, and a merge looks up only the edited ids. A book without that record is searched whole once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2459 -> 2197 s, shuffle 5.68 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 7.49 -> 4.59 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 9531 -> 8939 s, shuffle 35.21 -> 31.62 GB, spill 2.03 -> 2.03 GB, read 46.73 -> 29.20 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 2356 -> 2062 s, shuffle 5.58 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 4.39 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -1,6 +1,8 @@
 """Pay month after month from one stored ledger, never paying a row twice. Every step can safely be run again."""
 
 import datetime as dt
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +24,26 @@ class OpenRunError(RuntimeError):
     """A step came out of order: a run is opened, paid and closed before the next is opened."""
 
 
+@dataclass(frozen=True)
+class _Opening:
+    """How a run chose its visits, so that later steps need not search the whole ledger again."""
+
+    run_date: str
+    require_confirmed: bool
+    # Bookmarks of the ledger: the run searched the rows written between them, and has no older row to mark.
+    since: int
+    until: int
+
+
 class PaymentBook:
     """A folder with a stored copy of the `ledger`, its runs, and the records of what they paid.
 
     Opening a run stores the visits that it takes. Its archive, its marks and its records all follow from those, so
     they agree even if the ledger is edited or the job is stopped in between. `paid_visits` has one row for each
     visit that was paid, and `payments` one for each run and payee. The archives lie in `runs/<run date>`.
+
+    The first run searches the whole ledger. A later one looks only at the rows written since the run before it was
+    opened, and at the visits which that run left open.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -44,7 +60,7 @@ class PaymentBook:
 
     def merge(self, edits: DataFrame) -> None:
         """Apply edits, in any order. A visit that was paid stays marked as sent, whatever they say."""
-        stored = self.ledger.read()
+        stored = self.ledger.read(needed=edits.select(F.col("row_id").cast(LEDGER_COLUMNS["row_id"])))
         paid = stored.where("sent_on IS NOT NULL").select("row_id", "sent_on")
         self.ledger.write(_marked(newer_edits(edits, stored).join(paid, "row_id", "left"), F.col("sent_on")))
 
@@ -62,12 +78,18 @@ class PaymentBook:
         """Fix which visits the run takes, unless that has been done."""
         if self._taken(run_date).exists():
             return
-        for entry in filesystem.list_folder(f"{self.folder}/runs"):
-            if self._taken(entry.base_name).exists() and not self.payments.has(_tag(entry.base_name)):
-                raise OpenRunError(f"close the run of {entry.base_name} first, or its visits would be paid again")
-        # The ids are found first, so that the unsent versions of visits paid long ago are not shuffled whole.
-        due = _payable(self.ledger.read(), require_confirmed).select("row_id")
-        self._taken(run_date).replace(_payable(self.ledger.read(needed=due), require_confirmed))
+        earlier = [entry.base_name for entry in filesystem.list_folder(f"{self.folder}/runs")]
+        earlier = [day for day in earlier if self._taken(day).exists()]
+        for day in earlier:
+            if not self.payments.has(_tag(day)):
+                raise OpenRunError(f"close the run of {day} first, or its visits would be paid again")
+        last = self._last_opening(earlier, require_confirmed)
+        opening = _Opening(str(run_date), require_confirmed, last.until if last else 0, self.ledger.bookmark())
+        rows = self.ledger.read_since(opening.since)
+        if last:
+            rows = rows.unionByName(self._left_open(last.run_date, rows))
+        filesystem.write_file(self._opening_file(run_date), [json.dumps(asdict(opening)).encode()])
+        self._taken(run_date).replace(_payable(rows, require_confirmed))
 
     def pay(self, run_date: dt.date, options: RunOptions = RunOptions()) -> DataFrame:
         """Open the run and write its archive, which is returned. That of a closed run is left as it is."""
@@ -85,15 +107,28 @@ class PaymentBook:
         billed = self._taken(run_date).read().where(is_on_a_line())
         paid = billed.select(day.alias("run_date"), "row_id", "payee", "fee")
         if not self.ledger.has(tag):
-            self.ledger.write(_marked(self._as_stored_now(billed), day), tag=tag)
+            opening = self._opening(run_date)
+            self.ledger.write(_marked(self._as_stored_now(billed, opening.since if opening else 0), day), tag=tag)
         self.paid_visits.write(paid, tag=tag)
         totals = paid.groupBy("run_date", "payee").agg(F.count("*").alias("visit_count"), amount().alias("amount"))
         # This comes last: its tag is what makes the run closed.
         self.payments.write(totals, tag=tag)
 
-    def _as_stored_now(self, taken: DataFrame) -> DataFrame:
+    def _last_opening(self, run_dates: list[str], require_confirmed: bool) -> _Opening | None:
+        """The latest of these runs to go on from. One that passed over unconfirmed visits cannot supply them."""
+        openings = filter(None, map(self._opening, run_dates))
+        usable = (opening for opening in openings if require_confirmed or not opening.require_confirmed)
+        return max(usable, key=lambda opening: opening.until, default=None)
+
+    def _left_open(self, run_date: str, changed: DataFrame) -> DataFrame:
+        """The rows that a closed run took but did not mark, unless they have `changed` since it was opened."""
+        unmarked = self._taken(run_date).read().where(~is_on_a_line() | F.isnull("row_id"))
+        ids = changed.selectExpr("row_id AS changed_id")
+        return unmarked.join(ids, F.expr("row_id <=> changed_id"), "left_anti").select(changed.columns)
+
+    def _as_stored_now(self, taken: DataFrame, since: int) -> DataFrame:
         """The ledger's rows under the ids of `taken`. Only those that the run has no true copy of are fetched."""
-        stored = self.ledger.read(needed=taken)
+        stored = self.ledger.read_since(since, needed=taken)
         if not set(stored.columns) <= set(taken.columns):
             return stored.join(taken, "row_id", "left_semi")
         versions = stored.select("row_id", "edit_id")
@@ -104,12 +139,20 @@ class PaymentBook:
         copies = taken.where("row_id IS NOT NULL").select(stored.columns)
         if changed.isEmpty():
             return copies
-        fetched = self.ledger.read(needed=changed).join(changed, "row_id", "left_semi")
+        fetched = self.ledger.read_since(since, needed=changed).join(changed, "row_id", "left_semi")
         return copies.join(changed, "row_id", "left_anti").unionByName(fetched)
 
     def _run_folder(self, run_date: dt.date | str) -> str:
         return f"{self.folder}/runs/{run_date}"
 
+    def _opening_file(self, run_date: dt.date | str) -> str:
+        return f"{self._run_folder(run_date)}/opening.json"
+
+    def _opening(self, run_date: dt.date | str) -> _Opening | None:
+        """None for a run without this record, which only means that more of the ledger is searched."""
+        file = self._opening_file(run_date)
+        return _Opening(**json.loads(filesystem.read_file(file))) if filesystem.exists(file) else None
+
     def _taken(self, run_date: dt.date | str) -> Table:
         return Table(self.spark, f"{self._run_folder(run_date)}/taken")
 

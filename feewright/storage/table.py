@@ -58,6 +58,19 @@ class Table:
         chosen = [own for part, own in state["segments"].items() if partitions is None or partitions(int(part))]
         return self._combine(state, chosen, needed).where(f"{_REMOVED} IS NULL").drop(_REMOVED, _VERSION)
 
+    def bookmark(self) -> int:
+        """The newest commit, for a later `read_since`."""
+        return self._version()
+
+    def read_since(self, bookmark: int, needed: DataFrame | None = None) -> DataFrame:
+        """Like `read`, but only the rows that were written after a `bookmark`. All rows were written after 0."""
+        if not bookmark:
+            return self.read(needed=needed)
+        # A commit adds one segment to a partition at most, so the segments before these hold only older rows.
+        state, commits = self._state(), max(self._version() - bookmark, 1)
+        recent = self._combine(state, [own[-commits:] for own in state["segments"].values()], needed)
+        return recent.where(f"{_REMOVED} IS NULL AND {_VERSION} > {bookmark}").drop(_REMOVED, _VERSION)
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The partitions that `rows` would be written to."""
         return self.read(set(rows.agg(F.collect_set(self.partition)).first()[0]).__contains__)

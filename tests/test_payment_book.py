@@ -9,11 +9,12 @@ from feewright.operators.ledger import payable_visits
 from feewright.plans.payment_book import OpenRunError, PaymentBook
 from feewright.plans.payment_run import RunOptions
 from feewright.sources.archives import read_members
+from feewright.storage import table
 from tests.support.compare import assert_rows
 from tests.support.faults import stopped_before_commit
 from tests.support.tables import RUN_DATE, edit, frame, visit, worked_example
 
-NEXT_RUN = dt.date(2023, 6, 1)
+NEXT_RUN, THIRD_RUN = dt.date(2023, 6, 1), dt.date(2023, 7, 1)
 
 
 @pytest.fixture
@@ -81,3 +82,63 @@ def test_closing_loses_no_row_whose_id_is_repeated_or_missing(spark, book):
 def test_a_run_that_was_never_opened_cannot_be_closed(book):
     with pytest.raises(OpenRunError, match="no run of 2023-05-02"):
         book.close_run(RUN_DATE)
+
+
+def settle(book, run_date, require_confirmed=True):
+    """Open and close a run, which must take just what a search of the whole ledger finds."""
+    due = payable_visits(book.read(), require_confirmed)
+    book.open_run(run_date, require_confirmed)
+    assert_rows(book._taken(run_date).read().select(due.columns), due.collect())
+    book.close_run(run_date)
+
+
+def test_later_runs_do_not_read_the_rows_that_the_first_has_searched(spark, book, tmp_path):
+    book.add_rows(frame(spark, "visit_ledger", [visit(1), visit(2, confirmed="NAO"), visit(3, site=None)]))
+    first = {file: file.read_bytes() for file in tmp_path.glob("ledger/rows-*/*.parquet")}
+    settle(book, RUN_DATE)
+    book.merge(frame(spark, "ledger_edits", [edit(1, 2, 3)]))
+    # While these files are unreadable, any step that looked at the first rows would fail.
+    for file in first:
+        file.write_bytes(b"made unreadable by the test")
+    statement = read_members(book.run(NEXT_RUN)).first()
+    for file, content in first.items():
+        file.write_bytes(content)
+    assert first and (statement.detail_rows, statement.amount_due) == (2, Decimal("150.00"))
+    assert_rows(book.read().select("row_id", "sent_on"), [(1, RUN_DATE), (2, NEXT_RUN), (3, None)])
+
+
+@pytest.mark.parametrize(("fold", "sift_bytes"), [(3, table.SIFT_BYTES), (table.FOLD, 0)])
+def test_later_runs_take_what_a_whole_search_would(spark, book, monkeypatch, fold, sift_bytes):
+    monkeypatch.setattr(table, "FOLD", fold)
+    monkeypatch.setattr(table, "SIFT_BYTES", sift_bytes)
+    blanks = [visit(n, site=None) for n in (1, 2, 3, 4, 4)]
+    book.add_rows(frame(spark, "visit_ledger", [*blanks, visit(1), visit(None), visit(5, payee=None)]))
+    book.open_run(RUN_DATE)
+    book.merge(frame(spark, "ledger_edits", [edit(1, 2, 3), edit(2, 3, 3, "delete")]))
+    book.close_run(RUN_DATE)
+    settle(book, THIRD_RUN)
+    book.add_rows(frame(spark, "visit_ledger", [visit(None, sent="SIM"), visit(6), visit(6, confirmed="NAO")]))
+    late = frame(spark, "ledger_edits", [edit(3, 2, 4), edit(4, 3, 1)])
+    book.merge(late.withColumn("row_id", late.row_id.cast("int")))
+    settle(book, NEXT_RUN)
+    marked = [(1, RUN_DATE), (1, RUN_DATE), (2, THIRD_RUN), (6, NEXT_RUN), (6, NEXT_RUN)]
+    assert_rows(book.read().select("row_id", "sent_on"), [*marked, (4, None), (4, None), (5, None), (None, None)])
+
+
+def test_a_run_finds_the_unconfirmed_visits_that_earlier_ones_passed_over(spark, book):
+    book.add_rows(frame(spark, "visit_ledger", [visit(1, confirmed="NAO"), visit(2, confirmed="NAO", site=None)]))
+    for month, require_confirmed in enumerate([True, False, True, False], 5):
+        settle(book, dt.date(2023, month, 1), require_confirmed)
+    assert_rows(book.paid_visits.read().select("row_id", "run_date"), [(1, NEXT_RUN)])
+
+
+def test_no_visit_is_missed_after_an_opening_that_was_stopped_or_left_no_record(spark, book, tmp_path):
+    book.add_rows(frame(spark, "visit_ledger", []))
+    book.open_run(RUN_DATE)
+    (tmp_path / f"runs/{RUN_DATE}/opening.json").unlink()
+    book.close_run(RUN_DATE)
+    book.add_rows(frame(spark, "visit_ledger", [visit(1)]))
+    with stopped_before_commit("taken"):
+        book.open_run(NEXT_RUN)
+    settle(book, THIRD_RUN)
+    assert_rows(book.paid_visits.read().select("row_id", "run_date"), [(1, THIRD_RUN)])

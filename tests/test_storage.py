@@ -51,6 +51,18 @@ def test_folding_segments_keeps_removed_rows_away(spark, rows, tmp_path, monkeyp
     assert_rows(Table(spark, str(tmp_path)).read(), [("b", 3), ("d", 4)])
 
 
+@pytest.mark.parametrize("fold", [3, table.FOLD])
+def test_a_bookmark_gives_the_current_rows_written_after_it(spark, rows, tmp_path, monkeypatch, fold):
+    monkeypatch.setattr(table, "FOLD", fold)
+    stored = Table(spark, str(tmp_path), key=["k"])
+    stored.write(rows("('a', 1)", "('b', 1)"))
+    bookmark = stored.bookmark()
+    assert_rows(stored.read_since(bookmark), [])
+    stored.write(rows("('b', 2)", "('c', 2)", "(NULL, 2)"))
+    stored.write(rows("(NULL, 3)"), remove=rows("('c', 0)"))
+    assert_rows(stored.read_since(bookmark), [("b", 2), (None, 3)])
+
+
 @pytest.mark.parametrize("bits", [2, sieve.SIEVE_BITS])
 def test_sifting_changes_no_row_however_many_keys_share_a_bit(spark, rows, tmp_path, monkeypatch, bits):
     monkeypatch.setattr(table, "SIFT_BYTES", 0)
