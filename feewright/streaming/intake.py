@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from feewright.functions.dates import entry_day, entry_lag, month_number
 from feewright.functions.flags import all_filled, is_confirmed, is_payable, is_unsent
+from feewright.functions.keys import composite_key, key_parts
 from feewright.functions.money import amount
 from feewright.operators.edits import is_delete
 from feewright.schema import VISIT_IDENTITY
+from feewright.storage import filesystem
 from feewright.storage.table import Table
 from feewright.storage.workspace import pin, pin_measuring, spool
 from feewright.streaming.job import StreamJob, row_range
@@ -25,13 +27,20 @@ class DuplicateAlerts(StreamJob):
         self.alerts = Table(spark, f"{self.folder}/alerts", key=VISIT_IDENTITY)
 
     def transform(self, ledger: DataFrame) -> DataFrame:
-        visits = ledger.where(all_filled(*VISIT_IDENTITY)).groupBy(*VISIT_IDENTITY)
-        return visits.agg(
+        # Nearly every row is a visit of its own, so its key is most of what is shuffled and kept as state.
+        # One text is narrower than four, each of which has its own offset and padding.
+        *texts, day = VISIT_IDENTITY
+        key, identity = [composite_key(texts).alias("visit"), day], [*key_parts("visit", texts), day]
+        if self._state_is_keyed_by_columns():
+            key = identity = VISIT_IDENTITY
+        visits = ledger.where(all_filled(*VISIT_IDENTITY)).groupBy(*key)
+        repeated = visits.agg(
             F.count("*").alias("copies"),
             F.min("row_id").alias("first_row_id"),
             F.max("row_id").alias("last_row_id"),
             F.count_if(is_payable()).alias("payable_copies"),
         ).where("copies > 1")
+        return repeated.select(*identity, "copies", "first_row_id", "last_row_id", "payable_copies")
 
     def store(self, batch: DataFrame, tag: str) -> None:
         self.alerts.write(batch)
@@ -39,6 +48,13 @@ class DuplicateAlerts(StreamJob):
     def read(self) -> DataFrame:
         return self.alerts.read()
 
+    def _state_is_keyed_by_columns(self) -> bool:
+        """Spark cannot change the key of stored state, so a stream that began with the five columns keeps them."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if not any(entry.base_name.isdigit() for entry in filesystem.list_folder(f"{checkpoint}/commits")):
+            return False
+        return self.spark.read.format("statestore").load(checkpoint).select("key.*").columns == list(VISIT_IDENTITY)
+
 
 class WeeklyIntake(StreamJob):
     """Per site: rows, late rows and payable fees entered in a window of `days` that slides by one day."""

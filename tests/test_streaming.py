@@ -1,20 +1,23 @@
 """A stream that is stopped in the middle of storing a batch resumes to the result of an unbroken one."""
 
 import datetime as dt
+import itertools
+import re
 from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from feewright.schema import VISIT_IDENTITY
 from feewright.session import session_settings
 from feewright.sources.tables import read_ledger, read_registry, table_schema
 from feewright.streaming import amounts, intake
 from feewright.streaming.job import ROWS_PER_RANGE, replay
 from feewright.streaming.uploads import UploadRuns
-from tests.support.compare import assert_matches_sql, assert_rows, sql_of
+from tests.support.compare import assert_matches_sql, assert_rows, plan_of, sql_of
 from tests.support.faults import stopped_before_commit
-from tests.support.tables import RUN_DATE, arrow_table, edit, frame, table_rows, visit
+from tests.support.tables import ODD_TEXTS, RUN_DATE, arrow_table, edit, frame, table_rows, visit, write_tables
 from tests.support.workbooks import ledger_workbook, upload
 
 
@@ -68,6 +71,35 @@ def test_a_repeated_batch_counts_once(spark, awkward_data, tmp_path, name, job_t
     assert_matches_sql(job.catch_up(inbox.stream), sql_of(name), awkward_data)
 
 
+def test_alerts_are_counted_before_the_shuffle_under_a_narrow_key(spark, awkward_data, tmp_path, capsys):
+    plan = plan_of(intake.DuplicateAlerts(spark, str(tmp_path)).transform(read_ledger(spark, awkward_data)), capsys)
+    (key,) = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    assert key.count("#") == 2 and "partial_count" in plan.partition("Exchange")[2]
+
+
+def test_alerts_keep_odd_texts_apart_and_show_them_as_typed(spark, tmp_path):
+    # Made-up texts that would run together in a key without escapes.
+    names, texts = VISIT_IDENTITY[:-1], [None, "", "|", "a|", "%", "%7C", "%25"]
+    values = [*itertools.product(texts, repeat=len(names)), *([text] * len(names) for text in ODD_TEXTS)]
+    rows = [visit(n, **dict(zip(names, own))) for n, own in enumerate(values)]
+    rows += [visit(None), visit(-1, performed_on=None)]
+    job, inbox = intake.DuplicateAlerts(spark, str(tmp_path / "job")), Inbox(spark, tmp_path, "visit_ledger")
+    for batch in ([], rows, rows):
+        inbox.deliver(batch)
+        alerts = job.catch_up(inbox.stream)
+    assert_matches_sql(alerts, sql_of("stream_duplicate_alerts"), write_tables(tmp_path, visit_ledger=rows * 2))
+
+
+def test_alerts_resume_from_state_that_is_keyed_by_columns(spark, awkward_data, tmp_path):
+    job, inbox = intake.DuplicateAlerts(spark, str(tmp_path / "job")), Inbox(spark, tmp_path, "visit_ledger")
+    rows = table_rows(awkward_data, "visit_ledger")
+    inbox.deliver(rows[1::2])
+    with mock.patch.object(job, "_state_is_keyed_by_columns", return_value=True):
+        job.catch_up(inbox.stream)
+    inbox.deliver(rows[::2])
+    assert_matches_sql(job.catch_up(inbox.stream), sql_of("stream_duplicate_alerts"), awkward_data)
+
+
 def test_no_edit_is_lost_or_doubled_by_a_stop_between_the_tables(spark, awkward_data, tmp_path):
     job, inbox = amounts.EditedTotals(spark, str(tmp_path / "job")), Inbox(spark, tmp_path, "ledger_edits")
     edits = table_rows(awkward_data, "ledger_edits")
